@@ -86,11 +86,10 @@ def _top_ten(counted: str) -> str:
     GROUP BY window_start, content_id HAVING {VIEWS} > 0 QUALIFY place <= 10)"""
 
 
-RANKING_DIVERGENCE = f"""{_FEATURES}
+RANKING_DIVERGENCE = f"""{_FEATURES},
+b AS {_top_ten("true")},
+s AS {_top_ten("(watermark IS NULL OR watermark < window_end)")}
 SELECT window_start, count(b.place)::INTEGER AS batch_items, count(s.place)::INTEGER AS stream_items,
     count(b.place + s.place)::INTEGER AS shared_items,
     (count(*) FILTER (b.place = s.place))::INTEGER AS same_places
-FROM {_top_ten("true")} b
-FULL JOIN {_top_ten("(watermark IS NULL OR watermark < window_end)")} s
-    USING (window_start, content_id)
-GROUP BY ALL"""
+FROM b FULL JOIN s USING (window_start, content_id) GROUP BY ALL"""

@@ -71,6 +71,12 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
+def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the raw message only where a quarantine will need it."""
+    raw = {name: F.when(~is_accepted(), F.col(name)) for name in ("message_key", "payload")}
+    return decoded.withColumns(raw).drop("event_timestamp")
+
+
 def encode_metadata(changelog: DataFrame) -> DataFrame:
     """One message per metadata record, keyed by content; copies of a row go once."""
     return changelog.distinct().select(

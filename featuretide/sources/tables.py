@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from featuretide.sources.folders import Folder
 from featuretide.sources.schemas import TABLES
 
+SPLIT_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,7 +39,17 @@ class Table:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # The file source takes a single file only when it is named by a pattern.
         parent, slash, leaf = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{leaf}}}")
+        return self._spread(reader.parquet(f"{parent}{slash}{{{leaf}}}"))
+
+    def read_spread(self) -> DataFrame:
+        """Like ``read``, for a consumer that does much work per row."""
+        return self._spread(self.read())
 
     def size_in_bytes(self) -> int:
         return Folder(self.spark, self.path).size_in_bytes()
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal out raw messages that are too few to be split by file, so that all cores decode."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_lumped = "payload" in rows.columns and self.size_in_bytes() < cores * SPLIT_BYTES
+        return rows.repartition(cores, rows.columns[0]) if is_lumped else rows

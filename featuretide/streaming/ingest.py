@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.times import utc_date
-from featuretide.sources.messages import ACCEPTED, decode_events, is_accepted
+from featuretide.sources.messages import (
+    ACCEPTED,
+    decode_events,
+    is_accepted,
+    without_accepted_payloads,
+)
 from featuretide.sources.outputs import BatchTable
 from featuretide.sources.schemas import QUARANTINED_EVENTS, TIMED_EVENTS
 from featuretide.streaming.job import Stage, StreamJob, cached
@@ -20,8 +25,9 @@ class IngestJob(StreamJob):
         schema = f"{TIMED_EVENTS}, event_date date"
         self.events = BatchTable(spark, f"{output}/events", schema, ["event_date"])
         self.quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINED_EVENTS)
-        outputs = [self.events, self.quarantine]
-        super().__init__(spark, state, Stage("ingest", decode_events(messages), self._land, outputs))
+        decoded = without_accepted_payloads(decode_events(messages))
+        stage = Stage("ingest", decoded, self._land, [self.events, self.quarantine])
+        super().__init__(spark, state, stage)
 
     def _land(self, decoded: DataFrame, batch: int) -> None:
         with cached(decoded):
