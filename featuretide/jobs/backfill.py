@@ -2,56 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.times import floor_time, instant, shifted, utc_date
+from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import FEATURE_ROWS, compute_features, replay_features
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.metadata import with_category
 from featuretide.operators.windows import timed, with_event_time
 from featuretide.settings import DAY, DEFAULTS, FeatureSettings
 from featuretide.sources.outputs import PartitionedTable
 from featuretide.sources.schemas import TABLES
 
 
-@dataclass(frozen=True)
-class Days:
-    """The UTC days from ``first`` to ``last``, both included. A missing end is open."""
-
-    first: date | None = None
-    last: date | None = None
-
-    def hold(self, moment: str) -> Column:
-        """Whether a time lies in one of the days."""
-        inside = F.lit(True)
-        if self.first is not None:
-            inside &= F.col(moment) >= instant(self.first)
-        if self.last is not None:
-            inside &= F.col(moment) < instant(self.last + timedelta(days=1))
-        return inside
-
-    def may_feed(self, settings: FeatureSettings) -> Column:
-        """Whether a raw event can belong to a window that starts in one of the days.
-
-        Readable timestamps sort like the times they stand for, so the raw text is compared.
-        That condition reaches the Parquet scan, which then skips the other days' files.
-        """
-        text, inside = F.col("event_timestamp"), F.lit(True)
-        if self.first is not None:
-            inside &= text >= self.first.isoformat()
-        if self.last is not None:
-            overhang = timedelta(days=1, seconds=max(w.size for w in settings.windowings))
-            inside &= text < (datetime.combine(self.last, datetime.min.time()) + overhang).isoformat()
-        return inside
-
-
-ALL_DAYS = Days()
-
-
 def backfill(
     events: DataFrame,
     categories: Lookup,
@@ -76,12 +41,10 @@ def backfill(
     counted = timed(events.where(days.may_feed(settings)))
     if cutoff is not None:
         counted = counted.where(F.col("event_time") < instant(cutoff))
-    features = compute_features(with_category(counted, categories), settings)
+    features = compute_features(counted, categories, settings).where(days.hold("window_start"))
     schema = f"{FEATURE_ROWS}, window_date date"
     table = PartitionedTable(spark, f"{output}/features", schema, "window_date")
-    table.replace(
-        features.where(days.hold("window_start")).withColumn("window_date", utc_date("window_start"))
-    )
+    table.replace(features.withColumn("window_date", utc_date("window_start")))
     return table.read()
 
 
@@ -100,7 +63,7 @@ def training_replay(
     runs over all of the raw events. Returns the whole table.
     """
     period = period_days * DAY
-    replayed = replay_features(with_category(timed(events), categories), settings)
+    replayed = replay_features(timed(events), categories, settings)
     dated = replayed.withColumn("period_start", floor_time("window_start", period))
     inside = days.hold("period_start") & (F.col("window_end") < shifted("period_start", period))
     schema = f"{FEATURE_ROWS}, period_date date"

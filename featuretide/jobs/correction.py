@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.measures import TOTALS
-from featuretide.jobs.backfill import ALL_DAYS, Days
+from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import GROUP, file_events, replay_features, to_feature_rows
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.metadata import with_category
 from featuretide.operators.watermarks import has_closed, with_routing, with_watermark
 from featuretide.operators.windows import timed
 from featuretide.session import materialize
@@ -25,7 +24,7 @@ def load_history(
     """Set up a feature store and its late-event table as if the raw events had been streamed."""
     spark, events = events.sparkSession, timed(events)
     store = FeatureStore(spark, f"{output}/store")
-    store.add(replay_features(with_category(events, categories), settings))
+    store.add(replay_features(events, categories, settings))
     late = BatchTable(spark, f"{output}/late", ROUTED_EVENTS, ["event_date"])
     marked = with_watermark(events, settings.delay)
     late.append(with_routing(marked, settings).where(F.col("is_late")))
@@ -47,16 +46,16 @@ def correct_features(
     ``events``. Only rows that differ from the stored ones are written, which makes a second run
     write nothing. Returns every affected window with its old and its new value.
     """
-    missed = file_events(with_category(late_events.drop("category"), categories), settings)
+    missed = file_events(late_events.drop("category"), categories, settings)
     affected = materialize(
         missed.where(has_closed(F.col("window.end")) & days.hold("window.start"))
         .groupBy(*GROUP)
         .agg(F.count("*").alias("late_events"))
     )
-    candidates = with_category(timed(events.where(days.may_feed(settings))), categories)
+    candidates = timed(events.where(days.may_feed(settings)))
     recounted = (
         Lookup(affected, GROUP)
-        .attach(file_events(candidates, settings))
+        .attach(file_events(candidates, categories, settings))
         .where(F.col("late_events").isNotNull())
         .groupBy(*GROUP, "late_events")
         .agg(*TOTALS.aggregates())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from featuretide.jobs.backfill import ALL_DAYS, Days
+from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.reports.sketches import REACH_SUMMARIES, content_reach, reach_summaries
 from featuretide.sources.outputs import PartitionedTable
 

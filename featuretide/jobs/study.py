@@ -29,9 +29,12 @@ def export_snapshot(messages: DataFrame, output: str, size: int = SNAPSHOT_SIZE)
 
 
 def divergence_study(
-    messages: DataFrame, output: str, size: int = SNAPSHOT_SIZE, settings: FeatureSettings = DEFAULTS
+    messages: DataFrame,
+    output: str,
+    size: int = SNAPSHOT_SIZE,
+    settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Export a snapshot, and compare its batch features with what the stream shows at its end."""
     events = decode_events(export_snapshot(messages, output, size)).where(is_accepted())
     needing_no_metadata = (CLICK_RATE, AVG_DWELL_TIME, ENGAGEMENT_RATE)
-    return latest_divergence(compare_features(events, settings, needing_no_metadata))
+    return latest_divergence(compare_features(events, None, settings, needing_no_metadata))

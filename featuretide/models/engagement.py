@@ -17,6 +17,8 @@ from featuretide.functions.numbers import or_false, or_zero
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.operators.features import FEATURES, compare_features
+from featuretide.operators.lookup import Lookup
+from featuretide.operators.metadata import with_category
 from featuretide.operators.serving import features_as_of
 from featuretide.operators.watermarks import with_watermark
 from featuretide.session import materialize
@@ -29,8 +31,10 @@ OFFLINE, ONLINE = "batch", "stream"
 SHORTEST_DWELL, LONGEST_DWELL = 100, 30_000
 
 
-def build_examples(events: DataFrame, sides: list[str], settings: FeatureSettings) -> DataFrame:
-    """One example per timed, categorized event with a user and an item, labelled ``engaged``.
+def build_examples(
+    events: DataFrame, categories: Lookup, sides: list[str], settings: FeatureSettings
+) -> DataFrame:
+    """One example per timed event with a user and an item, labelled ``engaged``.
 
     Its inputs ``<side>_<feature>`` come from the last windows that its own watermark had closed,
     so no example can see itself or anything that was not yet final when it arrived.
@@ -40,10 +44,10 @@ def build_examples(events: DataFrame, sides: list[str], settings: FeatureSetting
         F.when(has_row[side], F.struct("window_end", F.col(f"{side}_value").alias("value"))).alias(side)
         for side in sides
     ]
-    compared = compare_features(events, settings).where(F.col("closed"))
+    compared = compare_features(events, categories, settings).where(F.col("closed"))
     history = materialize(compared.select("entity_id", "window_end", *windows))
     asking = materialize(
-        with_watermark(events, settings.delay)
+        with_category(with_watermark(events, settings.delay), categories)
         .where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
         .select(
             "arrival_seq",
@@ -100,14 +104,18 @@ def _area_under_roc(scored: DataFrame, probability: str) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labelled)
 
 
-def train_engagement_model(
-    events: DataFrame, split: datetime, output: str, settings: FeatureSettings = DEFAULTS
+def train_ranking(
+    events: DataFrame,
+    categories: Lookup,
+    split: datetime,
+    output: str,
+    settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Train on the stream's features before the split, and score each later event.
 
     Without any earlier example there is no model, and every event gets even odds.
     """
-    examples = build_examples(events, [ONLINE], settings)
+    examples = build_examples(events, categories, [ONLINE], settings)
     scored = _fit_and_score(examples, split, output, ONLINE, probability=ONLINE)
     engaged, expected = scored.agg(F.avg(F.col("engaged").cast("int")), F.avg("probability")).first()
     report_quality(
@@ -122,10 +130,14 @@ def train_engagement_model(
 
 
 def measure_skew_gap(
-    events: DataFrame, split: datetime, output: str, settings: FeatureSettings = DEFAULTS
+    events: DataFrame,
+    categories: Lookup,
+    split: datetime,
+    output: str,
+    settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Train on batch features, and score each later event with batch and with stream features."""
-    examples = build_examples(events, [OFFLINE, ONLINE], settings)
+    examples = build_examples(events, categories, [OFFLINE, ONLINE], settings)
     scored = _fit_and_score(
         examples, split, output, OFFLINE, offline_probability=OFFLINE, online_probability=ONLINE
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, record
 from featuretide.functions.measures import TOTALS, Measures
+from featuretide.operators.lookup import Lookup
+from featuretide.operators.metadata import with_category
 from featuretide.operators.watermarks import with_closing
 from featuretide.operators.windows import event_window, window_bounds
 from featuretide.settings import DEFAULTS, FeatureSettings, Windowing
@@ -89,17 +91,26 @@ BATCH, STREAM = Measures("batch_"), Measures("stream_")
 
 
 def file_events(
-    events: DataFrame, settings: FeatureSettings, features: Sequence[Feature] = FEATURES
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings,
+    features: Sequence[Feature] = FEATURES,
 ) -> DataFrame:
-    """Repeat each timed event once per ``scope``, ``subject`` and ``window`` that it counts for."""
-    subjects: dict[Windowing, list[Column]] = {}
+    """Repeat each timed event once per ``scope``, ``subject`` and ``window`` that it counts for.
+
+    Only the scope that needs the ``categories`` is joined with them. They may be left out for
+    events that carry their ``category`` already.
+    """
+    scopes_by_window: dict[Windowing, list[Scope]] = {}
     for scope in sorted({feature.scope for feature in features}):
-        filed = record(scope=F.lit(scope.value), subject=scope.subject())
-        subjects.setdefault(scope.windowing(settings), []).append(filed)
-    branches = [
-        events.select("*", event_window(windowing)).select("*", fan_out(*filed))
-        for windowing, filed in subjects.items()
-    ]
+        scopes_by_window.setdefault(scope.windowing(settings), []).append(scope)
+    branches = []
+    for windowing, scopes in scopes_by_window.items():
+        needs_join = categories is not None and Scope.USER_CATEGORY in scopes
+        rows = with_category(events, categories) if needs_join else events
+        filings = [record(scope=F.lit(scope.value), subject=scope.subject()) for scope in scopes]
+        windowed = rows.select("*", event_window(windowing))
+        branches.append(windowed.select(*events.columns, "window", fan_out(*filings)))
     return reduce(DataFrame.unionByName, branches)
 
 
@@ -133,26 +144,34 @@ def aggregate_features(filed: DataFrame) -> DataFrame:
     )
 
 
-def compute_features(events: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Features over all timed, categorized events, however late they arrived."""
-    return aggregate_features(file_events(events, settings))
+def compute_features(
+    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """Features over all timed events, however late they arrived."""
+    return aggregate_features(file_events(events, categories, settings))
 
 
-def replay_features(events: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+def replay_features(
+    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
     """What the stream emits for the same events: closed windows, without their late events."""
-    filed = with_closing(file_events(events, settings), events, settings.windowings, settings.delay)
+    filed = file_events(events, categories, settings)
+    filed = with_closing(filed, events, settings.windowings, settings.delay)
     return aggregate_features(filed.where(F.col("closed") & F.col("on_time")))
 
 
 def compare_features(
-    events: DataFrame, settings: FeatureSettings = DEFAULTS, features: Sequence[Feature] = FEATURES
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings = DEFAULTS,
+    features: Sequence[Feature] = FEATURES,
 ) -> DataFrame:
     """Batch and stream results side by side, from one aggregation and without a join.
 
     Each side has ``value``, ``events`` and ``computed_at`` behind its prefix. The stream has a
     row only where ``stream_events`` is above 0; ``closed`` says whether the window has closed.
     """
-    filed = file_events(events, settings, features)
+    filed = file_events(events, categories, settings, features)
     filed = with_closing(filed, events, settings.windowings, settings.delay)
     groups = filed.groupBy(*GROUP, "closed").agg(
         *BATCH.aggregates(), *STREAM.aggregates(F.col("closed") & F.col("on_time"))

@@ -49,6 +49,10 @@ def category_lookup(snapshot: DataFrame) -> Lookup:
     return Lookup(snapshot.select("content_id", "category"), ["content_id"])
 
 
+def current_categories(changelog: DataFrame) -> Lookup:
+    return category_lookup(category_snapshot(changelog))
+
+
 def with_category(events: DataFrame, categories: Lookup) -> DataFrame:
     """Add each event's ``category`` and whether the snapshot ``matched`` its item."""
     return categories.attach(events).withColumns(

@@ -7,8 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuretide.operators.features import replay_features
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.metadata import category_lookup, category_snapshot, with_category
+from featuretide.operators.metadata import current_categories, with_category
 from featuretide.operators.ticks import Ticks
 from featuretide.operators.windows import timed
 from featuretide.sources.tables import Table
@@ -21,6 +22,8 @@ PERIOD_TICKS = Ticks(PERIOD_START, AS_OF)
 
 
 class Inputs:
+    """A folder that holds each standard table as ``<name>.parquet``."""
+
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
@@ -33,7 +36,7 @@ class Inputs:
 
     @cached_property
     def categories(self) -> Lookup:
-        return category_lookup(category_snapshot(self.read("content_metadata")))
+        return current_categories(self.read("content_metadata"))
 
     def timed_events(self) -> DataFrame:
         return timed(self.read("user_events"))
@@ -41,3 +44,6 @@ class Inputs:
     def categorized_events(self) -> DataFrame:
         """The timed events with their item's current category."""
         return with_category(self.timed_events(), self.categories)
+
+    def replayed_features(self) -> DataFrame:
+        return replay_features(self.timed_events(), self.categories)

@@ -52,7 +52,8 @@ def watermark_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages and faulty fields per log partition and hour."""
-    return quality.message_quality(decode_events(Inputs(spark, data_dir).read("event_messages")))
+    messages = Inputs(spark, data_dir).table("event_messages").read_spread()
+    return quality.message_quality(decode_events(messages))
 
 
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:

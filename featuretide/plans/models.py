@@ -36,14 +36,16 @@ def engagement_model(
     spark: SparkSession, data_dir: str, split: datetime = LAST_MIDNIGHT
 ) -> DataFrame:
     """Train the ranking model on replayed features, and score the events after the split."""
-    events = Inputs(spark, data_dir).categorized_events()
-    return engagement.train_engagement_model(events, split, new_workspace(spark, "ranking"))
+    inputs, output = Inputs(spark, data_dir), new_workspace(spark, "ranking")
+    return engagement.train_ranking(inputs.timed_events(), inputs.categories, split, output)
 
 
-def model_skew_gap(spark: SparkSession, data_dir: str, split: datetime = LAST_MIDNIGHT) -> DataFrame:
+def model_skew_gap(
+    spark: SparkSession, data_dir: str, split: datetime = LAST_MIDNIGHT
+) -> DataFrame:
     """Score a model trained on batch features with batch and with stream features."""
-    events = Inputs(spark, data_dir).categorized_events()
-    return engagement.measure_skew_gap(events, split, new_workspace(spark, "skew-gap"))
+    inputs, output = Inputs(spark, data_dir), new_workspace(spark, "skew-gap")
+    return engagement.measure_skew_gap(inputs.timed_events(), inputs.categories, split, output)
 
 
 def content_recommendations(

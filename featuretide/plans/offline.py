@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featuretide.jobs import backfill
 from featuretide.jobs.correction import correct_features, load_history
 from featuretide.jobs.study import SNAPSHOT_SIZE, divergence_study
-from featuretide.operators.features import compare_features, replay_features
+from featuretide.operators.features import compare_features
 from featuretide.plans.inputs import AS_OF, LAST_MIDNIGHT, Inputs
 from featuretide.reports import divergence
 from featuretide.session import new_workspace
@@ -18,7 +18,8 @@ BACKFILL_CUTOFF = AS_OF - timedelta(hours=1)
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_features(Inputs(spark, data_dir).categorized_events())
+    inputs = Inputs(spark, data_dir)
+    return compare_features(inputs.timed_events(), inputs.categories)
 
 
 def feature_backfill(
@@ -32,7 +33,7 @@ def feature_backfill(
 
 def feature_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly what the stream emits, computed in batch: closed windows without late events."""
-    return replay_features(Inputs(spark, data_dir).categorized_events())
+    return Inputs(spark, data_dir).replayed_features()
 
 
 def training_replay(spark: SparkSession, data_dir: str) -> DataFrame:

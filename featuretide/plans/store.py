@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from featuretide.jobs.compaction import compact_log
 from featuretide.jobs.merge import import_changelog, merge_features, serving_table
 from featuretide.jobs.validation import validate_records
-from featuretide.operators.features import replay_features
-from featuretide.operators.latest import latest_features, with_store_key
+from featuretide.operators.latest import latest_features
 from featuretide.operators.metadata import with_category
 from featuretide.operators.serving import served_features
 from featuretide.operators.ticks import Ticks
@@ -35,14 +34,13 @@ def latest_feature_listing(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def feature_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How recently each of the four features was computed."""
-    return monitor.freshness(_latest(spark, data_dir), as_of)
+    latest = latest_features(_feature_log(spark, data_dir), **monitor.key_totals())
+    return monitor.freshness(monitor.feature_totals(latest), as_of)
 
 
 def store_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Records seen, keys tracked and the time since the store's last update."""
-    totals = [total.alias(name) for name, total in monitor.key_totals().items()]
-    per_key = with_store_key(_feature_log(spark, data_dir)).groupBy("entity_id").agg(*totals)
-    return monitor.health(per_key, as_of)
+    return monitor.health(monitor.log_totals(_feature_log(spark, data_dir)), as_of)
 
 
 def search_entities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -102,4 +100,4 @@ def feature_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = serving_table(spark, new_workspace(spark, "merge"))
     import_changelog(table, inputs.read("feature_log"))
-    return merge_features(table, replay_features(inputs.categorized_events()))
+    return merge_features(table, inputs.replayed_features())

@@ -141,7 +141,7 @@ def publish_compute_monitor(
     metadata = Inputs(spark, data_dir).read("content_metadata")
     chain = ChainJob(events, metadata, new_workspace(spark, "chain"), as_of=as_of)
     replay.feed(chain)
-    return monitor.feature_summary(chain.monitor.latest.read(), as_of)
+    return monitor.feature_summary(chain.monitor.tables.totals.read_last(), as_of)
 
 
 def monitor_job_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -149,7 +149,7 @@ def monitor_job_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     records = decode_features(_in_any_order(spark, data_dir, "feature_messages"))
     job = MonitorJob(records, *_output_and_state(spark, "monitor"), as_of)
     job.run_available()
-    return monitor.with_freshness(job.latest.read().drop("last_received_at"), as_of)
+    return monitor.with_freshness(job.tables.latest.read().drop("last_received_at"), as_of)
 
 
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +217,7 @@ def stream_staleness_alerts(
     """Raise an alert when a key is silent for two minutes, and clear it at its next update."""
     table = Inputs(spark, data_dir).table("feature_log")
     replay = Replay([table], F.unix_micros("received_at"), slices)
-    records = replay.sources[0].stream().where(F.col("received_at") <= instant(as_of))
-    job = StalenessJob(records, *_output_and_state(spark, "alerts"))
+    job = StalenessJob(replay.sources[0].stream(), *_output_and_state(spark, "alerts"), until=as_of)
     replay.feed(job)
     job.tick(as_of)
     job.run_available()

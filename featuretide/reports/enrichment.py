@@ -12,9 +12,9 @@ from featuretide.functions.times import floor_time, instant
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import (
     UNKNOWN,
-    category_lookup,
     category_records,
     category_snapshot,
+    current_categories,
     current_metadata,
     with_record_as_of,
 )
@@ -49,7 +49,7 @@ def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFram
     Either join leaves out the timed events for which it has no record.
     """
     known = with_record_as_of(events.dropna(subset="user_id"), category_records(metadata), "category")
-    both = category_lookup(category_snapshot(metadata)).attach(known)
+    both = current_categories(metadata).attach(known)
     sides = both.select(
         "user_id",
         floor_time("event_time", HOUR).alias("window_start"),

@@ -17,6 +17,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -24,7 +24,7 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders that are called ``label=<number>``, ascending."""

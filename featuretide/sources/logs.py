@@ -120,6 +120,8 @@ def from_kafka_records(records: DataFrame, position: str) -> DataFrame:
 
     A key stays in one partition, so the offset orders a changelog. Events need an order across
     partitions, which only the record's time can give: let the topic use ``LogAppendTime``.
+    Events of the same millisecond count as simultaneous. Their order is fixed, but since only the
+    offset's low bits fit, it isn't always that of the offsets.
     """
     arrival = (
         F.shiftleft(F.unix_millis("timestamp"), PARTITION_BITS + OFFSET_BITS)

@@ -12,7 +12,8 @@ EVENT_MESSAGES = f"{EVENT_ENVELOPE}, {MESSAGE}"
 CHANGELOG_MESSAGES = f"{CHANGELOG_ENVELOPE}, {MESSAGE}"
 
 TIMED_EVENTS = f"{EVENT_ENVELOPE}, {EVENT_FIELDS}, event_time timestamp"
-ROUTED_EVENTS = f"{TIMED_EVENTS}, watermark timestamp, sliding_missed int, event_date date"
+MARKED_EVENTS = f"{TIMED_EVENTS}, watermark timestamp"
+ROUTED_EVENTS = f"{MARKED_EVENTS}, sliding_missed int, event_date date"
 QUARANTINED_EVENTS = f"{EVENT_MESSAGES}, status string, {EVENT_FIELDS}"
 
 TABLES = {

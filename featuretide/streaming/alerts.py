@@ -23,12 +23,20 @@ class StalenessJob(StreamJob):
 
     The records must come in the order of ``received_at``, which is the job's clock. While the
     log is idle, ``tick`` moves that clock, so that keys which never update again are reported.
+    Records received after ``until`` are ignored.
     """
 
     def __init__(
-        self, records: DataFrame, output: str, state: str, limit_seconds: int = STALE_SECONDS
+        self,
+        records: DataFrame,
+        output: str,
+        state: str,
+        limit_seconds: int = STALE_SECONDS,
+        until: datetime | None = None,
     ) -> None:
         spark = records.sparkSession
+        if until is not None:
+            records = records.where(F.col("received_at") <= instant(until))
         self.limit = limit_seconds
         self.alerts = KeyedTable(spark, output, ALERTS, ["entity_id", "silent_from"])
         self._last_updates = KeyedTable(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so jobs in several threads take turns.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -69,14 +73,13 @@ class StreamJob:
             query.processAllAvailable()
 
     def run_forever(
-        self, interval_seconds: float = 5, each_interval: Callable[[], object] | None = None
+        self, interval_seconds: float = 5, each_interval: Callable[[], object] = lambda: None
     ) -> None:
         """Follow the input until a stage is stopped, or raise the error of one that fails."""
         with self.running(interval_seconds):
             wait = interval_seconds / len(self.stages)
             while not any(query.awaitTermination(wait) for query in self.queries.values()):
-                if each_interval is not None:
-                    each_interval()
+                each_interval()
 
     def _start(self, stage: Stage, **trigger) -> StreamingQuery:
         checkpoint = f"{self.state}/checkpoints/{stage.name}"
@@ -92,7 +95,7 @@ class StreamJob:
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        with overridden(self.spark, self._query_settings()):
+        with _starting, overridden(self.spark, self._query_settings()):
             self.queries[stage.name] = writer.start()
         return self.queries[stage.name]
 
