@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featuretide.sources.schemas import TABLES
 
@@ -50,6 +54,23 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in plain(rows).columns)), key=order)
 
 
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return plain(rows).to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every scan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage handles."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows; doubles may differ by the order in which they were summed."""
     actual, expected = plain(actual), plain(expected)

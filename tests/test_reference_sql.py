@@ -1,0 +1,64 @@
+"""Every named query that SQL can describe must return exactly what DuckDB does."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from featuretide.operators.lookup import BROADCAST_LIMIT
+from featuretide.plans.directory import named_queries
+from featuretide.session import overridden
+from tests.comparison import assert_same, run_sql
+
+QUERIES = named_queries()
+SQL = {
+    name: getattr(statements, name.upper())
+    for name, query in QUERIES.items()
+    if find_spec(f"{query.__module__}_sql")
+    and hasattr(statements := import_module(f"{query.__module__}_sql"), name.upper())
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, computed side by side: one at a time they leave most cores idle."""
+
+    def compute(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", SQL)
+def test_query_equals_its_sql(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), SQL[name])
+    assert_same(results[name, data].result(), expected)
+    if data == "awkward_data":
+        assert expected.num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_category",
+        "feature_replay",
+        "served_features_at_event",
+        "latest_feature_listing",
+        "stream_feature_lookup",
+    ],
+)
+def test_query_needs_no_broadcast_of_its_tables(spark, awkward_data, name):
+    with overridden(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(QUERIES[name](spark, awkward_data), run_sql(awkward_data, SQL[name]))
