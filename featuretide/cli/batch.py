@@ -182,7 +182,7 @@ def ranking(spark: SparkSession, args: Namespace) -> None:
     """Learn the chance of a like or share from the features, and score the later events."""
     train = measure_skew_gap if args.skew_gap else train_ranking
     events, categories = options.events_of(spark, args).read(), options.categories_of(spark, args)
-    train(timed(events), categories, args.split, args.output, options.settings_of(args))
+    train(events, categories, args.split, args.output, options.settings_of(args))
 
 
 @COMMANDS.add(

@@ -9,7 +9,7 @@ from featuretide.functions.measures import TOTALS
 from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import GROUP, file_events, replay_features, to_feature_rows
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.watermarks import has_closed, with_routing, with_watermark
+from featuretide.operators.watermarks import has_closed, watermarked, with_routing
 from featuretide.operators.windows import timed
 from featuretide.session import materialize
 from featuretide.settings import DEFAULTS, FeatureSettings
@@ -22,11 +22,11 @@ def load_history(
     events: DataFrame, categories: Lookup, output: str, settings: FeatureSettings = DEFAULTS
 ) -> tuple[FeatureStore, DataFrame]:
     """Set up a feature store and its late-event table as if the raw events had been streamed."""
-    spark, events = events.sparkSession, timed(events)
+    spark = events.sparkSession
     store = FeatureStore(spark, f"{output}/store")
-    store.add(replay_features(events, categories, settings))
+    store.add(replay_features(timed(events), categories, settings))
     late = BatchTable(spark, f"{output}/late", ROUTED_EVENTS, ["event_date"])
-    marked = with_watermark(events, settings.delay)
+    marked = watermarked(events, settings.delay)
     late.append(with_routing(marked, settings).where(F.col("is_late")))
     return store, late.read_last()
 

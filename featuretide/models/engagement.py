@@ -12,15 +12,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import record
 from featuretide.functions.measures import is_reaction
 from featuretide.functions.numbers import or_false, or_zero
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.operators.features import FEATURES, compare_features
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.metadata import with_category
 from featuretide.operators.serving import features_as_of
-from featuretide.operators.watermarks import with_watermark
+from featuretide.operators.watermarks import watermarked
+from featuretide.operators.windows import timed
 from featuretide.session import materialize
 from featuretide.settings import DEFAULTS, FeatureSettings
 
@@ -32,38 +33,36 @@ SHORTEST_DWELL, LONGEST_DWELL = 100, 30_000
 
 
 def build_examples(
-    events: DataFrame, categories: Lookup, sides: list[str], settings: FeatureSettings
+    events: DataFrame, categories: Lookup, sides: list[str], output: str, settings: FeatureSettings
 ) -> DataFrame:
-    """One example per timed event with a user and an item, labelled ``engaged``.
+    """Write one example per raw event with a time, a user and an item, labelled ``engaged``.
 
     Its inputs ``<side>_<feature>`` come from the last windows that its own watermark had closed,
     so no example can see itself or anything that was not yet final when it arrived.
     """
-    has_row = {OFFLINE: F.lit(True), ONLINE: F.col("stream_events") > 0}
-    windows = [
-        F.when(has_row[side], F.struct("window_end", F.col(f"{side}_value").alias("value"))).alias(side)
-        for side in sides
-    ]
-    compared = compare_features(events, categories, settings).where(F.col("closed"))
-    history = materialize(compared.select("entity_id", "window_end", *windows))
+    windows = compare_features(timed(events), categories, settings).where("closed")
+    values = [f"{side}_value" for side in sides]
+    history = save_table(
+        windows.select("entity_id", "window_end", "stream_events", *values), f"{output}/windows"
+    )
     asking = materialize(
-        with_category(with_watermark(events, settings.delay), categories)
-        .where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
+        watermarked(events, settings.delay)
+        .dropna(subset=["user_id", "content_id"])
         .select(
             "arrival_seq",
             "user_id",
             "content_id",
-            "category",
             "event_time",
             or_false(is_reaction()).alias("engaged"),
             F.coalesce("watermark", instant(datetime.min)).alias("watermark"),
         )
     )
-    ranked = {side: F.col(side) for side in sides}
-    kept = ["event_time", "engaged"]
-    found = features_as_of(asking, history, "watermark", "window_end", kept, **ranked)
-    names = [f"{side}_{name}" for side in sides for name in INPUTS]
-    return materialize(found.withColumns({name: F.col(name)["value"] for name in names}))
+    has_row = {OFFLINE: F.lit(True), ONLINE: F.col("stream_events") > 0}
+    ranked = {s: F.when(has_row[s], record(end="window_end", value=f"{s}_value")) for s in sides}
+    found = features_as_of(asking, categories, history, "watermark", "window_end", **ranked)
+    inputs = [F.col(f"{s}_{name}.value").alias(f"{s}_{name}") for s in sides for name in INPUTS]
+    examples = found.select("arrival_seq", "event_time", "engaged", *inputs)
+    return save_table(examples, f"{output}/examples")
 
 
 def _vector(side: str) -> Column:
@@ -115,7 +114,7 @@ def train_ranking(
 
     Without any earlier example there is no model, and every event gets even odds.
     """
-    examples = build_examples(events, categories, [ONLINE], settings)
+    examples = build_examples(events, categories, [ONLINE], output, settings)
     scored = _fit_and_score(examples, split, output, ONLINE, probability=ONLINE)
     engaged, expected = scored.agg(F.avg(F.col("engaged").cast("int")), F.avg("probability")).first()
     report_quality(
@@ -137,7 +136,7 @@ def measure_skew_gap(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Train on batch features, and score each later event with batch and with stream features."""
-    examples = build_examples(events, categories, [OFFLINE, ONLINE], settings)
+    examples = build_examples(events, categories, [OFFLINE, ONLINE], output, settings)
     scored = _fit_and_score(
         examples, split, output, OFFLINE, offline_probability=OFFLINE, online_probability=ONLINE
     )

@@ -18,19 +18,19 @@ def propagate_categories(events: DataFrame, iterations: int = 5) -> DataFrame:
 
     In each iteration a user's category weights become the mean, over their events, of their
     items' weights; then an unknown item's become the mean of its users'. Items of a known
-    category never change, so their part is summed once and only the links to unknown items are
-    iterated over. Weights are sparse rows, and one that would be 0 has no row.
+    category never change, so their direct part is summed once and only the links to unknown items
+    are iterated over. Weights are sparse rows, and one that would be 0 has no row.
     """
     is_unknown = F.col("category") == UNKNOWN
     counts = materialize(
-        events.where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
+        events.dropna(subset=SIDES)
         .groupBy("user_id", "category", F.when(is_unknown, F.col("content_id")).alias("content_id"))
         .agg(F.count("*").alias("events"))
     )
     shares = _with_share(counts, "user_id")
     links = materialize(_with_share(shares.where(is_unknown), "content_id").drop("category"))
-    anchors = materialize(
-        shares.where(~is_unknown).select("user_id", "category", F.col("user_id_share").alias("weight"))
+    anchors = shares.where(~is_unknown).select(
+        "user_id", "category", F.col("user_id_share").alias("weight")
     )
     heavy = {side: materialize(heavy_keys(links, [side])) for side in SIDES}
 
@@ -42,11 +42,11 @@ def propagate_categories(events: DataFrame, iterations: int = 5) -> DataFrame:
     def summed(parts: DataFrame, side: str) -> DataFrame:
         return parts.groupBy(side, "category").agg(F.sum("weight").alias("weight"))
 
-    items = summed(spread(anchors, "user_id", "content_id"), "content_id")
+    items = direct = materialize(summed(spread(anchors, "user_id", "content_id"), "content_id"))
     for _ in range(iterations - 1):
-        returned = spread(materialize(items), "content_id", "user_id")
-        users = summed(anchors.unionByName(returned), "user_id")
-        items = summed(spread(users, "user_id", "content_id"), "content_id")
+        users = summed(spread(items, "content_id", "user_id"), "user_id")
+        indirect = spread(users, "user_id", "content_id")
+        items = materialize(summed(direct.unionByName(indirect), "content_id"))
     return items
 
 

@@ -18,7 +18,7 @@ from featuretide.functions.columns import fan_out, record
 from featuretide.functions.measures import TOTALS, Measures
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
-from featuretide.operators.watermarks import with_closing
+from featuretide.operators.watermarks import is_emitted, with_closing
 from featuretide.operators.windows import event_window, window_bounds
 from featuretide.settings import DEFAULTS, FeatureSettings, Windowing
 
@@ -58,10 +58,13 @@ class Feature:
         """The ``entity_id`` that an event contributes to; null if the event lacks the id."""
         return F.concat(self.scope.subject(), F.lit(self.suffix))
 
+    def owns_key(self) -> Column:
+        return F.col("entity_id").endswith(self.suffix)
+
     def subject_of_key(self) -> Column:
         """What precedes the suffix in ``entity_id``; null for the key of another feature."""
-        key = F.col("entity_id")
-        return F.when(key.endswith(self.suffix), F.left(key, F.length(key) - len(self.suffix)))
+        length = F.length("entity_id") - len(self.suffix)
+        return F.when(self.owns_key(), F.left("entity_id", length))
 
 
 # Feature names and key labels as the store's readers know them. Only affinity's two differ.
@@ -136,28 +139,64 @@ def to_feature_rows(
     return unfolded.where(F.col("entity_id").isNotNull())
 
 
-def aggregate_features(filed: DataFrame) -> DataFrame:
-    """Turn the output of ``file_events`` into ``FEATURE_ROWS``."""
-    rows = to_feature_rows(filed.groupBy(*GROUP).agg(*TOTALS.aggregates()), TOTALS)
-    return rows.select(
+def count_groups(filed: DataFrame) -> DataFrame:
+    """The ``TOTALS`` of each group in the output of ``file_events``."""
+    return filed.groupBy(*GROUP).agg(*TOTALS.aggregates())
+
+
+def last_groups(groups: DataFrame, **totals: Column) -> DataFrame:
+    """Each subject's group with the latest window, plus aggregates over all its groups.
+
+    Groups are still plain numbers, which Spark reduces by hashing. Feature rows hold text and
+    would have to be sorted.
+    """
+    counters = [name for name in groups.columns if name not in GROUP]
+    return groups.groupBy("scope", "subject").agg(
+        record(start=F.max("window.start"), end=F.max("window.end")).alias("window"),
+        *[F.max_by(name, "window.end").alias(name) for name in counters],
+        *[total.alias(name) for name, total in totals.items()],
+    )
+
+
+def features_of(groups: DataFrame) -> DataFrame:
+    """Turn counted groups into ``FEATURE_ROWS``."""
+    return to_feature_rows(groups, TOTALS).select(
         "entity_id", "window_start", "window_end", "feature_name", "value", "computed_at"
     )
 
 
+def file_arrivals(
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings,
+    features: Sequence[Feature] = FEATURES,
+) -> DataFrame:
+    """Like ``file_events``, with what the watermark made of each row; see ``with_closing``."""
+    filed = file_events(events, categories, settings, features)
+    return with_closing(filed, events, settings.windowings, settings.delay)
+
+
 def compute_features(
     events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Features over all timed events, however late they arrived."""
-    return aggregate_features(file_events(events, categories, settings))
+    return features_of(count_groups(file_events(events, categories, settings)))
 
 
 def replay_features(
     events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """What the stream emits for the same events: closed windows, without their late events."""
-    filed = file_events(events, categories, settings)
-    filed = with_closing(filed, events, settings.windowings, settings.delay)
-    return aggregate_features(filed.where(F.col("closed") & F.col("on_time")))
+    emitted = file_arrivals(events, categories, settings).where(is_emitted())
+    return features_of(count_groups(emitted))
+
+
+def replay_latest(
+    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """The last of ``replay_features`` per key: what the store serves once the events are in."""
+    emitted = file_arrivals(events, categories, settings).where(is_emitted())
+    return features_of(last_groups(count_groups(emitted)))
 
 
 def compare_features(
@@ -171,10 +210,10 @@ def compare_features(
     Each side has ``value``, ``events`` and ``computed_at`` behind its prefix. The stream has a
     row only where ``stream_events`` is above 0; ``closed`` says whether the window has closed.
     """
-    filed = file_events(events, categories, settings, features)
-    filed = with_closing(filed, events, settings.windowings, settings.delay)
-    groups = filed.groupBy(*GROUP, "closed").agg(
-        *BATCH.aggregates(), *STREAM.aggregates(F.col("closed") & F.col("on_time"))
+    groups = (
+        file_arrivals(events, categories, settings, features)
+        .groupBy(*GROUP, "closed")
+        .agg(*BATCH.aggregates(), *STREAM.aggregates(is_emitted()))
     )
     return to_feature_rows(groups, BATCH, STREAM, features=features).select(
         "entity_id",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import instant
+from featuretide.operators.as_of import as_of_join
 from featuretide.operators.latest import last_per_key
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.ordered import as_of_join, following, previous, running, sum_before
+from featuretide.operators.ordered import following, previous, running, sum_before
 from featuretide.session import materialize
 
 UNKNOWN = "Unknown"

@@ -1,4 +1,4 @@
-"""Running aggregates, as-of joins and row numbers that never send a whole key to one task.
+"""Running aggregates and row numbers that never send a whole key to one task.
 
 A window function sorts each key, or without keys the whole table, in a single task. Here such a
 sequence is cut into blocks that are scanned in parallel. A second scan, over one summary row per
@@ -7,7 +7,6 @@ block, then gives each block what the others carry into it.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,12 +16,10 @@ from pyspark.sql import functions as F
 from featuretide.functions.columns import ColumnOrName, column
 from featuretide.functions.numbers import or_zero
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.skew import heavy_keys, piece_count, quantile_cuts, with_block
+from featuretide.operators.skew import BLOCK, Blocks
 from featuretide.session import materialize
 
-POSITION, BLOCK = "_position", "_block"
-UNSPLIT = -1
-EXACT_IN_DOUBLE = 2**53
+POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -80,23 +77,23 @@ def running(
     rows: DataFrame,
     position: ColumnOrName,
     keys: Sequence[str] = (),
-    spread_ties_by: str | None = None,
+    spread_ties_by: Sequence[str] = (),
     **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed within each key in the order of a numeric ``position``.
 
     Only heavy keys are cut into blocks; all others take a plain window. Keys and positions must
     not be null. Rows with equal position come in any order, and if there can be very many of
-    them, ``spread_ties_by`` names a column by which they are dealt out to several tasks.
+    them, ``spread_ties_by`` names columns by which they are dealt out to several tasks.
     """
     rows = rows.withColumn(POSITION, column(position))
-    split = _is_heavy(rows, keys)
-    if split is None:
+    blocks = Blocks.of(rows, POSITION, keys)
+    if not blocks.cuts:
         return _scan_within(rows, keys, scans).drop(POSITION)
 
-    blocked = _cut_into_blocks(rows, split, spread_ties_by)
+    blocked = blocks.assign(rows, spread_ties_by)
     summaries = (
-        blocked.where(split)
+        blocked.where(blocks.is_heavy)
         .groupBy(*keys, BLOCK)
         .agg(*[scan.summary(scan.value).alias(name) for name, scan in scans.items()])
     )
@@ -114,55 +111,6 @@ def _scan_within(rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -
     return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
 
-def _is_heavy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The condition for rows whose key needs cutting, or None if no key does."""
-    if not keys:
-        return F.lit(True)
-    hashes = [row.key_hash for row in heavy_keys(rows, keys).collect()]
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
-
-
-def _cut_into_blocks(rows: DataFrame, split: Column, spread_ties_by: str | None) -> DataFrame:
-    pieces = piece_count(rows)
-    position, block = F.col(POSITION), F.col(BLOCK)
-    cuts = quantile_cuts(rows.where(split), position, pieces)
-    crowded = [cut for cut, n in Counter(cuts).items() if n > 1 and abs(cut) < EXACT_IN_DOUBLE]
-    if crowded and spread_ties_by:
-        # A crowded position opens its block, so its rows get blocks of their own just before it.
-        dealt = F.pmod(F.xxhash64(spread_ties_by), F.lit(pieces))
-        block = block * (pieces + 1) + F.when(position.isin(crowded), dealt).otherwise(pieces)
-    blocked = with_block(rows, position, cuts, BLOCK)
-    return blocked.withColumn(BLOCK, F.when(split, block).otherwise(UNSPLIT))
-
-
-def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    asked_at: ColumnOrName,
-    known_from: ColumnOrName,
-    **ranked: Column,
-) -> DataFrame:
-    """Give each event the greatest of each ``ranked`` struct among the versions known to it.
-
-    Those are the versions with the event's key whose time ``known_from`` is at or before the
-    event's time ``asked_at``, which must not be null. The first field of a struct ranks it.
-
-    Both sides are merged into one timeline per key and scanned once, so the cost is that of a
-    sort however many events and versions a key has. Events need an ``arrival_seq``.
-    """
-    offers = versions.where(F.col(key).isNotNull()).select(
-        key,
-        (F.unix_micros(known_from) * 2).alias("_moment"),
-        *[value.alias(f"_offered_{name}") for name, value in ranked.items()],
-    )
-    asks = events.withColumn("_moment", F.unix_micros(asked_at) * 2 + 1)
-    timeline = asks.unionByName(offers, allowMissingColumns=True)
-    scans = {name: greatest_before(f"_offered_{name}") for name in ranked}
-    answered = running(timeline, "_moment", [key], spread_ties_by="arrival_seq", **scans)
-    return answered.where(F.pmod("_moment", F.lit(2)) == 1).select(*events.columns, *ranked)
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName, column
-from featuretide.operators.features import FEATURES
-from featuretide.operators.ordered import as_of_join
+from featuretide.operators.as_of import as_of_join, timeline_blocks
+from featuretide.operators.features import FEATURES, Scope
+from featuretide.operators.lookup import Lookup
+from featuretide.operators.metadata import with_category
 
 
 def features_as_of(
     events: DataFrame,
+    categories: Lookup,
     history: DataFrame,
-    asked_at: ColumnOrName,
-    known_from: ColumnOrName,
-    keep: Sequence[str] = (),
+    asked_at: str,
+    known_from: str,
     **ranked: Column,
 ) -> DataFrame:
-    """Look up all four keys of each categorized event in a history of ``entity_id`` records.
+    """Look up all four keys of each event in a history of ``entity_id`` records.
 
-    The result has ``arrival_seq``, the event's columns in ``keep``, and a column
-    ``<name>_<label>`` for each ranked struct and feature. See ``as_of_join`` for the rest.
+    This adds a column ``<name>_<label>`` for each ranked struct and feature; see ``as_of_join``.
+    An event is shuffled once per scope and collects its values on the way.
     """
-    asks = events.select(
-        "arrival_seq",
-        *keep,
-        column(asked_at).alias("asked_at"),
-        F.posexplode(F.array(*[feature.key() for feature in FEATURES])).alias("slot", "entity_id"),
-    )
-    answers = as_of_join(asks, history, "entity_id", "asked_at", known_from, **ranked)
-    return answers.groupBy("arrival_seq", *keep).agg(
-        *[
-            F.first(F.when(F.col("slot") == slot, F.col(name)), ignorenulls=True).alias(
-                f"{name}_{feature.label}"
-            )
-            for name in ranked
-            for slot, feature in enumerate(FEATURES)
-        ]
+    # Every subject begins with a user or an item, so one set of blocks suits all three scopes.
+    blocks = timeline_blocks(
+        events.select(F.explode(F.array("user_id", "content_id")).alias("subject"), asked_at),
+        history.select(F.col("entity_id").alias("subject"), known_from),
+        F.substring_index("subject", ":", 1),
+        asked_at,
+        known_from,
     )
-
-
-def served_features(events: DataFrame, feature_log: DataFrame) -> DataFrame:
-    """The four values that the store held when each event was received, and how many it ``found``."""
-    stored = F.struct("log_offset", "feature_value")
-    served = features_as_of(events, feature_log, "received_at", "received_at", stored=stored)
+    events = with_category(events, categories)
+    for scope in (Scope.USER_CATEGORY, Scope.CONTENT, Scope.USER):
+        features = [feature for feature in FEATURES if feature.scope is scope]
+        wanted = {
+            f"{name}_{feature.label}": F.when(feature.owns_key(), value)
+            for name, value in ranked.items()
+            for feature in features
+        }
+        versions = history.withColumn("subject", F.coalesce(*[f.subject_of_key() for f in features]))
+        events = events.withColumn("subject", scope.subject())
+        events = as_of_join(events, versions, "subject", asked_at, known_from, blocks, **wanted)
+    return events.drop("subject")
+
+
+def served_features(events: DataFrame, categories: Lookup, feature_log: DataFrame) -> DataFrame:
+    """The four values that the store held at each event's receipt, and how many it ``found``."""
+    stored, clock = F.struct("log_offset", "feature_value"), "received_at"
+    served = features_as_of(events, categories, feature_log, clock, clock, stored=stored)
     records = {feature.label: F.col(f"stored_{feature.label}") for feature in FEATURES}
     return served.select(
         "arrival_seq",

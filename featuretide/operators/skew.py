@@ -6,28 +6,41 @@ What is found here decides only where rows are processed, never what the result
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.session import shuffle_partitions
+from featuretide.functions.columns import ColumnOrName, column
+from featuretide.session import busy_partitions
 
 # Several pieces per shuffle partition even out the luck of hashing them.
-PIECES_PER_PARTITION = 4
-MAX_PIECES = 2**15
+PIECES_PER_PARTITION = 8
+MAX_PIECES = 2**16
+
+# As in Spark's range partitioning, cuts come from a sample of about a million rows at most.
+SAMPLED_PER_PIECE = 16
+MIN_SAMPLE = 4_000
+
+BLOCK = "_block"
+UNSPLIT = -1
+EXACT_IN_DOUBLE = 2**53
 
 
 def piece_count(rows: DataFrame) -> int:
     """Into how many equal pieces data is cut so that all tasks get a similar load."""
-    return min(PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    return min(PIECES_PER_PARTITION * busy_partitions(rows.sparkSession), MAX_PIECES)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``key_hash`` of each key that fills more than one piece, and how many ``pieces``.
 
-    There are fewer such keys than pieces, so the result is safe to broadcast or collect.
+    There are fewer such keys than pieces, so the result is safe to broadcast.
     """
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     total = counts.agg(F.sum("count")).scalar()
@@ -40,22 +53,77 @@ def with_pieces(rows: DataFrame, keys: Sequence[str], heavy: DataFrame | None =
 
     ``heavy`` is a result of ``heavy_keys``, by default that of these rows.
     """
-    heavy = heavy_keys(rows, keys) if heavy is None else heavy
-    marked = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(heavy), "key_hash", "left")
+    heavy = F.broadcast(heavy_keys(rows, keys) if heavy is None else heavy)
+    marked = rows.withColumn("key_hash", F.xxhash64(*keys)).join(heavy, "key_hash", "left")
     return marked.fillna(1, "pieces").drop("key_hash")
 
 
-def quantile_cuts(rows: DataFrame, position: Column, pieces: int) -> list[float]:
-    """Positions that cut the rows into about equal pieces; a crowded one is listed repeatedly."""
-    shares = [piece / pieces for piece in range(1, pieces)]
-    return rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / pieces)
+@dataclass(frozen=True)
+class Blocks:
+    """Consecutive ranges of a numeric ``position`` that each hold about one piece of the rows.
 
+    Only the rows for which ``is_heavy`` holds are cut. A position that fills several pieces by
+    itself is crowded, and stands in ``cuts`` that many times.
+    """
 
-def with_block(rows: DataFrame, position: Column, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add the number of distinct cuts at or below each row's position."""
-    if not cuts:
-        return rows.withColumn(name, F.lit(0).cast("long"))
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_cut_on", outputCol=name)
-    blocked = bucketizer.transform(rows.withColumn("_cut_on", position.cast("double")))
-    return blocked.withColumn(name, F.col(name).cast("long")).drop("_cut_on")
+    position: Column
+    is_heavy: Column
+    cuts: Sequence[float]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        position: ColumnOrName,
+        keys: Sequence[ColumnOrName] = (),
+        pieces: int | None = None,
+    ) -> Blocks:
+        """Blocks for each key that fills more than a piece, or without keys for all the rows."""
+        pieces = pieces or piece_count(rows)
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        wanted = max(pieces * SAMPLED_PER_PIECE, MIN_SAMPLE)
+        fraction = wanted / max(rows.count(), wanted)
+        sample = rows.select(key_hash, position).sample(fraction, seed=0).collect()
+
+        sizes = Counter(key for key, _ in sample)
+        heavy = {key for key, size in sizes.items() if size * pieces > len(sample)}
+        positions = sorted(place for key, place in sample if key in heavy)
+        count = math.ceil(pieces * len(positions) / len(sample)) if sample else 0
+        cuts = [float(positions[len(positions) * n // count]) for n in range(1, count)]
+        return cls(column(position), key_hash.isin(sorted(heavy)) if keys else F.lit(True), cuts)
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
+
+    def assign(self, rows: DataFrame, spread_ties_by: Sequence[str] = ()) -> DataFrame:
+        """Add each row's ``BLOCK``: the number of cuts up to its position, or ``UNSPLIT``.
+
+        A crowded position leaves the numbers just below its own unused. Its rows are dealt out to
+        those if ``spread_ties_by`` names columns that tell them apart.
+        """
+        if not self.cuts:
+            return rows.withColumn(BLOCK, F.when(self.is_heavy, 0).otherwise(UNSPLIT))
+        placed = self._bucketizer.transform(rows.withColumn("_place", self.position.cast("double")))
+        block = bucket = F.col("_bucket").cast("int")
+        if len(self._repeats) < len(self.cuts):
+            block = F.get(self._cuts_up_to, bucket)
+            crowded = [c for c, n in self._repeats.items() if n > 1 and abs(c) < EXACT_IN_DOUBLE]
+            if spread_ties_by:
+                dealt = F.pmod(F.hash(*spread_ties_by), block - F.get(self._cuts_up_to, bucket - 1))
+                block -= F.when(F.col("_place").isin(crowded), dealt).otherwise(0)
+        block = F.when(self.is_heavy, block).otherwise(UNSPLIT)
+        return placed.withColumn(BLOCK, block).drop("_place", "_bucket")
+
+    @cached_property
+    def _repeats(self) -> Counter[float]:
+        return Counter(self.cuts)
+
+    @cached_property
+    def _cuts_up_to(self) -> Column:
+        return F.lit([0, *accumulate(self._repeats.values())])
+
+    @cached_property
+    def _bucketizer(self) -> Bucketizer:
+        splits = [-math.inf, *self._repeats, math.inf]
+        return Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket")

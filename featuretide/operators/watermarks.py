@@ -20,7 +20,7 @@ from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time, shifted, truncated_seconds, utc_date
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import greatest_before, running
-from featuretide.operators.windows import window_ends
+from featuretide.operators.windows import window_ends, with_event_time
 from featuretide.session import materialize
 from featuretide.settings import FeatureSettings, Windowing
 
@@ -36,6 +36,14 @@ def with_watermark(events: DataFrame, delay: int, carried: Column | None = None)
     return marked.withColumn("watermark", shifted("newest_before", -delay))
 
 
+def watermarked(events: DataFrame, delay: int) -> DataFrame:
+    """The timed ones among raw events, as ``with_watermark`` marks them.
+
+    The others are dropped last, so that planning the scan needs no time to be parsed.
+    """
+    return with_watermark(with_event_time(events), delay).dropna(subset="event_time")
+
+
 def lateness_seconds() -> Column:
     """How far an event lies behind the newest one before it; 0 if it doesn't."""
     return F.greatest(truncated_seconds("event_time", "newest_before"), F.lit(0))
@@ -111,3 +119,8 @@ def with_closing(
     joined = closings.attach(windowed.withColumn("window_end", F.col("window.end")))
     late = or_false(F.col("arrival_seq") > F.col("closed_by"))
     return joined.withColumns({"on_time": ~late, "closed": F.col("closed_by").isNotNull()})
+
+
+def is_emitted() -> Column:
+    """Whether a row of ``with_closing`` is part of a value that the stream has emitted."""
+    return F.col("closed") & F.col("on_time")

@@ -15,12 +15,13 @@ from featuretide.settings import Windowing
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time``, which is null where the sender's timestamp is unreadable."""
-    return events.withColumn("event_time", evaluated_once(parse_sender_time("event_timestamp")))
+    return events.withColumn("event_time", parse_sender_time("event_timestamp"))
 
 
 def timed(events: DataFrame) -> DataFrame:
     """The events that have an ``event_time``."""
-    return with_event_time(events).where(F.col("event_time").isNotNull())
+    parsed = events.withColumn("event_time", evaluated_once(parse_sender_time("event_timestamp")))
+    return parsed.where(F.col("event_time").isNotNull())
 
 
 def event_window(windowing: Windowing) -> Column:

@@ -10,44 +10,48 @@ from featuretide.reports import lateness, quality
 from featuretide.sources.messages import decode_events
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).read("user_events")
+
+
 def event_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the watermark it met, its lateness and whether its minute had closed."""
-    return lateness.annotate(Inputs(spark, data_dir).timed_events())
+    return lateness.annotate(_events(spark, data_dir))
 
 
 def late_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events minute, hour and sliding windows drop as late."""
-    return lateness.late_counts(Inputs(spark, data_dir).timed_events())
+    return lateness.late_counts(_events(spark, data_dir))
 
 
 def lateness_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by how late they came and by whether they were kept."""
-    return lateness.lateness_bands(Inputs(spark, data_dir).timed_events())
+    return lateness.lateness_bands(_events(spark, data_dir))
 
 
 def watermark_lag(spark: SparkSession, data_dir: str, ticks: Ticks = PERIOD_TICKS) -> DataFrame:
     """How far the watermark trailed the clock, minute by minute."""
-    return lateness.watermark_lag(Inputs(spark, data_dir).timed_events(), ticks)
+    return lateness.watermark_lag(_events(spark, data_dir), ticks)
 
 
 def window_finalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each window closed, how long it waited, and which are still open."""
-    return lateness.window_finalization(Inputs(spark, data_dir).timed_events())
+    return lateness.window_finalization(_events(spark, data_dir))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate delay would lose, to weigh completeness against latency."""
-    return lateness.delay_tradeoff(Inputs(spark, data_dir).timed_events())
+    return lateness.delay_tradeoff(_events(spark, data_dir))
 
 
 def partition_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many drops come only from the interleaving of log partitions."""
-    return lateness.partition_drops(Inputs(spark, data_dir).timed_events())
+    return lateness.partition_drops(_events(spark, data_dir))
 
 
 def watermark_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast clocks that pushed the watermark ahead, and the punctual events lost to them."""
-    return lateness.watermark_jumps(Inputs(spark, data_dir).timed_events())
+    return lateness.watermark_jumps(_events(spark, data_dir))
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

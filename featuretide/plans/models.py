@@ -37,7 +37,7 @@ def engagement_model(
 ) -> DataFrame:
     """Train the ranking model on replayed features, and score the events after the split."""
     inputs, output = Inputs(spark, data_dir), new_workspace(spark, "ranking")
-    return engagement.train_ranking(inputs.timed_events(), inputs.categories, split, output)
+    return engagement.train_ranking(inputs.read("user_events"), inputs.categories, split, output)
 
 
 def model_skew_gap(
@@ -45,7 +45,7 @@ def model_skew_gap(
 ) -> DataFrame:
     """Score a model trained on batch features with batch and with stream features."""
     inputs, output = Inputs(spark, data_dir), new_workspace(spark, "skew-gap")
-    return engagement.measure_skew_gap(inputs.timed_events(), inputs.categories, split, output)
+    return engagement.measure_skew_gap(inputs.read("user_events"), inputs.categories, split, output)
 
 
 def content_recommendations(

@@ -67,7 +67,8 @@ def batch_speed_serving_view(
     spark: SparkSession, data_dir: str, boundary: datetime = LAST_MIDNIGHT
 ) -> DataFrame:
     """The latest value per key: exact batch results up to last midnight, the stream's since."""
-    return divergence.serving_view(_compared(spark, data_dir), boundary)
+    inputs = Inputs(spark, data_dir)
+    return divergence.serving_view(inputs.timed_events(), inputs.categories, boundary)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from featuretide.session import new_workspace
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of lateness per hour, to choose a watermark delay."""
-    return sketches.lateness_quantiles(Inputs(spark, data_dir).timed_events())
+    return sketches.lateness_quantiles(Inputs(spark, data_dir).read("user_events"))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from featuretide.jobs.compaction import compact_log
 from featuretide.jobs.merge import import_changelog, merge_features, serving_table
 from featuretide.jobs.validation import validate_records
+from featuretide.operators.features import replay_latest
 from featuretide.operators.latest import latest_features
-from featuretide.operators.metadata import with_category
 from featuretide.operators.serving import served_features
 from featuretide.operators.ticks import Ticks
 from featuretide.plans.inputs import AS_OF, PERIOD_TICKS, Inputs
@@ -79,8 +79,8 @@ def user_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_features_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four values that the store would have served when each event arrived."""
     inputs = Inputs(spark, data_dir)
-    events = with_category(inputs.read("user_events"), inputs.categories)
-    return served_features(events, inputs.read("feature_log"))
+    events, feature_log = inputs.read("user_events"), inputs.read("feature_log")
+    return served_features(events, inputs.categories, feature_log)
 
 
 def feature_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +100,4 @@ def feature_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = serving_table(spark, new_workspace(spark, "merge"))
     import_changelog(table, inputs.read("feature_log"))
-    return merge_features(table, inputs.replayed_features())
+    return merge_features(table, replay_latest(inputs.timed_events(), inputs.categories))

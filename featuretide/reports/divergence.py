@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, record
+from featuretide.functions.measures import TOTALS
 from featuretide.functions.numbers import relative_difference
 from featuretide.functions.times import instant
-from featuretide.operators.features import BATCH, STREAM
-from featuretide.operators.latest import last_per_key
+from featuretide.operators.features import (
+    BATCH,
+    STREAM,
+    count_groups,
+    file_arrivals,
+    last_groups,
+    to_feature_rows,
+)
+from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import running, sum_before
-from featuretide.operators.watermarks import with_closing
+from featuretide.operators.watermarks import is_emitted, with_closing
 from featuretide.operators.windows import event_window
 from featuretide.reports.features import most_engaging
 from featuretide.session import materialize
@@ -54,23 +62,25 @@ def latest_divergence(compared: DataFrame) -> DataFrame:
     return latest.withColumn("relative_difference", difference)
 
 
-def serving_view(compared: DataFrame, boundary: datetime) -> DataFrame:
-    """The latest value per key from two layers: batch up to the boundary, the stream since."""
-    is_batch = F.col("window_end") <= instant(boundary)
-
-    def layered(name: str) -> Column:
-        return F.when(is_batch, BATCH[name]).otherwise(STREAM[name]).alias(name)
+def serving_view(
+    events: DataFrame, categories: Lookup, boundary: datetime, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """The latest value per key from two layers: batch up to the boundary, the stream since.
 
-    layers = compared.where(is_batch | (STREAM["events"] > 0)).select(
+    A window belongs to one layer only, so a single aggregation of the timed events counts both.
+    """
+    is_batch = F.col("window.end") <= instant(boundary)
+    counted = file_arrivals(events, categories, settings).where(is_batch | is_emitted())
+    windows = {"batch_windows": F.count_if(is_batch), "speed_windows": F.count_if(~is_batch)}
+    return to_feature_rows(last_groups(count_groups(counted), **windows), TOTALS).select(
         "entity_id",
         "feature_name",
-        layered("value"),
-        layered("computed_at"),
+        "value",
+        "computed_at",
         "window_end",
         F.when(is_batch, "batch").otherwise("speed").alias("layer"),
+        *windows,
     )
-    counts = {"batch_windows": F.count_if(is_batch), "speed_windows": F.count_if(~is_batch)}
-    return last_per_key(layers, ["entity_id"], "window_end", **counts)
 
 
 def distribution_skew(compared: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How late events come, what the watermark drops, and why. All take timed events."""
+"""How late events come, what the watermark drops, and why. All take raw events."""
 
 from __future__ import annotations
 
@@ -19,10 +19,10 @@ from featuretide.operators.watermarks import (
     is_late,
     lateness_seconds,
     missed_windows,
+    watermarked,
     with_closing,
-    with_watermark,
 )
-from featuretide.operators.windows import event_window, window_ends
+from featuretide.operators.windows import event_window, timed, window_ends, with_event_time
 from featuretide.session import materialize
 from featuretide.settings import (
     DEFAULTS,
@@ -43,8 +43,8 @@ NEVER = 2**63 - 1
 
 
 def annotate(events: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Each event with the watermark it met, its lateness and whether its user window had closed."""
-    return with_watermark(events, settings.delay).select(
+    """Each timed event with its watermark, its lateness and whether its window had closed."""
+    return watermarked(events, settings.delay).select(
         "arrival_seq",
         "event_time",
         "watermark",
@@ -71,7 +71,7 @@ def late_counts(
                 missed_windows=or_zero(F.sum(missed)),
             )
         )
-    totals = with_watermark(events, delay).agg(F.array(*figures).alias("kinds"))
+    totals = watermarked(events, delay).agg(F.array(*figures).alias("kinds"))
     status = F.when(F.col("late_events") > 0, "orange").otherwise("green")
     return totals.select(F.inline("kinds")).withColumn("status", status)
 
@@ -100,8 +100,10 @@ def lateness_bands(
 
 def watermark_lag(events: DataFrame, ticks: Ticks, delay: int = DEFAULTS.delay) -> DataFrame:
     """At every tick, the watermark and how far it trails the clock."""
-    arrivals = events.groupBy(ticks.first_showing("received_at")).agg(
-        F.max("event_time").alias("newest"), F.count("*").alias("arrived")
+    arrivals = (
+        timed(events)
+        .groupBy(ticks.first_showing("received_at"))
+        .agg(F.max("event_time").alias("newest"), F.count("*").alias("arrived"))
     )
     series = ticks.frame(events.sparkSession).join(arrivals, "tick", "left")
     watermark = shifted(F.max("newest").over(so_far("tick")), -delay)
@@ -124,6 +126,7 @@ def window_finalization(
         for kind, windowing in kinds.items()
         for end in window_ends("event_time", windowing)
     ]
+    events = timed(events)
     windowed = events.select("arrival_seq", fan_out(*windows)).where("window.end is not null")
     outcomes = (
         with_closing(windowed, events, list(kinds.values()), delay)
@@ -154,7 +157,7 @@ def delay_tradeoff(
             for size, delay in product(window_sizes, delays)
         ]
     )
-    out_of_order = with_watermark(events, 0).where(is_behind()).select("*", choices)
+    out_of_order = watermarked(events, 0).where(is_behind()).select("*", choices)
     window_start = floor_time("event_time", F.col("window_seconds"))
     closes_at = shifted(window_start, F.col("window_seconds") + F.col("delay_seconds"))
     losses = (
@@ -166,7 +169,7 @@ def delay_tradeoff(
         )
     )
     every_choice = events.sparkSession.range(1, numPartitions=1).select(choices)
-    share = ratio_or_zero("dropped_events", events.agg(F.count("*")).scalar())
+    share = ratio_or_zero("dropped_events", timed(events).agg(F.count("*")).scalar())
     return (
         every_choice.join(losses, choice, "left")
         .fillna(0)
@@ -212,7 +215,7 @@ def _held_closings(events: DataFrame, size: int, delay: int) -> DataFrame:
 
 def partition_drops(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS.delay) -> DataFrame:
     """Drops under one global watermark, and under one that waits for the slowest log partition."""
-    windowing = Windowing.tumbling(size)
+    events, windowing = timed(events), Windowing.tumbling(size)
     windowed = with_closing(events.select("*", event_window(windowing)), events, [windowing], delay)
     held = Lookup(materialize(_held_closings(events, size, delay)), ["window_end"])
     return (
@@ -235,7 +238,7 @@ def watermark_jumps(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS
     is_ahead = shifted("event_time", -delay) > F.col("received_at")
     # Of two events with the same time the earlier arrival leads, hence the inverted number.
     bid = record(time="event_time", precedence=F.bitwise_not("arrival_seq"), is_ahead=is_ahead)
-    led = running(events, "arrival_seq", leader=greatest_before(bid))
+    led = running(with_event_time(events), "arrival_seq", leader=greatest_before(bid))
     is_jump = is_ahead & ~or_false(F.col("event_time") <= F.col("leader.time"))
     closes_at = shifted(floor_time("event_time", size), size + delay)
     is_lost = (closes_at <= F.col("leader.time")) & (closes_at > F.col("received_at"))
@@ -248,7 +251,8 @@ def watermark_jumps(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS
         ahead_seconds=floored_seconds("received_at", "event_time"),
     )
     jumps = (
-        led.withColumn("jump", F.explode(F.array(own_jump, leaders_jump)))
+        led.dropna(subset="event_time")
+        .withColumn("jump", F.explode(F.array(own_jump, leaders_jump)))
         .dropna(subset="jump")
         .groupBy("jump")
         .agg(

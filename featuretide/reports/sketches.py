@@ -11,7 +11,7 @@ from featuretide.functions.columns import fan_out, record
 from featuretide.functions.times import floor_time, utc_date
 from featuretide.operators.latest import with_store_key
 from featuretide.operators.ticks import so_far
-from featuretide.operators.watermarks import lateness_seconds, with_watermark
+from featuretide.operators.watermarks import lateness_seconds, watermarked
 from featuretide.settings import HOUR
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group.
@@ -38,9 +38,9 @@ def _distinct_summary(name: str) -> Column:
 
 
 def lateness_quantiles(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Percentiles of the timed events' lateness, per hour of receipt."""
+    """Percentiles of raw events' lateness, per hour of receipt."""
     return (
-        with_watermark(events, 0)
+        watermarked(events, 0)
         .groupBy(floor_time("received_at", HOUR).alias("received_hour"))
         .agg(
             F.count("*").alias("events"),

@@ -53,7 +53,7 @@ def update_cadence(feature_log: DataFrame) -> DataFrame:
         tracked,
         F.unix_micros("received_at"),
         ["feature_name", "entity_id"],
-        spread_ties_by="log_offset",
+        spread_ties_by=["log_offset"],
         last_update=greatest_before("received_at"),
         updates_before=count_before(),
     )

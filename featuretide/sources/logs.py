@@ -63,12 +63,7 @@ class FolderLog:
         limits how many of them write at once.
         """
         if self._table.batches():
-            held = self.read().select(
-                F.col(self.position).alias("held_position"), F.col("message_key").alias("held_key")
-            )
-            same_position = F.col(self.position) == F.col("held_position")
-            same_key = F.col("message_key").eqNullSafe(F.col("held_key"))
-            messages = messages.join(held, same_position & same_key, "left_anti")
+            messages = self._missing(messages)
             if messages.isEmpty():
                 return
         routing = F.coalesce("message_key", F.col(self.position).cast("string"))
@@ -78,6 +73,14 @@ class FolderLog:
             .sortWithinPartitions("log_partition", self.position)
         )
 
+    def _missing(self, messages: DataFrame) -> DataFrame:
+        # Messages that continue the log are compared with its tail only; the scan skips the rest.
+        position = F.col(self.position)
+        tail = self.read().where(position >= messages.agg(F.min(position)).scalar())
+        held = tail.select(position.alias("held_position"), F.col("message_key").alias("held_key"))
+        same_key = F.col("message_key").eqNullSafe(F.col("held_key"))
+        return messages.join(held, (position == F.col("held_position")) & same_key, "left_anti")
+
 
 class KafkaLog:
     """A log in a Kafka topic. The session needs Spark's ``spark-sql-kafka-0-10`` package.

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from featuretide.functions.columns import ColumnOrName, column
-from featuretide.operators.skew import quantile_cuts, with_block
+from featuretide.functions.columns import ColumnOrName
+from featuretide.operators.skew import BLOCK, Blocks
 from featuretide.session import new_workspace, shuffle_partitions
 from featuretide.sources.outputs import BATCH, BatchTable
 from featuretide.sources.tables import Table
@@ -33,7 +33,7 @@ class Replay:
     def __init__(self, tables: Sequence[Table], position: ColumnOrName, min_slices: int = 1) -> None:
         self.spark = tables[0].spark
         self._tables = tables
-        self._position = column(position)
+        self._position = position
         size = sum(table.size_in_bytes() for table in tables)
         self._slices = max(min_slices, math.ceil(size / batch_bytes(self.spark)))
         self.sources: Sequence[Table | BatchTable] = tables
@@ -47,12 +47,12 @@ class Replay:
             job.run_available()
             after_slice()
             return
-        cuts = quantile_cuts(self._tables[-1].read(), self._position, self._slices)
+        blocks = Blocks.of(self._tables[-1].read(), self._position, pieces=self._slices)
         for table, source in zip(self._tables, self.sources):
-            sliced = with_block(table.read(), self._position, cuts, BATCH)
+            sliced = blocks.assign(table.read()).withColumnRenamed(BLOCK, BATCH)
             sliced.write.partitionBy(BATCH).parquet((source.folder / "_waiting").path)
         with job.running():
-            for name in (f"{BATCH}={number}" for number in range(self._slices)):
+            for name in (f"{BATCH}={number}" for number in range(blocks.count)):
                 for source in self.sources:
                     waiting = source.folder / "_waiting" / name
                     if waiting.exists():

@@ -47,11 +47,9 @@ def _freeze(feature_log: DataFrame, key: str, features: tuple[Feature, ...], pat
     schema = ", ".join([f"{key} string", *[f"{feature.name} double" for feature in features]])
     table = BatchTable(feature_log.sparkSession, path, schema)
     subject = F.coalesce(*[feature.subject_of_key() for feature in features])
+    value = parse_number("feature_value")
     last_values = [
-        F.max_by(
-            parse_number("feature_value"),
-            F.when(F.col("entity_id").endswith(feature.suffix), F.col("log_offset")),
-        ).alias(feature.name)
+        F.max_by(value, F.when(feature.owns_key(), F.col("log_offset"))).alias(feature.name)
         for feature in features
     ]
     records = feature_log.withColumn(key, subject).dropna(subset=key)

@@ -85,8 +85,8 @@ def test_replay_drops_late_events_and_open_windows(example):
     }
 
 
-def test_being_behind_the_watermark_is_not_enough_to_be_dropped(example):
-    marked = records(lateness.annotate(example[0]))
+def test_being_behind_the_watermark_is_not_enough_to_be_dropped(spark):
+    marked = records(lateness.annotate(frame(spark, "user_events", EVENTS)))
     assert {row["arrival_seq"] for row in marked if row["behind"]} == {7, 9, 11}
     assert {row["arrival_seq"] for row in marked if row["dropped"]} == {9, 11}
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from featuretide.operators import ordered
+from featuretide.operators.as_of import as_of_join
 from featuretide.operators.lookup import BROADCAST_LIMIT, Lookup
 from featuretide.operators.substrings import containing
 from featuretide.session import overridden
@@ -70,7 +71,7 @@ def test_running_equals_a_plain_window(skewed, keys):
 
 def test_rows_that_tie_on_key_and_position_are_spread_too(skewed):
     position = F.when(F.col("key") == "hot", ROWS // 2).otherwise(F.col("arrival_seq"))
-    scanned = ordered.running(skewed, position, ["key"], "arrival_seq", n=ordered.count_before())
+    scanned = ordered.running(skewed, position, ["key"], ["arrival_seq"], n=ordered.count_before())
     counted = tuples(scanned.where("key = 'hot'").select("n"))
     assert counted == [(n,) for n in range(ROWS // 2)]
     assert largest_task_share(scanned) < FAIR_SHARE
@@ -87,7 +88,7 @@ def test_as_of_join_equals_brute_force(spark):
         ]
 
     events, versions = rows(2000), rows(120)
-    joined = ordered.as_of_join(
+    joined = as_of_join(
         frame(spark, "arrival_seq bigint, key string, asked timestamp", events),
         frame(spark, "version bigint, key string, known timestamp", versions),
         "key",
@@ -101,6 +102,7 @@ def test_as_of_join_equals_brute_force(spark):
 
     expected = [(seq, max(known_to(key, asked), default=None)) for seq, key, asked in events]
     assert tuples(joined.select("arrival_seq", "found.version")) == expected
+    assert largest_task_share(joined) < FAIR_SHARE
 
 
 def test_number_rows_equals_row_number(skewed):
