@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,10 +129,11 @@ def open_log(
     """The log at a location. A Kafka topic has the partitions that it was created with."""
     if not location.startswith(KAFKA):
         return FolderLog(spark, location, position, partitions)
-    servers, _, topic = location.removeprefix(KAFKA).partition("/")
+    address = urlsplit(location)
+    servers, topic = address.netloc, address.path.strip("/")
     if not (servers and topic):
         raise ValueError(f"expected {KAFKA}SERVERS/TOPIC, got {location}")
-    return KafkaLog(spark, servers, topic, position)
+    return KafkaLog(spark, servers, topic, position, dict(parse_qsl(address.query)))
 
 
 def open_source(spark: SparkSession, location: str, table: str) -> MessageSource:

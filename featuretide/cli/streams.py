@@ -15,8 +15,9 @@ from featuretide.cli import options
 from featuretide.cli.options import EVENTS, FEATURE_LOG, METADATA, OUTPUT, SOURCE, WINDOWS
 from featuretide.functions.freshness import SLOW_SECONDS, STALE_SECONDS
 from featuretide.settings import HOUR, Windowing
-from featuretide.sources.logs import KafkaLog
+from featuretide.sources.logs import KafkaLog, MessageSource
 from featuretide.sources.messages import decode_features
+from featuretide.sources.tables import Table
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
 from featuretide.streaming.chain import ChainJob
@@ -27,6 +28,7 @@ from featuretide.streaming.late import LateEventCounter, LateEventRouter
 from featuretide.streaming.live_features import EngagementJob, LiveAffinityJob, UserFeatureJob
 from featuretide.streaming.monitor import MonitorJob
 from featuretide.streaming.progress import ProgressLog
+from featuretide.streaming.replay import Replay
 from featuretide.streaming.serving import FeatureLookupJob
 
 COMMANDS = options.Commands()
@@ -35,6 +37,7 @@ STATE = options.required("--state", "folder for checkpoints; reuse it to resume"
 FOLLOW = options.optional(
     "--follow", "keep running, with a micro-batch at this interval", type=float, metavar="SECONDS"
 )
+REPLAY = options.switch("--replay", "the events are a finished table; take it in ordered slices")
 RESUMABLE = (OUTPUT, STATE, FOLLOW)
 HOURLY = options.number("--window", "seconds in a window", HOUR)
 
@@ -47,6 +50,25 @@ def _run(job: StreamJob, args: Namespace, between: Callable[[], object] = lambda
         between()
 
 
+class _Arrivals:
+    """Events for a job that needs them in order: as they come, or with ``--replay`` in slices."""
+
+    def __init__(self, source: MessageSource, args: Namespace, state: str) -> None:
+        self._args = args
+        self._replay = None
+        if args.replay:
+            if args.follow or not isinstance(source, Table):
+                raise ValueError("--replay is for a finished table, and excludes --follow")
+            self._replay = Replay([source], "arrival_seq", folder=f"{state}/replay")
+        self.rows = self._replay.streams()[0] if self._replay else source.stream()
+
+    def feed(self, job: StreamJob, between: Callable[[], object] = lambda: None) -> None:
+        if self._replay:
+            self._replay.feed(job, between)
+        else:
+            _run(job, self._args, between)
+
+
 @COMMANDS.add(
     "features",
     SOURCE,
@@ -54,6 +76,7 @@ def _run(job: StreamJob, args: Namespace, between: Callable[[], object] = lambda
     options.required("--sink", "folder of the feature store"),
     STATE,
     FOLLOW,
+    REPLAY,
     options.optional("--publish-to", f"also send closed windows to {options.A_LOG}"),
     options.optional("--metrics", "folder for a log of throughput, backlog and watermark lag"),
     options.switch("--refresh-categories", "load the categories anew instead of keeping them"),
@@ -63,8 +86,9 @@ def _run(job: StreamJob, args: Namespace, between: Callable[[], object] = lambda
 def features(spark: SparkSession, args: Namespace) -> None:
     """Turn raw event messages into the four windowed features, and upsert them into the store."""
     source = options.open_source(spark, args.source, "event_messages")
+    arrivals = _Arrivals(source, args, args.state)
     job = FeatureJob(
-        source.stream(),
+        arrivals.rows,
         options.open_source(spark, args.metadata, "metadata_messages"),
         args.sink,
         args.state,
@@ -75,11 +99,11 @@ def features(spark: SparkSession, args: Namespace) -> None:
         fall_back_on_error=args.fall_back_on_error,
     )
     if not args.metrics:
-        _run(job, args)
+        arrivals.feed(job)
         return
     # Parquet files are counted from their footers, but a topic would have to be read.
     count_messages = None if isinstance(source, KafkaLog) else lambda: source.read().count()
-    _run(job, args, ProgressLog(job, args.metrics, count_messages).record)
+    arrivals.feed(job, ProgressLog(job, args.metrics, count_messages).record)
 
 
 @COMMANDS.add("monitor", SOURCE, *RESUMABLE, options.AS_OF)
@@ -90,13 +114,13 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     _run(job, args, job.refresh_panels)
 
 
-@COMMANDS.add("chain", EVENTS, METADATA, OUTPUT, FOLLOW, options.AS_OF, *WINDOWS)
+@COMMANDS.add("chain", EVENTS, METADATA, OUTPUT, FOLLOW, REPLAY, options.AS_OF, *WINDOWS)
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Run publisher, feature job and monitor together, joined only by their logs."""
-    events = options.events_of(spark, args).stream()
+    arrivals = _Arrivals(options.events_of(spark, args), args, args.output)
     metadata = options.metadata_of(spark, args).read()
-    job = ChainJob(events, metadata, args.output, options.settings_of(args), args.as_of)
-    _run(job, args, job.monitor.refresh_panels)
+    job = ChainJob(arrivals.rows, metadata, args.output, options.settings_of(args), args.as_of)
+    arrivals.feed(job, job.monitor.refresh_panels)
 
 
 @COMMANDS.add("ingest", SOURCE, *RESUMABLE)
@@ -113,18 +137,20 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
     _run(CatalogJob(messages, args.output, args.state), args)
 
 
-@COMMANDS.add("route-late", EVENTS, *RESUMABLE, *WINDOWS)
+@COMMANDS.add("route-late", EVENTS, *RESUMABLE, REPLAY, *WINDOWS)
 def route_late(spark: SparkSession, args: Namespace) -> None:
     """Split the events into those that missed a window and those that came in time."""
-    events = options.events_of(spark, args).stream()
-    _run(LateEventRouter(events, args.output, args.state, options.settings_of(args)), args)
+    arrivals = _Arrivals(options.events_of(spark, args), args, args.state)
+    settings = options.settings_of(args)
+    arrivals.feed(LateEventRouter(arrivals.rows, args.output, args.state, settings))
 
 
-@COMMANDS.add("count-late", EVENTS, *RESUMABLE, *WINDOWS)
+@COMMANDS.add("count-late", EVENTS, *RESUMABLE, REPLAY, *WINDOWS)
 def count_late(spark: SparkSession, args: Namespace) -> None:
     """Count the dropped events per minute and as a running total."""
-    events = options.events_of(spark, args).stream()
-    _run(LateEventCounter(events, args.output, args.state, options.settings_of(args)), args)
+    arrivals = _Arrivals(options.events_of(spark, args), args, args.state)
+    settings = options.settings_of(args)
+    arrivals.feed(LateEventCounter(arrivals.rows, args.output, args.state, settings))
 
 
 @COMMANDS.add("live-users", EVENTS, *RESUMABLE, HOURLY)
@@ -134,11 +160,12 @@ def live_users(spark: SparkSession, args: Namespace) -> None:
     _run(UserFeatureJob(events, args.output, args.state, Windowing.tumbling(args.window)), args)
 
 
-@COMMANDS.add("live-engagement", EVENTS, *RESUMABLE, *WINDOWS)
+@COMMANDS.add("live-engagement", EVENTS, *RESUMABLE, REPLAY, *WINDOWS)
 def live_engagement(spark: SparkSession, args: Namespace) -> None:
     """Append sliding engagement rates under a watermark that moves between micro-batches."""
-    events = options.events_of(spark, args).stream()
-    _run(EngagementJob(events, args.output, args.state, options.settings_of(args)), args)
+    arrivals = _Arrivals(options.events_of(spark, args), args, args.state)
+    settings = options.settings_of(args)
+    arrivals.feed(EngagementJob(arrivals.rows, args.output, args.state, settings))
 
 
 @COMMANDS.add("live-affinity", EVENTS, METADATA, *RESUMABLE, HOURLY)

@@ -17,6 +17,11 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*[column(value).alias(name) for name, value in fields.items()])
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def fan_out(*records: Column) -> Column:
     """One output row per record, with the record's fields as columns."""
     return F.inline(F.array(*records))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.numbers import parse_number
-from featuretide.operators.latest import last_per_key, latest_features
+from featuretide.operators.latest import latest_features
 from featuretide.sources.outputs import KeyedTable
 
 SERVED_VALUES = "entity_id string, feature_name string, value double, computed_at string"
@@ -21,14 +21,13 @@ def import_changelog(table: KeyedTable, feature_log: DataFrame) -> None:
     table.upsert(latest_features(feature_log).withColumn("value", parse_number("feature_value")))
 
 
-def merge_features(table: KeyedTable, features: DataFrame) -> DataFrame:
-    """Upsert each key's last window, which replaces the stored record as a whole.
+def merge_features(table: KeyedTable, latest: DataFrame) -> DataFrame:
+    """Upsert feature rows that are unique by key; each replaces the stored record as a whole.
 
     Readers see the old store or the new one, and never a mix. Returns the merged store with each
     key's previous value and whether it was inserted, updated or kept.
     """
-    incoming = features.select(*table.columns, "window_end")
-    table.upsert(last_per_key(incoming, ["entity_id"], "window_end"))
+    table.upsert(latest)
     merge = table.last_batch()
     before = table.read(before=merge).select("entity_id", F.struct("value").alias("before"))
     touched = table.changes_of(merge).select("entity_id", F.lit(True).alias("is_touched"))

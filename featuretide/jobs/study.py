@@ -10,6 +10,7 @@ from featuretide.operators.features import (
     ENGAGEMENT_RATE,
     compare_features,
 )
+from featuretide.operators.ordered import first_rows
 from featuretide.reports.divergence import latest_divergence
 from featuretide.settings import DEFAULTS, FeatureSettings
 from featuretide.sources.messages import decode_events, is_accepted
@@ -24,7 +25,7 @@ def export_snapshot(messages: DataFrame, output: str, size: int = SNAPSHOT_SIZE)
 
     An existing export is never overwritten.
     """
-    messages.orderBy("arrival_seq").limit(size).write.options(**EXPORT_OPTIONS).json(output)
+    first_rows(messages, "arrival_seq", size).write.options(**EXPORT_OPTIONS).json(output)
     return messages.sparkSession.read.schema(EVENT_MESSAGES).options(**EXPORT_OPTIONS).json(output)
 
 

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import record
 from featuretide.functions.measures import EVENT_TYPES, is_click, is_reaction
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.session import materialize
@@ -40,7 +41,9 @@ def behaviour_profiles(events: DataFrame, min_events: int = 10) -> DataFrame:
     return profiles.where(described).drop("events")
 
 
-def cluster_users(events: DataFrame, output: str, clusters: int = 4, attempts: int = 3) -> DataFrame:
+def cluster_users(
+    events: DataFrame, output: str, clusters: int = 4, attempts: int = 3
+) -> DataFrame:
     """Group the users by k-means on their standardized traits.
 
     The best of several seeded attempts is kept. Its centres go to ``output/centres``, and each
@@ -49,7 +52,7 @@ def cluster_users(events: DataFrame, output: str, clusters: int = 4, attempts: i
     # K-means draws its first centres by position, so a fixed layout makes reruns agree.
     profiles = behaviour_profiles(events).repartition("user_id").sortWithinPartitions("user_id")
     profiles = materialize(profiles)
-    moments = [F.struct(F.avg(t).alias("mean"), F.stddev_pop(t).alias("spread")).alias(t) for t in TRAITS]
+    moments = [record(mean=F.avg(name), spread=F.stddev_pop(name)).alias(name) for name in TRAITS]
     scaling = save_table(profiles.agg(*moments), f"{output}/scaling").first()
     if scaling.log_dwell.mean is None:
         return profiles.withColumn("cluster", F.lit(0))
@@ -64,12 +67,46 @@ def cluster_users(events: DataFrame, output: str, clusters: int = 4, attempts: i
     best = min(fitted, key=lambda model: model.summary.trainingCost)
     centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
     one_row = events.sparkSession.range(1, numPartitions=1)
-    save_table(one_row.select(F.posexplode(centres).alias("cluster", "centre")), f"{output}/centres")
+    numbered = one_row.select(F.posexplode(centres).alias("cluster", "centre"))
+    save_table(numbered, f"{output}/centres")
     return best.transform(points).drop("features")
 
 
+def known_types(labels: DataFrame) -> DataFrame:
+    """Each labelled user's ``known_type``, which is null unless their labels agree on one."""
+    undisputed = F.when(F.min("user_type") == F.max("user_type"), F.min("user_type"))
+    return labels.groupBy("user_id").agg(undisputed.alias("known_type"))
+
+
+def type_profiles(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each labelled type does: its users' mean mix of events and their typical dwell time.
+
+    Every user weighs the same, so that a robot can't define its type. The typical dwell time is
+    a geometric mean, which a few absurd values don't move.
+    """
+    shares = {
+        f"{kind}_rate": F.count_if(F.col("event_type") == kind) / F.count("*")
+        for kind in EVENT_TYPES
+    }
+    users = events.groupBy("user_id").agg(
+        F.count("*").alias("events"),
+        F.avg(F.log("dwell_time_ms")).alias("log_dwell"),
+        *[share.alias(name) for name, share in shares.items()],
+    )
+    return (
+        users.join(known_types(labels).dropna(), "user_id")
+        .groupBy(F.col("known_type").alias("user_type"))
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("events").alias("events"),
+            *[F.avg(name).alias(name) for name in shares],
+            F.exp(F.avg("log_dwell")).alias("typical_dwell_ms"),
+        )
+    )
+
+
 def _labelled_users(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each active user's counts of event types and dwell bands, and their type if it is undisputed."""
+    """Each active user's counts of event types and dwell bands, and their type if it is known."""
     half_octaves = F.floor(F.log2("dwell_time_ms") * 2)
     band = F.least(F.greatest(half_octaves, F.lit(DWELL_BANDS[0])), F.lit(DWELL_BANDS[-1]))
     counts = [F.count_if(F.col("event_type") == kind) for kind in EVENT_TYPES]
@@ -80,10 +117,9 @@ def _labelled_users(events: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("events"), array_to_vector(F.array(*counts)).alias("features"))
     )
-    undisputed = F.when(F.min("user_type") == F.max("user_type"), F.min("user_type"))
-    known = labels.groupBy("user_id").agg(undisputed.alias("known_type"))
-    held_out = F.col("known_type").isNotNull() & F.right("user_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    return users.join(known, "user_id", "left").withColumn("held_out", held_out)
+    ending = F.right("user_id", F.lit(1))
+    held_out = F.col("known_type").isNotNull() & ending.isin(*HELD_OUT_ENDINGS)
+    return users.join(known_types(labels), "user_id", "left").withColumn("held_out", held_out)
 
 
 def classify_users(events: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -102,7 +138,8 @@ def classify_users(events: DataFrame, labels: DataFrame, output: str) -> DataFra
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc")
     types = types.fit(training)
     weight = F.least(FULL_WEIGHT_EVENTS / F.col("events"), F.lit(1.0))
-    model = NaiveBayes(weightCol="weight").fit(types.transform(training).withColumn("weight", weight))
+    weighted = types.transform(training).withColumn("weight", weight)
+    model = NaiveBayes(weightCol="weight").fit(weighted)
     types.save(f"{output}/types")
     model.save(f"{output}/model")
 

@@ -66,7 +66,7 @@ def build_examples(
 
 
 def _vector(side: str) -> Column:
-    """One side's inputs on scales that suit a linear model, with a flag for each that is missing."""
+    """One side's inputs on scales that suit a linear model, with flags for missing ones."""
     clicks, dwell, engagement, affinity = inputs = [F.col(f"{side}_{name}") for name in INPUTS]
     clipped = F.least(F.greatest(dwell, F.lit(SHORTEST_DWELL)), F.lit(LONGEST_DWELL))
     log_seconds = F.when(dwell.isNotNull(), F.log(clipped / 1000))
@@ -78,7 +78,7 @@ def _vector(side: str) -> Column:
 def _fit_and_score(
     examples: DataFrame, split: datetime, output: str, trained_on: str, **scored_on: str
 ) -> DataFrame:
-    """Fit on the examples before the split and save the model; score the others with it reloaded."""
+    """Fit on the examples before the split and save the model; reload it to score the others."""
     is_earlier = F.col("event_time") < instant(split)
     training, scored = examples.where(is_earlier), examples.where(~is_earlier)
     if training.isEmpty():
@@ -116,7 +116,8 @@ def train_ranking(
     """
     examples = build_examples(events, categories, [ONLINE], output, settings)
     scored = _fit_and_score(examples, split, output, ONLINE, probability=ONLINE)
-    engaged, expected = scored.agg(F.avg(F.col("engaged").cast("int")), F.avg("probability")).first()
+    means = scored.agg(F.avg(F.col("engaged").cast("int")), F.avg("probability"))
+    engaged, expected = means.first()
     report_quality(
         events.sparkSession,
         output,

@@ -31,6 +31,9 @@ MIN_SEGMENT_USERS = 30
 RANKS_PER_ROW = 1_000
 SEED = 7
 
+# Each task of the factorization keeps a buffer per pair of blocks.
+MAX_BLOCKS = 1_000
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -58,7 +61,8 @@ def _segment_users(met: DataFrame, max_segments: int) -> DataFrame:
         return users.select("user_id", F.lit(0).alias("segment"), "met")
 
     als = ALS(rank=16, maxIter=5, regParam=0.1, implicitPrefs=True, ratingCol="events", seed=SEED)
-    factors = als.setNumBlocks(busy_partitions(met.sparkSession)).fit(nodes).userFactors
+    als.setNumBlocks(min(busy_partitions(met.sparkSession), MAX_BLOCKS))
+    factors = als.fit(nodes).userFactors
     tastes = factors.select("id", array_to_vector(F.col("features")).alias("taste"))
     directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes))
     kmeans = KMeans(k=segments, maxIter=10, seed=SEED, predictionCol="segment")
@@ -75,12 +79,14 @@ def fit_tastes(met: DataFrame, path: str, max_segments: int = 32) -> TasteModel:
         .groupBy("segment", "content_id")
         .agg(F.count("*").alias("users"))
     )
-    overall = audiences.groupBy("content_id").agg((F.sum("users") / members.count()).alias("overall"))
+    share_of_everyone = F.sum("users") / members.count()
+    overall = audiences.groupBy("content_id").agg(share_of_everyone.alias("overall"))
     # One row per segment.
     sizes = F.broadcast(members.groupBy("segment").agg(F.count("*").alias("size")))
     everyone = overall.withColumns({"segment": F.lit(EVERYONE), "users": F.lit(0)})
     listed = audiences.join(overall, "content_id").unionByName(everyone)
-    listed = listed.select("segment", "content_id", (F.col("users") + F.col("overall")).alias("support"))
+    support = (F.col("users") + F.col("overall")).alias("support")
+    listed = listed.select("segment", "content_id", support)
     ranked = number_rows(listed, [F.desc("support"), "content_id"], ["segment"])
     lists = ranked.select("segment", F.col("row_number").alias("rank"), "content_id", "support")
     return TasteModel(members.join(sizes, "segment"), save_table(lists, f"{path}/lists"))
@@ -97,7 +103,8 @@ def _unmet_candidates(model: TasteModel, met: DataFrame, size: int) -> DataFrame
     ).withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
     # Ranks are dealt out in stretches, so that a robot's long head is spread over the tasks.
     last = F.least(F.col("first") + RANKS_PER_ROW - 1, F.col("depth"))
-    wanted = heads.repartition("user_id", "first").withColumn("rank", F.explode(F.sequence("first", last)))
+    ranks = F.explode(F.sequence("first", last))
+    wanted = heads.repartition("user_id", "first").withColumn("rank", ranks)
     return (
         Lookup(model.lists, ["segment", "rank"])
         .attach(wanted)
@@ -126,7 +133,8 @@ def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -
     met, met_later = pairs.where(F.col("events") > 0), pairs.where(F.col("events") == 0)
     candidates = materialize(_unmet_candidates(fit_tastes(met, f"{output}/model"), met, size))
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "content_id"], size)
-    best = save_table(best.select("user_id", "place", "content_id", "score"), f"{output}/recommendations")
+    best = best.select("user_id", "place", "content_id", "score")
+    best = save_table(best, f"{output}/recommendations")
     popular = top_per_group(candidates, ["user_id"], [F.asc_nulls_last("popularity_rank")], size)
     report_quality(
         events.sparkSession,

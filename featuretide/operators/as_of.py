@@ -73,9 +73,10 @@ def _opening_versions(
         .agg(*[F.max(name).alias(name) for name in names])
     )
     in_order = Window.partitionBy(key).orderBy(BLOCK)
+    next_with_versions = F.lead(BLOCK, default=blocks.count).over(in_order)
     handed_on = best.withColumns(
         {
-            "_receivers": F.sequence(F.col(BLOCK) + 1, F.lead(BLOCK, 1, blocks.count).over(in_order)),
+            "_receivers": F.sequence(F.col(BLOCK) + 1, next_with_versions),
             **{name: F.max(name).over(in_order) for name in names},
         }
     )

@@ -39,6 +39,9 @@ class Scope(IntEnum):
     def windowing(self, settings: FeatureSettings) -> Windowing:
         return settings.content_window if self is Scope.CONTENT else settings.user_window
 
+    def features(self) -> list[Feature]:
+        return [feature for feature in FEATURES if feature.scope is self]
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -230,6 +233,11 @@ def compare_features(
     )
 
 
+def names_in_scope() -> Column:
+    """The names of the features that a row's ``scope`` yields."""
+    return F.get(F.lit([[feature.name for feature in s.features()] for s in Scope]), "scope")
+
+
 def is_whole_feature() -> Column:
     return F.col("feature_name").isin([feature.name for feature in FEATURES if feature.is_whole])
 

@@ -16,7 +16,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, **totals: Col
     """
     others = [name for name in rows.columns if name not in keys]
     aggregates = [total.alias(name) for name, total in totals.items()]
-    reduced = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_last"), *aggregates)
+    last = F.max_by(F.struct(*others), order).alias("_last")
+    reduced = rows.groupBy(*keys).agg(last, *aggregates)
     return reduced.select(*keys, "_last.*", *totals)
 
 

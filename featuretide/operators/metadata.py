@@ -71,7 +71,9 @@ def with_record_as_of(events: DataFrame, records: DataFrame, *fields: str) -> Da
     return as_of_join(events, records, "content_id", "received_at", "received_at", known=known)
 
 
-def snapshots_at(changelog: DataFrame, defaults: DataFrame, starts: Sequence[datetime]) -> DataFrame:
+def snapshots_at(
+    changelog: DataFrame, defaults: DataFrame, starts: Sequence[datetime]
+) -> DataFrame:
     """The snapshot that a job would have frozen at each ``job_start``.
 
     A job that finds no record at all takes the defaults; they never fill in single items.

@@ -21,6 +21,9 @@ from featuretide.session import materialize
 
 POSITION = "_position"
 
+# How many probes are expected to fall among the rows that ``first_rows`` looks for.
+PROBES = 32
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -137,6 +140,18 @@ def number_rows(
     return numbered.select(*rows.columns, row_number, "row_count")
 
 
+def first_rows(rows: DataFrame, position: str, size: int) -> DataFrame:
+    """Exactly the ``size`` rows with the lowest position, in order.
+
+    A plain limit sends that many rows from every task to a single one. Probing first finds a
+    position that about twice as many rows lie before, and the scan skips all that comes after.
+    """
+    probes = rows.select(position).sample(PROBES / max(size, PROBES), seed=0)
+    bound = probes.orderBy(position).limit(2 * PROBES).agg(F.max(position)).first()[0]
+    head = rows.where(F.col(position) <= bound)
+    return (head if head.count() >= size else rows).orderBy(position).limit(size)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int
 ) -> DataFrame:

@@ -34,13 +34,13 @@ def features_as_of(
     )
     events = with_category(events, categories)
     for scope in (Scope.USER_CATEGORY, Scope.CONTENT, Scope.USER):
-        features = [feature for feature in FEATURES if feature.scope is scope]
         wanted = {
             f"{name}_{feature.label}": F.when(feature.owns_key(), value)
             for name, value in ranked.items()
-            for feature in features
+            for feature in scope.features()
         }
-        versions = history.withColumn("subject", F.coalesce(*[f.subject_of_key() for f in features]))
+        subject = F.coalesce(*[feature.subject_of_key() for feature in scope.features()])
+        versions = history.withColumn("subject", subject)
         events = events.withColumn("subject", scope.subject())
         events = as_of_join(events, versions, "subject", asked_at, known_from, blocks, **wanted)
     return events.drop("subject")

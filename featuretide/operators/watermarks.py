@@ -60,7 +60,8 @@ def has_closed(window_end: Column) -> Column:
 
 def missed_windows(windowing: Windowing) -> Column:
     """How many of an event's windows had closed when it arrived."""
-    return reduce(add, [has_closed(end).cast("int") for end in window_ends("event_time", windowing)])
+    ends = window_ends("event_time", windowing)
+    return reduce(add, [has_closed(end).cast("int") for end in ends])
 
 
 def is_late(*windowings: Windowing) -> Column:
@@ -80,7 +81,7 @@ def with_routing(marked: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def window_closings(events: DataFrame, windowings: Sequence[Windowing], delay: int) -> DataFrame:
-    """For each ``window_end`` with events, the arrival that closed it: ``closed_by``, ``closed_at``.
+    """Each ``window_end`` with events, and the arrival that it was ``closed_by`` and ``closed_at``.
 
     Both are null while the window is open. The events are first reduced to the earliest arrival
     per slot of event time, so the ordered scan grows with the calendar and not with traffic.
@@ -110,7 +111,7 @@ def window_closings(events: DataFrame, windowings: Sequence[Windowing], delay: i
 def with_closing(
     windowed: DataFrame, events: DataFrame, windowings: Sequence[Windowing], delay: int
 ) -> DataFrame:
-    """Tell each pair of event and ``window`` whether it was ``on_time`` and the window is ``closed``.
+    """Add whether an event was ``on_time`` for its ``window``, and whether that is ``closed``.
 
     This applies the watermark without sorting or shuffling the events: a pair is late exactly if
     its event arrived after the one that closed the window.

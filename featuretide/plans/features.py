@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.models.behaviour import type_profiles
 from featuretide.operators.windows import windowed_aggregate
 from featuretide.plans.inputs import Inputs
 from featuretide.reports import features
@@ -63,3 +64,9 @@ def creator_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement per creator, per category and for the whole site."""
     inputs = Inputs(spark, data_dir)
     return features.engagement_rollup(inputs.timed_events(), inputs.read("content_metadata"))
+
+
+def user_type_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of events and the dwell time that are typical of each labelled behaviour type."""
+    inputs = Inputs(spark, data_dir)
+    return type_profiles(inputs.read("user_events"), inputs.read("user_labels"))

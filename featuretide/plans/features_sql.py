@@ -75,3 +75,21 @@ FROM (
         unnest([creator_id, category, '']) AS owner
     FROM timed LEFT JOIN items USING (content_id))
 GROUP BY ALL"""
+
+USER_TYPE_PROFILES = """
+WITH typed AS (
+    SELECT user_id, any_value(user_type) AS user_type FROM user_labels
+    GROUP BY user_id HAVING count(DISTINCT user_labels.user_type) = 1),
+weighted AS (
+    SELECT *, ln(if(dwell_time_ms > 0, dwell_time_ms, NULL)) AS log_dwell,
+        1 / count(*) OVER same_user AS weight,
+        1 / count(*) FILTER (dwell_time_ms > 0) OVER same_user AS dwell_weight
+    FROM user_events JOIN typed USING (user_id) WINDOW same_user AS (PARTITION BY user_id))
+SELECT user_type, count(DISTINCT user_id) AS users, count(*) AS events,
+    sum(if(event_type = 'view', weight, 0)) / users AS view_rate,
+    sum(if(event_type = 'click', weight, 0)) / users AS click_rate,
+    sum(if(event_type = 'like', weight, 0)) / users AS like_rate,
+    sum(if(event_type = 'share', weight, 0)) / users AS share_rate,
+    exp(sum(log_dwell * dwell_weight) / count(DISTINCT user_id) FILTER (dwell_time_ms > 0))
+        AS typical_dwell_ms
+FROM weighted GROUP BY user_type"""

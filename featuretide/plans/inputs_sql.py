@@ -51,7 +51,8 @@ FRESHNESS = f"""{AGE} AS age_seconds,
     CASE WHEN age_seconds IS NULL THEN 'unknown' WHEN age_seconds < 120 THEN age_seconds || 's ago'
          ELSE (age_seconds // 60) || 'm ago' END AS freshness,
     if(age_seconds < 120, 'green', 'orange') AS status"""
-LAG_STATUS = "CASE WHEN lag_seconds > 120 THEN 'red' WHEN lag_seconds <= 30 THEN 'green' ELSE 'orange' END"
+LAG_STATUS = """CASE WHEN lag_seconds > 120 THEN 'red' WHEN lag_seconds <= 30 THEN 'green'
+    ELSE 'orange' END"""
 
 CLICK_RATE = "count(*) FILTER (event_type = 'click') / count(*)"
 AVG_DWELL = "(sum(dwell_time_ms) // nullif(count(dwell_time_ms), 0))::BIGINT"
@@ -67,7 +68,8 @@ SLIDING_STARTS = (
 EARLIER_ARRIVALS = "(ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 INPUTS = f"""
-WITH all_events AS (SELECT {_IN_UTC}, {sender_time("event_timestamp")} AS event_time FROM user_events),
+WITH all_events AS (
+    SELECT {_IN_UTC}, {sender_time("event_timestamp")} AS event_time FROM user_events),
 timed AS (FROM all_events WHERE event_time IS NOT NULL),
 marked AS (
     SELECT *, max(event_time) OVER {EARLIER_ARRIVALS} AS newest_before,
@@ -89,7 +91,8 @@ as_known AS (
     LEFT JOIN records r ON r.content_id = e.content_id AND r.received_at <= e.received_at
     QUALIFY row_number() OVER (PARTITION BY arrival_seq ORDER BY r.log_offset DESC) = 1),
 changes AS (
-    SELECT * REPLACE (coalesce(entity_id, '') AS entity_id) FROM (SELECT {_IN_UTC} FROM feature_log)),
+    SELECT * REPLACE (coalesce(entity_id, '') AS entity_id)
+    FROM (SELECT {_IN_UTC} FROM feature_log)),
 store AS (FROM changes QUALIFY log_offset = max(log_offset) OVER (PARTITION BY entity_id)),
 decoded AS (
     SELECT *, body ->> 'user_id' AS user_id, body ->> 'content_id' AS content_id,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.operators.ticks import Ticks
-from featuretide.plans.inputs import PERIOD_TICKS, Inputs
-from featuretide.reports import lateness, quality
+from featuretide.plans.inputs import AS_OF, PERIOD_TICKS, Inputs
+from featuretide.reports import lateness, quality, service
 from featuretide.sources.messages import decode_events
 
 
@@ -54,6 +56,18 @@ def watermark_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.watermark_jumps(_events(spark, data_dir))
 
 
+def feature_job_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The feature job's headline figures: records computed, late events and watermark lag."""
+    inputs = Inputs(spark, data_dir)
+    return service.job_health(inputs.timed_events(), inputs.categories, as_of)
+
+
+def feature_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events wait before they show in each feature, hour by hour."""
+    inputs = Inputs(spark, data_dir)
+    return service.feature_latency(inputs.timed_events(), inputs.categories)
+
+
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages and faulty fields per log partition and hour."""
     messages = Inputs(spark, data_dir).table("event_messages").read_spread()

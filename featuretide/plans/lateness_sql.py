@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries in ``lateness``."""
 
 from featuretide.plans.inputs_sql import (
+    AS_OF,
     AVG_DWELL,
     CLICK_RATE,
     EARLIER_ARRIVALS,
@@ -9,6 +10,7 @@ from featuretide.plans.inputs_sql import (
     SLIDING_STARTS,
     TICKS,
     seconds,
+    with_features,
 )
 
 _WINDOWED = f"""{INPUTS},
@@ -51,17 +53,19 @@ SELECT tick, watermark, {seconds("watermark", "tick")} AS lag_seconds,
     coalesce(seen, 0) AS events_seen
 FROM {TICKS} ASOF LEFT JOIN totals ON tick >= received_at"""
 
-WINDOW_FINALIZATION = f"""{_WINDOWED},
+_CLOSED = f"""{_WINDOWED},
 advances AS (
     SELECT event_time - INTERVAL 30 SECOND AS reaches, arrival_seq AS closed_by,
         received_at AS closed_at
-    FROM marked WHERE newest_before IS NULL OR event_time > newest_before)
+    FROM marked WHERE newest_before IS NULL OR event_time > newest_before),
+closings AS (FROM windowed ASOF LEFT JOIN advances ON window_end <= reaches)"""
+
+WINDOW_FINALIZATION = f"""{_CLOSED}
 SELECT window_kind, window_start, closed_by, closed_at,
     {seconds("window_end", "closed_at")} AS wait_seconds,
     count(*) FILTER (closed_by IS NULL OR arrival_seq <= closed_by) AS kept_events,
     count(*) FILTER (arrival_seq > closed_by) AS dropped_events
-FROM windowed ASOF LEFT JOIN advances ON window_end <= reaches
-WHERE window_kind <> 'hour' GROUP BY ALL"""
+FROM closings WHERE window_kind <> 'hour' GROUP BY ALL"""
 
 WATERMARK_DELAY_TRADEOFF = f"""{INPUTS},
 choices AS (
@@ -81,7 +85,8 @@ marks AS (
     SELECT arrival_seq, max(event_time) FILTER (log_partition = watched) OVER (
         PARTITION BY watched ORDER BY arrival_seq
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 SECOND AS mark
-    FROM (SELECT *, unnest((SELECT list(DISTINCT log_partition) FROM timed)) AS watched FROM timed)),
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT log_partition) FROM timed)) AS watched FROM timed)),
 held AS (
     SELECT arrival_seq, if(count(mark) = count(*), min(mark), NULL) AS slowest
     FROM marks GROUP BY ALL)
@@ -102,6 +107,31 @@ SELECT j.arrival_seq, j.user_id, j.event_time,
 FROM advancing j LEFT JOIN led f ON f.leader = j.arrival_seq
 WHERE j.leads AND j.event_time > j.received_at + INTERVAL 30 SECOND GROUP BY ALL"""
 
+FEATURE_JOB_HEALTH = f"""{with_features(f"(FROM categorized WHERE received_at <= {AS_OF})")}
+SELECT (SELECT count(*) FROM stream) AS feature_records,
+    (SELECT max(received_at) FROM arrivals a WHERE EXISTS (
+        FROM (SELECT DISTINCT window_end FROM stream)
+        WHERE window_end > coalesce(a.watermark, '-infinity')
+            AND window_end <= event_time - INTERVAL 30 SECOND)) AS last_update_at,
+    count(*) FILTER ({MINUTE_START} + INTERVAL 1 MINUTE <= watermark) AS late_events,
+    (FROM closed_up_to) AS watermark,
+    {seconds("max(event_time)", AS_OF)} + 30 AS watermark_lag_seconds,
+    CASE WHEN watermark_lag_seconds > 150 THEN 'red' WHEN watermark_lag_seconds <= 60 THEN 'green'
+         ELSE 'orange' END AS lag_status
+FROM arrivals"""
+
+FEATURE_LATENCY = f"""{_CLOSED},
+waited AS (
+    SELECT received_at, {seconds("received_at", "closed_at")} AS wait, unnest(CASE
+        WHEN window_kind = 'sliding' AND content_id IS NOT NULL THEN ['engagement_rate']
+        WHEN window_kind = 'minute' AND user_id IS NOT NULL
+            THEN ['click_rate', 'avg_dwell_time', 'category_affinity_score'] END) AS feature_name
+    FROM closings WHERE arrival_seq <= closed_by)
+SELECT feature_name, date_trunc('hour', received_at) AS received_hour, count(*) AS waits,
+    avg(wait) AS mean_seconds, max(wait) AS max_seconds,
+    count(*) FILTER (wait < 120) / count(*) AS fresh_share
+FROM waited GROUP BY ALL"""
+
 MESSAGE_QUALITY_REPORT = f"""{INPUTS}
 SELECT log_partition, date_trunc('hour', received_at) AS received_hour, count(*) AS messages,
     count(*) FILTER (status = 'bad_payload') AS bad_payload,

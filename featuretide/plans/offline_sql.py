@@ -74,7 +74,8 @@ gaps AS (
 SELECT feature_name, count(offline) AS batch_count, count(online) AS stream_count,
     avg(offline) AS batch_mean, avg(online) AS stream_mean, any_value(widest) AS max_cdf_gap,
     avg(abs(offline - online) / nullif(abs(offline), 0)) AS mean_relative_difference
-FROM pairs JOIN (SELECT feature_name, max(gap) AS widest FROM gaps GROUP BY ALL) USING (feature_name)
+FROM pairs
+JOIN (SELECT feature_name, max(gap) AS widest FROM gaps GROUP BY ALL) USING (feature_name)
 GROUP BY ALL"""
 
 
@@ -89,7 +90,8 @@ def _top_ten(counted: str) -> str:
 RANKING_DIVERGENCE = f"""{_FEATURES},
 b AS {_top_ten("true")},
 s AS {_top_ten("(watermark IS NULL OR watermark < window_end)")}
-SELECT window_start, count(b.place)::INTEGER AS batch_items, count(s.place)::INTEGER AS stream_items,
+SELECT window_start, count(b.place)::INTEGER AS batch_items,
+    count(s.place)::INTEGER AS stream_items,
     count(b.place + s.place)::INTEGER AS shared_items,
     (count(*) FILTER (b.place = s.place))::INTEGER AS same_places
 FROM b FULL JOIN s USING (window_start, content_id) GROUP BY ALL"""

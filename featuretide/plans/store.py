@@ -27,7 +27,9 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_features(_feature_log(spark, data_dir))
 
 
-def latest_feature_listing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def latest_feature_listing(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The latest value of every key with its age, numbered from the newest."""
     return monitor.listing(_latest(spark, data_dir), as_of)
 
@@ -85,7 +87,8 @@ def served_features_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the records into a clean table and a quarantine, and list every fault."""
-    quarantined = validate_records(_feature_log(spark, data_dir), new_workspace(spark, "validation"))
+    output = new_workspace(spark, "validation")
+    quarantined = validate_records(_feature_log(spark, data_dir), output)
     return quarantined.select("log_offset", F.explode("faults").alias("fault"), "entity_id")
 
 

@@ -80,7 +80,8 @@ expected AS (
     SELECT entity_id, count(*) AS events, max(event_time) AS last_event_time
     FROM (
         SELECT event_time, unnest([
-            user_id || ':click_rate', user_id || ':avg_dwell_time', content_id || ':engagement_rate',
+            user_id || ':click_rate', user_id || ':avg_dwell_time',
+            content_id || ':engagement_rate',
             user_id || ':' || category || ':category_affinity']) AS entity_id
         FROM categorized)
     WHERE entity_id IS NOT NULL GROUP BY ALL)
@@ -114,7 +115,8 @@ asked AS (
         user_id || ':' || category || ':category_affinity']) AS entity_id
     FROM enriched)
 SELECT arrival_seq, max(served) FILTER (slot = 1) AS click_rate,
-    max(served) FILTER (slot = 2) AS avg_dwell_time, max(served) FILTER (slot = 3) AS engagement_rate,
+    max(served) FILTER (slot = 2) AS avg_dwell_time,
+    max(served) FILTER (slot = 3) AS engagement_rate,
     max(served) FILTER (slot = 4) AS category_affinity, count(held.entity_id)::INTEGER AS found
 FROM asked ASOF LEFT JOIN held
     ON asked.entity_id = held.entity_id AND asked.received_at >= held.received_at

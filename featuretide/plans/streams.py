@@ -49,7 +49,7 @@ def _in_arrival_order(
     spark: SparkSession, data_dir: str, name: str, slices: int
 ) -> tuple[Replay, DataFrame]:
     replay = Replay([Inputs(spark, data_dir).table(name)], "arrival_seq", slices)
-    return replay, replay.sources[0].stream()
+    return replay, replay.streams()[0]
 
 
 def _feature_job(
@@ -197,7 +197,7 @@ def stream_affinity_live_metadata(spark: SparkSession, data_dir: str, slices: in
     inputs = Inputs(spark, data_dir)
     tables = [inputs.table("content_metadata"), inputs.table("user_events")]
     replay = Replay(tables, F.unix_micros("received_at"), slices)
-    metadata, events = (source.stream() for source in replay.sources)
+    metadata, events = replay.streams()
     job = LiveAffinityJob(events, metadata, *_output_and_state(spark, "affinity"))
     replay.feed(job)
     return job.scores.read()
@@ -217,7 +217,7 @@ def stream_staleness_alerts(
     """Raise an alert when a key is silent for two minutes, and clear it at its next update."""
     table = Inputs(spark, data_dir).table("feature_log")
     replay = Replay([table], F.unix_micros("received_at"), slices)
-    job = StalenessJob(replay.sources[0].stream(), *_output_and_state(spark, "alerts"), until=as_of)
+    job = StalenessJob(replay.streams()[0], *_output_and_state(spark, "alerts"), until=as_of)
     replay.feed(job)
     job.tick(as_of)
     job.run_available()

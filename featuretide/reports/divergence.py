@@ -123,6 +123,7 @@ def distribution_skew(compared: DataFrame) -> DataFrame:
     def mean(side: str) -> Column:
         return F.try_divide(F.sum(F.col("value") * F.col(f"in_{side}")), F.sum(f"in_{side}"))
 
+    mean_shift = F.try_divide(F.sum("shift_sum"), F.sum("shift_count"))
     # The sizes have one row per feature.
     return (
         cumulative.join(F.broadcast(sizes), "feature_name")
@@ -131,7 +132,7 @@ def distribution_skew(compared: DataFrame) -> DataFrame:
             mean("batch").alias("batch_mean"),
             mean("stream").alias("stream_mean"),
             F.max(F.abs(share_up_to("batch") - share_up_to("stream"))).alias("max_cdf_gap"),
-            F.try_divide(F.sum("shift_sum"), F.sum("shift_count")).alias("mean_relative_difference"),
+            mean_shift.alias("mean_relative_difference"),
         )
     )
 
@@ -149,7 +150,11 @@ def ranking_divergence(
         .agg(*BATCH.aggregates(), *STREAM.aggregates(F.col("on_time")))
     )
     sides = [
-        record(is_batch=F.lit(side is BATCH), views=side["views"], engagement_rate=side.engagement_rate())
+        record(
+            is_batch=F.lit(side is BATCH),
+            views=side["views"],
+            engagement_rate=side.engagement_rate(),
+        )
         for side in (BATCH, STREAM)
     ]
     rates = counted.select("window_start", "content_id", fan_out(*sides))

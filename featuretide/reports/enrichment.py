@@ -48,7 +48,8 @@ def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFram
 
     Either join leaves out the timed events for which it has no record.
     """
-    known = with_record_as_of(events.dropna(subset="user_id"), category_records(metadata), "category")
+    records = category_records(metadata)
+    known = with_record_as_of(events.dropna(subset="user_id"), records, "category")
     both = current_categories(metadata).attach(known)
     sides = both.select(
         "user_id",
@@ -72,11 +73,12 @@ def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFram
 def snapshot_drift(events: DataFrame, metadata: DataFrame, job_start: datetime) -> DataFrame:
     """Per hour, the events whose item a snapshot frozen at ``job_start`` lacks or has wrong."""
     snapshot = category_snapshot(metadata.where(F.col("received_at") <= instant(job_start)))
-    frozen = Lookup(snapshot.select("content_id", F.col("category").alias("frozen")), ["content_id"])
+    frozen = Lookup(snapshot.selectExpr("content_id", "category AS frozen"), ["content_id"])
     judged = frozen.attach(category_records(metadata)).withColumns(
         {"is_missing": F.col("frozen").isNull(), "is_changed": F.col("frozen") != F.col("category")}
     )
     missing, changed = F.col("known.is_missing"), F.col("known.is_changed")
+    affected_item = F.when(missing | changed, F.col("content_id"))
     return (
         with_record_as_of(events, judged, "is_missing", "is_changed")
         .groupBy(floor_time("received_at", HOUR).alias("received_hour"))
@@ -84,7 +86,7 @@ def snapshot_drift(events: DataFrame, metadata: DataFrame, job_start: datetime)
             F.count("*").alias("events"),
             F.count_if(missing).alias("missing"),
             F.count_if(changed).alias("changed"),
-            F.count_distinct(F.when(missing | changed, F.col("content_id"))).alias("items_affected"),
+            F.count_distinct(affected_item).alias("items_affected"),
         )
         .withColumn("drift_share", (F.col("missing") + F.col("changed")) / F.col("events"))
     )

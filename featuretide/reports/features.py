@@ -6,10 +6,10 @@ also run on a watermarked stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, record, sums
 from featuretide.functions.measures import TOTALS
 from featuretide.functions.times import floor_time, utc_date
 from featuretide.operators.features import (
@@ -32,10 +32,6 @@ def _counted(events: DataFrame, keys: list[str], window: Windowing, feature: Fea
     return groups.withColumns({"entity_id": feature.key(), "computed_at": TOTALS.computed_at()})
 
 
-def _sums(*counters: str) -> list[Column]:
-    return [F.sum(counter).alias(counter) for counter in counters]
-
-
 def click_rate(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataFrame:
     return _counted(events, ["user_id"], window, CLICK_RATE).select(
         "user_id",
@@ -98,7 +94,7 @@ def user_rollup(events: DataFrame) -> DataFrame:
     )
     strongest = F.min(record(shortfall=-F.col("events"), category="category"))
     per_user = per_category.groupBy(*keys).agg(
-        *_sums("events", "clicks", "dwell_sum", "dwell_count"), strongest.alias("top")
+        *sums("events", "clicks", "dwell_sum", "dwell_count"), strongest.alias("top")
     )
     return per_user.select(
         *keys,
@@ -132,7 +128,9 @@ def most_engaging(rates: DataFrame, lists: list[str], size: int) -> DataFrame:
     return top_per_group(rates.where(F.col("views") > 0), lists, order, size)
 
 
-def top_content(events: DataFrame, window: Windowing = SLIDING_QUARTER, size: int = 10) -> DataFrame:
+def top_content(
+    events: DataFrame, window: Windowing = SLIDING_QUARTER, size: int = 10
+) -> DataFrame:
     return most_engaging(engagement_rate(events, window), ["window_start"], size).select(
         "window_start", "place", "content_id", "views", "engagement_rate"
     )
@@ -156,6 +154,10 @@ def engagement_rollup(events: DataFrame, metadata: DataFrame) -> DataFrame:
         per_item.join(items, "content_id", "left")
         .select("*", levels)
         .groupBy("event_date", "rollup_level", "group_id")
-        .agg(*_sums("events"), F.count("content_id").alias("content_items"), *_sums("views", "reactions"))
+        .agg(
+            *sums("events"),
+            F.count("content_id").alias("content_items"),
+            *sums("views", "reactions"),
+        )
         .withColumn("engagement_rate", TOTALS.engagement_rate())
     )

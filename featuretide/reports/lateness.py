@@ -190,7 +190,8 @@ def _held_closings(events: DataFrame, size: int, delay: int) -> DataFrame:
         shifted(floor_time("event_time", size), size).alias("window_end"),
     ).agg(F.min("arrival_seq").alias("arrival"))
     partition = Window.partitionBy("log_partition")
-    beyond = partition.orderBy(-F.unix_seconds("passes")).rangeBetween(Window.unboundedPreceding, -1)
+    latest_first = partition.orderBy(-F.unix_seconds("passes"))
+    beyond = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     closings = slots.withColumns(
         {
             "first_closing": F.min("arrival").over(partition),
@@ -213,7 +214,9 @@ def _held_closings(events: DataFrame, size: int, delay: int) -> DataFrame:
     )
 
 
-def partition_drops(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS.delay) -> DataFrame:
+def partition_drops(
+    events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS.delay
+) -> DataFrame:
     """Drops under one global watermark, and under one that waits for the slowest log partition."""
     events, windowing = timed(events), Windowing.tumbling(size)
     windowed = with_closing(events.select("*", event_window(windowing)), events, [windowing], delay)
@@ -229,7 +232,9 @@ def partition_drops(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS
     )
 
 
-def watermark_jumps(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS.delay) -> DataFrame:
+def watermark_jumps(
+    events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS.delay
+) -> DataFrame:
     """Events from fast clocks that pushed the watermark past the present, and the harm they did.
 
     An event is led by the earlier one that set its watermark. It is lost to that leader if it
@@ -261,4 +266,4 @@ def watermark_jumps(events: DataFrame, size: int = MINUTE, delay: int = DEFAULTS
             F.count_if(is_led & is_lost).alias("events_lost"),
         )
     )
-    return jumps.select(F.col("jump").alias("arrival_seq"), "details.*", "events_led", "events_lost")
+    return jumps.selectExpr("jump AS arrival_seq", "details.*", "events_led", "events_lost")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import sums
 from featuretide.functions.measures import EVENT_TYPES, TOTALS, Measures
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time
@@ -42,7 +43,7 @@ def redelivery_impact(events: DataFrame, size: int = MINUTE) -> DataFrame:
     sends = events.dropna(subset="user_id").groupBy(*EVENT_IDENTITY).agg(*TOTALS.aggregates())
     once = Measures("once_")
     windows = sends.groupBy("user_id", floor_time("event_time", size).alias("window_start")).agg(
-        *[F.sum(name).alias(name) for name in ("events", "clicks", "dwell_sum", "dwell_count")],
+        *sums("events", "clicks", "dwell_sum", "dwell_count"),
         *once.aggregates(),
     )
     return windows.where(TOTALS["events"] > once["events"]).select(

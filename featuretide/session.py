@@ -31,7 +31,8 @@ def build_session(
     name: str = "featuretide", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Results are the same on any other session."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
+    settings = {**SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

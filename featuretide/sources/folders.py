@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +41,10 @@ class Folder:
     def rename(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+    @contextmanager
+    def written_atomically(self) -> Iterator[str]:
+        """A hidden path beside this folder, which becomes the folder once it is fully written."""
+        draft = Folder(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        yield draft.path
+        draft.rename(self)

@@ -7,7 +7,6 @@ writer per table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +52,8 @@ class BatchTable:
         target = Folder(self.spark, self.path_of(batch))
         if target.exists():
             return False
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(draft.path)
-        draft.rename(target)
+        with target.written_atomically() as draft:
+            rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(draft)
         return True
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:

@@ -73,5 +73,6 @@ class StalenessJob(StreamJob):
                 {"alert_at": alert_at, "cleared_at": F.lead("first_update").over(in_order)}
             )
             self.alerts.upsert(silences.where(alert_at < F.coalesce("cleared_at", clock)), batch)
-            last_updates = active.groupBy("entity_id").agg(F.max("silent_from").alias("silent_from"))
+            last_update = F.max("silent_from").alias("silent_from")
+            last_updates = active.groupBy("entity_id").agg(last_update)
             self._last_updates.upsert(last_updates, batch)

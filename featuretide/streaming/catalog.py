@@ -19,7 +19,7 @@ ITEMS = (
 
 
 class CatalogJob(StreamJob):
-    """Keeps ``items``: the valid record with the highest offset per item, in whatever order they come."""
+    """Keeps ``items``: each item's valid record with the highest offset, in any order."""
 
     def __init__(self, messages: DataFrame, output: str, state: str) -> None:
         spark = messages.sparkSession

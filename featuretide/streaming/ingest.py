@@ -18,7 +18,7 @@ from featuretide.streaming.job import Stage, StreamJob, cached
 
 
 class IngestJob(StreamJob):
-    """Lands every message once: in ``events`` by event date, or in ``quarantine`` with its reason."""
+    """Lands every message once: in ``events`` by event date, or in ``quarantine`` with a reason."""
 
     def __init__(self, messages: DataFrame, output: str, state: str) -> None:
         spark = messages.sparkSession

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import sums
 from featuretide.functions.times import floor_time
 from featuretide.operators.ticks import so_far
 from featuretide.operators.watermarks import is_behind, is_late, with_routing
@@ -77,7 +78,7 @@ class LateEventCounter(StreamJob):
             minutes = (
                 added.unionByName(self.counts.read(before=batch), allowMissingColumns=True)
                 .groupBy("received_minute")
-                .agg(*[F.sum(name).alias(name) for name in COUNTERS], F.max("is_new").alias("is_new"))
+                .agg(*sums(*COUNTERS), F.max("is_new").alias("is_new"))
             )
             # New events in one minute change the running total of all later ones.
             earlier = so_far("received_minute")

@@ -21,7 +21,9 @@ ENGAGEMENT = (
     "content_id string, window_start timestamp, window_end timestamp, "
     "views bigint, reactions bigint, engagement_rate double"
 )
-AFFINITY = "user_id string, category string, window_start timestamp, score bigint, computed_at string"
+AFFINITY = (
+    "user_id string, category string, window_start timestamp, score bigint, computed_at string"
+)
 
 
 class UserFeatureJob(StreamJob):
@@ -107,7 +109,7 @@ class LiveAffinityJob(StreamJob):
     def _score(self, events: DataFrame, batch: int) -> None:
         self.queries["metadata"].processAllAvailable()
         known = with_record_as_of(events, self._records.read(), "category")
-        categorized = known.withColumn("category", F.col("known.category")).dropna(subset="category")
+        categorized = known.select("*", "known.category").dropna(subset="category")
         counters = [F.count("*").alias("score"), F.max("event_time").alias("last_event_time")]
         counted = windowed_aggregate(categorized, ["user_id", "category"], self.window, counters)
         added = counted.withColumn("computed_at", TOTALS.computed_at()).select(*self.scores.columns)

@@ -18,9 +18,11 @@ METRICS = (
     "watermark timestamp, watermark_lag_seconds bigint"
 )
 
+REPORTS = f"stage string, {BATCH} bigint, report string"
+
 # The parts of Spark's progress report that the metrics are made of.
 PROGRESS = (
-    "batchId bigint, timestamp timestamp, batchDuration bigint, numInputRows bigint, "
+    "timestamp timestamp, batchDuration bigint, numInputRows bigint, "
     "eventTime struct<watermark timestamp>, stateOperators array<struct<numRowsTotal bigint>>"
 )
 
@@ -43,29 +45,30 @@ class ProgressLog:
 
     def record(self) -> None:
         """Log the batches since the last call. Spark remembers the last hundred of a stage."""
-        reports = []
-        for stage, query in self.job.queries.items():
-            for report in query.recentProgress:
-                if "addBatch" in report.durationMs and report.batchId > self._recorded.get(stage, -1):
-                    reports.append((stage, report.json))
-                    self._recorded[stage] = report.batchId
-        if reports:
-            frame = self.job.spark.createDataFrame(reports, "stage string, report string")
-            self.metrics.append(self._to_metrics(frame.coalesce(1)))
+        fresh = [
+            (stage, report.batchId, report.json)
+            for stage, query in self.job.queries.items()
+            for report in query.recentProgress
+            if "addBatch" in report.durationMs and report.batchId > self._recorded.get(stage, -1)
+        ]
+        if not fresh:
+            return
+        reports = self.job.spark.createDataFrame(fresh, REPORTS).coalesce(1)
+        taken_in = [batch for stage, batch, _ in fresh if stage == INTAKE]
+        marks = self.job.high_water.marks.read_numbered(taken_in).withColumn("stage", F.lit(INTAKE))
+        self.metrics.append(self._to_metrics(reports.join(marks, ["stage", BATCH], "left")))
+        self._recorded.update({stage: batch for stage, batch, _ in fresh})
 
     def _to_metrics(self, reports: DataFrame) -> DataFrame:
-        batches = reports.select("stage", F.from_json("report", PROGRESS).alias("p")).select("stage", "p.*")
-        marks = self.job.high_water.marks
-        recent_marks = marks.read_numbered(marks.batches()[-100:]).withColumn("stage", F.lit(INTAKE))
-        marked = batches.join(recent_marks.withColumnRenamed(BATCH, "batchId"), ["stage", "batchId"], "left")
+        parsed = reports.withColumn("progress", F.from_json("report", PROGRESS))
         published = F.lit(self._count_messages() if self._count_messages else None).cast("long")
         finished_at = F.timestamp_millis(F.unix_millis("timestamp") + F.col("batchDuration"))
         # Spark reports the epoch for a watermark that it doesn't have yet.
         emitted_up_to = F.nullif(F.col("eventTime.watermark"), F.timestamp_seconds(F.lit(0)))
         watermark = F.coalesce(shifted("newest", -self.job.settings.delay), emitted_up_to)
-        return marked.select(
+        return parsed.select("*", "progress.*").select(
             "stage",
-            F.col("batchId").alias("batch_id"),
+            F.col(BATCH).alias("batch_id"),
             finished_at.alias("finished_at"),
             F.col("numInputRows").alias("input_rows"),
             F.col("batchDuration").alias("duration_ms"),

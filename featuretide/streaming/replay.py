@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.functions.columns import ColumnOrName
 from featuretide.operators.skew import BLOCK, Blocks
 from featuretide.session import new_workspace, shuffle_partitions
+from featuretide.sources.folders import Folder
 from featuretide.sources.outputs import BATCH, BatchTable
 from featuretide.sources.tables import Table
 from featuretide.streaming.job import StreamJob
@@ -23,39 +24,63 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 class Replay:
-    """Streams tables whose files are in no particular order by a numeric ``position``.
+    """Streams finished tables, whose files are in no particular order, by a numeric ``position``.
 
-    History that is too big for one micro-batch is cut into slices at quantiles of the last
-    table, in one pass and without a shuffle, and handed to the job slice by slice. That bounds
-    the job's state. History that fits into one micro-batch is streamed where it lies.
+    The history is cut into slices at quantiles of the last table, without a shuffle, and handed
+    to the job slice by slice. That bounds the job's state.
+
+    The slices are kept in ``folder``, from where a replay that was stopped goes on. Without one
+    they go to a new workspace, and history that fits into one micro-batch is streamed where it
+    lies.
     """
 
-    def __init__(self, tables: Sequence[Table], position: ColumnOrName, min_slices: int = 1) -> None:
-        self.spark = tables[0].spark
+    def __init__(
+        self,
+        tables: Sequence[Table],
+        position: ColumnOrName,
+        min_slices: int = 1,
+        folder: str | None = None,
+    ) -> None:
+        spark = tables[0].spark
         self._tables = tables
         self._position = position
         size = sum(table.size_in_bytes() for table in tables)
-        self._slices = max(min_slices, math.ceil(size / batch_bytes(self.spark)))
-        self.sources: Sequence[Table | BatchTable] = tables
-        if self._slices > 1:
-            folder = new_workspace(self.spark, "replay")
-            self.sources = [BatchTable(self.spark, f"{folder}/{t.name}", t.schema) for t in tables]
+        self._slices = max(min_slices, math.ceil(size / batch_bytes(spark)))
+        self._in_place = self._slices == 1 and folder is None
+        folder = folder or new_workspace(spark, "replay")
+        self._waiting = Folder(spark, f"{folder}/waiting")
+        self._delivered = {
+            table.name: BatchTable(spark, f"{folder}/{table.name}", table.schema)
+            for table in tables
+        }
+
+    def streams(self) -> list[DataFrame]:
+        """One stream per table, for the job to read."""
+        sources = self._tables if self._in_place else self._delivered.values()
+        return [source.stream() for source in sources]
 
     def feed(self, job: StreamJob, after_slice: Callable[[], object] = lambda: None) -> None:
-        """Run a job that reads ``sources`` until it has had all the history."""
-        if self._slices == 1:
+        """Run a job that reads ``streams`` until it has had all the history."""
+        if self._in_place:
             job.run_available()
             after_slice()
             return
-        blocks = Blocks.of(self._tables[-1].read(), self._position, pieces=self._slices)
-        for table, source in zip(self._tables, self.sources):
-            sliced = blocks.assign(table.read()).withColumnRenamed(BLOCK, BATCH)
-            sliced.write.partitionBy(BATCH).parquet((source.folder / "_waiting").path)
+        if not self._waiting.exists():
+            self._cut_slices()
+        waiting = {name: (self._waiting / name).numbered(BATCH) for name in self._delivered}
         with job.running():
-            for name in (f"{BATCH}={number}" for number in range(blocks.count)):
-                for source in self.sources:
-                    waiting = source.folder / "_waiting" / name
-                    if waiting.exists():
-                        waiting.rename(source.folder / name)
+            job.catch_up()
+            for number in sorted({number for numbers in waiting.values() for number in numbers}):
+                for name, table in self._delivered.items():
+                    if number in waiting[name]:
+                        leaf = f"{BATCH}={number}"
+                        (self._waiting / name / leaf).rename(table.folder / leaf)
                 job.catch_up()
                 after_slice()
+
+    def _cut_slices(self) -> None:
+        blocks = Blocks.of(self._tables[-1].read(), self._position, pieces=self._slices)
+        with self._waiting.written_atomically() as draft:
+            for table in self._tables:
+                sliced = blocks.assign(table.read_spread()).withColumnRenamed(BLOCK, BATCH)
+                sliced.write.partitionBy(BATCH).parquet(f"{draft}/{table.name}")

@@ -26,7 +26,9 @@ class FeatureLookupJob(StreamJob):
     per user and one per item.
     """
 
-    def __init__(self, messages: DataFrame, feature_log: DataFrame, output: str, state: str) -> None:
+    def __init__(
+        self, messages: DataFrame, feature_log: DataFrame, output: str, state: str
+    ) -> None:
         spark = messages.sparkSession
         self.enriched = BatchTable(spark, output, ENRICHED)
         self._lookups = [

@@ -124,7 +124,8 @@ def _garbled(message: tuple) -> tuple:
         payload.replace('"42"', "42"),
         payload.replace('"category"', '"Category"').replace('"dwell_time_ms"', '"dwell"'),
     ]
-    return *envelope, _rarely([None, "other"], key), _rarely(BAD_PAYLOADS, _rarely(variants, payload))
+    key = _rarely([None, "other"], key)
+    return *envelope, key, _rarely(BAD_PAYLOADS, _rarely(variants, payload))
 
 
 def _metadata_message(row: tuple) -> tuple:

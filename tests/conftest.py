@@ -1,9 +1,11 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark session and the data folders that all tests share, and the ``overlapping`` mark."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -34,6 +36,8 @@ TEST_SETTINGS = {
     ),
 }
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -54,11 +58,6 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
-
-
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     """The awkward tables, each dealt out over three files so that no file is in log order."""
@@ -73,3 +72,38 @@ def empty_data(tmp_path_factory) -> str:
     """Logs without a single row; only the fixed tables have any."""
     fixed = {name: AWKWARD[name] for name in ("default_categories", "search_terms")}
     return write_tables(tmp_path_factory.mktemp("empty"), **{**dict.fromkeys(TABLES, []), **fixed})
+
+
+@pytest.fixture(scope="session")
+def folders(small_data, medium_data, awkward_data, empty_data) -> dict[str, str]:
+    return dict(small=small_data, medium=medium_data, awkward=awkward_data, empty=empty_data)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_overlapping_tests(request, tmp_path_factory) -> Iterator[None]:
+    """Run a module's ``overlapping`` tests side by side; one by one they leave most cores idle."""
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(max_workers=min(5, os.cpu_count()))
+    for test in request.session.items:
+        if test.path == request.path and test.get_closest_marker("overlapping"):
+            arguments = [argument(test, name) for name in signature(test.function).parameters]
+            test.stash[OUTCOME] = pool.submit(test.function, *arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started early; any other waits until it is alone."""
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+    wait([test.stash[OUTCOME] for test in pyfuncitem.session.items if OUTCOME in test.stash])
+    return None

@@ -16,6 +16,7 @@ from featuretide.jobs.snapshot import load_snapshot
 from featuretide.jobs.study import export_snapshot
 from featuretide.jobs.validation import validate_records
 from featuretide.operators.days import Days
+from featuretide.operators.features import replay_latest
 from featuretide.plans import inputs_sql, offline_sql
 from featuretide.plans.inputs import Inputs
 from featuretide.sources.tables import Table
@@ -23,6 +24,8 @@ from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, run_sql, tuples
 from tests.rows import at, categories, event, frame, write_tables
 
+pytestmark = pytest.mark.overlapping
+
 MARCH_10, MARCH_11 = date(2025, 3, 10), date(2025, 3, 11)
 
 
@@ -93,7 +96,7 @@ def test_corrections_day_by_day_end_in_the_backfill_and_then_change_nothing(inpu
 def test_merging_the_same_features_again_changes_no_value(inputs, tmp_path):
     table = merge.serving_table(inputs.spark, str(tmp_path))
     merge.import_changelog(table, inputs.read("feature_log"))
-    features = inputs.replayed_features()
+    features = replay_latest(inputs.timed_events(), inputs.categories)
     first, second = (merge.merge_features(table, features) for _ in range(2))
     assert_same(second.select(*table.columns), first.select(*table.columns))
     assert {row["action"] for row in records(first)} == {"inserted", "updated", "kept"}
@@ -132,7 +135,8 @@ def test_validation_puts_each_record_into_exactly_one_table(spark, tmp_path):
 def test_defaults_replace_a_log_without_valid_records_and_never_fill_one(spark, inputs, tmp_path):
     def snapshot(*payloads: str | None) -> list[tuple]:
         rows = [(offset, at("10:00"), "c9", payload) for offset, payload in enumerate(payloads)]
-        log = Table.inside(spark, write_tables(tmp_path, metadata_messages=rows), "metadata_messages")
+        data = write_tables(tmp_path, metadata_messages=rows)
+        log = Table.inside(spark, data, "metadata_messages")
         loaded = load_snapshot(spark, log, f"{tmp_path}/out", inputs.read("default_categories"))
         return tuples(loaded.drop("log_offset"))
 

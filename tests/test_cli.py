@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import shlex
+from functools import partial
 from pathlib import Path
 from threading import Thread
 from time import monotonic, sleep
@@ -23,16 +24,19 @@ README = Path(__file__).parents[1] / "README.md"
 BOTH_TABLES = "--events {user_events} --metadata {content_metadata}"
 
 
-@pytest.fixture
-def run(spark, awkward_data, tmp_path):
-    def run_command(line: str) -> None:
-        tables = {name: f"{awkward_data}/{name}.parquet" for name in TABLES}
-        main([word.format(tmp=tmp_path, data=awkward_data, **tables) for word in line.split()], spark)
+@pytest.fixture(scope="module")
+def shell(spark, awkward_data):
+    """Gives a function that runs command lines, with ``{tmp}`` and table names filled in."""
+    tables = {name: f"{awkward_data}/{name}.parquet" for name in TABLES}
 
-    return run_command
+    def run(tmp: Path, line: str) -> None:
+        main([word.format(tmp=tmp, data=awkward_data, **tables) for word in line.split()], spark)
 
+    return lambda tmp: partial(run, tmp)
 
-def test_from_publishing_to_the_dashboard_and_the_daily_repair(spark, awkward_data, tmp_path, run, capsys):
+
+def test_from_publishing_to_dashboard_and_repair(spark, awkward_data, tmp_path, shell, capsys):
+    run = shell(tmp_path)
     run("publish-metadata --metadata {content_metadata} --log {tmp}/metadata")
     run("publish-events --events {user_events} --log {tmp}/events --partitions 2")
     run(
@@ -56,7 +60,9 @@ def test_from_publishing_to_the_dashboard_and_the_daily_repair(spark, awkward_da
     assert_same(store.history().drop("feature_value"), run_sql(awkward_data, closed))
 
 
-def test_a_loaded_history_can_be_published_and_merged(spark, tmp_path, run):
+@pytest.mark.overlapping
+def test_a_loaded_history_can_be_published_and_merged(spark, tmp_path, shell):
+    run = shell(tmp_path)
     run(f"load-history {BOTH_TABLES} --output {{tmp}}")
     run("publish-features --store {tmp}/store --log {tmp}/topic")
     run("merge --store {tmp}/store --into {tmp}/serving")
@@ -65,7 +71,9 @@ def test_a_loaded_history_can_be_published_and_merged(spark, tmp_path, run):
     assert spark.read.parquet(f"{tmp_path}/serving/changes").count() == store.latest().count()
 
 
-def test_a_backfill_takes_its_windows_days_and_cutoff(spark, tmp_path, run):
+@pytest.mark.overlapping
+def test_a_backfill_takes_its_windows_days_and_cutoff(spark, tmp_path, shell):
+    run = shell(tmp_path)
     run(
         f"backfill {BOTH_TABLES} --output {{tmp}} --user-window 3600 --content-window 7200 "
         "--content-slide 7200 --first-day 2025-03-12 --cutoff 2025-03-12T13:00+01:00"
@@ -75,12 +83,13 @@ def test_a_backfill_takes_its_windows_days_and_cutoff(spark, tmp_path, run):
     assert tuples(windows.distinct()) == [(midnight, at("01:00", 12)), (midnight, at("02:00", 12))]
 
 
+@pytest.mark.overlapping
 @pytest.mark.parametrize(
     ("command", "table"),
     [
         ("ingest --source {event_messages} --state {tmp}/state", "quarantine"),
         ("catalog --source {metadata_messages} --state {tmp}/state", "changes"),
-        ("route-late --events {user_events} --state {tmp}/state --delay 5", "late"),
+        ("route-late --events {user_events} --state {tmp}/state --delay 5 --replay", "late"),
         ("count-late --events {user_events} --state {tmp}/state", "changes"),
         ("live-users --events {user_events} --state {tmp}/state --window 600", "changes"),
         ("live-engagement --events {user_events} --state {tmp}/state", ""),
@@ -95,15 +104,19 @@ def test_a_backfill_takes_its_windows_days_and_cutoff(spark, tmp_path, run):
         ("study --source {event_messages} --size 50", "divergence"),
         ("reach --events {user_events}", ""),
         ("train-user-types --events {user_events} --labels {user_labels}", "users"),
+        (f"train-ranking {BOTH_TABLES} --split 2025-03-12", "scores"),
+        ("recommend --events {user_events} --split 2025-03-12 --size 3", "recommendations"),
     ],
     ids=lambda value: value.split(" ")[0],
 )
-def test_a_command_fills_its_output(spark, tmp_path, run, command, table):
+def test_a_command_fills_its_output(spark, tmp_path, shell, command, table):
+    run = shell(tmp_path)
     run(command + " --output {tmp}/output")
     assert not spark.read.parquet(f"{tmp_path}/output/{table}").isEmpty()
 
 
-def test_a_following_job_takes_in_what_arrives_until_it_is_stopped(spark, tmp_path, run):
+def test_a_following_job_takes_in_what_arrives_until_it_is_stopped(spark, tmp_path, shell):
+    run = shell(tmp_path)
     line = "ingest --source {tmp}/event_messages.parquet --output {tmp}/out --state {tmp}/state"
     job = Thread(target=run, args=[f"{line} --follow 0.2"])
     deadline = monotonic() + 120
@@ -123,7 +136,8 @@ def test_a_following_job_takes_in_what_arrives_until_it_is_stopped(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/out/events").count() == 2
 
 
-def test_a_named_query_is_listed_and_written(spark, awkward_data, tmp_path, run, capsys):
+def test_a_named_query_is_listed_and_written(spark, awkward_data, tmp_path, shell, capsys):
+    run = shell(tmp_path)
     run("queries")
     listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == list(named_queries())
@@ -134,9 +148,11 @@ def test_a_named_query_is_listed_and_written(spark, awkward_data, tmp_path, run,
 
 def test_a_kafka_location_names_servers_and_a_topic(spark):
     # The host names are made up for the test; nothing connects to them.
-    log = options.open_source(spark, "kafka://one:9092,two:9092/clicks", "event_messages")
+    location = "kafka://one:9092,two:9092/clicks?maxOffsetsPerTrigger=9"
+    log = options.open_source(spark, location, "event_messages")
     assert (log.topic, log.position) == ("clicks", ARRIVAL_SEQ)
     assert log.options["kafka.bootstrap.servers"] == "one:9092,two:9092"
+    assert log.options["maxOffsetsPerTrigger"] == "9"
     with pytest.raises(ValueError):
         options.open_log(spark, "kafka://one:9092")
 

@@ -116,6 +116,7 @@ def test_store_times_survive_a_round_trip(spark):
 
 
 def test_only_finite_json_numbers_are_read(spark):
-    refused = ["", "NaN", "Infinity", "1e999", "+1", "01", ".5", "5.", " 1", "1\n", "1d", "0x1", None]
+    refused = [None, "", "NaN", "Infinity", "1e999"]
+    refused += ["+1", "01", ".5", "5.", " 1", "1\n", "1d", "0x1"]
     expected = {**dict.fromkeys(refused), "0": 0.0, "-1.5": -1.5, "5.0E-4": 0.0005, "1e+2": 100.0}
     assert applied(spark, parse_number, expected) == expected

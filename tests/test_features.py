@@ -17,6 +17,8 @@ from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, tuples
 from tests.rows import at, categories, event, event_message, frame, write_tables
 
+pytestmark = pytest.mark.overlapping
+
 EVENTS = [
     event(1, at("10:00:05"), "ann", "talk", "view", 3000),
     event(2, at("10:00:20"), "ann", "talk", "click", 4002),
@@ -136,7 +138,8 @@ def test_other_windows_agree_in_replay_stream_and_brute_force(spark, tmp_path, s
 
 
 @pytest.mark.parametrize(
-    "build", [lambda: Windowing(60, 0), lambda: Windowing(60, 61), lambda: FeatureSettings(delay=-1)]
+    "build",
+    [lambda: Windowing(60, 0), lambda: Windowing(60, 61), lambda: FeatureSettings(delay=-1)],
 )
 def test_impossible_settings_are_refused(build):
     with pytest.raises(ValueError):

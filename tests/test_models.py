@@ -18,6 +18,8 @@ from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, run_sql, tuples
 from tests.rows import frame
 
+pytestmark = pytest.mark.overlapping
+
 HAS_IDS = "user_id IS NOT NULL AND content_id IS NOT NULL"
 MODEL_INPUTS = {
     "click_rate": "user_id",
@@ -126,7 +128,8 @@ def test_ranking_inputs_are_the_last_closed_stream_windows(spark, awkward_data):
 
 
 def test_the_skew_gap_comes_only_from_inputs_that_differ(spark, awkward_data):
-    batch, stream = (tuples(run_sql(awkward_data, examples_sql(side))) for side in ("batch", "stream"))
+    batch = tuples(run_sql(awkward_data, examples_sql("batch")))
+    stream = tuples(run_sql(awkward_data, examples_sql("stream")))
     scored = tuples(models.model_skew_gap(spark, awkward_data))
     assert [row[:3] for row in scored] == [(b[0], b[-1], b != s) for b, s in zip(batch, stream)]
     assert all(offline == online for _, _, differ, offline, online in scored if not differ)
@@ -145,9 +148,9 @@ def test_a_model_trained_offline_beats_chance_on_both_sides(spark, medium_data):
     assert area_under_roc(scored, "online_probability") >= 0.55
 
 
-@pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
-def test_recommendations_are_new_complete_and_no_worse_than_popularity(request, spark, tmp_path, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["awkward", "medium"])
+def test_recommendations_are_new_complete_and_beat_popularity(spark, folders, tmp_path, data):
+    folder = folders[data]
     sql = f"""{INPUTS} SELECT user_id, content_id, min(event_time) < TIMESTAMP '2025-03-12'
         FROM timed WHERE {HAS_IDS} GROUP BY ALL"""
     met, met_later = defaultdict(set), defaultdict(set)
@@ -156,8 +159,8 @@ def test_recommendations_are_new_complete_and_no_worse_than_popularity(request,
     audience = Counter(item for items in met.values() for item in items)
     popular = sorted(audience, key=lambda item: (-audience[item], item))
 
-    recommended = defaultdict(list)
-    for user, *row in tuples(recommend(Inputs(spark, folder).timed_events(), LAST_MIDNIGHT, str(tmp_path))):
+    events, recommended = Inputs(spark, folder).timed_events(), defaultdict(list)
+    for user, *row in tuples(recommend(events, LAST_MIDNIGHT, str(tmp_path))):
         recommended[user].append(row)
     hits = popularity_hits = 0
     for user in met:

@@ -15,6 +15,8 @@ from featuretide.sources.outputs import BatchTable, KeyedTable
 from tests.comparison import tuples
 from tests.rows import at, frame
 
+pytestmark = pytest.mark.overlapping
+
 PAIRS = "key string, value int"
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,30 +21,13 @@ SQL = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, computed side by side: one at a time they leave most cores idle."""
-
-    def compute(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            compute, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.overlapping
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(request, results, name, data):
-    expected = run_sql(request.getfixturevalue(data), SQL[name])
-    assert_same(results[name, data].result(), expected)
-    if data == "awkward_data":
+def test_query_equals_its_sql(spark, folders, name, data):
+    expected = run_sql(folders[data], SQL[name])
+    assert_same(QUERIES[name](spark, folders[data]), expected)
+    if data == "awkward":
         assert expected.num_rows > 0
 
 

@@ -62,4 +62,5 @@ def test_a_range_of_days_reaches_the_scan(spark, small_data):
 
 
 def test_rankings_are_trimmed_before_the_shuffle(spark, small_data):
-    assert "row_number(), 10, Partial" in plan_of(features.top_content_by_engagement(spark, small_data))
+    plan = plan_of(features.top_content_by_engagement(spark, small_data))
+    assert "row_number(), 10, Partial" in plan

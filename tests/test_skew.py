@@ -119,6 +119,12 @@ def test_number_rows_equals_row_number(skewed):
     assert largest_task_share(numbered) < FAIR_SHARE
 
 
+@pytest.mark.parametrize("size", [0, 7, 5_000, ROWS - 1, 2 * ROWS])
+def test_first_rows_are_exactly_the_lowest(skewed, size):
+    head = ordered.first_rows(skewed.repartition(5), "arrival_seq", size)
+    assert head.toArrow()["arrival_seq"].to_pylist() == list(range(min(size, ROWS)))
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed):
     names = frame(spark, "key string, name string", [("hot", "x" * 500), ("7", None), ("-", "y")])
     facts = skewed.withColumn("key", F.nullif("key", F.lit("8")))

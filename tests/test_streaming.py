@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,15 +25,19 @@ from featuretide.streaming.job import StreamJob
 from featuretide.streaming.late import LateEventCounter, LateEventRouter
 from featuretide.streaming.live_features import EngagementJob, LiveAffinityJob, UserFeatureJob
 from featuretide.streaming.monitor import MonitorJob
+from featuretide.streaming.replay import Replay
 from featuretide.streaming.serving import FeatureLookupJob
 from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, run_sql, tuples
 from tests.rows import at, event, event_message, write_tables
 
+pytestmark = pytest.mark.overlapping
+
 ENGAGEMENT_OUTSIDE_ITS_BOUNDS = f"""{inputs_sql.with_features()},
 bounds AS (
     SELECT content_id, window_start, count(*) FILTER (on_time) AS must_count,
-        count(*) FILTER (is_view AND on_time) AS least_views, count(*) FILTER (is_view) AS all_views,
+        count(*) FILTER (is_view AND on_time) AS least_views,
+        count(*) FILTER (is_view) AS all_views,
         count(*) FILTER (is_reaction AND on_time) AS least_reactions,
         count(*) FILTER (is_reaction) AS all_reactions
     FROM (
@@ -110,16 +115,13 @@ def by_receipt(name: str) -> list[list[tuple]]:
     return parts
 
 
-@pytest.fixture
-def stand(spark, tmp_path) -> Stand:
-    return Stand(spark, tmp_path)
-
-
-def test_feature_job(stand):
+def test_feature_job(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     stand.add(**{name: AWKWARD[name] for name in ("metadata_messages", "default_categories")})
     parts = thirds("event_messages")
     job = stand.run_roughly(stand.feature_job, event_messages=parts)
-    assert sum(report.numInputRows for report in job.queries["intake"].recentProgress) == len(parts[2])
+    read_in_last_run = [report.numInputRows for report in job.queries["intake"].recentProgress]
+    assert sum(read_in_last_run) == len(parts[2])
     assert job.events.read().count() + job.quarantine.read().count() == sum(map(len, parts))
 
     stand.feature_job().run_available()
@@ -129,7 +131,8 @@ def test_feature_job(stand):
     stand.check(job.store.latest(), served)
 
 
-def test_categories_stay_frozen_until_they_are_refreshed(stand):
+def test_categories_stay_frozen_until_they_are_refreshed(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     for step, (category, refresh) in enumerate([("Old", False), ("New", False), ("New", True)]):
         payload = json.dumps({"content_id": "c1", "category": category})
         start = at("10:00") + timedelta(minutes=2 * step)
@@ -146,7 +149,8 @@ def test_categories_stay_frozen_until_they_are_refreshed(stand):
     assert keys == [f"u1:{category}:category_affinity" for category in ("Old", "Old", "New")]
 
 
-def test_chain(stand):
+def test_chain(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     stand.add(content_metadata=AWKWARD["content_metadata"])
 
     def build():
@@ -160,7 +164,8 @@ def test_chain(stand):
     stand.check(summary, streams_sql.PUBLISH_COMPUTE_MONITOR)
 
 
-def test_monitor(stand):
+def test_monitor(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     def build():
         decoded = decode_features(stand.stream("feature_messages"))
         return MonitorJob(decoded, stand.output, stand.state, AS_OF)
@@ -207,14 +212,16 @@ def test_monitor(stand):
     ],
     ids=["ingest", "catalog", "user_features", "late_counter"],
 )
-def test_job_with_one_input(stand, job_type, table, parts, result, sql):
+def test_job_with_one_input(spark, tmp_path, job_type, table, parts, result, sql):
+    stand = Stand(spark, tmp_path)
     job = stand.run_roughly(
         lambda: job_type(stand.stream(table), stand.output, stand.state), **{table: parts(table)}
     )
     stand.check(result(job), getattr(streams_sql, sql))
 
 
-def test_late_event_router(stand):
+def test_late_event_router(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     job = stand.run_roughly(
         lambda: LateEventRouter(stand.stream("user_events"), stand.output, stand.state),
         user_events=thirds("user_events"),
@@ -224,7 +231,8 @@ def test_late_event_router(stand):
     stand.check(both, f"{inputs_sql.INPUTS} SELECT arrival_seq, watermark FROM marked")
 
 
-def test_engagement_job(stand):
+def test_engagement_job(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     job = stand.run_roughly(
         lambda: EngagementJob(stand.stream("user_events"), stand.output, stand.state),
         user_events=thirds("user_events"),
@@ -236,7 +244,8 @@ def test_engagement_job(stand):
     assert 0 < open_groups < rates.count() / 4
 
 
-def test_live_affinity(stand):
+def test_live_affinity(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     def build():
         events, metadata = stand.stream("user_events"), stand.stream("content_metadata")
         return LiveAffinityJob(events, metadata, stand.output, stand.state)
@@ -246,7 +255,8 @@ def test_live_affinity(stand):
     stand.check(job.scores.read(), streams_sql.STREAM_AFFINITY_LIVE_METADATA)
 
 
-def test_staleness_alerts(stand):
+def test_staleness_alerts(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     job = stand.run_roughly(
         lambda: StalenessJob(stand.stream("feature_log"), stand.output, stand.state, until=AS_OF),
         feature_log=by_receipt("feature_log"),
@@ -256,7 +266,8 @@ def test_staleness_alerts(stand):
     stand.check(job.alerts.read(), streams_sql.STREAM_STALENESS_ALERTS)
 
 
-def test_an_alert_opens_only_after_the_limit_and_clears_at_the_next_update(stand):
+def test_an_alert_opens_only_after_the_limit_and_clears_at_the_next_update(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     stand.add(feature_log=[(1, at("10:00"), "key", None, None, None)])
     job = StalenessJob(stand.stream("feature_log"), stand.output, stand.state)
 
@@ -273,7 +284,8 @@ def test_an_alert_opens_only_after_the_limit_and_clears_at_the_next_update(stand
         assert alerts() == [("key", at("10:00"), at("10:02"), at("10:30"))]
 
 
-def test_feature_lookup(stand):
+def test_feature_lookup(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     stand.add(feature_log=AWKWARD["feature_log"])
 
     def build():
@@ -284,7 +296,8 @@ def test_feature_lookup(stand):
     stand.check(job.enriched.read(), streams_sql.STREAM_FEATURE_LOOKUP)
 
 
-def test_an_output_is_not_continued_from_another_state_folder(stand):
+def test_an_output_is_not_continued_from_another_state_folder(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
     stand.add(event_messages=AWKWARD["event_messages"][:5])
     IngestJob(stand.stream("event_messages"), stand.output, stand.state).run_available()
     job = IngestJob(stand.stream("event_messages"), stand.output, f"{stand.state}-anew")
@@ -305,6 +318,22 @@ def test_history_in_unordered_files_can_be_replayed_in_slices(spark, awkward_dat
     assert_same(query(spark, awkward_data, slices=3), expected)
 
 
+def test_a_replay_that_was_stopped_goes_on_with_the_next_slice(spark, awkward_data, tmp_path):
+    def feed(after_slice: Callable[[], object]) -> LateEventCounter:
+        table = Inputs(spark, awkward_data).table("user_events")
+        replay = Replay([table], "arrival_seq", min_slices=3, folder=f"{tmp_path}/replay")
+        job = LateEventCounter(*replay.streams(), f"{tmp_path}/output", f"{tmp_path}/state")
+        replay.feed(job, after_slice)
+        return job
+
+    with pytest.raises(InterruptedError):
+        feed(Mock(side_effect=InterruptedError))
+    after_slice = Mock()
+    counts = feed(after_slice).counts.read()
+    assert after_slice.call_count == 2
+    assert_same(counts, run_sql(awkward_data, streams_sql.STREAM_LATE_EVENT_COUNTER))
+
+
 def test_replayed_engagement_stays_within_its_bounds(spark, small_data):
     rates = streams.stream_engagement_rate(spark, small_data, slices=4)
     assert tuples(run_sql(small_data, ENGAGEMENT_OUTSIDE_ITS_BOUNDS, rates=rates)) == []
@@ -327,7 +356,8 @@ def test_progress_metrics_account_for_every_message(spark, awkward_data):
         waiting -= row["input_rows"]
         assert row["backlog"] == waiting
         assert row["rows_per_second"] > 0
-        assert row["watermark_lag_seconds"] == (row["finished_at"] - row["watermark"]) // timedelta(0, 1)
+        lag = row["finished_at"] - row["watermark"]
+        assert row["watermark_lag_seconds"] == int(lag.total_seconds())
     assert (len(intake), waiting) == (2, 0)
 
     newest = f"{inputs_sql.INPUTS} SELECT max(event_time) - INTERVAL 30 SECOND FROM decoded"
