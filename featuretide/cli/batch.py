@@ -166,7 +166,7 @@ def study(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("reach", EVENTS, OUTPUT, *DAYS)
 def reach(spark: SparkSession, args: Namespace) -> None:
     """Store a mergeable summary of each item's audience per day."""
-    update_reach(timed(options.events_of(spark, args).read()), args.output, options.days_of(args))
+    update_reach(options.events_of(spark, args).read(), args.output, options.days_of(args))
 
 
 @COMMANDS.add(

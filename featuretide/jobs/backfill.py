@@ -30,6 +30,8 @@ def backfill(
     ``output/features`` is partitioned by the day on which a window starts; a run replaces its
     own days and leaves the others. ``output/untimed`` gets the events of those days that have no
     readable time, by day of receipt. Returns the whole feature table.
+
+    Every task writes a file per day, so a long history is best done a few days at a time.
     """
     spark = events.sparkSession
     untimed = with_event_time(events.where(days.hold("received_at"))).where("event_time is null")
@@ -38,7 +40,7 @@ def backfill(
         untimed.withColumn("received_date", utc_date("received_at")).hint("rebalance")
     )
 
-    counted = timed(events.where(days.may_feed(settings)))
+    counted = timed(events.where(days.may_hold_raw(settings.longest_window)))
     if cutoff is not None:
         counted = counted.where(F.col("event_time") < instant(cutoff))
     features = compute_features(counted, categories, settings).where(days.hold("window_start"))
@@ -63,7 +65,8 @@ def training_replay(
     runs over all of the raw events. Returns the whole table.
     """
     period = period_days * DAY
-    replayed = replay_features(timed(events), categories, settings)
+    counted = timed(events.where(days.may_hold_raw(overhang=period - DAY)))
+    replayed = replay_features(counted, categories, settings, log=timed(events))
     dated = replayed.withColumn("period_start", floor_time("window_start", period))
     inside = days.hold("period_start") & (F.col("window_end") < shifted("period_start", period))
     schema = f"{FEATURE_ROWS}, period_date date"

@@ -46,13 +46,14 @@ def correct_features(
     ``events``. Only rows that differ from the stored ones are written, which makes a second run
     write nothing. Returns every affected window with its old and its new value.
     """
+    late_events = late_events.where(days.hold("event_time", settings.longest_window))
     missed = file_events(late_events.drop("category"), categories, settings)
     affected = materialize(
         missed.where(has_closed(F.col("window.end")) & days.hold("window.start"))
         .groupBy(*GROUP)
         .agg(F.count("*").alias("late_events"))
     )
-    candidates = timed(events.where(days.may_feed(settings)))
+    candidates = timed(events.where(days.may_hold_raw(settings.longest_window)))
     recounted = (
         Lookup(affected, GROUP)
         .attach(file_events(candidates, categories, settings))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from featuretide.operators.days import ALL_DAYS, Days
+from featuretide.operators.windows import timed
 from featuretide.reports.sketches import REACH_SUMMARIES, content_reach, reach_summaries
 from featuretide.sources.outputs import PartitionedTable
 
 
 def update_reach(events: DataFrame, output: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Replace the summaries of some days from timed events, and return the reach on all days.
+    """Replace the summaries of some days from raw events, and return the reach on all days.
 
     A daily run thus adds one day and never needs the earlier events again.
     """
     table = PartitionedTable(events.sparkSession, output, REACH_SUMMARIES, "event_date")
-    table.replace(reach_summaries(events.where(days.hold("event_time"))))
+    table.replace(reach_summaries(timed(events.where(days.may_hold_raw()))))
     return content_reach(table.read())

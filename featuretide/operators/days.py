@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featuretide.functions.times import instant
-from featuretide.settings import FeatureSettings
 
 
 @dataclass(frozen=True)
@@ -23,27 +23,25 @@ class Days:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the first day, {self.first}, lies after the last, {self.last}")
 
-    def hold(self, moment: str) -> Column:
-        """Whether a time lies in one of the days."""
-        inside = F.lit(True)
-        if self.first is not None:
-            inside &= F.col(moment) >= instant(self.first)
-        if self.last is not None:
-            inside &= F.col(moment) < instant(self.last + timedelta(days=1))
-        return inside
+    def hold(self, moment: str, overhang: int = 0) -> Column:
+        """Whether a time lies in one of the days, or less than ``overhang`` seconds after them."""
+        return self._between(F.col(moment), instant, overhang)
 
-    def may_feed(self, settings: FeatureSettings) -> Column:
-        """Whether a raw event can belong to a window that starts in one of the days.
+    def may_hold_raw(self, overhang: int = 0) -> Column:
+        """Like ``hold`` for a raw event's time, but also true for some unreadable ones.
 
         Readable timestamps sort like the times they stand for, so the raw text is compared.
         That condition reaches the Parquet scan, which then skips the other days' files.
         """
-        text, inside = F.col("event_timestamp"), F.lit(True)
+        return self._between(F.col("event_timestamp"), datetime.isoformat, overhang)
+
+    def _between(self, value: Column, bound: Callable[[datetime], object], overhang: int) -> Column:
+        inside = F.lit(True)
         if self.first is not None:
-            inside &= text >= self.first.isoformat()
+            inside &= value >= bound(datetime.combine(self.first, time.min))
         if self.last is not None:
-            overhang = timedelta(days=1, seconds=max(w.size for w in settings.windowings))
-            inside &= text < (datetime.combine(self.last, time.min) + overhang).isoformat()
+            end = datetime.combine(self.last, time.min) + timedelta(days=1, seconds=overhang)
+            inside &= value < bound(end)
         return inside
 
 

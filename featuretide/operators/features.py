@@ -173,10 +173,14 @@ def file_arrivals(
     categories: Lookup | None,
     settings: FeatureSettings,
     features: Sequence[Feature] = FEATURES,
+    log: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``file_events``, with what the watermark made of each row; see ``with_closing``."""
+    """Like ``file_events``, with what the watermark made of each row; see ``with_closing``.
+
+    If the events are only a part of their ``log``, the watermark runs over all of that.
+    """
     filed = file_events(events, categories, settings, features)
-    return with_closing(filed, events, settings.windowings, settings.delay)
+    return with_closing(filed, events if log is None else log, settings.windowings, settings.delay)
 
 
 def compute_features(
@@ -187,10 +191,13 @@ def compute_features(
 
 
 def replay_features(
-    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
+    events: DataFrame,
+    categories: Lookup,
+    settings: FeatureSettings = DEFAULTS,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """What the stream emits for the same events: closed windows, without their late events."""
-    emitted = file_arrivals(events, categories, settings).where(is_emitted())
+    emitted = file_arrivals(events, categories, settings, log=log).where(is_emitted())
     return features_of(count_groups(emitted))
 
 

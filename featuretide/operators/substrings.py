@@ -21,10 +21,11 @@ def containing(
     """
     rows = rows.withColumn("_text", evaluated_once(text))
     text = F.col("_text")
-    few = [row.needle for row in needles.select("needle").distinct().take(max_inlined + 1)]
-    if len(few) <= max_inlined:
-        present = F.filter(F.lit(few).cast("array<string>"), lambda needle: text.contains(needle))
-        return rows.withColumn("needle", F.explode(present)).join(needles, "needle").drop("_text")
+    first = [row.needle for row in needles.select("needle").take(max_inlined + 1)]
+    if len(first) <= max_inlined:
+        few = F.lit(sorted(set(first))).cast("array<string>")
+        found = rows.withColumn("needle", F.explode(F.filter(few, lambda n: text.contains(n))))
+        return found.join(F.broadcast(needles), "needle").drop("_text")
 
     keyed = needles.withColumn("_gram", F.left("needle", F.lit(GRAM_LENGTH)))
     lengths = [row[0] for row in keyed.select(F.length("_gram")).distinct().collect()]

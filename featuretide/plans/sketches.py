@@ -22,7 +22,7 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_content_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per item, by day and to date, from stored summaries that merge."""
-    return update_reach(Inputs(spark, data_dir).timed_events(), new_workspace(spark, "reach"))
+    return update_reach(Inputs(spark, data_dir).read("user_events"), new_workspace(spark, "reach"))
 
 
 def approx_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:

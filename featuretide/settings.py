@@ -46,5 +46,9 @@ class FeatureSettings:
     def windowings(self) -> tuple[Windowing, Windowing]:
         return self.user_window, self.content_window
 
+    @property
+    def longest_window(self) -> int:
+        return max(windowing.size for windowing in self.windowings)
+
 
 DEFAULTS = FeatureSettings()

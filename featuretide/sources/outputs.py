@@ -78,7 +78,7 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one row per key, maintained by upserts.
+    """A table with one row per key, maintained by upserts. Keys must not be null.
 
     An upsert writes only the changed rows, and a read takes each key's newest. After
     ``compact_after`` upserts the merged table is written as a new base, which keeps reads short.
@@ -111,14 +111,21 @@ class KeyedTable:
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
+        """The table as it is now, or as it was before the given batch.
+
+        The bulk of it is only filtered by the keys that changed since, which needs no shuffle
+        while Spark finds those few enough to broadcast.
+        """
         base, changes = self._parts(before)
-        rows = self._changes.read_numbered(changes)
         if base:
-            rows = rows.unionByName(self._bases.read_numbered(base))
-        if len(base) + len(changes) > 1:
-            rows = last_per_key(rows, self.keys, BATCH)
-        return rows.select(*self.columns)
+            bulk = self._bases.read_numbered(base)
+        else:
+            bulk, changes = self._changes.read_numbered(changes[:1]), changes[1:]
+        if changes:
+            changed = self._changes.read_numbered(changes)
+            newest = last_per_key(changed, self.keys, BATCH) if len(changes) > 1 else changed
+            bulk = bulk.join(changed, self.keys, "left_anti").unionByName(newest)
+        return bulk.select(*self.columns)
 
     def changes_of(self, batch: int) -> DataFrame:
         return self._changes.read_numbered([batch]).drop(BATCH)

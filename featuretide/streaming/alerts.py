@@ -46,7 +46,8 @@ class StalenessJob(StreamJob):
         self._ticks = BatchTable(spark, f"{state}/ticks", "received_at timestamp")
         updates = with_store_key(records).select("entity_id", "received_at")
         with_ticks = updates.unionByName(self._ticks.stream(), allowMissingColumns=True)
-        super().__init__(spark, state, Stage("staleness", with_ticks, self._watch, [self.alerts]))
+        stage = Stage("staleness", with_ticks, self._watch, [self.alerts], settings=limit_seconds)
+        super().__init__(spark, state, stage)
 
     def tick(self, now: datetime) -> None:
         """Declare that the job has been given every record received up to now."""

@@ -30,7 +30,8 @@ _starting = Lock()
 class Stage:
     """One streaming query. ``write`` gets each micro-batch, again after a crash, with its number.
 
-    ``outputs`` are the tables that tell batches apart by that number.
+    ``outputs`` are the tables that tell batches apart by that number. ``settings`` are those that
+    shape the stored state, so they must be the same whenever the stage resumes.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Stage:
     write: Callable[[DataFrame, int], object]
     outputs: Sequence[BatchTable | KeyedTable] = ()
     mode: str = "append"
+    settings: object = None
 
 
 class StreamJob:
@@ -83,12 +85,7 @@ class StreamJob:
 
     def _start(self, stage: Stage, **trigger) -> StreamingQuery:
         checkpoint = f"{self.state}/checkpoints/{stage.name}"
-        is_new = not Folder(self.spark, checkpoint).exists()
-        if is_new and any(table.last_batch() is not None for table in stage.outputs):
-            raise ValueError(
-                f"the output of {stage.name!r} was written with another state folder than "
-                f"{self.state}; new batches would be taken for repeats of the old ones"
-            )
+        self._check_state(stage, checkpoint)
         writer = (
             stage.rows.writeStream.outputMode(stage.mode)
             .foreachBatch(stage.write)
@@ -99,6 +96,20 @@ class StreamJob:
             self.queries[stage.name] = writer.start()
         return self.queries[stage.name]
 
+    def _check_state(self, stage: Stage, checkpoint: str) -> None:
+        """Refuse the two ways of resuming that would quietly spoil the output."""
+        began_with = Folder(self.spark, f"{self.state}/settings/{stage.name}/{stage.settings}")
+        if Folder(self.spark, checkpoint).exists():
+            if stage.settings is not None and not began_with.exists():
+                raise ValueError(f"{self.state} was begun with other windows or limits than these")
+        elif any(table.last_batch() is not None for table in stage.outputs):
+            raise ValueError(
+                f"the output of {stage.name!r} was written with another state folder than "
+                f"{self.state}; new batches would be taken for repeats of the old ones"
+            )
+        elif stage.settings is not None:
+            began_with.create()
+
     def _stop(self) -> None:
         for query in self.queries.values():
             query.stop()
@@ -128,6 +139,7 @@ def upsert_stage(
     aggregate: DataFrame,
     table: KeyedTable,
     afterwards: Callable[[], object] = lambda: None,
+    settings: object = None,
 ) -> Stage:
     """Keep a table equal to a streaming aggregate by upserting the groups that change."""
 
@@ -136,4 +148,4 @@ def upsert_stage(
             drain(changed)
         afterwards()
 
-    return Stage(name, aggregate, write, [table], mode="update")
+    return Stage(name, aggregate, write, [table], mode="update", settings=settings)

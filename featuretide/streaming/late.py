@@ -9,7 +9,7 @@ from featuretide.functions.columns import sums
 from featuretide.functions.times import floor_time
 from featuretide.operators.ticks import so_far
 from featuretide.operators.watermarks import is_behind, is_late, with_routing
-from featuretide.operators.windows import with_event_time
+from featuretide.operators.windows import timed, with_event_time
 from featuretide.settings import DEFAULTS, MINUTE, FeatureSettings
 from featuretide.sources.outputs import BatchTable, KeyedTable
 from featuretide.sources.schemas import ROUTED_EVENTS
@@ -37,15 +37,17 @@ class LateEventRouter(StreamJob):
         self.late = BatchTable(spark, f"{output}/late", ROUTED_EVENTS, ["event_date"])
         self.on_time = BatchTable(spark, f"{output}/on_time", ROUTED_EVENTS, ["event_date"])
         self._high_water = HighWater(spark, f"{state}/high_water")
-        stage = Stage("route", with_event_time(events), self._route, [self.late, self.on_time])
+        outputs = [self.late, self.on_time]
+        stage = Stage("route", timed(events), self._route, outputs, settings=settings)
         super().__init__(spark, state, stage)
 
     def _route(self, events: DataFrame, batch: int) -> None:
-        marked = self._high_water.with_watermark(events, self.settings.delay, batch)
-        routed = with_routing(marked.dropna(subset="event_time"), self.settings)
-        with cached(routed.select(*self.late.columns, "is_late")) as routed:
-            self.late.append(routed.where(F.col("is_late")), batch)
-            self.on_time.append(routed.where(~F.col("is_late")), batch)
+        with cached(events):
+            marked = self._high_water.with_watermark(events, self.settings.delay, batch)
+            routed = with_routing(marked, self.settings).select(*self.late.columns, "is_late")
+            with cached(routed):
+                self.late.append(routed.where(F.col("is_late")), batch)
+                self.on_time.append(routed.where(~F.col("is_late")), batch)
 
 
 class LateEventCounter(StreamJob):
@@ -63,7 +65,8 @@ class LateEventCounter(StreamJob):
         self.counts = KeyedTable(spark, output, LATE_COUNTS, ["received_minute"])
         self._high_water = HighWater(spark, f"{state}/high_water")
         needed = with_event_time(events).select("arrival_seq", "received_at", "event_time")
-        super().__init__(spark, state, Stage("count", needed, self._count, [self.counts]))
+        stage = Stage("count", needed, self._count, [self.counts], settings=settings)
+        super().__init__(spark, state, stage)
 
     def _count(self, events: DataFrame, batch: int) -> None:
         with cached(events):

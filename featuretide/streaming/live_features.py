@@ -46,7 +46,8 @@ class UserFeatureJob(StreamJob):
             TOTALS.avg_dwell_time().alias("avg_dwell_time"),
             TOTALS.computed_at().alias("computed_at"),
         )
-        super().__init__(spark, state, upsert_stage("user_features", windows, self.features))
+        stage = upsert_stage("user_features", windows, self.features, settings=window)
+        super().__init__(spark, state, stage)
 
 
 class EngagementJob(StreamJob):
@@ -67,7 +68,8 @@ class EngagementJob(StreamJob):
             .withColumn("engagement_rate", TOTALS.engagement_rate())
             .select(*self.rates.columns)
         )
-        super().__init__(spark, state, Stage("engagement", windows, self._append, [self.rates]))
+        stage = Stage("engagement", windows, self._append, [self.rates], settings=settings)
+        super().__init__(spark, state, stage)
 
     def _append(self, closed: DataFrame, batch: int) -> None:
         # Filtered only here: events without an item must still advance the watermark.
@@ -103,17 +105,12 @@ class LiveAffinityJob(StreamJob):
             spark,
             state,
             Stage("metadata", category_records(metadata), self._records.append, [self._records]),
-            Stage("affinity", needed, self._score, [self.scores]),
+            Stage("affinity", needed, self._score, [self.scores], settings=window),
         )
 
     def _score(self, events: DataFrame, batch: int) -> None:
         self.queries["metadata"].processAllAvailable()
-        known = with_record_as_of(events, self._records.read(), "category")
-        categorized = known.select("*", "known.category").dropna(subset="category")
-        counters = [F.count("*").alias("score"), F.max("event_time").alias("last_event_time")]
-        counted = windowed_aggregate(categorized, ["user_id", "category"], self.window, counters)
-        added = counted.withColumn("computed_at", TOTALS.computed_at()).select(*self.scores.columns)
-        with cached(added):
+        with cached(events), cached(self._count(events)) as added:
             oldest = added.agg(F.min("window_start")).scalar()
             stored = self.scores.read(before=batch).where(F.col("window_start") >= oldest)
             totals = (
@@ -123,3 +120,10 @@ class LiveAffinityJob(StreamJob):
                 .agg(F.sum("score").alias("score"), F.max("computed_at").alias("computed_at"))
             )
             self.scores.upsert(totals, batch)
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        known = with_record_as_of(events, self._records.read(), "category")
+        categorized = known.select("*", "known.category").dropna(subset="category")
+        counters = [F.count("*").alias("score"), F.max("event_time").alias("last_event_time")]
+        counted = windowed_aggregate(categorized, ["user_id", "category"], self.window, counters)
+        return counted.withColumn("computed_at", TOTALS.computed_at()).select(*self.scores.columns)

@@ -28,7 +28,6 @@ TEST_SETTINGS = {
         "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=400m "
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     ),
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default manager starts several shell commands for each local checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."

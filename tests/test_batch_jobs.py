@@ -66,8 +66,9 @@ def test_days_must_be_in_order():
 
 
 def test_training_periods_can_be_longer_and_are_never_doubled(inputs, tmp_path):
-    for _ in range(2):
-        table = training_replay(inputs.read("user_events"), inputs.categories, str(tmp_path), 2)
+    events = inputs.read("user_events")
+    for days in (Days(last=MARCH_10), Days(first=MARCH_11), Days(MARCH_11, MARCH_11)):
+        table = training_replay(events, inputs.categories, str(tmp_path), 2, days)
     period = "time_bucket(INTERVAL 2 DAY, window_start, TIMESTAMP '1970-01-01')"
     sql = f"""SELECT *, {period}::DATE AS period_date FROM ({offline_sql.FEATURE_REPLAY})
         WHERE window_end < period_date + INTERVAL 2 DAY"""

@@ -10,7 +10,6 @@ import pytest
 from featuretide.operators.days import Days
 from featuretide.plans import features, lateness, metadata, offline, store
 from featuretide.plans.inputs import Inputs
-from featuretide.settings import DEFAULTS
 from tests.comparison import plan_of
 
 
@@ -56,8 +55,8 @@ def test_a_replay_shuffles_only_the_metadata_and_the_partial_counts(spark, small
 
 def test_a_range_of_days_reaches_the_scan(spark, small_data):
     day = date(2025, 3, 11)
-    events = Inputs(spark, small_data).read("user_events").where(Days(day, day).may_feed(DEFAULTS))
-    assert "GreaterThanOrEqual(event_timestamp,2025-03-11)" in plan_of(events)
+    events = Inputs(spark, small_data).read("user_events").where(Days(day, day).may_hold_raw(900))
+    assert "GreaterThanOrEqual(event_timestamp,2025-03-11T00:00:00)" in plan_of(events)
     assert "LessThan(event_timestamp,2025-03-12T00:15:00)" in plan_of(events)
 
 

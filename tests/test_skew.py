@@ -144,7 +144,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed):
 @pytest.mark.parametrize("max_inlined", [100, 2], ids=["few_needles", "many_needles"])
 def test_substring_join_equals_brute_force(spark, max_inlined):
     texts = ["", "a", "banana", "bandana:click_rate", "ünï😀code", "x" * 30]
-    needles = ["", "a", "ana", "😀", "%", "dana:click_r", "dana:click_x", "x" * 20, "x" * 31]
+    needles = ["", "a", "ana", "😀", "%", "dana:click_r", "dana:click_x", "x" * 20, "x" * 31, "a"]
     found = containing(
         frame(spark, "text string", [(text,) for text in texts]),
         F.col("text"),

@@ -12,6 +12,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from featuretide import FeatureSettings, Windowing
 from featuretide.plans import inputs_sql, offline_sql, streams, streams_sql
 from featuretide.plans.inputs import AS_OF, Inputs
 from featuretide.reports import monitor
@@ -305,6 +306,14 @@ def test_an_output_is_not_continued_from_another_state_folder(spark, tmp_path):
         job.run_available()
 
 
+def test_a_job_is_not_resumed_with_other_windows(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
+    stand.add(event_messages=[], metadata_messages=[])
+    stand.feature_job().run_available()
+    with pytest.raises(ValueError, match="other windows"):
+        stand.feature_job(settings=FeatureSettings(Windowing.tumbling(3600))).run_available()
+
+
 @pytest.mark.parametrize(
     "query",
     [
