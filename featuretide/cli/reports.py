@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.cli import options
+from featuretide.functions.columns import constant_rows
 from featuretide.plans.directory import named_queries
 from featuretide.reports import monitor
 from featuretide.streaming.monitor import MonitorTables
@@ -56,7 +57,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     monitor.health(totals, as_of).show(truncate=False)
     monitor.freshness(totals, as_of).show(truncate=False)
     if args.search:
-        search = spark.range(1).toDF("search_id").withColumn("query_text", F.lit(args.search))
+        search = constant_rows(spark, F.lit(0), F.lit(args.search)).toDF("search_id", "query_text")
         listed = monitor.search(latest, search, as_of).orderBy("match_rank").drop("search_id")
     else:
         listed = monitor.listing(latest, as_of).orderBy("list_position")

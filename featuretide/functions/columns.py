@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -12,6 +15,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table made of literal columns, which may be generators."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct whose fields are named by the keywords."""
     return F.struct(*[column(value).alias(name) for name, value in fields.items()])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.operators.latest import last_per_key
 from featuretide.sources.outputs import BatchTable
 from featuretide.sources.schemas import CHANGELOG_ENVELOPE, CHANGELOG_MESSAGES
@@ -28,5 +29,5 @@ def compact_log(messages: DataFrame, output: str) -> DataFrame:
         messages.where(has_key), ["message_key"], "log_offset", superseded=F.count("*") - 1
     )
     log = BatchTable(spark, f"{output}/log", COMPACTED)
-    log.append(last.where(F.col("payload").isNotNull()))
+    log.append(last.where(filled("payload")))
     return log.read_last()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.functions.measures import TOTALS
 from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import GROUP, file_events, replay_features, to_feature_rows
@@ -57,7 +58,7 @@ def correct_features(
     recounted = (
         Lookup(affected, GROUP)
         .attach(file_events(candidates, categories, settings))
-        .where(F.col("late_events").isNotNull())
+        .where(filled("late_events"))
         .groupBy(*GROUP, "late_events")
         .agg(*TOTALS.aggregates())
     )

@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import constant_rows
+
 logger = logging.getLogger(__name__)
 
 
@@ -20,4 +22,4 @@ def report_quality(spark: SparkSession, output: str, **figures: float | None) ->
     """Log a model's figures and write them to ``output/quality`` as one row."""
     logger.info("quality of the model in %s: %s", output, figures)
     columns = [F.lit(value).cast("double").alias(name) for name, value in figures.items()]
-    spark.range(1, numPartitions=1).select(*columns).write.parquet(f"{output}/quality")
+    constant_rows(spark, *columns).write.parquet(f"{output}/quality")

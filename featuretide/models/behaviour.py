@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import record
+from featuretide.functions.columns import constant_rows, filled, record
 from featuretide.functions.measures import EVENT_TYPES, is_click, is_reaction
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.session import materialize
@@ -28,7 +28,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 def behaviour_profiles(events: DataFrame, min_events: int = 10) -> DataFrame:
     """The traits of each user who has enough events and at least one positive dwell time."""
     profiles = (
-        events.where(F.col("user_id").isNotNull())
+        events.where(filled("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("events"),
@@ -66,8 +66,7 @@ def cluster_users(
     fitted = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(attempts)]
     best = min(fitted, key=lambda model: model.summary.trainingCost)
     centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
-    one_row = events.sparkSession.range(1, numPartitions=1)
-    numbered = one_row.select(F.posexplode(centres).alias("cluster", "centre"))
+    numbered = constant_rows(events.sparkSession, F.posexplode(centres).alias("cluster", "centre"))
     save_table(numbered, f"{output}/centres")
     return best.transform(points).drop("features")
 
@@ -112,7 +111,7 @@ def _labelled_users(events: DataFrame, labels: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("event_type") == kind) for kind in EVENT_TYPES]
     counts += [F.count_if(F.col("band") == index) for index in DWELL_BANDS]
     users = (
-        events.where(F.col("user_id").isNotNull())
+        events.where(filled("user_id"))
         .withColumn("band", F.when(F.col("dwell_time_ms") > 0, band))
         .groupBy("user_id")
         .agg(F.count("*").alias("events"), array_to_vector(F.array(*counts)).alias("features"))

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import record
+from featuretide.functions.columns import filled, record
 from featuretide.functions.measures import is_reaction
 from featuretide.functions.numbers import or_false, or_zero
 from featuretide.functions.times import instant
@@ -47,7 +47,7 @@ def build_examples(
     )
     asking = materialize(
         watermarked(events, settings.delay)
-        .dropna(subset=["user_id", "content_id"])
+        .where(filled("user_id", "content_id"))
         .select(
             "arrival_seq",
             "user_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.operators.lookup import Lookup, salted_join
 from featuretide.operators.metadata import UNKNOWN
 from featuretide.operators.skew import heavy_keys
@@ -23,7 +24,7 @@ def propagate_categories(events: DataFrame, iterations: int = 5) -> DataFrame:
     """
     is_unknown = F.col("category") == UNKNOWN
     counts = materialize(
-        events.dropna(subset=SIDES)
+        events.where(filled(*SIDES))
         .groupBy("user_id", "category", F.when(is_unknown, F.col("content_id")).alias("content_id"))
         .agg(F.count("*").alias("events"))
     )

@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.operators.lookup import Lookup
@@ -108,7 +109,7 @@ def _unmet_candidates(model: TasteModel, met: DataFrame, size: int) -> DataFrame
     return (
         Lookup(model.lists, ["segment", "rank"])
         .attach(wanted)
-        .where(F.col("content_id").isNotNull())
+        .where(filled("content_id"))
         .groupBy(*PAIR)
         .agg(
             F.max(F.col("support") / (F.col("size") + 1)).alias("score"),
@@ -126,7 +127,7 @@ def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -
     """
     is_earlier = F.col("event_time") < instant(split)
     pairs = materialize(
-        events.where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull())
+        events.where(filled(*PAIR))
         .groupBy(*PAIR)
         .agg(F.count_if(is_earlier).alias("events"))
     )

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName
+from featuretide.functions.columns import ColumnOrName, filled
 from featuretide.operators.skew import BLOCK, UNSPLIT, Blocks
 
 MOMENT = "_moment"
@@ -47,7 +47,7 @@ def as_of_join(
     field of a struct ranks it. With ``blocks`` given, the events are read only once.
     """
     ranked_columns = [value.alias(name) for name, value in ranked.items()]
-    versions = versions.dropna(subset=key).select(key, known_from, *ranked_columns)
+    versions = versions.where(filled(key)).select(key, known_from, *ranked_columns)
     blocks = blocks or timeline_blocks(events, versions, key, asked_at, known_from)
     offers = blocks.assign(_placed(versions, known_from, False), list(ranked)).drop(known_from)
     if blocks.cuts:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.measures import TOTALS, Measures
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
@@ -139,7 +139,7 @@ def to_feature_rows(
         by_scope.setdefault(feature.scope, []).append(row)
     rows = [F.when(F.col("scope") == s.value, F.array(*rows)) for s, rows in by_scope.items()]
     unfolded = stamped.select("*", *window_bounds(), F.inline(F.coalesce(*rows)))
-    return unfolded.where(F.col("entity_id").isNotNull())
+    return unfolded.where(filled("entity_id"))
 
 
 def count_groups(filed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featuretide.operators.skew import heavy_keys, with_pieces
 
 BROADCAST_LIMIT = "spark.featuretide.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 # Bytes that a row and each of its fields take in a broadcast hash table, besides any text.
 ROW_BYTES, FIELD_BYTES = 32, 16

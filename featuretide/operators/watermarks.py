@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time, shifted, truncated_seconds, utc_date
 from featuretide.operators.lookup import Lookup
@@ -41,7 +41,7 @@ def watermarked(events: DataFrame, delay: int) -> DataFrame:
 
     The others are dropped last, so that planning the scan needs no time to be parsed.
     """
-    return with_watermark(with_event_time(events), delay).dropna(subset="event_time")
+    return with_watermark(with_event_time(events), delay).where(filled("event_time"))
 
 
 def lateness_seconds() -> Column:
@@ -80,32 +80,31 @@ def with_routing(marked: DataFrame, settings: FeatureSettings) -> DataFrame:
     )
 
 
-def window_closings(events: DataFrame, windowings: Sequence[Windowing], delay: int) -> DataFrame:
-    """Each ``window_end`` with events, and the arrival that it was ``closed_by`` and ``closed_at``.
+def deadline_arrivals(events: DataFrame, step: int, deadlines: Sequence[Column]) -> Lookup:
+    """For each ``deadline``, the first arrival whose event time is at or after it.
 
-    Both are null while the window is open. The events are first reduced to the earliest arrival
-    per slot of event time, so the ordered scan grows with the calendar and not with traffic.
+    That is ``closed_by``, received at ``closed_at``; both are null if there is none yet. Deadlines
+    are expressions over ``event_time`` that give multiples of ``step`` seconds and change only at
+    those. Events are first reduced to the earliest arrival per step, so the ordered scan grows
+    with the calendar and not with traffic.
     """
-    slot_seconds = math.gcd(delay, *[n for w in windowings for n in (w.size, w.slide)])
-    slots = events.groupBy(floor_time("event_time", slot_seconds).alias("slot")).agg(
-        record(
-            closed_by=F.min("arrival_seq"), closed_at=F.min_by("received_at", "arrival_seq")
-        ).alias("first")
-    )
-    ends = [end for windowing in windowings for end in window_ends("slot", windowing)]
-    timeline = slots.select(
+    first = record(closed_by=F.min("arrival_seq"), closed_at=F.min_by("received_at", "arrival_seq"))
+    steps = events.groupBy(floor_time("event_time", step).alias("event_time"))
+    moments = steps.agg(first.alias("first")).select(
         fan_out(
-            record(moment=shifted("slot", -delay), arrival="first"),
-            *[record(moment=end, arrival=F.lit(None)) for end in ends],
+            record(deadline="event_time", first="first"),
+            *[record(deadline=deadline, first=F.lit(None)) for deadline in deadlines],
         )
     )
-    earliest_from_then_on = F.min("arrival").over(Window.orderBy(F.desc("moment")))
-    return (
-        timeline.withColumn("closing", earliest_from_then_on)
-        .where(F.col("arrival").isNull() & F.col("moment").isNotNull())
-        .select(F.col("moment").alias("window_end"), "closing.*")
-        .distinct()
-    )
+    timeline = moments.where(filled("deadline")).distinct()
+    earliest_from_then_on = F.min("first").over(Window.orderBy(F.desc("deadline")))
+    answered = timeline.withColumn("closing", earliest_from_then_on).where(F.col("first").isNull())
+    return Lookup(materialize(answered.select("deadline", "closing.*")), ["deadline"])
+
+
+def missed_deadline() -> Column:
+    """Whether an event came after the arrival that ``deadline_arrivals`` has attached to it."""
+    return or_false(F.col("arrival_seq") > F.col("closed_by"))
 
 
 def with_closing(
@@ -116,10 +115,11 @@ def with_closing(
     This applies the watermark without sorting or shuffling the events: a pair is late exactly if
     its event arrived after the one that closed the window.
     """
-    closings = Lookup(materialize(window_closings(events, windowings, delay)), ["window_end"])
-    joined = closings.attach(windowed.withColumn("window_end", F.col("window.end")))
-    late = or_false(F.col("arrival_seq") > F.col("closed_by"))
-    return joined.withColumns({"on_time": ~late, "closed": F.col("closed_by").isNotNull()})
+    step = math.gcd(delay, *[n for w in windowings for n in (w.size, w.slide)])
+    ends = [end for windowing in windowings for end in window_ends("event_time", windowing)]
+    closings = deadline_arrivals(events, step, [shifted(end, delay) for end in ends])
+    joined = closings.attach(windowed.withColumn("deadline", shifted("window.end", delay)))
+    return joined.withColumns({"on_time": ~missed_deadline(), "closed": filled("closed_by")})
 
 
 def is_emitted() -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName, column, evaluated_once
+from featuretide.functions.columns import ColumnOrName, column, evaluated_once, filled
 from featuretide.functions.times import floor_time, parse_sender_time, shifted
 from featuretide.settings import Windowing
 
@@ -21,7 +21,7 @@ def with_event_time(events: DataFrame) -> DataFrame:
 def timed(events: DataFrame) -> DataFrame:
     """The events that have an ``event_time``."""
     parsed = events.withColumn("event_time", evaluated_once(parse_sender_time("event_timestamp")))
-    return parsed.where(F.col("event_time").isNotNull())
+    return parsed.where(filled("event_time"))
 
 
 def event_window(windowing: Windowing) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.measures import TOTALS
 from featuretide.functions.numbers import relative_difference
 from featuretide.functions.times import instant
@@ -97,7 +97,7 @@ def distribution_skew(compared: DataFrame) -> DataFrame:
     histogram = materialize(
         compared.where("closed")
         .select("feature_name", sides)
-        .where(F.col("value").isNotNull())
+        .where(filled("value"))
         .groupBy("feature_name", "value")
         .agg(
             F.count_if("is_batch").alias("in_batch"),
@@ -142,7 +142,7 @@ def ranking_divergence(
 ) -> DataFrame:
     """Per closed window, how far the top items agree with and without the late timed events."""
     windowing = settings.content_window
-    windowed = events.dropna(subset="content_id").select("*", event_window(windowing))
+    windowed = events.where(filled("content_id")).select("*", event_window(windowing))
     counted = (
         with_closing(windowed, events, [windowing], settings.delay)
         .where("closed")

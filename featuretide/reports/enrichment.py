@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.times import floor_time, instant
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import (
@@ -29,9 +29,9 @@ def unknown_content(events: DataFrame, metadata: DataFrame) -> DataFrame:
         .when(F.col("category").isNull(), "null_category")
         .when(F.col("category") == UNKNOWN, "named_unknown")
     )
-    unknown = items.attach(events.dropna(subset="content_id")).withColumn("reason", reason)
+    unknown = items.attach(events.where(filled("content_id"))).withColumn("reason", reason)
     return (
-        unknown.dropna(subset="reason")
+        unknown.where(filled("reason"))
         .groupBy("content_id", "reason")
         .agg(
             F.count("*").alias("events"),
@@ -49,7 +49,7 @@ def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFram
     Either join leaves out the timed events for which it has no record.
     """
     records = category_records(metadata)
-    known = with_record_as_of(events.dropna(subset="user_id"), records, "category")
+    known = with_record_as_of(events.where(filled("user_id")), records, "category")
     both = current_categories(metadata).attach(known)
     sides = both.select(
         "user_id",
@@ -60,7 +60,7 @@ def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFram
         ),
     )
     return (
-        sides.dropna(subset="category")
+        sides.where(filled("category"))
         .groupBy("user_id", "category", "window_start")
         .agg(
             F.count_if("is_final").alias("batch_score"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record, sums
+from featuretide.functions.columns import fan_out, filled, record, sums
 from featuretide.functions.measures import TOTALS
 from featuretide.functions.times import floor_time, utc_date
 from featuretide.operators.features import (
@@ -28,7 +28,7 @@ ROLLUP_GRAINS = {"hour": HOUR, "day": DAY}
 
 
 def _counted(events: DataFrame, keys: list[str], window: Windowing, feature: Feature) -> DataFrame:
-    groups = windowed_aggregate(events.dropna(subset=keys), keys, window, TOTALS.aggregates())
+    groups = windowed_aggregate(events.where(filled(*keys)), keys, window, TOTALS.aggregates())
     return groups.withColumns({"entity_id": feature.key(), "computed_at": TOTALS.computed_at()})
 
 
@@ -87,7 +87,7 @@ def user_rollup(events: DataFrame) -> DataFrame:
     ]
     keys = ["user_id", "grain", "window_start"]
     per_category = (
-        events.dropna(subset="user_id")
+        events.where(filled("user_id"))
         .select("*", fan_out(*periods))
         .groupBy(*keys, "category")
         .agg(*TOTALS.aggregates())
@@ -109,7 +109,7 @@ def user_rollup(events: DataFrame) -> DataFrame:
 def top_categories(events: DataFrame, size: int = 3) -> DataFrame:
     """Each user's strongest known categories, with their share of all the user's events."""
     scores = (
-        events.dropna(subset="user_id")
+        events.where(filled("user_id"))
         .groupBy("user_id", "category")
         .agg(F.count("*").alias("score"), F.max("event_time").alias("last_event_time"))
     )

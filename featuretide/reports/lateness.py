@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import constant_rows, fan_out, filled, record
 from featuretide.functions.numbers import or_false, or_zero, ratio_or_zero
 from featuretide.functions.times import floor_time, floored_seconds, shifted, truncated_seconds
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import greatest_before, running
 from featuretide.operators.ticks import Ticks, so_far
 from featuretide.operators.watermarks import (
+    deadline_arrivals,
     is_behind,
     is_late,
     lateness_seconds,
-    missed_windows,
+    missed_deadline,
     watermarked,
     with_closing,
 )
@@ -54,26 +56,44 @@ def annotate(events: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFra
     )
 
 
+def _outcomes(events: DataFrame, kinds: Mapping[str, Windowing], delay: int) -> DataFrame:
+    """Each timed event once per ``window_kind`` and ``window``, as ``with_closing`` judges it."""
+    windows = [
+        record(window_kind=F.lit(kind), window=record(start=shifted(end, -windowing.size), end=end))
+        for kind, windowing in kinds.items()
+        for end in window_ends("event_time", windowing)
+    ]
+    events = timed(events)
+    windowed = events.select("*", fan_out(*windows)).where(filled("window.end"))
+    return with_closing(windowed, events, list(kinds.values()), delay)
+
+
 def late_counts(
     events: DataFrame, kinds: Mapping[str, Windowing] = WINDOW_KINDS, delay: int = DEFAULTS.delay
 ) -> DataFrame:
-    """Per kind of window, the events that missed some of their windows or all of them."""
-    figures = []
-    for kind, windowing in kinds.items():
-        missed = missed_windows(windowing)
-        windows = sum(end.isNotNull().cast("int") for end in window_ends("event_time", windowing))
-        figures.append(
-            record(
-                window_kind=F.lit(kind),
-                events=F.count("*"),
-                late_events=F.count_if(missed > 0),
-                lost_events=F.count_if(missed == windows),
-                missed_windows=or_zero(F.sum(missed)),
-            )
+    """Per kind of window, the events that missed some of their windows or all of them.
+
+    Windows close in order, so that is decided by an event's first window and by its last.
+    """
+    kind = F.col("window_kind")
+    slide = F.coalesce(*[F.when(kind == name, window.slide) for name, window in kinds.items()])
+    is_first = shifted("window.end", -slide) <= F.col("event_time")
+    is_last = shifted("window.start", slide) > F.col("event_time")
+    missed = ~F.col("on_time")
+    counts = (
+        _outcomes(events, kinds, delay)
+        .groupBy(kind)
+        .agg(
+            F.count_if(is_last).alias("events"),
+            F.count_if(missed & is_first).alias("late_events"),
+            F.count_if(missed & is_last).alias("lost_events"),
+            F.count_if(missed).alias("missed_windows"),
         )
-    totals = watermarked(events, delay).agg(F.array(*figures).alias("kinds"))
+    )
+    names = F.explode(F.lit(list(kinds))).alias("window_kind")
+    every_kind = constant_rows(events.sparkSession, names).join(counts, "window_kind", "left")
     status = F.when(F.col("late_events") > 0, "orange").otherwise("green")
-    return totals.select(F.inline("kinds")).withColumn("status", status)
+    return every_kind.fillna(0).withColumn("status", status)
 
 
 def lateness_bands(
@@ -121,15 +141,8 @@ def window_finalization(
     delay: int = DEFAULTS.delay,
 ) -> DataFrame:
     """Which arrival closed each window, how long after its end, and what came too late for it."""
-    windows = [
-        record(window_kind=F.lit(kind), window=record(start=shifted(end, -windowing.size), end=end))
-        for kind, windowing in kinds.items()
-        for end in window_ends("event_time", windowing)
-    ]
-    events = timed(events)
-    windowed = events.select("arrival_seq", fan_out(*windows)).where("window.end is not null")
     outcomes = (
-        with_closing(windowed, events, list(kinds.values()), delay)
+        _outcomes(events, kinds, delay)
         .groupBy("window_kind", "window", "closed_by", "closed_at")
         .agg(F.count_if("on_time").alias("kept"), F.count_if(~F.col("on_time")).alias("dropped"))
     )
@@ -150,26 +163,27 @@ def delay_tradeoff(
     window_sizes: Sequence[int] = (MINUTE, HOUR),
 ) -> DataFrame:
     """The events and user windows that each pair of delay and tumbling window would lose."""
-    choice = ["window_seconds", "delay_seconds"]
-    choices = fan_out(
-        *[
-            record(window_seconds=F.lit(size), delay_seconds=F.lit(delay))
-            for size, delay in product(window_sizes, delays)
-        ]
-    )
-    out_of_order = watermarked(events, 0).where(is_behind()).select("*", choices)
+    choice, pairs = ["window_seconds", "delay_seconds"], list(product(window_sizes, delays))
+    choices = fan_out(*[record(window_seconds=F.lit(w), delay_seconds=F.lit(d)) for w, d in pairs])
+
+    def deadline(size: int | Column, delay: int | Column) -> Column:
+        return shifted(floor_time("event_time", size), size + delay)
+
+    events, step = timed(events), math.gcd(*window_sizes, *delays)
+    closings = deadline_arrivals(events, step, [deadline(*pair) for pair in pairs])
+    tried = events.select("*", choices).withColumn("deadline", deadline(*map(F.col, choice)))
     window_start = floor_time("event_time", F.col("window_seconds"))
-    closes_at = shifted(window_start, F.col("window_seconds") + F.col("delay_seconds"))
     losses = (
-        out_of_order.where(closes_at <= F.col("newest_before"))
+        closings.attach(tried)
+        .where(missed_deadline())
         .groupBy(*choice)
         .agg(
             F.count("*").alias("dropped_events"),
             F.count_distinct("user_id", window_start).alias("user_windows_hit"),
         )
     )
-    every_choice = events.sparkSession.range(1, numPartitions=1).select(choices)
-    share = ratio_or_zero("dropped_events", timed(events).agg(F.count("*")).scalar())
+    every_choice = constant_rows(events.sparkSession, choices)
+    share = ratio_or_zero("dropped_events", events.agg(F.count("*")).scalar())
     return (
         every_choice.join(losses, choice, "left")
         .fillna(0)
@@ -222,7 +236,7 @@ def partition_drops(
     windowed = with_closing(events.select("*", event_window(windowing)), events, [windowing], delay)
     held = Lookup(materialize(_held_closings(events, size, delay)), ["window_end"])
     return (
-        held.attach(windowed)
+        held.attach(windowed.withColumn("window_end", F.col("window.end")))
         .groupBy("log_partition", floor_time("received_at", HOUR).alias("received_hour"))
         .agg(
             F.count("*").alias("events"),
@@ -256,9 +270,9 @@ def watermark_jumps(
         ahead_seconds=floored_seconds("received_at", "event_time"),
     )
     jumps = (
-        led.dropna(subset="event_time")
+        led.where(filled("event_time"))
         .withColumn("jump", F.explode(F.array(own_jump, leaders_jump)))
-        .dropna(subset="jump")
+        .where(filled("jump"))
         .groupBy("jump")
         .agg(
             F.min_by(details, "arrival_seq").alias("details"),

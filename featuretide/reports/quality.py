@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import sums
+from featuretide.functions.columns import filled, sums
 from featuretide.functions.measures import EVENT_TYPES, TOTALS, Measures
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time
@@ -40,7 +40,7 @@ def message_quality(decoded: DataFrame) -> DataFrame:
 
 def redelivery_impact(events: DataFrame, size: int = MINUTE) -> DataFrame:
     """The user windows that hold repeats of a timed event, with features with and without them."""
-    sends = events.dropna(subset="user_id").groupBy(*EVENT_IDENTITY).agg(*TOTALS.aggregates())
+    sends = events.where(filled("user_id")).groupBy(*EVENT_IDENTITY).agg(*TOTALS.aggregates())
     once = Measures("once_")
     windows = sends.groupBy("user_id", floor_time("event_time", size).alias("window_start")).agg(
         *sums("events", "clicks", "dwell_sum", "dwell_count"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
+from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.times import floor_time, utc_date
 from featuretide.operators.latest import with_store_key
 from featuretide.operators.ticks import so_far
@@ -53,7 +53,7 @@ def lateness_quantiles(events: DataFrame, percents: Sequence[int] = (50, 95, 99)
 def dwell_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the dwell time of timed, categorized events, per category and day."""
     return (
-        events.where(F.col("dwell_time_ms").isNotNull())
+        events.where(filled("dwell_time_ms"))
         .groupBy("category", utc_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("events"), *_percentiles(F.col("dwell_time_ms"), percents, "ms"))
     )
@@ -62,7 +62,7 @@ def dwell_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 def reach_summaries(events: DataFrame) -> DataFrame:
     """Per item and day, the number of timed events and a summary of the users behind them."""
     return (
-        events.dropna(subset=["user_id", "content_id"])
+        events.where(filled("user_id", "content_id"))
         .groupBy("content_id", utc_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("events"), _distinct_summary("user_id").alias("users"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import evaluated_once, record
+from featuretide.functions.columns import evaluated_once, filled, record
 from featuretide.functions.freshness import STALE_SECONDS
 from featuretide.functions.numbers import or_false, parse_number
 from featuretide.functions.times import floored_seconds, parse_store_time, truncated_seconds
@@ -58,7 +58,7 @@ def update_cadence(feature_log: DataFrame) -> DataFrame:
         updates_before=count_before(),
     )
     histogram = (
-        updates.dropna(subset="last_update")
+        updates.where(filled("last_update"))
         .groupBy("feature_name", floored_seconds("last_update", "received_at").alias("gap"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("updates_before") == 1).alias("first_gaps"))
     )
@@ -86,7 +86,7 @@ def coverage(events: DataFrame, latest: DataFrame) -> DataFrame:
     keys = F.explode(F.array(*[feature.key() for feature in FEATURES]))
     expected = (
         events.select(keys.alias("entity_id"), "event_time")
-        .dropna(subset="entity_id")
+        .where(filled("entity_id"))
         .groupBy("entity_id")
         .agg(F.count("*").alias("events"), F.max("event_time").alias("last_event_time"))
     )

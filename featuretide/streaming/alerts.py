@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import constant_rows, filled
 from featuretide.functions.freshness import STALE_SECONDS
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time, instant, shifted
@@ -51,7 +52,7 @@ class StalenessJob(StreamJob):
 
     def tick(self, now: datetime) -> None:
         """Declare that the job has been given every record received up to now."""
-        self._ticks.append(self.spark.range(1).select(instant(now).alias("received_at")))
+        self._ticks.append(constant_rows(self.spark, instant(now).alias("received_at")))
 
     def _watch(self, updates: DataFrame, batch: int) -> None:
         # No silence fits within a period as long as the limit, so only a period's first and last
@@ -62,7 +63,7 @@ class StalenessJob(StreamJob):
         with cached(periods.select("entity_id", "first_update", "silent_from")) as periods:
             clock_before = self._clock.advance(periods, "silent_from", batch)
             clock = self._clock.newest_before(batch + 1)
-            active = periods.dropna(subset="entity_id")
+            active = periods.where(filled("entity_id"))
 
             alert_at = shifted("silent_from", self.limit)
             was_raised = or_false(alert_at < clock_before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.functions.measures import TOTALS
 from featuretide.operators.metadata import category_records, with_record_as_of
 from featuretide.operators.windows import timed, windowed_aggregate
@@ -37,7 +38,7 @@ class UserFeatureJob(StreamJob):
     ) -> None:
         spark = events.sparkSession
         self.features = KeyedTable(spark, output, USER_FEATURES, ["user_id", "window_start"])
-        by_users = timed(events.dropna(subset="user_id"))
+        by_users = timed(events.where(filled("user_id")))
         windows = windowed_aggregate(by_users, ["user_id"], window, TOTALS.aggregates()).select(
             "user_id",
             "window_start",
@@ -73,7 +74,7 @@ class EngagementJob(StreamJob):
 
     def _append(self, closed: DataFrame, batch: int) -> None:
         # Filtered only here: events without an item must still advance the watermark.
-        if not self.rates.append(closed.dropna(subset="content_id"), batch):
+        if not self.rates.append(closed.where(filled("content_id")), batch):
             drain(closed)
 
 
@@ -98,7 +99,7 @@ class LiveAffinityJob(StreamJob):
         self.scores = KeyedTable(spark, output, AFFINITY, ["user_id", "category", "window_start"])
         schema = f"content_id string, category string, {CHANGELOG_ENVELOPE}"
         self._records = BatchTable(spark, f"{state}/category_records", schema)
-        needed = timed(events.dropna(subset=["user_id", "content_id"])).select(
+        needed = timed(events.where(filled("user_id", "content_id"))).select(
             "arrival_seq", "received_at", "user_id", "content_id", "event_time"
         )
         super().__init__(
@@ -123,7 +124,7 @@ class LiveAffinityJob(StreamJob):
 
     def _count(self, events: DataFrame) -> DataFrame:
         known = with_record_as_of(events, self._records.read(), "category")
-        categorized = known.select("*", "known.category").dropna(subset="category")
+        categorized = known.select("*", "known.category").where(filled("category"))
         counters = [F.count("*").alias("score"), F.max("event_time").alias("last_event_time")]
         counted = windowed_aggregate(categorized, ["user_id", "category"], self.window, counters)
         return counted.withColumn("computed_at", TOTALS.computed_at()).select(*self.scores.columns)

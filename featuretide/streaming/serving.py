@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featuretide.functions.columns import filled
 from featuretide.functions.numbers import parse_number
 from featuretide.operators.features import AVG_DWELL_TIME, CLICK_RATE, ENGAGEMENT_RATE, Feature
 from featuretide.operators.lookup import Lookup
@@ -54,6 +55,6 @@ def _freeze(feature_log: DataFrame, key: str, features: tuple[Feature, ...], pat
         F.max_by(value, F.when(feature.owns_key(), F.col("log_offset"))).alias(feature.name)
         for feature in features
     ]
-    records = feature_log.withColumn(key, subject).dropna(subset=key)
+    records = feature_log.withColumn(key, subject).where(filled(key))
     table.append(records.groupBy(key).agg(*last_values), batch=0)
     return Lookup(table.read(), [key])

@@ -43,6 +43,7 @@ def test_no_row_goes_through_python_or_a_cross_join(spark, small_data, query):
 def test_a_feature_reads_three_columns_and_shuffles_once(spark, small_data, query, columns):
     plan = plan_of(query(spark, small_data))
     assert f"ReadSchema: struct<{columns}>" in plan
+    assert f"PushedFilters: [IsNotNull({columns.split(':')[0]})]" in plan
     assert "partial_count" in plan
     assert shuffles(plan) == 1
 
@@ -53,6 +54,11 @@ def test_a_replay_shuffles_only_the_metadata_and_the_partial_counts(spark, small
     assert ") Window" not in plan
 
 
+@pytest.mark.parametrize("query", [lateness.late_event_count, lateness.watermark_delay_tradeoff])
+def test_late_events_are_counted_without_putting_the_events_in_order(spark, small_data, query):
+    assert ") Window" not in plan_of(query(spark, small_data))
+
+
 def test_a_range_of_days_reaches_the_scan(spark, small_data):
     day = date(2025, 3, 11)
     events = Inputs(spark, small_data).read("user_events").where(Days(day, day).may_hold_raw(900))
