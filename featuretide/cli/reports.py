@@ -12,6 +12,7 @@ from featuretide.cli import options
 from featuretide.functions.columns import constant_rows
 from featuretide.plans.directory import named_queries
 from featuretide.reports import monitor
+from featuretide.streaming.features import Intake
 from featuretide.streaming.monitor import MonitorTables
 
 COMMANDS = options.Commands()
@@ -46,8 +47,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     "dashboard",
     options.required("--monitor", "output folder of the monitor job"),
     options.optional("--search", "list the keys that contain this text instead of the newest"),
+    options.optional("--job-state", "the feature job's state, to show its drops and watermark"),
     options.AS_OF,
     ROWS,
+    *options.WINDOWS,
 )
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print the monitor's health and freshness panels, and the newest or the matching features."""
@@ -55,6 +58,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     tables = MonitorTables(spark, args.monitor)
     totals, latest = tables.totals.read_last(), tables.latest.read()
     monitor.health(totals, as_of).show(truncate=False)
+    if args.job_state:
+        Intake(spark, args.job_state, options.settings_of(args)).health(as_of).show(truncate=False)
     monitor.freshness(totals, as_of).show(truncate=False)
     if args.search:
         search = constant_rows(spark, F.lit(0), F.lit(args.search)).toDF("search_id", "query_text")

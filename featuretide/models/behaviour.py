@@ -47,28 +47,29 @@ def cluster_users(
     """Group the users by k-means on their standardized traits.
 
     The best of several seeded attempts is kept. Its centres go to ``output/centres``, and each
-    trait's mean and standard deviation to ``output/scaling``.
+    trait's mean and standard deviation to ``output/scaling``. Users who are all alike form one
+    cluster.
     """
     # K-means draws its first centres by position, so a fixed layout makes reruns agree.
     profiles = behaviour_profiles(events).repartition("user_id").sortWithinPartitions("user_id")
     profiles = materialize(profiles)
     moments = [record(mean=F.avg(name), spread=F.stddev_pop(name)).alias(name) for name in TRAITS]
     scaling = save_table(profiles.agg(*moments), f"{output}/scaling").first()
-    if scaling.log_dwell.mean is None:
-        return profiles.withColumn("cluster", F.lit(0))
-
     standardized = [
         (F.col(trait) - scale.mean) / scale.spread if scale.spread else F.lit(0.0)
         for trait, scale in zip(TRAITS, scaling)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
-    fitted = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(attempts)]
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    centres = F.lit([centre.tolist() for centre in best.clusterCenters()])
-    numbered = constant_rows(events.sparkSession, F.posexplode(centres).alias("cluster", "centre"))
-    save_table(numbered, f"{output}/centres")
-    return best.transform(points).drop("features")
+    if any(scale.spread for scale in scaling):
+        kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
+        fitted = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(attempts)]
+        best = min(fitted, key=lambda model: model.summary.trainingCost)
+        clustered, centres = best.transform(points), [c.tolist() for c in best.clusterCenters()]
+    else:
+        clustered, centres = points.withColumn("cluster", F.lit(0)), [[0.0] * len(TRAITS)]
+    numbered = F.posexplode(F.lit(centres)).alias("cluster", "centre")
+    save_table(constant_rows(events.sparkSession, numbered), f"{output}/centres")
+    return clustered.drop("features")
 
 
 def known_types(labels: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ SPLIT_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class Table:
-    """Parquet data, in one file or in a folder, with the schema of the named standard table."""
+    """A Parquet file or folder, partitioned or not, with the named standard table's schema."""
 
     spark: SparkSession
     name: str
@@ -29,17 +29,23 @@ class Table:
     def schema(self) -> str:
         return TABLES[self.name]
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """Follow the table's files as they appear."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader, path = self.spark.readStream.schema(self.schema), self.path
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        # The file source takes a single file only when it is named by a pattern.
-        parent, slash, leaf = self.path.rstrip("/").rpartition("/")
-        return self._spread(reader.parquet(f"{parent}{slash}{{{leaf}}}"))
+        if Folder(self.spark, path).is_file():
+            # The file source takes a single file only when it is named by a pattern.
+            parent, slash, leaf = path.rpartition("/")
+            path = f"{parent}{slash}{{{leaf}}}"
+        return self._spread(reader.parquet(path).select(*self.columns))
 
     def read_spread(self) -> DataFrame:
         """Like ``read``, for a consumer that does much work per row."""

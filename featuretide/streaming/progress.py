@@ -55,7 +55,8 @@ class ProgressLog:
             return
         reports = self.job.spark.createDataFrame(fresh, REPORTS).coalesce(1)
         taken_in = [batch for stage, batch, _ in fresh if stage == INTAKE]
-        marks = self.job.high_water.marks.read_numbered(taken_in).withColumn("stage", F.lit(INTAKE))
+        marks = self.job.intake.high_water.marks.read_numbered(taken_in)
+        marks = marks.withColumn("stage", F.lit(INTAKE))
         self.metrics.append(self._to_metrics(reports.join(marks, ["stage", BATCH], "left")))
         self._recorded.update({stage: batch for stage, batch, _ in fresh})
 

@@ -49,9 +49,12 @@ def test_from_publishing_to_dashboard_and_repair(spark, awkward_data, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/metrics").where("backlog = 0").count() == 1
 
     run("monitor --source {tmp}/topic --output {tmp}/monitor --state {tmp}/monitor-state")
-    run("dashboard --monitor {tmp}/monitor --search ROBOT:CLICK --as-of 2025-03-13T00:00")
+    run("dashboard --monitor {tmp}/monitor --job-state {tmp}/state --search ROBOT:CLICK")
     printed = capsys.readouterr().out
     assert re.search(rf"\|{replayed.num_rows} *\|{store.latest().count()} *\|", printed)
+    drops = f"{inputs_sql.INPUTS} SELECT count(*), count(*) FILTER (dropped) FROM marked"
+    [(events, late)] = tuples(run_sql(awkward_data, drops))
+    assert re.search(rf"\|{events} *\|{late} *\|", printed)
     assert "robot:click_rate" in printed and "robot:avg_dwell_time" not in printed
 
     run(f"correct --store {{tmp}}/store --late-events {{tmp}}/state/events {BOTH_TABLES}")

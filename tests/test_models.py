@@ -16,7 +16,7 @@ from featuretide.plans.inputs import LAST_MIDNIGHT, Inputs
 from featuretide.plans.inputs_sql import INPUTS
 from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, run_sql, tuples
-from tests.rows import frame
+from tests.rows import at, event, frame
 
 pytestmark = pytest.mark.overlapping
 
@@ -95,6 +95,12 @@ def test_cluster_traits_equal_sql(spark, awkward_data):
     assert_same(clustered.drop("cluster"), run_sql(awkward_data, sql))
 
 
+def test_users_who_are_all_alike_form_one_cluster(spark, tmp_path):
+    events = frame(spark, "user_events", [event(n, at("10:00"), f"u{n % 2}") for n in range(20)])
+    clustered = cluster_users(events, str(tmp_path))
+    assert tuples(clustered.select("user_id", "cluster")) == [("u0", 0), ("u1", 0)]
+
+
 def test_the_classifier_is_right_about_most_held_out_users(spark, medium_data):
     users = records(models.user_type_classifier(spark, medium_data))
     outcomes = [row["predicted_type"] == row["known_type"] for row in users if row["held_out"]]

@@ -123,7 +123,8 @@ def test_feature_job(spark, tmp_path):
     job = stand.run_roughly(stand.feature_job, event_messages=parts)
     read_in_last_run = [report.numInputRows for report in job.queries["intake"].recentProgress]
     assert sum(read_in_last_run) == len(parts[2])
-    assert job.events.read().count() + job.quarantine.read().count() == sum(map(len, parts))
+    [health] = records(job.intake.health(AS_OF))
+    assert health["events"] + health["bad_messages"] == sum(map(len, parts))
 
     stand.feature_job().run_available()
     stand.feature_job(state=f"{stand.state}-anew").run_available()
