@@ -104,8 +104,8 @@ def _unmet_candidates(model: TasteModel, met: DataFrame, size: int) -> DataFrame
     ).withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
     # Ranks are dealt out in stretches, so that a robot's long head is spread over the tasks.
     last = F.least(F.col("first") + RANKS_PER_ROW - 1, F.col("depth"))
-    ranks = F.explode(F.sequence("first", last))
-    wanted = heads.repartition("user_id", "first").withColumn("rank", ranks)
+    stretches = heads.repartition(busy_partitions(met.sparkSession), "user_id", "first")
+    wanted = stretches.withColumn("rank", F.explode(F.sequence("first", last)))
     return (
         Lookup(model.lists, ["segment", "rank"])
         .attach(wanted)
@@ -127,9 +127,7 @@ def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -
     """
     is_earlier = F.col("event_time") < instant(split)
     pairs = materialize(
-        events.where(filled(*PAIR))
-        .groupBy(*PAIR)
-        .agg(F.count_if(is_earlier).alias("events"))
+        events.where(filled(*PAIR)).groupBy(*PAIR).agg(F.count_if(is_earlier).alias("events"))
     )
     met, met_later = pairs.where(F.col("events") > 0), pairs.where(F.col("events") == 0)
     candidates = materialize(_unmet_candidates(fit_tastes(met, f"{output}/model"), met, size))

@@ -93,7 +93,7 @@ FEATURE_ROWS = (
     "feature_name string, value double, computed_at string"
 )
 GROUP = ["scope", "subject", "window"]
-BATCH, STREAM = Measures("batch_"), Measures("stream_")
+IN_BATCH, IN_STREAM = Measures("batch_"), Measures("stream_")
 
 
 def file_events(
@@ -223,9 +223,9 @@ def compare_features(
     groups = (
         file_arrivals(events, categories, settings, features)
         .groupBy(*GROUP, "closed")
-        .agg(*BATCH.aggregates(), *STREAM.aggregates(is_emitted()))
+        .agg(*IN_BATCH.aggregates(), *IN_STREAM.aggregates(is_emitted()))
     )
-    return to_feature_rows(groups, BATCH, STREAM, features=features).select(
+    return to_feature_rows(groups, IN_BATCH, IN_STREAM, features=features).select(
         "entity_id",
         "window_start",
         "window_end",
@@ -234,7 +234,7 @@ def compare_features(
         "batch_value",
         "batch_events",
         "batch_computed_at",
-        F.when(STREAM["events"] > 0, STREAM["value"]).alias("stream_value"),
+        F.when(IN_STREAM["events"] > 0, IN_STREAM["value"]).alias("stream_value"),
         "stream_events",
         "stream_computed_at",
     )

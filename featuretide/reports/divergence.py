@@ -12,8 +12,8 @@ from featuretide.functions.measures import TOTALS
 from featuretide.functions.numbers import relative_difference
 from featuretide.functions.times import instant
 from featuretide.operators.features import (
-    BATCH,
-    STREAM,
+    IN_BATCH,
+    IN_STREAM,
     count_groups,
     file_arrivals,
     last_groups,
@@ -32,8 +32,8 @@ def window_divergence(compared: DataFrame) -> DataFrame:
     """Both values of every entity and window, their relative difference and its cause."""
     cause = (
         F.when(~F.col("closed"), "open")
-        .when(STREAM["events"] == 0, "all_late")
-        .when(STREAM["events"] < BATCH["events"], "some_late")
+        .when(IN_STREAM["events"] == 0, "all_late")
+        .when(IN_STREAM["events"] < IN_BATCH["events"], "some_late")
         .otherwise("none")
     )
     return compared.select(
@@ -51,7 +51,7 @@ def window_divergence(compared: DataFrame) -> DataFrame:
 
 def latest_divergence(compared: DataFrame) -> DataFrame:
     """Each entity's last batch value next to the last value that the stream has emitted."""
-    emitted_end = F.when(STREAM["events"] > 0, F.col("window_end"))
+    emitted_end = F.when(IN_STREAM["events"] > 0, F.col("window_end"))
     latest = compared.groupBy("entity_id", "feature_name").agg(
         F.max("window_end").alias("batch_window_end"),
         F.max_by("batch_value", "window_end").alias("batch_value"),
@@ -89,7 +89,7 @@ def distribution_skew(compared: DataFrame) -> DataFrame:
     ``max_cdf_gap`` is the exact two-sample Kolmogorov-Smirnov statistic, taken from a running
     sum over the histogram of values.
     """
-    batch, stream = BATCH["value"], STREAM["value"]
+    batch, stream = IN_BATCH["value"], IN_STREAM["value"]
     sides = fan_out(
         record(value=batch, is_batch=F.lit(True), shift=F.abs(F.try_divide(batch - stream, batch))),
         record(value=stream, is_batch=F.lit(False), shift=F.lit(None)),
@@ -147,15 +147,15 @@ def ranking_divergence(
         with_closing(windowed, events, [windowing], settings.delay)
         .where("closed")
         .groupBy(F.col("window.start").alias("window_start"), "content_id")
-        .agg(*BATCH.aggregates(), *STREAM.aggregates(F.col("on_time")))
+        .agg(*IN_BATCH.aggregates(), *IN_STREAM.aggregates(F.col("on_time")))
     )
     sides = [
         record(
-            is_batch=F.lit(side is BATCH),
+            is_batch=F.lit(side is IN_BATCH),
             views=side["views"],
             engagement_rate=side.engagement_rate(),
         )
-        for side in (BATCH, STREAM)
+        for side in (IN_BATCH, IN_STREAM)
     ]
     rates = counted.select("window_start", "content_id", fan_out(*sides))
     places = (
@@ -166,12 +166,12 @@ def ranking_divergence(
             F.max(F.when(~F.col("is_batch"), F.col("place"))).alias("stream_place"),
         )
     )
-    in_batch, in_stream = BATCH["place"].isNotNull(), STREAM["place"].isNotNull()
+    in_batch, in_stream = IN_BATCH["place"].isNotNull(), IN_STREAM["place"].isNotNull()
     counts = {
         "batch_items": in_batch,
         "stream_items": in_stream,
         "shared_items": in_batch & in_stream,
-        "same_places": BATCH["place"] == STREAM["place"],
+        "same_places": IN_BATCH["place"] == IN_STREAM["place"],
     }
     return places.groupBy("window_start").agg(
         *[F.count_if(condition).cast("int").alias(name) for name, condition in counts.items()]

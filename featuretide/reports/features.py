@@ -33,6 +33,7 @@ def _counted(events: DataFrame, keys: list[str], window: Windowing, feature: Fea
 
 
 def click_rate(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataFrame:
+    """Per user and window, clicks over events of any type, even an unknown one."""
     return _counted(events, ["user_id"], window, CLICK_RATE).select(
         "user_id",
         "window_start",
@@ -45,6 +46,7 @@ def click_rate(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataFrame
 
 
 def avg_dwell_time(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataFrame:
+    """Per user and window, the mean of the dwell times that are given, truncated and exact."""
     return _counted(events, ["user_id"], window, AVG_DWELL_TIME).select(
         "user_id",
         "window_start",
@@ -56,6 +58,7 @@ def avg_dwell_time(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataF
 
 
 def engagement_rate(events: DataFrame, window: Windowing = SLIDING_QUARTER) -> DataFrame:
+    """Per item and window, likes and shares over views, whether or not the events name a user."""
     return _counted(events, ["content_id"], window, ENGAGEMENT_RATE).select(
         "content_id",
         "window_start",
@@ -69,6 +72,7 @@ def engagement_rate(events: DataFrame, window: Windowing = SLIDING_QUARTER) -> D
 
 
 def category_affinity(events: DataFrame, window: Windowing = EVERY_MINUTE) -> DataFrame:
+    """Per user, category and window, the number of events."""
     return _counted(events, ["user_id", "category"], window, CATEGORY_AFFINITY).select(
         "user_id",
         "category",

@@ -8,8 +8,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from featuretide.sources.outputs import BatchTable
 from featuretide.sources.schemas import MESSAGE
@@ -89,6 +90,8 @@ class KafkaLog:
     that is sent again overwrites itself.
     """
 
+    connector = "kafka"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -111,11 +114,12 @@ class KafkaLog:
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.acks": "all", **self.options, "topic": self.topic}
         records = to_kafka_records(messages, self.position)
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(self.connector).options(**options).mode("append").save()
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topic}
-        return from_kafka_records(reader.format("kafka").options(**options).load(), self.position)
+        records = reader.format(self.connector).options(**options).load()
+        return from_kafka_records(records, self.position)
 
 
 def from_kafka_records(records: DataFrame, position: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.comparison import assert_same, run_sql, tuples
 from tests.rows import at, event, event_message, write_tables
 
 README = Path(__file__).parents[1] / "README.md"
+GUIDE = README.parent / "docs/queries.md"
 BOTH_TABLES = "--events {user_events} --metadata {content_metadata}"
 
 
@@ -160,9 +161,13 @@ def test_a_kafka_location_names_servers_and_a_topic(spark):
         options.open_log(spark, "kafka://one:9092")
 
 
-def test_the_readme_names_every_query_and_only_valid_commands():
+def test_the_guide_describes_every_query():
+    headings = re.findall(r"^### `(\w+)`$", GUIDE.read_text("utf-8"), re.MULTILINE)
+    assert sorted(headings) == sorted(named_queries())
+
+
+def test_the_readme_shows_only_valid_commands():
     text = README.read_text("utf-8").replace("\\\n", " ")
-    assert [name for name in named_queries() if f"`{name}`" not in text] == []
     examples = re.findall(r"^python -m featuretide ([a-z].*)$", text, re.MULTILINE)
     assert examples
     for example in examples:

@@ -183,6 +183,11 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folders, tm
     assert hits >= popularity_hits or len(met) < 200
 
 
+def test_recommendations_are_the_same_in_every_run(spark, medium_data):
+    first, second = (models.content_recommendations(spark, medium_data) for _ in range(2))
+    assert_same(second, first)
+
+
 @pytest.mark.parametrize(
     "query",
     [
