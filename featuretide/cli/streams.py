@@ -37,7 +37,7 @@ STATE = options.required("--state", "folder for checkpoints; reuse it to resume"
 FOLLOW = options.optional(
     "--follow", "keep running, with a micro-batch at this interval", type=float, metavar="SECONDS"
 )
-REPLAY = options.switch("--replay", "the events are a finished table; take it in ordered slices")
+REPLAY = options.switch("--replay", "take a large or unordered table in ordered, bounded slices")
 RESUMABLE = (OUTPUT, STATE, FOLLOW)
 HOURLY = options.number("--window", "seconds in a window", HOUR)
 
@@ -58,7 +58,7 @@ class _Arrivals:
         self._replay = None
         if args.replay:
             if args.follow or not isinstance(source, Table):
-                raise ValueError("--replay is for a finished table, and excludes --follow")
+                raise ValueError("--replay is for a table, and excludes --follow")
             self._replay = Replay([source], "arrival_seq", folder=f"{state}/replay")
         self.rows = self._replay.streams()[0] if self._replay else source.stream()
 

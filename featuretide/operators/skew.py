@@ -25,7 +25,7 @@ MAX_PIECES = 2**16
 
 # As in Spark's range partitioning, cuts come from a sample of about a million rows at most.
 SAMPLED_PER_PIECE = 16
-MIN_SAMPLE = 4_000
+MIN_SAMPLE = 1_000
 
 BLOCK = "_block"
 UNSPLIT = -1

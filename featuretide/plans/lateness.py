@@ -70,8 +70,8 @@ def feature_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages and faulty fields per log partition and hour."""
-    messages = Inputs(spark, data_dir).table("event_messages").read_spread()
-    return quality.message_quality(decode_events(messages))
+    messages = Inputs(spark, data_dir).table("event_messages")
+    return quality.message_quality(decode_events(messages.spread(messages.read())))
 
 
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:

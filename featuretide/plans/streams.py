@@ -11,7 +11,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.functions.numbers import or_false
 from featuretide.functions.times import instant
 from featuretide.operators.latest import last_per_key
 from featuretide.plans.inputs import AS_OF, Inputs
@@ -19,8 +18,6 @@ from featuretide.reports import monitor
 from featuretide.session import new_workspace
 from featuretide.sources.logs import FolderLog, MessageLog
 from featuretide.sources.messages import FEATURE_COLUMNS, decode_features
-from featuretide.sources.outputs import BatchTable
-from featuretide.sources.schemas import EVENT_MESSAGES
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
 from featuretide.streaming.chain import ChainJob
@@ -81,16 +78,15 @@ def feature_job_resume(
 
     The first run gets the log as it stood at ``restart_at``, and the second finds the rest added.
     """
-    messages = Inputs(spark, data_dir).read("event_messages")
-    received = messages.where(F.col("received_at") < instant(restart_at))
-    is_early = or_false(F.col("arrival_seq") <= received.agg(F.max("arrival_seq")).scalar())
+    messages = Inputs(spark, data_dir).table("event_messages")
+    received = messages.read().where(F.col("received_at") < instant(restart_at))
+    last_early = received.agg(F.max("arrival_seq")).first()[0]
     root = new_workspace(spark, "restart")
-    log = BatchTable(spark, f"{root}/log", EVENT_MESSAGES)
     closed_through = []
-    for arrivals in (messages.where(is_early), messages.where(~is_early)):
-        log.append(arrivals)
-        job = _feature_job(log.stream(), data_dir, root)
-        job.run_available()
+    for head in (F.col("arrival_seq") <= last_early, None):
+        replay = Replay([messages], "arrival_seq", folder=f"{root}/log", head=head)
+        job = _feature_job(*replay.streams(), data_dir, root)
+        replay.feed(job)
         closed_through.append(job.store.changelog.last_batch())
 
     in_first_run = F.unix_seconds("window_end") <= F.lit(closed_through[0])

@@ -45,16 +45,12 @@ class Table:
             # The file source takes a single file only when it is named by a pattern.
             parent, slash, leaf = path.rpartition("/")
             path = f"{parent}{slash}{{{leaf}}}"
-        return self._spread(reader.parquet(path).select(*self.columns))
-
-    def read_spread(self) -> DataFrame:
-        """Like ``read``, for a consumer that does much work per row."""
-        return self._spread(self.read())
+        return self.spread(reader.parquet(path).select(*self.columns))
 
     def size_in_bytes(self) -> int:
         return Folder(self.spark, self.path).size_in_bytes()
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Deal out raw messages that are too few to be split by file, so that all cores decode."""
         cores = self.spark.sparkContext.defaultParallelism
         is_lumped = "payload" in rows.columns and self.size_in_bytes() < cores * SPLIT_BYTES

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName
+from featuretide.functions.columns import ColumnOrName, column
 from featuretide.operators.skew import BLOCK, Blocks
 from featuretide.session import new_workspace, shuffle_partitions
 from featuretide.sources.folders import Folder
@@ -16,6 +17,7 @@ from featuretide.sources.tables import Table
 from featuretide.streaming.job import StreamJob
 
 BYTES_PER_PARTITION = 64 * 2**20
+RUN = "run"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -24,14 +26,15 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 class Replay:
-    """Streams finished tables, whose files are in no particular order, by a numeric ``position``.
+    """Streams tables whose files are in no particular order by a numeric ``position``.
 
     The history is cut into slices at quantiles of the last table, without a shuffle, and handed
     to the job slice by slice. That bounds the job's state.
 
-    The slices are kept in ``folder``, from where a replay that was stopped goes on. Without one
-    they go to a new workspace, and history that fits into one micro-batch is streamed where it
-    lies.
+    The slices are kept in ``folder``, from where a later replay goes on with the positions that
+    the job hasn't had. Without a folder they go to a new workspace, and history that fits into
+    one micro-batch is streamed where it lies. ``head`` limits the replay to the rows for which it
+    holds, which must come before all others.
     """
 
     def __init__(
@@ -40,13 +43,15 @@ class Replay:
         position: ColumnOrName,
         min_slices: int = 1,
         folder: str | None = None,
+        head: Column | None = None,
     ) -> None:
         spark = tables[0].spark
         self._tables = tables
-        self._position = position
+        self._position = column(position)
+        self._head = head
         size = sum(table.size_in_bytes() for table in tables)
         self._slices = max(min_slices, math.ceil(size / batch_bytes(spark)))
-        self._in_place = self._slices == 1 and folder is None
+        self._in_place = self._slices == 1 and folder is None and head is None
         folder = folder or new_workspace(spark, "replay")
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._delivered = {
@@ -65,22 +70,43 @@ class Replay:
             job.run_available()
             after_slice()
             return
-        if not self._waiting.exists():
-            self._cut_slices()
-        waiting = {name: (self._waiting / name).numbered(BATCH) for name in self._delivered}
         with job.running():
             job.catch_up()
-            for number in sorted({number for numbers in waiting.values() for number in numbers}):
-                for name, table in self._delivered.items():
-                    if number in waiting[name]:
-                        leaf = f"{BATCH}={number}"
-                        (self._waiting / name / leaf).rename(table.folder / leaf)
+            for _ in self._deliveries():
                 job.catch_up()
                 after_slice()
 
-    def _cut_slices(self) -> None:
-        blocks = Blocks.of(self._tables[-1].read(), self._position, pieces=self._slices)
-        with self._waiting.written_atomically() as draft:
-            for table in self._tables:
-                sliced = blocks.assign(table.read_spread()).withColumnRenamed(BLOCK, BATCH)
-                sliced.write.partitionBy(BATCH).parquet(f"{draft}/{table.name}")
+    def _deliveries(self) -> Iterator[int]:
+        """Hand over the slices that a stopped replay left waiting, and then new ones."""
+        last_run = max(self._waiting.numbered(RUN), default=-1)
+        yield from self._hand_over(self._waiting / f"{RUN}={last_run}")
+        slices = self._waiting / f"{RUN}={last_run + 1}"
+        self._cut(slices)
+        yield from self._hand_over(slices)
+
+    def _hand_over(self, slices: Folder) -> Iterator[int]:
+        numbers = {n for name in self._delivered for n in (slices / name).numbered(BATCH)}
+        for number in sorted(numbers):
+            leaf = f"{BATCH}={number}"
+            for name, table in self._delivered.items():
+                if (slices / name / leaf).exists():
+                    (slices / name / leaf).rename(table.folder / leaf)
+            yield number
+
+    def _cut(self, slices: Folder) -> None:
+        pending = [self._undelivered(table) for table in self._tables]
+        blocks = Blocks.of(pending[-1], self._position, pieces=self._slices)
+        used = [number for table in self._delivered.values() for number in table.batches()]
+        number = F.col(BLOCK) + max(used, default=-1) + 1
+        with slices.written_atomically() as draft:
+            for table, rows in zip(self._tables, pending):
+                sliced = blocks.assign(rows).withColumn(BATCH, number).drop(BLOCK)
+                table.spread(sliced).write.partitionBy(BATCH).parquet(f"{draft}/{table.name}")
+
+    def _undelivered(self, table: Table) -> DataFrame:
+        rows, delivered = table.read(), self._delivered[table.name]
+        if self._head is not None:
+            rows = rows.where(self._head)
+        if delivered.batches():
+            rows = rows.where(self._position > delivered.read().agg(F.max(self._position)).scalar())
+        return rows

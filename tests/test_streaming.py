@@ -328,20 +328,24 @@ def test_history_in_unordered_files_can_be_replayed_in_slices(spark, awkward_dat
     assert_same(query(spark, awkward_data, slices=3), expected)
 
 
-def test_a_replay_that_was_stopped_goes_on_with_the_next_slice(spark, awkward_data, tmp_path):
+def test_a_replay_goes_on_with_waiting_slices_and_then_with_new_rows(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
+
     def feed(after_slice: Callable[[], object]) -> LateEventCounter:
-        table = Inputs(spark, awkward_data).table("user_events")
-        replay = Replay([table], "arrival_seq", min_slices=3, folder=f"{tmp_path}/replay")
-        job = LateEventCounter(*replay.streams(), f"{tmp_path}/output", f"{tmp_path}/state")
+        table = stand.inputs.table("user_events")
+        replay = Replay([table], "arrival_seq", min_slices=2, folder=f"{tmp_path}/replay")
+        job = LateEventCounter(*replay.streams(), stand.output, stand.state)
         replay.feed(job, after_slice)
         return job
 
+    stand.add(user_events=AWKWARD["user_events"][:200])
     with pytest.raises(InterruptedError):
         feed(Mock(side_effect=InterruptedError))
-    after_slice = Mock()
-    counts = feed(after_slice).counts.read()
-    assert after_slice.call_count == 2
-    assert_same(counts, run_sql(awkward_data, streams_sql.STREAM_LATE_EVENT_COUNTER))
+    stand.add(user_events=AWKWARD["user_events"][200:])
+    for expected_slices in (3, 0):
+        after_slice = Mock()
+        stand.check(feed(after_slice).counts.read(), streams_sql.STREAM_LATE_EVENT_COUNTER)
+        assert after_slice.call_count == expected_slices
 
 
 def test_replayed_engagement_stays_within_its_bounds(spark, small_data):
