@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.operators.skew import heavy_keys, with_pieces
+from featuretide.session import busy_partitions, materialize
 
 BROADCAST_LIMIT = "spark.featuretide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -15,25 +16,33 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # Bytes that a row and each of its fields take in a broadcast hash table, besides any text.
 ROW_BYTES, FIELD_BYTES = 32, 16
 
+# A key that could overload a task stands out in this share of the facts already.
+PROBED_SHARE = 0.01
+
 
 class Lookup:
     """A table of flat rows that are unique by ``keys``, ready to be joined many times.
 
     Its size is measured once. Within the session's ``spark.featuretide.broadcastLimitBytes``
-    it is broadcast and the large side isn't shuffled at all; beyond that the join is salted.
+    it is broadcast, and the large side isn't shuffled at all. Beyond that the join is salted. The
+    large side is then sorted only if even one task's share of the table exceeds the limit.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = rows
         self.keys = list(keys)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-        self.is_small = size_in_bytes(rows) <= limit
+        spark, size = rows.sparkSession, size_in_bytes(rows)
+        limit = int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+        self._is_small = size <= limit
+        self._strategy = "shuffle_hash" if size <= limit * busy_partitions(spark) else "merge"
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """Every fact once, with the columns of its key's row, or nulls if there is none."""
-        if self.is_small:
+        if self._is_small:
             return facts.join(F.broadcast(self.rows), self.keys, "left")
-        return salted_join(facts, self.rows, self.keys, heavy_keys(facts, self.keys))
+        # Stored, because both sides of the join must be salted by the very same counts.
+        heavy = materialize(heavy_keys(facts.sample(PROBED_SHARE, seed=0), self.keys))
+        return salted_join(facts, self.rows, self.keys, heavy, strategy=self._strategy)
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -45,14 +54,20 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], heavy: DataFrame, how: str = "left"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    heavy: DataFrame,
+    how: str = "left",
+    strategy: str | None = None,
 ) -> DataFrame:
     """A left or inner join that spreads each of the facts' ``heavy_keys`` over several tasks.
 
-    Only those keys' rows of ``other`` are copied, once per task.
+    Only those keys' rows of ``other`` are copied, once per task. ``strategy`` is a join hint.
     """
     pieces = F.col("pieces")
     spread = with_pieces(facts, keys, heavy).withColumn("_salt", F.spark_partition_id() % pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = with_pieces(other, keys, heavy).withColumn("_salt", every_salt)
+    copied = copied.hint(strategy) if strategy else copied
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt", "pieces")

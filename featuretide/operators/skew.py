@@ -10,7 +10,8 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby
+from statistics import mode
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,6 @@ MIN_SAMPLE = 1_000
 
 BLOCK = "_block"
 UNSPLIT = -1
-EXACT_IN_DOUBLE = 2**53
 
 
 def piece_count(rows: DataFrame) -> int:
@@ -89,7 +89,7 @@ class Blocks:
         heavy = {key for key, size in sizes.items() if size * pieces > len(sample)}
         positions = sorted(place for key, place in sample if key in heavy)
         count = math.ceil(pieces * len(positions) / len(sample)) if sample else 0
-        cuts = [float(positions[len(positions) * n // count]) for n in range(1, count)]
+        cuts = [positions[len(positions) * n // count] for n in range(1, count)]
         return cls(column(position), key_hash.isin(sorted(heavy)) if keys else F.lit(True), cuts)
 
     @property
@@ -106,24 +106,31 @@ class Blocks:
             return rows.withColumn(BLOCK, F.when(self.is_heavy, 0).otherwise(UNSPLIT))
         placed = self._bucketizer.transform(rows.withColumn("_place", self.position.cast("double")))
         block = bucket = F.col("_bucket").cast("int")
-        if len(self._repeats) < len(self.cuts):
+        if len(self._equal_cuts) < len(self.cuts):
             block = F.get(self._cuts_up_to, bucket)
-            crowded = [c for c, n in self._repeats.items() if n > 1 and abs(c) < EXACT_IN_DOUBLE]
             if spread_ties_by:
-                dealt = F.pmod(F.hash(*spread_ties_by), block - F.get(self._cuts_up_to, bucket - 1))
-                block -= F.when(F.col("_place").isin(crowded), dealt).otherwise(0)
+                lowest = F.get(self._cuts_up_to, bucket - 1) + 1
+                dealt = lowest + F.pmod(F.hash(*spread_ties_by), block - lowest + 1)
+                cut = F.get(self._exact_cuts, bucket - 1)
+                near_cut = F.when(self.position < cut, lowest).when(self.position == cut, dealt)
+                block = near_cut.otherwise(block)
         block = F.when(self.is_heavy, block).otherwise(UNSPLIT)
         return placed.withColumn(BLOCK, block).drop("_place", "_bucket")
 
     @cached_property
-    def _repeats(self) -> Counter[float]:
-        return Counter(self.cuts)
+    def _equal_cuts(self) -> dict[float, list[float]]:
+        """The cuts that open each bucket. Buckets go by doubles, which can merge large integers."""
+        return {split: list(cuts) for split, cuts in groupby(self.cuts, float)}
+
+    @cached_property
+    def _bucketizer(self) -> Bucketizer:
+        splits = [-math.inf, *self._equal_cuts, math.inf]
+        return Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket")
 
     @cached_property
     def _cuts_up_to(self) -> Column:
-        return F.lit([0, *accumulate(self._repeats.values())])
+        return F.lit([0, *accumulate(map(len, self._equal_cuts.values()))])
 
     @cached_property
-    def _bucketizer(self) -> Bucketizer:
-        splits = [-math.inf, *self._repeats, math.inf]
-        return Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket")
+    def _exact_cuts(self) -> Column:
+        return F.lit([mode(cuts) for cuts in self._equal_cuts.values()])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.times import floor_time, instant
+from featuretide.operators.as_of import as_of_join
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import (
     UNKNOWN,
     category_records,
     category_snapshot,
-    current_categories,
     current_metadata,
     with_record_as_of,
 )
@@ -46,16 +46,22 @@ def unknown_content(events: DataFrame, metadata: DataFrame) -> DataFrame:
 def affinity_join_divergence(events: DataFrame, metadata: DataFrame) -> DataFrame:
     """Hourly affinity scores that differ between a join on final and on then-known metadata.
 
-    Either join leaves out the timed events for which it has no record.
+    Either join leaves out the timed events for which it has no record. One as-of join does both:
+    for the final category, every record is offered again as if it had always been known.
     """
-    records = category_records(metadata)
-    known = with_record_as_of(events.where(filled("user_id")), records, "category")
-    both = current_categories(metadata).attach(known)
+    records, clock = category_records(metadata), "received_at"
+    version = F.struct("log_offset", "category")
+    in_hindsight = records.withColumns({clock: instant(datetime.min), "final": version})
+    as_received = records.withColumn("known", version)
+    versions = as_received.unionByName(in_hindsight, allowMissingColumns=True)
+    ranked = {"known": F.col("known"), "final": F.col("final")}
+    by_users = events.where(filled("user_id"))
+    both = as_of_join(by_users, versions, "content_id", clock, clock, **ranked)
     sides = both.select(
         "user_id",
         floor_time("event_time", HOUR).alias("window_start"),
         fan_out(
-            record(category="category", is_final=F.lit(True)),
+            record(category="final.category", is_final=F.lit(True)),
             record(category="known.category", is_final=F.lit(False)),
         ),
     )

@@ -69,11 +69,12 @@ def test_running_equals_a_plain_window(skewed, keys):
     assert largest_task_share(scanned) < FAIR_SHARE
 
 
-def test_rows_that_tie_on_key_and_position_are_spread_too(skewed):
-    position = F.when(F.col("key") == "hot", ROWS // 2).otherwise(F.col("arrival_seq"))
-    scanned = ordered.running(skewed, position, ["key"], ["arrival_seq"], n=ordered.count_before())
-    counted = tuples(scanned.where("key = 'hot'").select("n"))
-    assert counted == [(n,) for n in range(ROWS // 2)]
+@pytest.mark.parametrize("origin", [0, 2**62], ids=["small_positions", "merged_as_doubles"])
+def test_rows_that_tie_on_their_position_are_spread_too(skewed, origin):
+    step = F.when(F.col("key") == "hot", ROWS // 2).otherwise(F.col("arrival_seq"))
+    placed = skewed.withColumn("position", step + origin)
+    scanned = ordered.running(placed, "position", [], ["arrival_seq"], n=ordered.count_before())
+    assert [n for _, n in tuples(scanned.select("position", "n"))] == list(range(ROWS))
     assert largest_task_share(scanned) < FAIR_SHARE
 
 
@@ -125,20 +126,18 @@ def test_first_rows_are_exactly_the_lowest(skewed, size):
     assert head.toArrow()["arrival_seq"].to_pylist() == list(range(min(size, ROWS)))
 
 
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, skewed):
+@pytest.mark.parametrize(
+    ("limit", "shuffled_join"), [(1000, None), (500, "ShuffledHashJoin"), (10, "SortMergeJoin")]
+)
+def test_a_lookup_holds_in_memory_only_what_fits_its_limit(spark, skewed, limit, shuffled_join):
     names = frame(spark, "key string, name string", [("hot", "x" * 500), ("7", None), ("-", "y")])
     facts = skewed.withColumn("key", F.nullif("key", F.lit("8")))
-    expected = facts.join(names, "key", "left")
-
-    broadcast = Lookup(names, ["key"]).attach(facts)
-    assert "SortMergeJoin" not in plan_of(broadcast)
-    assert_same(broadcast, expected)
-
-    with overridden(spark, {BROADCAST_LIMIT: "500"}):
-        salted = Lookup(names, ["key"]).attach(facts)
-    assert "SortMergeJoin" in plan_of(salted)
-    assert_same(salted, expected)
-    assert largest_task_share(salted) < FAIR_SHARE
+    with overridden(spark, {BROADCAST_LIMIT: str(limit)}):
+        joined = Lookup(names, ["key"]).attach(facts)
+    for join in ("ShuffledHashJoin", "SortMergeJoin"):
+        assert (join in plan_of(joined)) == (join == shuffled_join)
+    assert_same(joined, facts.join(names, "key", "left"))
+    assert largest_task_share(joined) < FAIR_SHARE
 
 
 @pytest.mark.parametrize("max_inlined", [100, 2], ids=["few_needles", "many_needles"])
