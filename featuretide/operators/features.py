@@ -19,7 +19,7 @@ from featuretide.functions.measures import TOTALS, Measures
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
 from featuretide.operators.watermarks import is_emitted, with_closing
-from featuretide.operators.windows import event_window, window_bounds
+from featuretide.operators.windows import aggregate_per_window, event_window, window_bounds
 from featuretide.settings import DEFAULTS, FeatureSettings, Windowing
 
 
@@ -92,7 +92,8 @@ FEATURE_ROWS = (
     "entity_id string, window_start timestamp, window_end timestamp, "
     "feature_name string, value double, computed_at string"
 )
-GROUP = ["scope", "subject", "window"]
+SUBJECT = ["scope", "subject"]
+GROUP = [*SUBJECT, "window"]
 IN_BATCH, IN_STREAM = Measures("batch_"), Measures("stream_")
 
 
@@ -144,7 +145,7 @@ def to_feature_rows(
 
 def count_groups(filed: DataFrame) -> DataFrame:
     """The ``TOTALS`` of each group in the output of ``file_events``."""
-    return filed.groupBy(*GROUP).agg(*TOTALS.aggregates())
+    return aggregate_per_window(filed, SUBJECT, TOTALS.aggregates())
 
 
 def last_groups(groups: DataFrame, **totals: Column) -> DataFrame:
@@ -154,7 +155,7 @@ def last_groups(groups: DataFrame, **totals: Column) -> DataFrame:
     would have to be sorted.
     """
     counters = [name for name in groups.columns if name not in GROUP]
-    return groups.groupBy("scope", "subject").agg(
+    return groups.groupBy(*SUBJECT).agg(
         record(start=F.max("window.start"), end=F.max("window.end")).alias("window"),
         *[F.max_by(name, "window.end").alias(name) for name in counters],
         *[total.alias(name) for name, total in totals.items()],

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName, column, evaluated_once, filled
-from featuretide.functions.times import floor_time, parse_sender_time, shifted
+from featuretide.functions.columns import ColumnOrName, column, evaluated_once, filled, record
+from featuretide.functions.times import EPOCH, floor_time, instant, parse_sender_time, shifted
 from featuretide.settings import Windowing
 
 
@@ -49,9 +49,32 @@ def window_ends(moment: ColumnOrName, windowing: Windowing) -> list[Column]:
     return ends
 
 
+def aggregate_per_window(
+    windowed: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate rows that have their ``event_window``, per key and ``window``.
+
+    A stream's watermark starts at 1970 and would drop an earlier window, even that of a log's very
+    first event. Such windows are therefore kept in the state under the first second of 1970.
+    """
+    if not windowed.isStreaming:
+        return windowed.groupBy(*keys, "window").agg(*aggregates)
+    window, epoch = F.col("window"), instant(EPOCH)
+    is_early = window["end"] <= epoch
+    stand_in = F.when(is_early, record(start=epoch, end=shifted(epoch, 1))).otherwise(window)
+    return (
+        windowed.withColumns({"window": stand_in, "early_window": F.when(is_early, window)})
+        .withMetadata("window", windowed.schema["window"].metadata)
+        .groupBy(*keys, "window", "early_window")
+        .agg(*aggregates)
+        .withColumn("window", F.coalesce("early_window", "window"))
+        .drop("early_window")
+    )
+
+
 def windowed_aggregate(
     events: DataFrame, keys: Sequence[str], windowing: Windowing, aggregates: Sequence[Column]
 ) -> DataFrame:
     """Aggregate timed events per key and tumbling or sliding window."""
-    grouped = events.groupBy(*keys, event_window(windowing)).agg(*aggregates)
+    grouped = aggregate_per_window(events.select("*", event_window(windowing)), keys, aggregates)
     return grouped.select(*keys, *window_bounds(), *grouped.columns[len(keys) + 1 :])

@@ -12,7 +12,7 @@ import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from tests.rows import at, event_message
+from tests.rows import at, event, event_message
 
 USERS = ["u1", "u2", "u3", "u10", "U1", " u1", "", "42", "üser", "a", "a:b", "😀", "ｕ", None]
 ITEMS = [*[f"c{n}" for n in range(14)], "C1", "c1 ", "", "é", "x" * 1500, "orphan", None]
@@ -81,7 +81,8 @@ def _events(starts: Sequence[datetime], each: int) -> list[tuple]:
         )
         resent = [row[3:] for row in rows[-20:]] or [fields]
         rows.append((seq, _chance.choice([0, 0, 0, 1, 1, 7]), received, *_rarely(resent, fields)))
-    return rows
+    # A log's first event is never late, even if it is older than any watermark of Spark's.
+    return [event(-(2**63), "1969-12-31T23:52:00Z"), *rows]
 
 
 def _metadata(starts: Sequence[datetime], each: int) -> list[tuple]:
