@@ -36,7 +36,7 @@ def _passes(checks: dict[Feature, Column]) -> Column:
 def with_faults(feature_log: DataFrame) -> DataFrame:
     """Add the numeric ``value``, the real ``computed_time`` and the array of ``faults``.
 
-    Key and value can be judged only for a record whose feature name is known.
+    Key and value can be checked only for a record whose feature name is known.
     """
     value = F.col("value")
     known = or_false(F.col("feature_name").isin(FEATURE_NAMES))

@@ -122,7 +122,7 @@ def _unmet_candidates(model: TasteModel, met: DataFrame, size: int) -> DataFrame
 def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -> DataFrame:
     """Learn from the timed events before the split, and write each user's best unmet items.
 
-    The later events only judge the result: the quality report counts the recommended pairs that
+    The later events only test the result: the quality report counts the recommended pairs that
     came true, next to those of recommending the most popular items.
     """
     is_earlier = F.col("event_time") < instant(split)

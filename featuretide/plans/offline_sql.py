@@ -63,12 +63,15 @@ pairs AS (
 sides AS (
     SELECT feature_name, unnest([offline, online]) AS value, unnest([true, false]) AS is_batch
     FROM pairs),
+tallies AS (
+    SELECT feature_name, value, count(*) FILTER (is_batch) AS in_batch,
+        count(*) FILTER (NOT is_batch) AS in_stream
+    FROM sides WHERE value IS NOT NULL GROUP BY ALL),
 gaps AS (
     SELECT feature_name, abs(
-        count(*) FILTER (is_batch) OVER up_to / count(*) FILTER (is_batch) OVER feature
-        - count(*) FILTER (NOT is_batch) OVER up_to
-            / nullif(count(*) FILTER (NOT is_batch) OVER feature, 0)) AS gap
-    FROM sides WHERE value IS NOT NULL
+        sum(in_batch) OVER up_to / sum(in_batch) OVER feature
+        - sum(in_stream) OVER up_to / nullif(sum(in_stream) OVER feature, 0)) AS gap
+    FROM tallies
     WINDOW feature AS (PARTITION BY feature_name),
         up_to AS (PARTITION BY feature_name ORDER BY value))
 SELECT feature_name, count(offline) AS batch_count, count(online) AS stream_count,

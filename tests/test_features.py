@@ -9,6 +9,7 @@ import pytest
 
 from featuretide import FeatureSettings, Windowing
 from featuretide.operators.features import compute_features, replay_features, with_value_text
+from featuretide.operators.watermarks import watermarked
 from featuretide.operators.windows import timed
 from featuretide.reports import lateness
 from featuretide.sources.tables import Table
@@ -137,6 +138,18 @@ def test_other_windows_agree_in_replay_stream_and_brute_force(spark, tmp_path, s
     assert_same(job.store.history().drop("feature_value"), replayed)
 
 
+def test_late_counts_follow_each_events_watermark_for_any_window(spark):
+    events, windowing = frame(spark, "user_events", AWKWARD["user_events"]), Windowing(600, 240)
+    [counts] = tuples(lateness.late_counts(events, {"uneven": windowing}, delay=7))
+    seconds = [f"unix_seconds({name}) AS {name}" for name in ("event_time", "watermark")]
+    missed = [
+        [mark is not None and end <= mark for end in range(time - time % 240 + 600, time, -240)]
+        for time, mark in tuples(watermarked(events, 7).selectExpr(*seconds))
+    ]
+    totals = [sum(map(combine, missed)) for combine in (any, all, sum)]
+    assert counts == ("uneven", len(missed), *totals, "orange")
+
+
 @pytest.mark.parametrize(
     "build",
     [lambda: Windowing(60, 0), lambda: Windowing(60, 61), lambda: FeatureSettings(delay=-1)],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert set(shared.glob("*/rdd-*")) - before
     assert stored.count() == 5
     assert Path(new_workspace(spark, "job")).parent == shared
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_workspace(cluster, "job")
