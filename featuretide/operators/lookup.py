@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from featuretide.functions.numbers import or_zero
 from featuretide.operators.skew import heavy_keys, with_pieces
 from featuretide.session import busy_partitions, materialize
 
 BROADCAST_LIMIT = "spark.featuretide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
-# Bytes that a row and each of its fields take in a broadcast hash table, besides any text.
-ROW_BYTES, FIELD_BYTES = 32, 16
+# Bytes that a row, a field and an array element take in a broadcast table, besides any text.
+ROW_BYTES, FIELD_BYTES, ELEMENT_BYTES = 32, 16, 8
 
 # A key that could overload a task stands out in this share of the facts already.
 PROBED_SHARE = 0.01
 
 
 class Lookup:
-    """A table of flat rows that are unique by ``keys``, ready to be joined many times.
+    """A table with one row, or a few, for each value of ``keys``, ready to be joined many times.
 
     Its size is measured once. Within the session's ``spark.featuretide.broadcastLimitBytes``
     it is broadcast, and the large side isn't shuffled at all. Beyond that the join is salted. The
@@ -33,12 +35,12 @@ class Lookup:
         self.keys = list(keys)
         spark, size = rows.sparkSession, size_in_bytes(rows)
         limit = int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-        self._is_small = size <= limit
+        self.is_small = size <= limit
         self._strategy = "shuffle_hash" if size <= limit * busy_partitions(spark) else "merge"
 
     def attach(self, facts: DataFrame) -> DataFrame:
-        """Every fact once, with the columns of its key's row, or nulls if there is none."""
-        if self._is_small:
+        """Every fact with the columns of each row of its key, or with nulls if there is none."""
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, "left")
         # Stored, because both sides of the join must be salted by the very same counts.
         heavy = materialize(heavy_keys(facts.sample(PROBED_SHARE, seed=0), self.keys))
@@ -46,11 +48,30 @@ class Lookup:
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    size = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("long")
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes, nested values included."""
+    fixed = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("long")
+    return sum((_content_bytes(F.col(field.name), field.dataType) for field in rows.schema), fixed)
+
+
+def _content_bytes(value: Column, kind: T.DataType) -> Column | int:
+    """What a value takes beyond its field."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return or_zero(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum(FIELD_BYTES + _content_bytes(value[part.name], part.dataType) for part in kind)
+    if isinstance(kind, T.MapType):
+        keys = _content_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _content_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    if not isinstance(kind, T.ArrayType):
+        return 0
+    size, element = F.array_size(value).cast("long") * ELEMENT_BYTES, kind.elementType
+    if not isinstance(element, T.NumericType):
+        size = F.aggregate(value, size, lambda total, each: total + _content_bytes(each, element))
+    return or_zero(size)
 
 
 def salted_join(

@@ -98,3 +98,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows as a table in the shared folder and read them back.
+
+    Loops need this in place of ``materialize``, which passes on size estimates that multiply
+    with every join.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
