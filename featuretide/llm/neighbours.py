@@ -12,7 +12,7 @@ needs a bounded number of them, however large the table and however popular a no
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +31,16 @@ from featuretide.llm.neighbour_lists import (
 )
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import top_per_group
-from featuretide.session import stored
+from featuretide.session import shuffle_partitions, stored
 
 # The vectors that one block needs have about this many components at most.
 BLOCK_COMPONENTS = 2**24
 
+# Blocks are hashed to tasks; with this many times more tasks, few of them share one.
+TASKS_PER_BLOCK = 4
+
+Dealer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -98,7 +103,7 @@ class NeighbourGraph:
     def _walk(self, queries: DataFrame, walk: Walk) -> DataFrame:
         """Each query's beam once it has expanded every node in it."""
         reach = walk.stride * 2 * self.degree
-        block = _block(queries, queries.count(), reach * self.dimension)
+        deal = _dealer(queries, queries.count(), reach * self.dimension)
         vectors = Lookup(self.nodes.select("node", "vector"), ["node"])
         links = Lookup(self.nodes.select("node", "links"), ["node"])
         schema = f"{LISTS}, next array<bigint>, vector {dict(queries.dtypes)['vector']}"
@@ -108,8 +113,8 @@ class NeighbourGraph:
 
         beams, wanted = _without_neighbours(queries), self._entry_points(queries)
         while True:
-            met = _gather(wanted, vectors, block).groupBy("block")
-            blocks = beams.withColumn("block", block).groupBy("block").cogroup(met)
+            met = _gather(deal(wanted), vectors).groupBy("block")
+            blocks = deal(beams).groupBy("block").cogroup(met)
             beams = stored(blocks.applyInArrow(advance, schema), "beams")
             frontier = beams.select("owner", F.explode("next").alias("node"))
             if frontier.isEmpty():
@@ -150,21 +155,19 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Neighbou
     rows = _padded(rows, dimension)
     nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), "nodes")
     size, degree = nodes.count(), descent.degree
-    block = _block(nodes, size, 2 * degree * max(dimension, 2 * degree))
+    deal = _dealer(nodes, size, 2 * degree * max(dimension, 2 * degree))
     schema = f"{LISTS}, vector {dict(nodes.dtypes)['vector']}"
 
     def improve(graph: DataFrame, circles: DataFrame, offers: int) -> DataFrame:
         radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
         members = Lookup(graph.select(F.col("owner").alias("node"), "vector", radius), ["node"])
         offered = (
-            _gather(circles, members, block)
+            _gather(deal(circles), members)
             .groupBy("block")
             .applyInArrow(lambda met: compare_circles(met, offers, degree), LISTS)
         )
-        known, offered = (t.withColumn("block", block).groupBy("block") for t in (graph, offered))
-        accepted = known.cogroup(offered).applyInArrow(
-            lambda old, new: accept_offers(old, new, degree), schema
-        )
+        paired = deal(graph).groupBy("block").cogroup(deal(offered).groupBy("block"))
+        accepted = paired.applyInArrow(lambda old, new: accept_offers(old, new, degree), schema)
         return stored(accepted, "graph")
 
     draws = [record(owner=_random_circle("node", size, degree, n) * 2 + n) for n in range(2)]
@@ -231,11 +234,19 @@ def _without_neighbours(owners: DataFrame) -> DataFrame:
     return owners.withColumns({name: F.array().cast(f"array<{kinds[name]}>") for name in kinds})
 
 
-def _block(table: DataFrame, owners: int, components_each: int) -> Column:
-    """The block of each ``owner``: as few blocks as memory allows, but one for every core."""
-    needed = math.ceil(owners * components_each / BLOCK_COMPONENTS)
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return F.pmod(F.xxhash64("owner"), F.lit(max(needed, cores)))
+def _dealer(table: DataFrame, owners: int, components_each: int) -> Dealer:
+    """What deals rows out by the ``block`` of their ``owner``.
+
+    There are as few blocks as memory allows, but one for every core that has enough to do. The
+    number of tasks is fixed, since the rows are far smaller than the work that they stand for.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    full_blocks = owners * components_each / BLOCK_COMPONENTS
+    blocks = math.ceil(max(full_blocks, min(full_blocks * TASKS_PER_BLOCK, cores), 1))
+    tasks = TASKS_PER_BLOCK * min(blocks, max(shuffle_partitions(spark), cores))
+    block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
+    return lambda rows: rows.withColumn("block", block).repartition(tasks, "block")
 
 
 def _random_circle(member: str, size: int, degree: int, draw: int) -> Column:
@@ -250,7 +261,6 @@ def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
     return forward.union(top_per_group(backward, ["owner"], by_lot, degree).drop("place"))
 
 
-def _gather(wanted: DataFrame, table: Lookup, block: Column) -> DataFrame:
+def _gather(wanted: DataFrame, table: Lookup) -> DataFrame:
     """Per ``block``, each wanted ``node`` once, with its row and the ``owners`` that want it."""
-    by_block = wanted.withColumn("block", block).repartition("block").groupBy("block", "node")
-    return table.attach(by_block.agg(F.collect_set("owner").alias("owners")))
+    return table.attach(wanted.groupBy("block", "node").agg(F.collect_set("owner").alias("owners")))
