@@ -6,7 +6,8 @@ members are compared, and every node keeps the nearest that it has met. A search
 from a few entry points, always expanding the nearest nodes that it has not expanded yet.
 
 Both work on blocks of circles or queries. A block receives each vector that it needs once, and
-needs a bounded number of them, however large the table and however popular a node.
+needs a bounded number of them, however large the table and however popular a node. Neither the
+vectors nor the graph are ever broadcast.
 """
 
 from __future__ import annotations
@@ -29,9 +30,8 @@ from featuretide.llm.neighbour_lists import (
     euclidean,
     matrix,
 )
-from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import top_per_group
-from featuretide.session import shuffle_partitions, stored
+from featuretide.session import overridden, shuffle_partitions, stored
 
 # The vectors that one block needs have about this many components at most.
 BLOCK_COMPONENTS = 2**24
@@ -39,6 +39,9 @@ BLOCK_COMPONENTS = 2**24
 # Blocks are hashed to tasks; with this many times more tasks, few of them share one.
 TASKS_PER_BLOCK = 4
 
+# Otherwise the shuffle files of all iterations pile up until a garbage collection frees them.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Dealer = Callable[[DataFrame], DataFrame]
 
 
@@ -96,7 +99,7 @@ class NeighbourGraph:
 
         copies = top_per_group(self.rows, ["vector"], ["vec_id"], count + 1)
         node = F.min("vec_id").over(Window.partitionBy("vector")).alias("nodes")
-        rows = Lookup(stored(copies.select(node, "vec_id"), "copies"), ["nodes"]).attach(near)
+        rows = near.join(stored(copies.select(node, "vec_id"), "copies"), "nodes")
         candidates = rows.selectExpr("owner AS query_id", "vec_id", "distances AS distance")
         return _ranked(candidates, count)
 
@@ -104,8 +107,7 @@ class NeighbourGraph:
         """Each query's beam once it has expanded every node in it."""
         reach = walk.stride * 2 * self.degree
         deal = _dealer(queries, queries.count(), reach * self.dimension)
-        vectors = Lookup(self.nodes.select("node", "vector"), ["node"])
-        links = Lookup(self.nodes.select("node", "links"), ["node"])
+        vectors, links = self.nodes.select("node", "vector"), self.nodes.select("node", "links")
         schema = f"{LISTS}, next array<bigint>, vector {dict(queries.dtypes)['vector']}"
 
         def advance(beams: pa.Table, met: pa.Table) -> pa.Table:
@@ -113,13 +115,13 @@ class NeighbourGraph:
 
         beams, wanted = _without_neighbours(queries), self._entry_points(queries)
         while True:
-            met = _gather(deal(wanted), vectors).groupBy("block")
+            met = _gather(wanted, vectors, deal).groupBy("block")
             blocks = deal(beams).groupBy("block").cogroup(met)
-            beams = stored(blocks.applyInArrow(advance, schema), "beams")
+            beams = _finish_step(blocks.applyInArrow(advance, schema), "beams")
             frontier = beams.select("owner", F.explode("next").alias("node"))
             if frontier.isEmpty():
                 return beams
-            wanted = links.attach(frontier).select("owner", F.explode("links").alias("node"))
+            wanted = frontier.join(links, "node").select("owner", F.explode("links").alias("node"))
 
     def _entry_points(self, queries: DataFrame) -> DataFrame:
         """For each query a random circle of nodes, and the node with its very vector, if any."""
@@ -160,15 +162,15 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Neighbou
 
     def improve(graph: DataFrame, circles: DataFrame, offers: int) -> DataFrame:
         radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
-        members = Lookup(graph.select(F.col("owner").alias("node"), "vector", radius), ["node"])
+        members = graph.select(F.col("owner").alias("node"), "vector", radius)
         offered = (
-            _gather(deal(circles), members)
+            _gather(circles, members, deal)
             .groupBy("block")
             .applyInArrow(lambda met: compare_circles(met, offers, degree), LISTS)
         )
         paired = deal(graph).groupBy("block").cogroup(deal(offered).groupBy("block"))
         accepted = paired.applyInArrow(lambda old, new: accept_offers(old, new, degree), schema)
-        return stored(accepted, "graph")
+        return _finish_step(accepted, "graph")
 
     draws = [record(owner=_random_circle("node", size, degree, n) * 2 + n) for n in range(2)]
     graph = _without_neighbours(nodes.withColumnRenamed("node", "owner"))
@@ -235,7 +237,7 @@ def _without_neighbours(owners: DataFrame) -> DataFrame:
 
 
 def _dealer(table: DataFrame, owners: int, components_each: int) -> Dealer:
-    """What deals rows out by the ``block`` of their ``owner``.
+    """What deals rows out by their ``block``, which is at first that of their ``owner``.
 
     There are as few blocks as memory allows, but one for every core that has enough to do. The
     number of tasks is fixed, since the rows are far smaller than the work that they stand for.
@@ -246,7 +248,12 @@ def _dealer(table: DataFrame, owners: int, components_each: int) -> Dealer:
     blocks = math.ceil(max(full_blocks, min(full_blocks * TASKS_PER_BLOCK, cores), 1))
     tasks = TASKS_PER_BLOCK * min(blocks, max(shuffle_partitions(spark), cores))
     block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
-    return lambda rows: rows.withColumn("block", block).repartition(tasks, "block")
+
+    def deal(rows: DataFrame) -> DataFrame:
+        blocked = rows if "block" in rows.columns else rows.withColumn("block", block)
+        return blocked.repartition(tasks, "block")
+
+    return deal
 
 
 def _random_circle(member: str, size: int, degree: int, draw: int) -> Column:
@@ -261,6 +268,15 @@ def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
     return forward.union(top_per_group(backward, ["owner"], by_lot, degree).drop("place"))
 
 
-def _gather(wanted: DataFrame, table: Lookup) -> DataFrame:
-    """Per ``block``, each wanted ``node`` once, with its row and the ``owners`` that want it."""
-    return table.attach(wanted.groupBy("block", "node").agg(F.collect_set("owner").alias("owners")))
+def _gather(wanted: DataFrame, table: DataFrame, deal: Dealer) -> DataFrame:
+    """Per ``block``, each wanted ``node`` once, with its row and the ``owners`` that want it.
+
+    Requests are merged before the join, so the most popular node meets one row per block.
+    """
+    merged = deal(wanted).groupBy("block", "node").agg(F.collect_set("owner").alias("owners"))
+    return deal(merged.join(table, "node"))
+
+
+def _finish_step(rows: DataFrame, label: str) -> DataFrame:
+    with overridden(rows.sparkSession, FREE_SHUFFLES):
+        return stored(rows, label)
