@@ -16,11 +16,12 @@ from featuretide.session import materialize
 
 TRAITS = ("click_rate", "reaction_rate", "log_dwell")
 
-# Dwell times are counted in half-octave bands from 2^8 to 2^15 ms; the outer bands are open.
-DWELL_BANDS = range(16, 31)
+# Dwell times are counted in half-octave bands; these cover every positive 32-bit number.
+DWELL_BANDS = range(62)
 
-# A user's events beyond this number add no weight, so that a robot can't define its type.
-FULL_WEIGHT_EVENTS = 50
+# From about this many events on, a user's weight grows with their logarithm, so that a robot
+# can't define its type.
+TYPICAL_EVENTS = 50
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
@@ -107,8 +108,7 @@ def type_profiles(events: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _labelled_users(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Each active user's counts of event types and dwell bands, and their type if it is known."""
-    half_octaves = F.floor(F.log2("dwell_time_ms") * 2)
-    band = F.least(F.greatest(half_octaves, F.lit(DWELL_BANDS[0])), F.lit(DWELL_BANDS[-1]))
+    band = F.floor(F.log2("dwell_time_ms") * 2)
     counts = [F.count_if(F.col("event_type") == kind) for kind in EVENT_TYPES]
     counts += [F.count_if(F.col("band") == index) for index in DWELL_BANDS]
     users = (
@@ -137,7 +137,8 @@ def classify_users(events: DataFrame, labels: DataFrame, output: str) -> DataFra
 
     types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc")
     types = types.fit(training)
-    weight = F.least(FULL_WEIGHT_EVENTS / F.col("events"), F.lit(1.0))
+    activity = F.col("events") / TYPICAL_EVENTS
+    weight = F.log1p(activity) / activity
     weighted = types.transform(training).withColumn("weight", weight)
     model = NaiveBayes(weightCol="weight").fit(weighted)
     types.save(f"{output}/types")

@@ -28,8 +28,8 @@ from featuretide.settings import DEFAULTS, FeatureSettings
 INPUTS = [feature.label for feature in FEATURES]
 OFFLINE, ONLINE = "batch", "stream"
 
-# Dwell times are clipped to this range, in milliseconds, since some senders report nonsense.
-SHORTEST_DWELL, LONGEST_DWELL = 100, 30_000
+# A dwell time is squashed smoothly, since some senders report nonsense; this one becomes 0.5.
+TYPICAL_DWELL_MS = 3_000
 
 
 def build_examples(
@@ -68,9 +68,8 @@ def build_examples(
 def _vector(side: str) -> Column:
     """One side's inputs on scales that suit a linear model, with flags for missing ones."""
     clicks, dwell, engagement, affinity = inputs = [F.col(f"{side}_{name}") for name in INPUTS]
-    clipped = F.least(F.greatest(dwell, F.lit(SHORTEST_DWELL)), F.lit(LONGEST_DWELL))
-    log_seconds = F.when(dwell.isNotNull(), F.log(clipped / 1000))
-    scaled = [clicks, log_seconds, log_seconds**2, engagement / (engagement + 1), F.log(affinity)]
+    squashed = dwell / (F.abs(dwell) + TYPICAL_DWELL_MS)
+    scaled = [clicks, squashed, squashed**2, engagement / (engagement + 1), F.log(affinity)]
     missing = [value.isNull().cast("double") for value in inputs]
     return array_to_vector(F.array(*map(or_zero, scaled), *missing))
 

@@ -1,7 +1,9 @@
 """Recommending items that a user has not met, from what users of similar taste have.
 
-Matrix factorization places the users in a space of tastes, and k-means cuts it into segments. An
-item's score is the share of the user's segment that has met it, smoothed with its overall share.
+Matrix factorization places the items in a space of tastes. A user stands where all the items that
+they have met point to together, and k-means cuts the users into segments. An item's score is the
+share of the user's segment that has met it, smoothed with its overall share.
+
 Ranking per segment avoids scoring every pair of user and item, and it is exact: a user who has
 met n items finds the best k others among a list's first n + k.
 """
@@ -11,69 +13,116 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import filled
+from featuretide.functions.numbers import or_zero
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import number_rows, top_per_group
-from featuretide.operators.skew import with_pieces
 from featuretide.session import busy_partitions, materialize
 
 PAIR = ["user_id", "content_id"]
 EVERYONE = -1
-MIN_SEGMENT_USERS = 30
 RANKS_PER_ROW = 1_000
+FACTORS = 16
 SEED = 7
 
-# Each task of the factorization keeps a buffer per pair of blocks.
-MAX_BLOCKS = 1_000
+# Factors are added up as whole multiples of this, so that the order of the sum can't matter.
+FACTOR_UNIT = 2**-20
 
 
 @dataclass(frozen=True)
-class TasteModel:
-    """Each user's ``segment`` and number of items ``met``, and each segment's ranked items."""
-
-    members: DataFrame
-    lists: DataFrame
-
+class TasteSettings:
+    """The shape of the model, which alone decides the result; the cluster's size does not.
 
-def _with_node(pairs: DataFrame, side: str, other: str, name: str) -> DataFrame:
-    """Add the integer id that the factorization needs for one side of each pair.
-
-    It gathers all pairs of an id in one task, so a robot or a viral item gets several ids.
+    The factorization works in ``blocks``, of which a large history needs hundreds. It gathers all
+    pairs of one id in one task, so a robot or a viral item gets an id per ``pairs_per_id``.
     """
-    piece = F.pmod(F.hash(other), F.col("pieces"))
-    return with_pieces(pairs, [side]).withColumn(name, F.hash(side, piece)).drop("pieces")
 
+    segments: int = 24
+    blocks: int = 8
+    pairs_per_id: int = 100_000
 
-def _segment_users(met: DataFrame, max_segments: int) -> DataFrame:
-    nodes = _with_node(met, "user_id", "content_id", "user")
-    nodes = materialize(_with_node(nodes, "content_id", "user_id", "item"))
-    users = nodes.groupBy("user_id").agg(F.min("user").alias("id"), F.count("*").alias("met"))
-    segments = min(max_segments, users.count() // MIN_SEGMENT_USERS)
-    if segments < 2:
-        return users.select("user_id", F.lit(0).alias("segment"), "met")
 
-    als = ALS(rank=16, maxIter=5, regParam=0.1, implicitPrefs=True, ratingCol="events", seed=SEED)
-    als.setNumBlocks(min(busy_partitions(met.sparkSession), MAX_BLOCKS))
-    factors = als.fit(nodes).userFactors
-    tastes = factors.select("id", array_to_vector(F.col("features")).alias("taste"))
-    directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes))
-    kmeans = KMeans(k=segments, maxIter=10, seed=SEED, predictionCol="segment")
-    assigned = kmeans.fit(directions).transform(directions)
-    return users.join(assigned, "id").select("user_id", "segment", "met")
+@dataclass(frozen=True)
+class TasteModel:
+    """Each user's ``segment`` and number of items ``met``, and each segment's ranked items."""
+
+    members: DataFrame
+    lists: DataFrame
 
 
-def fit_tastes(met: DataFrame, path: str, max_segments: int = 32) -> TasteModel:
+def _with_node(pairs: DataFrame, side: str, other: str, name: str, limit: int) -> DataFrame:
+    """Add the dense integer id that the factorization needs for one side of each pair."""
+    sizes = pairs.groupBy(side).agg(F.ceil(F.count("*") / limit).alias("parts"))
+    split = Lookup(materialize(sizes.where(F.col("parts") > 1)), [side]).attach(pairs)
+    parted = split.withColumn("part", F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))))
+    numbered = number_rows(parted.select(side, "part").distinct(), [side, "part"])
+    ids = numbered.select(side, "part", F.col("row_number").alias(name))
+    return Lookup(ids, [side, "part"]).attach(parted).drop("part", "parts")
+
+
+def _summed(vector: str) -> Column:
+    return F.array(*[F.sum(F.col(vector)[index]) for index in range(FACTORS)])
+
+
+def _item_tastes(met: DataFrame, settings: TasteSettings) -> DataFrame:
+    """Each item's ``taste``: the mean of the factors of all its ids."""
+    nodes = _with_node(met, "user_id", "content_id", "user", settings.pairs_per_id)
+    nodes = _with_node(nodes, "content_id", "user_id", "item", settings.pairs_per_id)
+    laid_out = nodes.repartition(settings.blocks, "user").sortWithinPartitions("user", "item")
+    nodes = materialize(laid_out)
+    als = ALS(rank=FACTORS, maxIter=5, regParam=0.1, implicitPrefs=True, ratingCol="events")
+    factors = als.setSeed(SEED).setNumBlocks(settings.blocks).fit(nodes).itemFactors
+    units = F.transform("features", lambda factor: (factor / FACTOR_UNIT).cast("long"))
+    items = nodes.select("content_id", F.col("item").alias("id")).distinct()
+    parts = items.join(factors.withColumn("taste", units), "id").groupBy("content_id")
+    summed = parts.agg(_summed("taste").alias("taste"), F.count("*").alias("ids"))
+    mean = F.transform("taste", lambda total: (total / F.col("ids")).cast("long"))
+    return summed.select("content_id", mean.alias("taste"))
+
+
+def _directions(met: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each user's number of items ``met`` and, as ``features``, where they all point together."""
+    users = Lookup(tastes, ["content_id"]).attach(met).groupBy("user_id")
+    summed = users.agg(F.count("*").alias("met"), _summed("taste").alias("taste"))
+    vectors = summed.withColumn("taste", array_to_vector(F.transform("taste", or_zero)))
+    return Normalizer(inputCol="taste", outputCol="features").transform(vectors).drop("taste")
+
+
+def place_users(met: DataFrame, path: str) -> DataFrame:
+    """The ``segment`` of any users, by their distinct pairs and the model saved at ``path``."""
+    directions = _directions(met, met.sparkSession.read.parquet(f"{path}/items"))
+    placed = KMeansModel.load(f"{path}/centres").transform(directions)
+    return placed.select("user_id", "segment", "met")
+
+
+def _segment_users(met: DataFrame, path: str, settings: TasteSettings) -> DataFrame:
+    if met.isEmpty():
+        return met.select("user_id", F.lit(0).alias("segment"), F.col("events").alias("met"))
+    directions = _directions(met, save_table(_item_tastes(met, settings), f"{path}/items"))
+    # K-means draws its first centres by position, so it needs a layout of the model's own.
+    laid_out = directions.repartition(settings.blocks, F.xxhash64("user_id"))
+    directions = materialize(laid_out.sortWithinPartitions("user_id"))
+    # There can't be more segments than different tastes, and a single one has no centre to find.
+    segments = directions.select("features").distinct().limit(settings.segments).count()
+    if segments == 1:
+        return directions.select("user_id", F.lit(0).alias("segment"), "met")
+    centres = KMeans(k=segments, maxIter=10, seed=SEED, predictionCol="segment").fit(directions)
+    centres.save(f"{path}/centres")
+    return centres.transform(directions).select("user_id", "segment", "met")
+
+
+def fit_tastes(met: DataFrame, path: str, settings: TasteSettings = TasteSettings()) -> TasteModel:
     """Fit the model on distinct pairs with their number of ``events``, and save it at ``path``."""
-    members = save_table(_segment_users(met, max_segments), f"{path}/members")
+    members = save_table(_segment_users(met, path, settings), f"{path}/members")
     audiences = materialize(
         Lookup(members.select("user_id", "segment"), ["user_id"])
         .attach(met)
@@ -119,7 +168,13 @@ def _unmet_candidates(model: TasteModel, met: DataFrame, size: int) -> DataFrame
     )
 
 
-def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -> DataFrame:
+def recommend(
+    events: DataFrame,
+    split: datetime,
+    output: str,
+    size: int = 10,
+    settings: TasteSettings = TasteSettings(),
+) -> DataFrame:
     """Learn from the timed events before the split, and write each user's best unmet items.
 
     The later events only test the result: the quality report counts the recommended pairs that
@@ -130,7 +185,8 @@ def recommend(events: DataFrame, split: datetime, output: str, size: int = 10) -
         events.where(filled(*PAIR)).groupBy(*PAIR).agg(F.count_if(is_earlier).alias("events"))
     )
     met, met_later = pairs.where(F.col("events") > 0), pairs.where(F.col("events") == 0)
-    candidates = materialize(_unmet_candidates(fit_tastes(met, f"{output}/model"), met, size))
+    model = fit_tastes(met, f"{output}/model", settings)
+    candidates = materialize(_unmet_candidates(model, met, size))
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "content_id"], size)
     best = best.select("user_id", "place", "content_id", "score")
     best = save_table(best, f"{output}/recommendations")

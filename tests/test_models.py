@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from featuretide.models.behaviour import classify_users, cluster_users
-from featuretide.models.recommendations import recommend
+from featuretide.models.recommendations import TasteSettings, fit_tastes, place_users, recommend
 from featuretide.plans import inputs_sql, models
 from featuretide.plans.inputs import LAST_MIDNIGHT, Inputs
 from featuretide.plans.inputs_sql import INPUTS
@@ -183,9 +184,34 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, folders, tm
     assert hits >= popularity_hits or len(met) < 200
 
 
-def test_recommendations_are_the_same_in_every_run(spark, medium_data):
-    first, second = (models.content_recommendations(spark, medium_data) for _ in range(2))
-    assert_same(second, first)
+def test_recommendations_are_the_same_on_every_cluster(spark, medium_data):
+    def recommended(partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return tuples(models.content_recommendations(session, medium_data))
+
+    with ThreadPoolExecutor() as pool:
+        first, *others = pool.map(recommended, (2, 4, 8))
+    assert all(other == first for other in others)
+
+
+def test_the_saved_model_places_split_and_new_users_by_all_their_items(spark, tmp_path):
+    rows = [(f"{kind}{n}", f"{kind}{m}", 1) for kind in "ab" for n in range(8) for m in range(9)]
+    met = frame(spark, "user_id string, content_id string, events bigint", rows)
+    model = fit_tastes(met, str(tmp_path), TasteSettings(segments=2, blocks=2, pairs_per_id=4))
+    segments = {(user[0], at) for user, at in tuples(model.members.select("user_id", "segment"))}
+    assert len(segments) == len({segment for _, segment in segments}) == 2
+    newcomer = met.where("user_id = 'b0'").replace("b0", "new", "user_id")
+    assert tuples(place_users(newcomer, str(tmp_path))) == [("new", dict(segments)["b"], 9)]
+
+
+def test_types_can_differ_in_very_long_dwell_times_alone(spark, tmp_path):
+    dwells = {"a5": 10**5, "a0": 10**5, "b5": 10**8, "b0": 10**8}
+    rows = [event(0, None, user, dwell=dwell) for user, dwell in dwells.items()] * 30
+    labels = frame(spark, "user_labels", [("a5", "reader"), ("b5", "sleeper")])
+    typed = classify_users(frame(spark, "user_events", rows), labels, str(tmp_path))
+    kinds = [kind for _, kind in tuples(typed.select("user_id", "predicted_type"))]
+    assert kinds == ["reader", "reader", "sleeper", "sleeper"]
 
 
 @pytest.mark.parametrize(
