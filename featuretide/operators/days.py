@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -10,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featuretide.functions.times import instant
+from featuretide.settings import DAY
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,14 @@ class Days:
         """Whether a time lies in one of the days, or less than ``overhang`` seconds after them."""
         return self._between(F.col(moment), instant, overhang)
 
+    def hold_date(self, day: str, overhang: int = 0) -> Column:
+        """Like ``hold`` for the date of a time, which prunes a table that is partitioned by it."""
+        return self._between(F.col(day), datetime.date, math.ceil(overhang / DAY) * DAY)
+
+    def include(self, day: str) -> bool:
+        """Whether a date in ISO form is one of the days."""
+        return str(self.first or day) <= day <= str(self.last or day)
+
     def may_hold_raw(self, overhang: int = 0) -> Column:
         """Like ``hold`` for a raw event's time, but also true for some unreadable ones.
 

@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.measures import TOTALS, Measures
+from featuretide.functions.times import shifted
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
 from featuretide.operators.watermarks import is_emitted, with_closing
-from featuretide.operators.windows import aggregate_per_window, event_window, window_bounds
+from featuretide.operators.windows import (
+    aggregate_per_window,
+    as_event_window,
+    window_bounds,
+    window_ends,
+)
 from featuretide.settings import DEFAULTS, FeatureSettings, Windowing
 
 
@@ -105,20 +110,23 @@ def file_events(
 ) -> DataFrame:
     """Repeat each timed event once per ``scope``, ``subject`` and ``window`` that it counts for.
 
-    Only the scope that needs the ``categories`` is joined with them. They may be left out for
-    events that carry their ``category`` already.
+    One generator makes all the copies, so the events are read once. The ``categories`` may be
+    left out for events that carry their ``category`` already.
     """
-    scopes_by_window: dict[Windowing, list[Scope]] = {}
-    for scope in sorted({feature.scope for feature in features}):
-        scopes_by_window.setdefault(scope.windowing(settings), []).append(scope)
-    branches = []
-    for windowing, scopes in scopes_by_window.items():
-        needs_join = categories is not None and Scope.USER_CATEGORY in scopes
-        rows = with_category(events, categories) if needs_join else events
-        filings = [record(scope=F.lit(scope.value), subject=scope.subject()) for scope in scopes]
-        windowed = rows.select("*", event_window(windowing))
-        branches.append(windowed.select(*events.columns, "window", fan_out(*filings)))
-    return reduce(DataFrame.unionByName, branches)
+    scopes = sorted({feature.scope for feature in features})
+    needs_join = categories is not None and Scope.USER_CATEGORY in scopes
+    rows = with_category(events.drop("category"), categories) if needs_join else events
+    filings = [
+        record(
+            window=record(start=shifted(end, -scope.windowing(settings).size), end=end),
+            scope=F.lit(scope.value),
+            subject=scope.subject(),
+        )
+        for scope in scopes
+        for end in window_ends("event_time", scope.windowing(settings))
+    ]
+    filed = rows.select(*events.columns, fan_out(*filings))
+    return as_event_window(filed.where(filled("window.end")))
 
 
 def to_feature_rows(
@@ -185,10 +193,13 @@ def file_arrivals(
 
 
 def compute_features(
-    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
+    events: DataFrame,
+    categories: Lookup,
+    settings: FeatureSettings = DEFAULTS,
+    features: Sequence[Feature] = FEATURES,
 ) -> DataFrame:
     """Features over all timed events, however late they arrived."""
-    return features_of(count_groups(file_events(events, categories, settings)))
+    return features_of(count_groups(file_events(events, categories, settings, features)))
 
 
 def replay_features(

@@ -17,7 +17,7 @@ from featuretide.operators.ordered import following, previous, running, sum_befo
 from featuretide.session import materialize
 
 UNKNOWN = "Unknown"
-FROM_LOG, FROM_DEFAULTS = "log", "defaults"
+FROM_LOG, FROM_DEFAULTS, FROM_RESTATEMENT = "log", "defaults", "restatement"
 
 
 def or_unknown(name: str) -> Column:

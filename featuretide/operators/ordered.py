@@ -24,6 +24,9 @@ POSITION = "_position"
 # How many probes are expected to fall among the rows that ``first_rows`` looks for.
 PROBES = 32
 
+# Ten thousand years have about as many stretches of this many seconds as each has seconds.
+CALENDAR_STRETCH = 2**19
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -39,6 +42,18 @@ class Scan:
     merge: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class Outline:
+    """Small stand-ins for rows that are costly to read, with the same columns.
+
+    Any range of positions must have the same summary in ``extremes`` as in the rows themselves,
+    and the ``sample`` must be a uniform one of them.
+    """
+
+    extremes: DataFrame
+    sample: DataFrame
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -81,22 +96,29 @@ def running(
     position: ColumnOrName,
     keys: Sequence[str] = (),
     spread_ties_by: Sequence[str] = (),
+    outline: Outline | None = None,
     **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed within each key in the order of a numeric ``position``.
 
     Only heavy keys are cut into blocks; all others take a plain window. Keys and positions must
     not be null. Rows with equal position come in any order, and if there can be very many of
-    them, ``spread_ties_by`` names columns by which they are dealt out to several tasks.
+    them, ``spread_ties_by`` names columns by which they are dealt out to several tasks. With an
+    ``outline``, the rows are read only once.
     """
-    rows = rows.withColumn(POSITION, column(position))
-    blocks = Blocks.of(rows, POSITION, keys)
+    outline = outline or Outline(rows, rows)
+    rows, extremes, sample = (
+        table.withColumn(POSITION, column(position))
+        for table in (rows, outline.extremes, outline.sample)
+    )
+    blocks = Blocks.of(sample, POSITION, keys)
     if not blocks.cuts:
         return _scan_within(rows, keys, scans).drop(POSITION)
 
     blocked = blocks.assign(rows, spread_ties_by)
     summaries = (
-        blocked.where(blocks.is_heavy)
+        blocks.assign(extremes, spread_ties_by)
+        .where(blocks.is_heavy)
         .groupBy(*keys, BLOCK)
         .agg(*[scan.summary(scan.value).alias(name) for name, scan in scans.items()])
     )
@@ -114,6 +136,24 @@ def _scan_within(rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -
     return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
 
+def extreme_so_far(
+    rows: DataFrame, seconds: Column, value: str, name: str, greatest: bool
+) -> DataFrame:
+    """Add the least or ``greatest`` value up to each row's second, for a few rows per second.
+
+    The calendar is scanned in fixed stretches, so no task gets more than about half a million
+    seconds or stretches, whatever times the senders invent. Nulls come first.
+    """
+    extreme, merge = (F.max, F.greatest) if greatest else (F.min, F.least)
+    stretch = F.coalesce(F.floor(seconds / CALENDAR_STRETCH), F.lit(-(2**62)))
+    blocked = rows.withColumn(BLOCK, stretch)
+    summaries = blocked.groupBy(BLOCK).agg(extreme(value).alias(name))
+    carried = summaries.withColumn(name, extreme(name).over(_earlier(Window.orderBy(BLOCK))))
+    within = extreme(value).over(Window.partitionBy(BLOCK).orderBy(seconds))
+    joined = blocked.join(F.broadcast(carried), BLOCK)
+    return joined.withColumn(name, merge(within, F.col(name))).drop(BLOCK)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()
 ) -> DataFrame:

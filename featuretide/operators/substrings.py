@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import evaluated_once
+from featuretide.session import busy_partitions
 
 MAX_INLINED_NEEDLES = 128
 GRAM_LENGTH = 8
@@ -17,7 +18,8 @@ def containing(
     """One row per pair of a row and a row of ``needles`` whose ``needle`` occurs in its text.
 
     A few needles are tried on each text directly. Many are matched by an equi-join of their
-    first characters with the text's substrings, and then checked in full.
+    first characters with the text's substrings, and then checked in full. A blank or short needle
+    occurs in a large share of the texts, so its matches are salted over all tasks.
     """
     rows = rows.withColumn("_text", evaluated_once(text))
     text = F.col("_text")
@@ -30,8 +32,13 @@ def containing(
     keyed = needles.withColumn("_gram", F.left("needle", F.lit(GRAM_LENGTH)))
     lengths = [row[0] for row in keyed.select(F.length("_gram")).distinct().collect()]
     grams = F.array_distinct(F.concat(*[_substrings(text, length) for length in lengths]))
-    candidates = rows.withColumn("_gram", F.explode(grams)).join(keyed, "_gram")
-    return candidates.where(text.contains(F.col("needle"))).drop("_text", "_gram")
+    is_short = F.length("_gram") < GRAM_LENGTH
+    salts = F.when(is_short, busy_partitions(rows.sparkSession)).otherwise(1)
+    keyed = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    cut = rows.withColumn("_gram", F.explode(grams))
+    cut = cut.withColumn("_salt", F.pmod(F.hash(text), salts))
+    candidates = cut.join(keyed, ["_gram", "_salt"])
+    return candidates.where(text.contains(F.col("needle"))).drop("_text", "_gram", "_salt")
 
 
 def _substrings(text: Column, length: int) -> Column:

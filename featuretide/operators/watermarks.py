@@ -12,25 +12,31 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, filled, record
 from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time, shifted, truncated_seconds, utc_date
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.ordered import greatest_before, running
-from featuretide.operators.windows import window_ends, with_event_time
+from featuretide.operators.ordered import Outline, extreme_so_far, greatest_before, running
+from featuretide.operators.windows import timed, window_ends
 from featuretide.session import materialize
 from featuretide.settings import FeatureSettings, Windowing
 
+# One in so many arrivals is kept to decide where a long log is cut into blocks.
+SAMPLED_ARRIVALS = 256
 
-def with_watermark(events: DataFrame, delay: int, carried: Column | None = None) -> DataFrame:
+
+def with_watermark(
+    events: DataFrame, delay: int, carried: Column | None = None, outline: Outline | None = None
+) -> DataFrame:
     """Add ``newest_before``, the greatest event time that arrived earlier, and the ``watermark``.
 
     ``carried`` is the greatest event time before all of these events, if they continue a log.
     """
-    marked = running(events, "arrival_seq", newest_before=greatest_before("event_time"))
+    newest = greatest_before("event_time")
+    marked = running(events, "arrival_seq", outline=outline, newest_before=newest)
     if carried is not None:
         marked = marked.withColumn("newest_before", F.greatest("newest_before", carried))
     return marked.withColumn("watermark", shifted("newest_before", -delay))
@@ -39,9 +45,14 @@ def with_watermark(events: DataFrame, delay: int, carried: Column | None = None)
 def watermarked(events: DataFrame, delay: int) -> DataFrame:
     """The timed ones among raw events, as ``with_watermark`` marks them.
 
-    The others are dropped last, so that planning the scan needs no time to be parsed.
+    They are read twice. Only the first arrival of a time can raise the watermark, so one aggregate
+    gives both what each block of the log inherits and a sample by which to cut the blocks.
     """
-    return with_watermark(with_event_time(events), delay).where(filled("event_time"))
+    events = timed(events)
+    is_sampled = F.pmod(F.xxhash64("arrival_seq"), F.lit(SAMPLED_ARRIVALS)) == 0
+    times = events.groupBy("event_time", F.when(is_sampled, F.col("arrival_seq")).alias("own"))
+    firsts = materialize(times.agg(F.min("arrival_seq").alias("arrival_seq")).drop("own"))
+    return with_watermark(events, delay, outline=Outline(firsts, firsts.where(is_sampled)))
 
 
 def lateness_seconds() -> Column:
@@ -96,10 +107,11 @@ def deadline_arrivals(events: DataFrame, step: int, deadlines: Sequence[Column])
             *[record(deadline=deadline, first=F.lit(None)) for deadline in deadlines],
         )
     )
-    timeline = moments.where(filled("deadline")).distinct()
-    earliest_from_then_on = F.min("first").over(Window.orderBy(F.desc("deadline")))
-    answered = timeline.withColumn("closing", earliest_from_then_on).where(F.col("first").isNull())
-    return Lookup(materialize(answered.select("deadline", "closing.*")), ["deadline"])
+    timeline = materialize(moments.where(filled("deadline")).distinct())
+    backwards = -F.unix_seconds("deadline")
+    answered = extreme_so_far(timeline, backwards, "first", "closing", greatest=False)
+    closings = answered.where(F.col("first").isNull()).select("deadline", "closing.*")
+    return Lookup(materialize(closings), ["deadline"])
 
 
 def missed_deadline() -> Column:

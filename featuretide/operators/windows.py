@@ -49,6 +49,14 @@ def window_ends(moment: ColumnOrName, windowing: Windowing) -> list[Column]:
     return ends
 
 
+def as_event_window(windowed: DataFrame) -> DataFrame:
+    """Let a stream's watermark close a ``window`` that was made without ``event_window``."""
+    if not windowed.isStreaming:
+        return windowed
+    marks = {**windowed.schema["event_time"].metadata, "spark.timeWindow": True}
+    return windowed.withMetadata("window", marks)
+
+
 def aggregate_per_window(
     windowed: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:

@@ -64,8 +64,7 @@ def feature_job_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def feature_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events wait before they show in each feature, hour by hour."""
-    inputs = Inputs(spark, data_dir)
-    return service.feature_latency(inputs.timed_events(), inputs.categories)
+    return service.feature_latency(Inputs(spark, data_dir).timed_events())
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

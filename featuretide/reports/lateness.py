@@ -13,7 +13,7 @@ from featuretide.functions.columns import constant_rows, fan_out, filled, record
 from featuretide.functions.numbers import or_false, or_zero, ratio_or_zero
 from featuretide.functions.times import floor_time, floored_seconds, shifted, truncated_seconds
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.ordered import greatest_before, running
+from featuretide.operators.ordered import extreme_so_far, greatest_before, running
 from featuretide.operators.ticks import Ticks, so_far
 from featuretide.operators.watermarks import (
     deadline_arrivals,
@@ -220,8 +220,10 @@ def _held_closings(events: DataFrame, size: int, delay: int) -> DataFrame:
             record(moment="window_end", closing=F.lit(None)),
         )
     )
+    moments = timeline.groupBy("moment", F.isnull("closing")).agg(F.max("closing").alias("closing"))
+    seconds = F.unix_seconds("moment")
     return (
-        timeline.withColumn("held_until", F.max("closing").over(Window.orderBy("moment")))
+        extreme_so_far(materialize(moments), seconds, "closing", "held_until", greatest=True)
         .where(F.col("closing").isNull())
         .select(F.col("moment").alias("window_end"), "held_until")
         .distinct()

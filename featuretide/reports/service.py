@@ -48,17 +48,16 @@ def job_health(
     return totals.withColumns({"watermark_lag_seconds": lag, "lag_status": status})
 
 
-def feature_latency(
-    events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
-) -> DataFrame:
+def feature_latency(events: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Per feature and hour of receipt, how long events waited for their windows to be emitted.
 
     An event waits once for each of its sliding windows. ``fresh_share`` is the share of the
     waits that the monitor would still show as green.
     """
     wait = truncated_seconds("received_at", "closed_at")
+    # An event waits equally long whatever its category is.
     per_scope = (
-        file_arrivals(events, categories, settings)
+        file_arrivals(events.withColumn("category", F.lit("")), None, settings)
         .where(is_emitted() & F.col("subject").isNotNull())
         .groupBy("scope", floor_time("received_at", HOUR).alias("received_hour"))
         .agg(
