@@ -13,22 +13,26 @@ from featuretide.jobs.backfill import backfill, training_replay
 from featuretide.jobs.compaction import compact_log
 from featuretide.jobs.correction import correct_features, load_history
 from featuretide.jobs.reach import update_reach
+from featuretide.jobs.restatement import restate_affinity
 from featuretide.jobs.snapshot import load_snapshot
 from featuretide.jobs.study import SNAPSHOT_SIZE, divergence_study
 from featuretide.jobs.validation import validate_records
 from featuretide.models.behaviour import classify_users, cluster_users
 from featuretide.models.engagement import measure_skew_gap, train_ranking
-from featuretide.models.recommendations import recommend
+from featuretide.models.recommendations import TasteSettings, recommend
 from featuretide.operators.windows import timed
 from featuretide.sources.feature_store import FeatureStore
+from featuretide.sources.job_tables import JobTables
 from featuretide.sources.logs import ARRIVAL_SEQ
-from featuretide.sources.schemas import MARKED_EVENTS
 from featuretide.sources.tables import Table
 
 COMMANDS = options.Commands()
 
 LOG = options.required("--log", f"where to publish: {options.A_LOG}")
 STORE = options.required("--store", "folder of the feature store")
+SENT = options.optional("--state", "folder that remembers what was sent; needed for Kafka")
+JOB = options.required("--job-state", "the feature job's STATE, or load-history's OUTPUT")
+REPUBLISH = options.optional("--publish-to", f"also tell the store's readers in {options.A_LOG}")
 SPLIT = options.moment("--split", "learn from the events before this time", required=True)
 
 
@@ -36,25 +40,27 @@ SPLIT = options.moment("--split", "learn from the events before this time", requ
     "publish-events",
     EVENTS,
     LOG,
+    SENT,
     options.number("--partitions", "partitions of a log folder", publish.EVENT_PARTITIONS),
 )
 def publish_events(spark: SparkSession, args: Namespace) -> None:
     """Publish event rows as JSON messages keyed by user."""
     log = options.open_log(spark, args.log, ARRIVAL_SEQ, args.partitions)
-    publish.publish_events(options.events_of(spark, args).read(), log)
+    publish.publish_events(options.events_of(spark, args).read(), options.resuming(log, args.state))
 
 
-@COMMANDS.add("publish-metadata", METADATA, LOG)
+@COMMANDS.add("publish-metadata", METADATA, LOG, SENT)
 def publish_metadata(spark: SparkSession, args: Namespace) -> None:
     """Publish metadata rows as JSON messages keyed by content."""
     changelog = options.metadata_of(spark, args).read()
-    publish.publish_metadata(changelog, options.open_log(spark, args.log))
+    log = options.resuming(options.open_log(spark, args.log), args.state)
+    publish.publish_metadata(changelog, log)
 
 
 @COMMANDS.add("publish-features", STORE, LOG)
 def publish_features(spark: SparkSession, args: Namespace) -> None:
     """Publish a store's windows as upsert messages, each key's in the order of its windows."""
-    history = FeatureStore(spark, args.store).history()
+    history = FeatureStore(spark, args.store).revised_history()
     publish.publish_features(history, options.open_log(spark, args.log))
 
 
@@ -101,30 +107,42 @@ def training_data(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("load-history", EVENTS, METADATA, OUTPUT, *WINDOWS)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Set up a feature store and its late-event table as if past events had been streamed."""
-    events, categories = options.events_of(spark, args).read(), options.categories_of(spark, args)
-    load_history(events, categories, args.output, options.settings_of(args))
+    events, metadata = options.events_of(spark, args), options.metadata_of(spark, args)
+    load_history(events.read(), metadata.read(), args.output, options.settings_of(args))
 
 
 @COMMANDS.add(
     "correct",
     STORE,
-    options.required("--late-events", "route-late's OUTPUT/late or the feature job's STATE/events"),
-    EVENTS,
-    METADATA,
+    JOB,
+    options.optional("--events", "table of decoded events; needed for a loaded history"),
+    REPUBLISH,
     *DAYS,
     *WINDOWS,
 )
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Recompute the stored windows that lost late events, and print how many there were."""
-    repairs = correct_features(
+    store, tables = FeatureStore(spark, args.store), JobTables(spark, args.job_state)
+    events = options.events_of(spark, args).read() if args.events else None
+    days, settings = options.days_of(args), options.settings_of(args)
+    repairs = correct_features(store, tables, events, days, settings)
+    if args.publish_to:
+        publish.publish_corrections(store, options.open_log(spark, args.publish_to))
+    repairs.groupBy("feature_name", "action").count().show(truncate=False)
+
+
+@COMMANDS.add("restate", STORE, JOB, EVENTS, METADATA, REPUBLISH, *WINDOWS)
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Restate the affinity history with the current categories, and print what changed."""
+    changes = restate_affinity(
         FeatureStore(spark, args.store),
-        spark.read.schema(MARKED_EVENTS).parquet(args.late_events),
+        JobTables(spark, args.job_state).categories,
         options.events_of(spark, args).read(),
-        options.categories_of(spark, args),
-        options.days_of(args),
+        options.metadata_of(spark, args).read(),
+        options.open_log(spark, args.publish_to) if args.publish_to else None,
         options.settings_of(args),
     )
-    repairs.groupBy("feature_name", "action").count().show(truncate=False)
+    changes.groupBy("action").count().show(truncate=False)
 
 
 @COMMANDS.add(
@@ -201,7 +219,16 @@ def user_types(spark: SparkSession, args: Namespace) -> None:
     users.write.parquet(f"{args.output}/users")
 
 
-@COMMANDS.add("recommend", EVENTS, OUTPUT, SPLIT, options.number("--size", "items per user", 10))
+@COMMANDS.add(
+    "recommend",
+    EVENTS,
+    OUTPUT,
+    SPLIT,
+    options.number("--size", "items per user", 10),
+    options.number("--segments", "groups of users that share a list", TasteSettings.segments),
+    options.number("--blocks", "parallel blocks of the factorization", TasteSettings.blocks),
+)
 def recommendations(spark: SparkSession, args: Namespace) -> None:
     """Recommend items that each user has not met yet."""
-    recommend(timed(options.events_of(spark, args).read()), args.split, args.output, args.size)
+    events = timed(options.events_of(spark, args).read())
+    recommend(events, args.split, args.output, args.size, TasteSettings(args.segments, args.blocks))

@@ -22,6 +22,7 @@ from featuretide.sources.logs import (
     KafkaLog,
     MessageLog,
     MessageSource,
+    ResumingLog,
 )
 from featuretide.sources.tables import Table
 
@@ -136,6 +137,15 @@ def open_log(
     return KafkaLog(spark, servers, topic, position, dict(parse_qsl(address.query)))
 
 
+def resuming(log: MessageLog, state: str | None) -> MessageLog:
+    """A log to which a growing table can be published again without doubling its messages."""
+    if not isinstance(log, KafkaLog):
+        return log
+    if state is None:
+        raise ValueError("publishing to Kafka needs --state, to remember what has been sent")
+    return ResumingLog(log, state)
+
+
 def open_source(spark: SparkSession, location: str, table: str) -> MessageSource:
     """The messages at a location, which have the schema of the named standard table."""
     if location.rstrip("/").endswith(".parquet"):

@@ -9,15 +9,15 @@ from argparse import Namespace
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.cli import options
 from featuretide.cli.options import EVENTS, FEATURE_LOG, METADATA, OUTPUT, SOURCE, WINDOWS
 from featuretide.functions.freshness import SLOW_SECONDS, STALE_SECONDS
 from featuretide.settings import HOUR, Windowing
+from featuretide.sources.folders import Folder
 from featuretide.sources.logs import KafkaLog, MessageSource
 from featuretide.sources.messages import decode_features
-from featuretide.sources.tables import Table
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
 from featuretide.streaming.chain import ChainJob
@@ -28,7 +28,7 @@ from featuretide.streaming.late import LateEventCounter, LateEventRouter
 from featuretide.streaming.live_features import EngagementJob, LiveAffinityJob, UserFeatureJob
 from featuretide.streaming.monitor import MonitorJob
 from featuretide.streaming.progress import ProgressLog
-from featuretide.streaming.replay import Replay
+from featuretide.streaming.replay import Replay, batch_bytes
 from featuretide.streaming.serving import FeatureLookupJob
 
 COMMANDS = options.Commands()
@@ -37,8 +37,9 @@ STATE = options.required("--state", "folder for checkpoints; reuse it to resume"
 FOLLOW = options.optional(
     "--follow", "keep running, with a micro-batch at this interval", type=float, metavar="SECONDS"
 )
-REPLAY = options.switch("--replay", "take a large or unordered table in ordered, bounded slices")
+REPLAY = options.switch("--replay", "take the input in ordered slices, as any large backlog is")
 RESUMABLE = (OUTPUT, STATE, FOLLOW)
+STEP = options.number("--step", "most seconds of receipt per step of the watermark", HOUR)
 HOURLY = options.number("--window", "seconds in a window", HOUR)
 
 
@@ -50,21 +51,40 @@ def _run(job: StreamJob, args: Namespace, between: Callable[[], object] = lambda
         between()
 
 
+def _bounded(spark: SparkSession, source: MessageSource) -> DataFrame:
+    return source.stream(batch_bytes(spark))
+
+
 class _Arrivals:
-    """Events for a job that needs them in order: as they come, or with ``--replay`` in slices."""
+    """Events for a job that needs them in order, in micro-batches of bounded size.
+
+    A limit on a file stream would split a backlog by file time and not by log order. Files are
+    therefore taken as they come only if they fit one micro-batch at the job's first start, and
+    else in slices from then on. A topic is limited by offsets.
+    """
 
-    def __init__(self, source: MessageSource, args: Namespace, state: str) -> None:
+    def __init__(
+        self, source: MessageSource, args: Namespace, state: str, step: int | None = None
+    ) -> None:
+        spark, slices = source.spark, f"{state}/replay"
         self._args = args
         self._replay = None
-        if args.replay:
-            if args.follow or not isinstance(source, Table):
-                raise ValueError("--replay is for a table, and excludes --follow")
-            self._replay = Replay([source], "arrival_seq", folder=f"{state}/replay")
+        if isinstance(source, KafkaLog):
+            if args.replay:
+                raise ValueError("--replay is for files")
+            self.rows = _bounded(spark, source)
+            return
+        if Folder(spark, f"{state}/checkpoints").exists():
+            is_sliced = Folder(spark, slices).exists()
+        else:
+            is_sliced = args.replay or step or source.size_in_bytes() > batch_bytes(spark)
+        if is_sliced:
+            self._replay = Replay([source], "arrival_seq", folder=slices, step=step)
         self.rows = self._replay.streams()[0] if self._replay else source.stream()
 
     def feed(self, job: StreamJob, between: Callable[[], object] = lambda: None) -> None:
         if self._replay:
-            self._replay.feed(job, between)
+            self._replay.feed(job, between, self._args.follow)
         else:
             _run(job, self._args, between)
 
@@ -109,7 +129,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("monitor", SOURCE, *RESUMABLE, options.AS_OF)
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Follow a feature changelog; keep the latest values and the health and freshness panels."""
-    messages = options.open_source(spark, args.source, "feature_messages").stream()
+    messages = _bounded(spark, options.open_source(spark, args.source, "feature_messages"))
     job = MonitorJob(decode_features(messages), args.output, args.state, args.as_of)
     _run(job, args, job.refresh_panels)
 
@@ -117,7 +137,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("chain", EVENTS, METADATA, OUTPUT, FOLLOW, REPLAY, options.AS_OF, *WINDOWS)
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Run publisher, feature job and monitor together, joined only by their logs."""
-    arrivals = _Arrivals(options.events_of(spark, args), args, args.output)
+    arrivals = _Arrivals(options.events_of(spark, args), args, f"{args.output}/state")
     metadata = options.metadata_of(spark, args).read()
     job = ChainJob(arrivals.rows, metadata, args.output, options.settings_of(args), args.as_of)
     arrivals.feed(job, job.monitor.refresh_panels)
@@ -126,14 +146,14 @@ def chain(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("ingest", SOURCE, *RESUMABLE)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode raw event messages into a table by event date, and quarantine the bad ones."""
-    messages = options.open_source(spark, args.source, "event_messages").stream()
+    messages = _bounded(spark, options.open_source(spark, args.source, "event_messages"))
     _run(IngestJob(messages, args.output, args.state), args)
 
 
 @COMMANDS.add("catalog", SOURCE, *RESUMABLE)
 def catalog(spark: SparkSession, args: Namespace) -> None:
     """Keep the current record of every content item from raw metadata messages."""
-    messages = options.open_source(spark, args.source, "metadata_messages").stream()
+    messages = _bounded(spark, options.open_source(spark, args.source, "metadata_messages"))
     _run(CatalogJob(messages, args.output, args.state), args)
 
 
@@ -156,14 +176,14 @@ def count_late(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("live-users", EVENTS, *RESUMABLE, HOURLY)
 def live_users(spark: SparkSession, args: Namespace) -> None:
     """Keep click rate and dwell time current in open windows, revising them for late events."""
-    events = options.events_of(spark, args).stream()
+    events = _bounded(spark, options.events_of(spark, args))
     _run(UserFeatureJob(events, args.output, args.state, Windowing.tumbling(args.window)), args)
 
 
-@COMMANDS.add("live-engagement", EVENTS, *RESUMABLE, REPLAY, *WINDOWS)
+@COMMANDS.add("live-engagement", EVENTS, *RESUMABLE, STEP, *WINDOWS)
 def live_engagement(spark: SparkSession, args: Namespace) -> None:
     """Append sliding engagement rates under a watermark that moves between micro-batches."""
-    arrivals = _Arrivals(options.events_of(spark, args), args, args.state)
+    arrivals = _Arrivals(options.events_of(spark, args), args, args.state, args.step)
     settings = options.settings_of(args)
     arrivals.feed(EngagementJob(arrivals.rows, args.output, args.state, settings))
 
@@ -180,7 +200,7 @@ def live_affinity(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("serve", SOURCE, FEATURE_LOG, *RESUMABLE)
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Attach the stored user and content features to each incoming event."""
-    messages = options.open_source(spark, args.source, "event_messages").stream()
+    messages = _bounded(spark, options.open_source(spark, args.source, "event_messages"))
     feature_log = options.feature_log_of(spark, args).read()
     _run(FeatureLookupJob(messages, feature_log, args.output, args.state), args)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName, evaluated_once, record
+from featuretide.functions.columns import ColumnOrName, evaluated_once
 
 PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -15,20 +17,36 @@ PARSER_OPTIONS = {
 
 EMPTY_OBJECT = r"\A\s*\{\s*\}\s*\z"
 
+# The parser refuses numbers from about this length on.
+LONG_NUMBER = 900
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_SHORT_NUMBER = rf"[\d-][\d.eE+-]{{0,{LONG_NUMBER}}}+(?![\d.eE+-])"
+
+# Each matches the text up to the next such number outside a string, and then that number.
+NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+NEXT_LONG_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_NUMBER})*+)({_NUMBER})'
+
+# How the parser spells a number that it may not have kept as it was written.
+RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
-def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+
+def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: str) -> DataFrame:
     """Add the struct ``name``, which is null unless ``text`` is exactly one JSON object.
 
     ``from_json`` stops at the end of the first value, so it accepts trailing garbage. The text
     is therefore parsed as the first element of an array whose second element holds the text's
     own hash: that seal is reached only if nothing stands in between.
 
-    ``fields`` is a DDL list of string and variant fields. Those take any JSON value, so that
-    every error that remains is one of syntax.
+    All fields are strings. Those take any JSON value, so that every error is one of syntax.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    schema = f"parts array<struct<{fields}, _seal string>>, broken string"
+    quoted = F.regexp_replace(text, NEXT_LONG_NUMBER, '$1"$2"')
+    readable = F.when(F.octet_length(text) > LONG_NUMBER, quoted).otherwise(F.col(text))
+    sealed = F.concat(F.lit('{"parts":['), readable, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    typed = ", ".join(f"{field} string" for field in fields)
+    schema = f"parts array<struct<{typed}, _seal string>>, broken string"
     parts = F.col(f"{name}.parts")
     intact = (
         F.col(f"{name}.broken").isNull() & (F.size(parts) == 2) & (F.get(parts, 1)["_seal"] == seal)
@@ -37,11 +55,31 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     return parsed.withColumn(name, evaluated_once(F.when(intact, F.get(parts, 0))))
 
 
-def json_int(value: Column) -> Column:
-    """A variant that was written as a JSON integer within 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+def json_text(text: str, name: str, field: str) -> Column:
+    """A field of ``with_json_object``, with a number exactly as it was written.
+
+    Only the rare rows whose value could be a respelled number are parsed a second time.
+    """
+    value = F.col(name)[field]
+    return F.when(value.rlike(RESPELLED), _reparsed(text, field, '"$2"')).otherwise(value)
+
+
+def json_int(text: str, name: str, field: str) -> Column:
+    """A field of ``with_json_object`` that was written as an integer within 32 bits, else null.
+
+    Only the rare rows that could hold the same digits as a string are parsed a second time.
+    """
+    value, raw = F.col(name)[field], F.col(text)
+    may_be_text = raw.contains(F.concat(F.lit('"'), value, F.lit('"'))) | raw.contains("\\u00")
+    is_number = F.when(may_be_text, _reparsed(text, field, "null").isNull()).otherwise(True)
+    return F.when(value.rlike(r"\A-?\d+\z"), F.when(is_number, value.try_cast("int")))
+
+
+def to_json_object(fields: ColumnOrName) -> Column:
+    """A struct as a JSON object with exactly its fields, nulls written out."""
+    return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
-def to_json_object(**fields: ColumnOrName) -> Column:
-    """A JSON object with exactly these fields, nulls written out."""
-    return F.to_json(record(**fields), {"ignoreNullFields": "false"})
+def _reparsed(text: str, field: str, in_place_of_numbers: str) -> Column:
+    changed = F.regexp_replace(text, NEXT_NUMBER, f"$1{in_place_of_numbers}")
+    return F.from_json(changed, f"{field} string")[field]

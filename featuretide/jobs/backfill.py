@@ -27,9 +27,9 @@ def backfill(
 ) -> DataFrame:
     """Recompute the features from every raw event timed before the cutoff, however late it came.
 
-    ``output/features`` is partitioned by the day on which a window starts; a run replaces its
-    own days and leaves the others. ``output/untimed`` gets the events of those days that have no
-    readable time, by day of receipt. Returns the whole feature table.
+    ``output/features`` is partitioned by the day on which a window starts; a run replaces all
+    its own days, also those it has no row for, and leaves the others. ``output/untimed`` gets the
+    events of those days that have no readable time, by day of receipt. Returns the feature table.
 
     Every task writes a file per day, so a long history is best done a few days at a time.
     """
@@ -37,7 +37,7 @@ def backfill(
     untimed = with_event_time(events.where(days.hold("received_at"))).where("event_time is null")
     schema = f"{TABLES['user_events']}, received_date date"
     PartitionedTable(spark, f"{output}/untimed", schema, "received_date").replace(
-        untimed.withColumn("received_date", utc_date("received_at")).hint("rebalance")
+        untimed.withColumn("received_date", utc_date("received_at")).hint("rebalance"), days
     )
 
     counted = timed(events.where(days.may_hold_raw(settings.longest_window)))
@@ -46,7 +46,7 @@ def backfill(
     features = compute_features(counted, categories, settings).where(days.hold("window_start"))
     schema = f"{FEATURE_ROWS}, window_date date"
     table = PartitionedTable(spark, f"{output}/features", schema, "window_date")
-    table.replace(features.withColumn("window_date", utc_date("window_start")))
+    table.replace(features.withColumn("window_date", utc_date("window_start")), days)
     return table.read()
 
 
@@ -61,15 +61,31 @@ def training_replay(
     """Write training features that equal what the stream served, partitioned by ``period_date``.
 
     The windows that reach the end of their period are left out, since they depend on events of
-    the next one. A run replaces the periods that begin within ``days``; the watermark always
-    runs over all of the raw events. Returns the whole table.
+    the next one. A run replaces the periods that begin within ``days``; the watermark is that of
+    all the raw events. Returns the whole table.
     """
     period = period_days * DAY
     counted = timed(events.where(days.may_hold_raw(overhang=period - DAY)))
-    replayed = replay_features(counted, categories, settings, log=timed(events))
+    log = _deciding_events(events, days, period - DAY + settings.delay)
+    replayed = replay_features(counted, categories, settings, log)
     dated = replayed.withColumn("period_start", floor_time("window_start", period))
     inside = days.hold("period_start") & (F.col("window_end") < shifted("period_start", period))
     schema = f"{FEATURE_ROWS}, period_date date"
     table = PartitionedTable(events.sparkSession, output, schema, "period_date")
-    table.replace(dated.where(inside).withColumn("period_date", utc_date("period_start")))
+    table.replace(dated.where(inside).withColumn("period_date", utc_date("period_start")), days)
     return table.read()
+
+
+def _deciding_events(events: DataFrame, days: Days, overhang: int) -> DataFrame:
+    """The timed events that decide how the windows of these days close, found by pushed filters.
+
+    An earlier time closes none of them. A time beyond the overhang closes them all, which matters
+    if it arrived among the days' own events; of the rest, it is enough to know that there is one.
+    """
+    near = events.where(days.may_hold_raw(overhang))
+    if days.last is None:
+        return timed(near)
+    beyond = events.where(~Days(last=days.last).may_hold_raw(overhang))
+    premature = beyond.where(F.col("arrival_seq") < near.agg(F.max("arrival_seq")).first()[0])
+    witness = [row.arrival_seq for row in timed(beyond).select("arrival_seq").take(1)]
+    return timed(near.union(premature).union(beyond.where(F.col("arrival_seq").isin(witness))))

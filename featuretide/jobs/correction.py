@@ -7,67 +7,53 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.columns import filled
 from featuretide.functions.measures import TOTALS
+from featuretide.jobs.snapshot import logged_snapshot
 from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import GROUP, file_events, replay_features, to_feature_rows
 from featuretide.operators.lookup import Lookup
+from featuretide.operators.metadata import FROM_RESTATEMENT, category_lookup, with_category
 from featuretide.operators.watermarks import has_closed, watermarked, with_routing
 from featuretide.operators.windows import timed
 from featuretide.session import materialize
 from featuretide.settings import DEFAULTS, FeatureSettings
 from featuretide.sources.feature_store import WINDOW_KEY, FeatureStore
-from featuretide.sources.outputs import BatchTable
-from featuretide.sources.schemas import ROUTED_EVENTS
+from featuretide.sources.job_tables import JobTables
 
 
 def load_history(
-    events: DataFrame, categories: Lookup, output: str, settings: FeatureSettings = DEFAULTS
-) -> tuple[FeatureStore, DataFrame]:
-    """Set up a feature store and its late-event table as if the raw events had been streamed."""
+    events: DataFrame, metadata: DataFrame, output: str, settings: FeatureSettings = DEFAULTS
+) -> tuple[FeatureStore, JobTables]:
+    """Set up a store, its late events and its categories as if raw events had been streamed.
+
+    Further stretches of history, newer or older, can be added; they keep the first categories.
+    """
     spark = events.sparkSession
-    store = FeatureStore(spark, f"{output}/store")
-    store.add(replay_features(timed(events), categories, settings))
-    late = BatchTable(spark, f"{output}/late", ROUTED_EVENTS, ["event_date"])
-    marked = watermarked(events, settings.delay)
-    late.append(with_routing(marked, settings).where(F.col("is_late")))
-    return store, late.read_last()
+    store, tables = FeatureStore(spark, f"{output}/store"), JobTables(spark, output, events)
+    tables.categories.append(logged_snapshot(metadata), batch=0)
+    categories = category_lookup(tables.categories.read_last())
+    store.add(replay_features(timed(events), categories, settings), keep_older=True)
+    routed = with_routing(watermarked(events, settings.delay), settings)
+    tables.late.append(with_category(routed.where(F.col("is_late")), categories))
+    return store, tables
 
 
 def correct_features(
     store: FeatureStore,
-    late_events: DataFrame,
-    events: DataFrame,
-    categories: Lookup,
+    tables: JobTables,
+    raw_events: DataFrame | None = None,
     days: Days = ALL_DAYS,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Recompute the windows of ``days`` that late events missed, and merge them into the store.
 
-    ``late_events`` carry the ``event_time`` and the ``watermark`` that they met, and only say
-    which windows are affected. A ratio can't be patched, so those are counted again from the raw
-    ``events``. Only rows that differ from the stored ones are written, which makes a second run
-    write nothing. Returns every affected window with its old and its new value.
+    The job's late events only say which windows are affected. A ratio can't be patched, so those
+    are counted again: from the job's own event log, or for a loaded history from ``raw_events``.
+    Either way an event keeps the category that the store has it under, and never counts twice.
+
+    Only rows that differ from the stored ones are written, which makes a second run write
+    nothing. Returns every affected window with its old and its new value.
     """
-    late_events = late_events.where(days.hold("event_time", settings.longest_window))
-    missed = file_events(late_events.drop("category"), categories, settings)
-    affected = materialize(
-        missed.where(has_closed(F.col("window.end")) & days.hold("window.start"))
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("late_events"))
-    )
-    candidates = timed(events.where(days.may_hold_raw(settings.longest_window)))
-    recounted = (
-        Lookup(affected, GROUP)
-        .attach(file_events(candidates, categories, settings))
-        .where(filled("late_events"))
-        .groupBy(*GROUP, "late_events")
-        .agg(*TOTALS.aggregates())
-    )
-    stored = store.history().where(days.hold("window_start"))
-    stored = stored.select(*WINDOW_KEY, F.struct("value", "computed_at").alias("stored"))
-    recomputed = to_feature_rows(recounted, TOTALS).select(
-        *WINDOW_KEY, "window_end", "feature_name", "value", "computed_at", "late_events"
-    )
-    repairs = materialize(recomputed.join(stored, WINDOW_KEY, "left"))
+    repairs = materialize(plan_repairs(store, tables, raw_events, days, settings))
     changes = repairs.where(~F.col("stored").eqNullSafe(F.struct("value", "computed_at")))
     if not changes.isEmpty():
         store.correct(changes)
@@ -80,3 +66,45 @@ def correct_features(
         "computed_at",
         F.when(F.col("stored").isNull(), "insert").otherwise("update").alias("action"),
     )
+
+
+def affected_windows(
+    tables: JobTables, categories: Lookup | None, days: Days, settings: FeatureSettings
+) -> DataFrame:
+    """Each subject and window of these days with the number of ``late_events`` that it missed."""
+    late = tables.late.read().where(days.hold_date("event_date", settings.longest_window))
+    missed = file_events(late, categories, settings).where(has_closed(F.col("window.end")))
+    groups = missed.where(days.hold("window.start")).groupBy(*GROUP)
+    return groups.agg(F.count("*").alias("late_events"))
+
+
+def plan_repairs(
+    store: FeatureStore,
+    tables: JobTables,
+    raw_events: DataFrame | None,
+    days: Days,
+    settings: FeatureSettings,
+) -> DataFrame:
+    """The affected windows counted anew, each beside what is ``stored``. Reads only these days."""
+    has_log, snapshot = tables.events.last_batch() is not None, tables.categories.read_last()
+    if has_log:
+        events = tables.events.read().where(days.hold_date("event_date", settings.longest_window))
+    elif raw_events is not None:
+        events = timed(raw_events.where(days.may_hold_raw(settings.longest_window)))
+    else:
+        raise ValueError("the job has no event log, so the raw events must be given")
+    # Logged events carry their category, which holds until the history is restated.
+    is_as_logged = has_log and snapshot.where(F.col("source") == FROM_RESTATEMENT).isEmpty()
+    categories = None if is_as_logged else category_lookup(snapshot)
+    recounted = (
+        Lookup(materialize(affected_windows(tables, categories, days, settings)), GROUP)
+        .attach(file_events(events, categories, settings))
+        .where(filled("late_events"))
+        .groupBy(*GROUP, "late_events")
+        .agg(*TOTALS.aggregates())
+    )
+    recomputed = to_feature_rows(recounted, TOTALS).select(
+        *WINDOW_KEY, "window_end", "feature_name", "value", "computed_at", "late_events"
+    )
+    stored = F.struct("value", "computed_at").alias("stored")
+    return recomputed.join(store.history(days).select(*WINDOW_KEY, stored), WINDOW_KEY, "left")

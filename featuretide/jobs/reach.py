@@ -16,5 +16,5 @@ def update_reach(events: DataFrame, output: str, days: Days = ALL_DAYS) -> DataF
     A daily run thus adds one day and never needs the earlier events again.
     """
     table = PartitionedTable(events.sparkSession, output, REACH_SUMMARIES, "event_date")
-    table.replace(reach_summaries(timed(events.where(days.may_hold_raw()))))
+    table.replace(reach_summaries(timed(events.where(days.may_hold_raw()))), days)
     return content_reach(table.read())

@@ -14,7 +14,7 @@ from featuretide.operators.ordered import first_rows
 from featuretide.reports.divergence import latest_divergence
 from featuretide.settings import DEFAULTS, FeatureSettings
 from featuretide.sources.messages import decode_events, is_accepted
-from featuretide.sources.schemas import EVENT_MESSAGES
+from featuretide.sources.schemas import EVENT_MESSAGES, positioned_like
 
 SNAPSHOT_SIZE = 10_000
 EXPORT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -26,7 +26,8 @@ def export_snapshot(messages: DataFrame, output: str, size: int = SNAPSHOT_SIZE)
     An existing export is never overwritten.
     """
     first_rows(messages, "arrival_seq", size).write.options(**EXPORT_OPTIONS).json(output)
-    return messages.sparkSession.read.schema(EVENT_MESSAGES).options(**EXPORT_OPTIONS).json(output)
+    schema = positioned_like(EVENT_MESSAGES, messages)
+    return messages.sparkSession.read.schema(schema).options(**EXPORT_OPTIONS).json(output)
 
 
 def divergence_study(

@@ -5,14 +5,22 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featuretide.functions.times import instant
 from featuretide.jobs import backfill
 from featuretide.jobs.correction import correct_features, load_history
+from featuretide.jobs.restatement import restate_affinity
+from featuretide.jobs.snapshot import logged_snapshot
 from featuretide.jobs.study import SNAPSHOT_SIZE, divergence_study
-from featuretide.operators.features import compare_features
-from featuretide.plans.inputs import AS_OF, LAST_MIDNIGHT, Inputs
+from featuretide.operators.features import CATEGORY_AFFINITY, compare_features, compute_features
+from featuretide.operators.metadata import category_lookup
+from featuretide.plans.inputs import AS_OF, LAST_MIDNIGHT, PERIOD_START, Inputs
 from featuretide.reports import divergence
 from featuretide.session import new_workspace
+from featuretide.sources.feature_store import FeatureStore
+from featuretide.sources.job_tables import JobTables
+from featuretide.sources.logs import FolderLog
 
 BACKFILL_CUTOFF = AS_OF - timedelta(hours=1)
 
@@ -46,8 +54,21 @@ def daily_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stream's history into a store, then repair the windows that lost late events."""
     inputs = Inputs(spark, data_dir)
     events = inputs.read("user_events")
-    store, late = load_history(events, inputs.categories, new_workspace(spark, "history"))
-    return correct_features(store, late, events, inputs.categories)
+    metadata, output = inputs.read("content_metadata"), new_workspace(spark, "history")
+    return correct_features(*load_history(events, metadata, output), events)
+
+
+def affinity_restatement(
+    spark: SparkSession, data_dir: str, built_at: datetime = PERIOD_START
+) -> DataFrame:
+    """Restate an affinity history that was built with older categories; return what changed."""
+    inputs, root = Inputs(spark, data_dir), new_workspace(spark, "restatement")
+    events, metadata = inputs.read("user_events"), inputs.read("content_metadata")
+    store, snapshots = FeatureStore(spark, f"{root}/store"), JobTables(spark, root).categories
+    snapshots.append(logged_snapshot(metadata.where(F.col("received_at") <= instant(built_at))))
+    categories = category_lookup(snapshots.read_last())
+    store.add(compute_features(inputs.timed_events(), categories, features=[CATEGORY_AFFINITY]))
+    return restate_affinity(store, snapshots, events, metadata, FolderLog(spark, f"{root}/log"))
 
 
 def batch_stream_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,23 @@ SELECT window_start, count(b.place)::INTEGER AS batch_items,
     count(b.place + s.place)::INTEGER AS shared_items,
     (count(*) FILTER (b.place = s.place))::INTEGER AS same_places
 FROM b FULL JOIN s USING (window_start, content_id) GROUP BY ALL"""
+
+AFFINITY_RESTATEMENT = f"""{with_features()},
+early AS (
+    SELECT content_id, arg_max(named_category, log_offset) AS early_category FROM records
+    WHERE received_at <= TIMESTAMP '2025-03-10' GROUP BY ALL),
+scores AS (
+    SELECT is_new, user_id || ':' || if(is_new, category, coalesce(early_category, 'Unknown'))
+            || ':category_affinity' AS entity_id,
+        window_start, count(*) AS score, max(event_time) AS newest
+    FROM (SELECT *, unnest([false, true]) AS is_new FROM minutes LEFT JOIN early USING (content_id))
+    WHERE user_id IS NOT NULL GROUP BY ALL),
+served AS (
+    FROM scores QUALIFY window_start = max(window_start) OVER (PARTITION BY is_new, entity_id))
+SELECT entity_id,
+    CASE WHEN was.score IS NULL THEN 'insert' WHEN now.score IS NULL THEN 'delete'
+         ELSE 'update' END AS action,
+    was.window_start AS old_window_start, was.score AS old_score, now.window_start, now.score,
+    strftime(now.newest, '%Y-%m-%d %H:%M:%S') AS computed_at
+FROM (FROM served WHERE NOT is_new) was FULL JOIN (FROM served WHERE is_new) now USING (entity_id)
+WHERE was.score IS DISTINCT FROM now.score OR was.newest IS DISTINCT FROM now.newest"""

@@ -11,18 +11,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.functions.numbers import or_zero, parse_number
 from featuretide.functions.times import instant
+from featuretide.jobs.correction import correct_features
+from featuretide.jobs.publish import EVENT_PARTITIONS, publish_corrections
 from featuretide.operators.latest import last_per_key
 from featuretide.plans.inputs import AS_OF, Inputs
 from featuretide.reports import monitor
 from featuretide.session import new_workspace
-from featuretide.sources.logs import FolderLog, MessageLog
+from featuretide.settings import DAY
+from featuretide.sources.logs import ARRIVAL_SEQ, FolderLog, MessageLog, MessageSource
 from featuretide.sources.messages import FEATURE_COLUMNS, decode_features
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
 from featuretide.streaming.chain import ChainJob
 from featuretide.streaming.features import FeatureJob
 from featuretide.streaming.ingest import IngestJob
+from featuretide.streaming.job import Stage, StreamJob
 from featuretide.streaming.late import LateEventCounter, LateEventRouter
 from featuretide.streaming.live_features import EngagementJob, LiveAffinityJob, UserFeatureJob
 from featuretide.streaming.monitor import MonitorJob
@@ -50,12 +55,16 @@ def _in_arrival_order(
 
 
 def _feature_job(
-    messages: DataFrame, data_dir: str, root: str, publish_to: MessageLog | None = None
+    messages: DataFrame,
+    data_dir: str,
+    root: str,
+    publish_to: MessageLog | None = None,
+    metadata: MessageSource | None = None,
 ) -> FeatureJob:
     inputs = Inputs(messages.sparkSession, data_dir)
     return FeatureJob(
         messages,
-        inputs.table("metadata_messages"),
+        metadata or inputs.table("metadata_messages"),
         sink=f"{root}/store",
         state=f"{root}/state",
         default_categories=inputs.read("default_categories"),
@@ -108,16 +117,53 @@ def feature_job_on_broker(
 ) -> DataFrame:
     """Keep the feature job running while events arrive, and return its topic after compaction.
 
-    The feature topic is a log folder unless another one, such as a ``KafkaLog``, is given.
+    The messages are published by key into a log of three partitions, which the job follows. The
+    feature topic is a log folder too, unless another one, such as a ``KafkaLog``, is given.
     """
     replay, messages = _in_arrival_order(spark, data_dir, "event_messages", slices)
     root = new_workspace(spark, "topics")
     topic = topic or FolderLog(spark, f"{root}/features")
-    replay.feed(_feature_job(messages, data_dir, root, publish_to=topic))
+    events = FolderLog(spark, f"{root}/events", ARRIVAL_SEQ, EVENT_PARTITIONS)
+    producer = Stage("produce", messages, lambda rows, _: events.publish(rows))
+    job = _feature_job(events.stream(), data_dir, root, publish_to=topic)
+    replay.feed(StreamJob(spark, job.state, producer, *job.stages))
     compacted = last_per_key(topic.read(), ["message_key"], "log_offset")
     return decode_features(compacted).select("message_key", *FEATURE_COLUMNS)
 
 
+def correct_publish_monitor(
+    spark: SparkSession, data_dir: str, frozen_at: datetime = AS_OF, slices: int = 1
+) -> DataFrame:
+    """Stream, correct and republish; return what the monitor showed before and shows after.
+
+    The job starts with the metadata received by ``frozen_at``. The rest arrives before the
+    correction, which nevertheless keeps to the job's categories.
+    """
+    root, metadata = new_workspace(spark, "loop"), Inputs(spark, data_dir).read("metadata_messages")
+    catalog, topic = FolderLog(spark, f"{root}/metadata"), FolderLog(spark, f"{root}/features")
+    catalog.publish(metadata.where(F.col("received_at") <= instant(frozen_at)))
+    replay, messages = _in_arrival_order(spark, data_dir, "event_messages", slices)
+    job = _feature_job(messages, data_dir, root, publish_to=topic, metadata=catalog)
+    replay.feed(job)
+
+    records = decode_features(topic.stream(batch_bytes(spark)))
+    watcher = MonitorJob(records, f"{root}/monitor", job.state, frozen_at)
+
+    def shown() -> DataFrame:
+        watcher.run_available()
+        return watcher.tables.latest.read().withColumn("value", parse_number("feature_value"))
+
+    before = shown().selectExpr("entity_id", "value stream_value", "computed_at stream_computed_at")
+    catalog.publish(metadata)
+    repaired = correct_features(job.store, job.intake).groupBy("entity_id").count()
+    publish_corrections(job.store, topic)
+    totals = job.store.history().groupBy("entity_id").agg(F.sum("value").alias("history_total"))
+    after = shown().select("entity_id", "feature_name", "value", "computed_at")
+    for figures in (before, repaired.withColumnRenamed("count", "corrected_windows"), totals):
+        after = after.join(figures, "entity_id", "left")
+    return after.withColumn("corrected_windows", or_zero("corrected_windows"))
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
     """The feature job's throughput, backlog and watermark lag, per stage and micro-batch."""
     replay, messages = _in_arrival_order(spark, data_dir, "event_messages", slices)
@@ -180,10 +226,13 @@ def stream_hourly_user_features(spark: SparkSession, data_dir: str) -> DataFrame
     return job.features.read()
 
 
-def stream_engagement_rate(spark: SparkSession, data_dir: str, slices: int = 2) -> DataFrame:
-    """Stream the sliding engagement rate with a watermark that advances in steps."""
-    replay, events = _in_arrival_order(spark, data_dir, "user_events", slices)
-    job = EngagementJob(events, *_output_and_state(spark, "engagement"))
+def stream_engagement_rate(spark: SparkSession, data_dir: str, step: int = DAY) -> DataFrame:
+    """Stream the sliding engagement rate with a watermark that advances in steps.
+
+    It advances once per ``step`` seconds of receipt, whatever the size of the data or the cluster.
+    """
+    replay = Replay([Inputs(spark, data_dir).table("user_events")], "arrival_seq", step=step)
+    job = EngagementJob(*replay.streams(), *_output_and_state(spark, "engagement"))
     replay.feed(job)
     return job.rates.read()
 
@@ -192,7 +241,7 @@ def stream_affinity_live_metadata(spark: SparkSession, data_dir: str, slices: in
     """Join live events with live metadata changes, and keep hourly category affinity current."""
     inputs = Inputs(spark, data_dir)
     tables = [inputs.table("content_metadata"), inputs.table("user_events")]
-    replay = Replay(tables, F.unix_micros("received_at"), slices)
+    replay = Replay(tables, "received_at", slices)
     metadata, events = replay.streams()
     job = LiveAffinityJob(events, metadata, *_output_and_state(spark, "affinity"))
     replay.feed(job)
@@ -212,7 +261,7 @@ def stream_staleness_alerts(
 ) -> DataFrame:
     """Raise an alert when a key is silent for two minutes, and clear it at its next update."""
     table = Inputs(spark, data_dir).table("feature_log")
-    replay = Replay([table], F.unix_micros("received_at"), slices)
+    replay = Replay([table], "received_at", slices)
     job = StalenessJob(replay.streams()[0], *_output_and_state(spark, "alerts"), until=as_of)
     replay.feed(job)
     job.tick(as_of)

@@ -96,3 +96,26 @@ LEFT JOIN served c ON c.entity_id = user_id || ':click_rate'
 LEFT JOIN served d ON d.entity_id = user_id || ':avg_dwell_time'
 LEFT JOIN served e ON e.entity_id = content_id || ':engagement_rate'
 WHERE status = 'accepted'"""
+
+_EARLY_ITEMS = f"""(
+    SELECT body ->> 'content_id' AS content_id,
+        arg_max(coalesce(body ->> 'category', 'Unknown'), log_offset) AS category
+    FROM {json_objects("metadata_messages")}
+    WHERE content_id <> '' AND received_at <= {AS_OF} GROUP BY ALL)"""
+
+_STREAMED_EARLY = with_features(f"""(
+    SELECT decoded.*, coalesce(category, 'Unknown') AS category FROM decoded LEFT JOIN (
+        FROM {_EARLY_ITEMS} UNION ALL FROM default_categories WHERE NOT EXISTS {_EARLY_ITEMS}
+    ) USING (content_id) WHERE status = 'accepted')""")
+
+CORRECT_PUBLISH_MONITOR = f"""{_STREAMED_EARLY},
+corrected AS (
+    SELECT entity_id, b.feature_name, arg_max_null(b.value, b.window_end) AS value,
+        arg_max(b.computed_at, b.window_end) AS computed_at,
+        count(*) FILTER (b.events > coalesce(s.events, 0)) AS corrected_windows,
+        sum(b.value) AS history_total
+    FROM batch b LEFT JOIN stream s USING (entity_id, window_start)
+    WHERE b.window_end <= (FROM closed_up_to) GROUP BY ALL)
+SELECT entity_id, c.feature_name, c.value, c.computed_at, s.value AS stream_value,
+    s.computed_at AS stream_computed_at, corrected_windows, history_total
+FROM corrected c LEFT JOIN last_streamed s USING (entity_id)"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a new file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 class Folder:
     """A path on any Hadoop-compatible file system. It creates and renames, and never deletes."""
@@ -15,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -33,13 +37,19 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def numbered(self, label: str) -> list[int]:
-        """The numbers of the subfolders that are called ``label=<number>``, ascending."""
+    def labelled(self, label: str) -> list[str]:
+        """The values of the subfolders that are called ``label=<number or date>``."""
         if not self.exists():
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
-        prefix = f"{label}="
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # The listing crosses over from the JVM as one text, and not entry by entry.
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{label}=([\d-]+)[,}}]", listing)
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the subfolders that are called ``label=<number>``, ascending."""
+        return sorted(map(int, self.labelled(label)))
 
     def rename(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -6,19 +6,25 @@ Jobs see only ``MessageLog``, so the same job runs on either.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from featuretide.functions.columns import record
+from featuretide.functions.strict_json import to_json_object
 from featuretide.sources.outputs import BatchTable
-from featuretide.sources.schemas import MESSAGE
+from featuretide.sources.schemas import MESSAGE, WIDE_POSITION
 
 ARRIVAL_SEQ, LOG_OFFSET = "arrival_seq", "log_offset"
 
-# A Kafka record's arrival_seq packs its millisecond, its partition and its offset into 63 bits.
-PARTITION_BITS, OFFSET_BITS = 9, 12
+# A Kafka record's arrival_seq spells its millisecond, its partition and its offset in 38 digits.
+PARTITION_DIGITS, OFFSET_DIGITS = 5, 19
+
+# Kafka limits a micro-batch by messages, each of which is taken to be this large.
+MESSAGE_BYTES = 256
 
 
 class MessageSource(Protocol):
@@ -31,13 +37,16 @@ class MessageSource(Protocol):
     def read(self) -> DataFrame:
         """All messages that the log holds now."""
 
-    def stream(self) -> DataFrame:
-        """All messages from the start, and those still to come."""
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """All messages from the start, and those still to come, in micro-batches of a size."""
 
 
 class MessageLog(MessageSource, Protocol):
     def publish(self, messages: DataFrame) -> None:
-        """Add messages, keeping each key's in the order of their position."""
+        """Add messages, keeping each key's in the order of their position.
+
+        A payload that is a struct is sent as a JSON object.
+        """
 
 
 class FolderLog:
@@ -46,48 +55,82 @@ class FolderLog:
     def __init__(
         self, spark: SparkSession, path: str, position: str = LOG_OFFSET, partitions: int = 1
     ) -> None:
+        self.spark, self.path, self.name = spark, path, "messages"
         self.position = position
         self.partitions = partitions
-        schema = f"{position} bigint, log_partition int, received_at timestamp, {MESSAGE}"
-        self._table = BatchTable(spark, path, schema, partition_by=["log_partition"])
+        self.schema = f"{position} bigint, log_partition int, received_at timestamp, {MESSAGE}"
+        self._table = BatchTable(spark, path, self.schema, partition_by=["log_partition"])
+
+    def size_in_bytes(self) -> int:
+        return self._table.folder.size_in_bytes()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def stream(self) -> DataFrame:
-        return self._table.stream()
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        return self._table.stream(max_batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
         """Add the messages that the log lacks, so that a rerun doubles none.
 
-        Tasks split the work by position. Neither a hot key nor a small number of partitions
-        limits how many of them write at once.
+        Another payload under a position and key that the log holds is an error. Tasks split the
+        work by position, so neither a hot key nor few partitions limit how many write at once.
         """
         if self._table.batches():
-            messages = self._missing(messages)
-            if messages.isEmpty():
+            messages = self._missing(_as_text(messages))
+            if not messages.count():
                 return
         routing = F.coalesce("message_key", F.col(self.position).cast("string"))
-        self._table.append(
+        in_order = (
             messages.repartitionByRange(self.position, "message_key")
             .withColumn("log_partition", F.pmod(F.hash(routing), F.lit(self.partitions)))
             .sortWithinPartitions("log_partition", self.position)
         )
+        self._table.append(_as_text(in_order))
 
     def _missing(self, messages: DataFrame) -> DataFrame:
         # Messages that continue the log are compared with its tail only; the scan skips the rest.
         position = F.col(self.position)
-        tail = self.read().where(position >= messages.agg(F.min(position)).scalar())
-        held = tail.select(position.alias("held_position"), F.col("message_key").alias("held_key"))
-        same_key = F.col("message_key").eqNullSafe(F.col("held_key"))
-        return messages.join(held, (position == F.col("held_position")) & same_key, "left_anti")
+        tail = self.read().where(position >= messages.agg(F.min(position)).first()[0])
+        place = record(position=position, key="message_key").alias("place")
+        held = tail.select(place, F.struct("payload").alias("held"))
+        is_repeat = F.col("held.payload").eqNullSafe(F.col("payload"))
+        conflict = F.concat(F.lit("the log holds another payload at position "), position)
+        is_new = F.when(F.isnull("held"), True).when(~is_repeat, F.raise_error(conflict))
+        compared = messages.select("*", place).join(held, "place", "left")
+        return compared.where(is_new).select(*messages.columns)
+
+
+class ResumingLog:
+    """Publishes an input that only grows, such as events, to a log that can't be asked what it has.
+
+    The last position and the number of messages sent are kept in ``folder``, and a rerun sends
+    only what follows. A run that fails while it sends is repeated as a whole.
+    """
+
+    def __init__(self, log: KafkaLog, folder: str) -> None:
+        self.read, self.stream = log.read, log.stream
+        self._log = log
+        self._sent = BatchTable(log.spark, folder, "through bigint, messages bigint")
+
+    def publish(self, messages: DataFrame) -> None:
+        through, sent = self._sent.read_last().first() or (None, 0)
+        position = F.col(self._log.position)
+        is_new = F.lit(True) if through is None else position > through
+        new, total = messages.agg(F.count_if(is_new), F.count("*")).first()
+        if total - new > sent:
+            raise ValueError(f"the input has gained messages before position {through}")
+        if new:
+            self._log.publish(messages.where(is_new))
+            progress = messages.agg(F.max(position), F.lit(sent + new).cast("long"))
+            self._sent.append(progress.toDF(*self._sent.columns))
 
 
 class KafkaLog:
     """A log in a Kafka topic. The session needs Spark's ``spark-sql-kafka-0-10`` package.
 
     Kafka delivers at least once. That is harmless in a compacted changelog, where a message
-    that is sent again overwrites itself.
+    that is sent again overwrites itself. Events need a ``ResumingLog`` around it.
     """
 
     connector = "kafka"
@@ -108,8 +151,11 @@ class KafkaLog:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        reader = self.spark.readStream
+        if max_batch_bytes is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_batch_bytes // MESSAGE_BYTES + 1)
+        return self._load(reader)
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.acks": "all", **self.options, "topic": self.topic}
@@ -127,14 +173,11 @@ def from_kafka_records(records: DataFrame, position: str) -> DataFrame:
 
     A key stays in one partition, so the offset orders a changelog. Events need an order across
     partitions, which only the record's time can give: let the topic use ``LogAppendTime``.
-    Events of the same millisecond count as simultaneous. Their order is fixed, but since only the
-    offset's low bits fit, it isn't always that of the offsets.
+    Events of the same millisecond go by partition and then by offset.
     """
-    arrival = (
-        F.shiftleft(F.unix_millis("timestamp"), PARTITION_BITS + OFFSET_BITS)
-        + F.shiftleft(F.col("partition") % 2**PARTITION_BITS, OFFSET_BITS)
-        + F.col("offset") % 2**OFFSET_BITS
-    )
+    moment = F.unix_millis("timestamp") * 10**PARTITION_DIGITS + F.col("partition")
+    shifted = moment.cast("decimal(19,0)") * F.lit(Decimal(10**OFFSET_DIGITS))
+    arrival = (shifted + F.col("offset")).cast(WIDE_POSITION)
     return records.select(
         (arrival if position == ARRIVAL_SEQ else F.col("offset")).alias(position),
         F.col("partition").alias("log_partition"),
@@ -151,5 +194,11 @@ def to_kafka_records(messages: DataFrame, position: str) -> DataFrame:
     without a key have no order to keep and are spread out.
     """
     sender = F.coalesce("message_key", F.col(position).cast("string"))
-    in_order = messages.repartition(sender).sortWithinPartitions(position)
+    in_order = _as_text(messages.repartition(sender).sortWithinPartitions(position))
     return in_order.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+
+
+def _as_text(messages: DataFrame) -> DataFrame:
+    if dict(messages.dtypes)["payload"] == "string":
+        return messages
+    return messages.withColumn("payload", to_json_object("payload"))

@@ -1,6 +1,7 @@
 """The wire format of the three logs: rows to keyed JSON messages and back.
 
-Decoders never fail on a bad message. They keep the envelope columns of their input.
+Encoders leave the payload a struct, which the log turns into JSON once it has put the messages in
+order. Decoders never fail on a bad message, and keep the envelope columns of their input.
 """
 
 from __future__ import annotations
@@ -8,36 +9,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import evaluated_once
+from featuretide.functions.columns import evaluated_once, filled, record
 from featuretide.functions.strict_json import (
     EMPTY_OBJECT,
     json_int,
+    json_text,
     to_json_object,
     with_json_object,
 )
 from featuretide.functions.times import parse_sender_time
-from featuretide.sources.schemas import FEATURE_FIELDS, METADATA_FIELDS
 
 ACCEPTED, BAD_TIME, BAD_PAYLOAD = "accepted", "bad_time", "bad_payload"
 
-# Dwell is read as a variant so that the number 12 can be told from the text "12".
-EVENT_PAYLOAD = (
-    "user_id string, content_id string, event_type string, dwell_time_ms variant, timestamp string"
-)
+EVENT_PAYLOAD = ("user_id", "content_id", "event_type", "dwell_time_ms", "timestamp")
 METADATA_COLUMNS = ("content_id", "category", "creator_id", "publish_timestamp")
 FEATURE_COLUMNS = ("entity_id", "feature_name", "feature_value", "computed_at")
 
+# The offsets that each second of a feature log has for the revisions of its windows.
+REVISIONS = 2**24
+
 
 def _plain_key(name: str) -> Column:
     return F.nullif(F.col(name), F.lit("")).alias("message_key")
 
 
 def _payload(*names: str, **renamed: str) -> Column:
-    return to_json_object(**{name: name for name in names}, **renamed).alias("payload")
+    return record(**{name: name for name in names}, **renamed).alias("payload")
 
 
 def _body_fields(*names: str) -> dict[str, Column]:
-    return {name: F.col(f"body.{name}") for name in names}
+    return {name: json_text("payload", "body", name) for name in names}
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return decoded.withColumns(
         {
             **_body_fields("user_id", "content_id", "event_type"),
-            "dwell_time_ms": json_int(F.col("body.dwell_time_ms")),
+            "dwell_time_ms": json_int("payload", "body", "dwell_time_ms"),
             "event_timestamp": F.col("body.timestamp"),
             "status": status,
         }
@@ -86,26 +87,28 @@ def encode_metadata(changelog: DataFrame) -> DataFrame:
 
 def decode_metadata(messages: DataFrame) -> DataFrame:
     """Every message with its four fields, which are all null if the payload is broken."""
-    decoded = with_json_object(messages, "payload", METADATA_FIELDS, "body")
+    decoded = with_json_object(messages, "payload", METADATA_COLUMNS, "body")
     return decoded.withColumns(_body_fields(*METADATA_COLUMNS)).drop("body")
 
 
 def encode_features(features: DataFrame) -> DataFrame:
     """One upsert message per feature row: a JSON key and a JSON value of four text fields.
 
-    The window's end serves as the offset. It orders a key's messages, which ``computed_at``
-    can't do because overlapping windows share it, and it identifies a message that is resent.
+    The window's end and then its ``revision``, if the rows have one, make the offset. It orders a
+    key's messages, which ``computed_at`` can't do because overlapping windows share it, and it
+    identifies a message that is resent. A row without a feature name deletes its key.
     """
+    revision = F.col("revision") if "revision" in features.columns else 0
     return features.select(
-        F.unix_seconds("window_end").alias("log_offset"),
+        (F.unix_seconds("window_end") * REVISIONS + revision).alias("log_offset"),
         F.current_timestamp().alias("received_at"),
-        to_json_object(entity_id="entity_id").alias("message_key"),
-        _payload(*FEATURE_COLUMNS),
+        to_json_object(F.struct("entity_id")).alias("message_key"),
+        F.when(filled("feature_name"), F.struct(*FEATURE_COLUMNS)).alias("payload"),
     )
 
 
 def decode_features(messages: DataFrame) -> DataFrame:
     """The messages that hold a JSON object with at least one field, with the record's fields."""
-    decoded = with_json_object(messages, "payload", FEATURE_FIELDS, "body")
+    decoded = with_json_object(messages, "payload", FEATURE_COLUMNS, "body")
     kept = decoded.where(F.col("body").isNotNull() & ~F.col("payload").rlike(EMPTY_OBJECT))
     return kept.withColumns(_body_fields(*FEATURE_COLUMNS)).drop("body")

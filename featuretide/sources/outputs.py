@@ -7,37 +7,59 @@ writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from featuretide.functions.times import utc_date
+from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.latest import last_per_key
-from featuretide.sources.folders import Folder
+from featuretide.sources.folders import ANY_FILE_AGE, Folder
 
-BATCH = "batch"
+BATCH, DATE = "batch", "date"
 
 
 class BatchTable:
-    """An append-only table with one ``batch=<number>`` folder per write."""
+    """An append-only table with one ``batch=<number>`` folder per write.
+
+    With ``dated_by`` it is partitioned by the UTC date of that time column. Each write notes its
+    number under ``_after/<the last number before>``, so whoever has listed the table once finds
+    new batches without listing the old ones again.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition_by = list(partition_by)
+        self.dated_by = dated_by
         fields = StructType.fromDDL(schema)
         self.columns = fields.names
+        partitions = [fields[name] for name in partition_by]
+        partitions += [StructField(DATE, DateType())] if dated_by else []
+        self.partition_by = [field.name for field in partitions]
         # A file stream that starts on an empty folder needs the partition columns last.
-        self._stored = StructType(
-            [field for field in fields if field.name not in partition_by]
-            + [StructField(BATCH, LongType())]
-            + [fields[name] for name in partition_by]
-        )
+        plain = [field for field in fields if field.name not in partition_by]
+        self._stored = StructType([*plain, StructField(BATCH, LongType()), *partitions])
+        self._known: list[int] = []
 
     def batches(self, before: int | None = None) -> list[int]:
-        return [batch for batch in self.folder.numbered(BATCH) if before is None or batch < before]
+        """The numbers of the batches, ascending. Old ones may since have been cleared away."""
+        known = self._known or self.folder.numbered(BATCH)
+        while known and (new := set(self._after(known[-1]).numbered(BATCH)).difference(known)):
+            written = [batch for batch in new if Folder(self.spark, self.path_of(batch)).exists()]
+            if not written:
+                break
+            known = sorted(known + written)
+        self._known = known
+        return [batch for batch in known if before is None or batch < before]
 
     def last_batch(self) -> int | None:
         return max(self.batches(), default=None)
@@ -47,34 +69,48 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Write rows as the given batch, or the next. False if that batch was written before."""
+        last = self.last_batch()
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
+            batch = 0 if last is None else last + 1
         target = Folder(self.spark, self.path_of(batch))
         if target.exists():
             return False
+        if last is not None:
+            (self._after(last) / f"{BATCH}={batch}").create()
+        rows = rows.select(*self.columns)
+        if self.dated_by:
+            rows = rows.withColumn(DATE, utc_date(self.dated_by))
         with target.written_atomically() as draft:
-            rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(draft)
+            rows.write.partitionBy(*self.partition_by).parquet(draft)
         return True
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
+    def read_numbered(self, batches: Sequence[int], days: Days = ALL_DAYS) -> DataFrame:
         """The rows of these batches, with their number in the column ``batch``."""
         reader = self.spark.read.schema(self._stored)
         if batches:
             reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*map(self.path_of, batches)).select(*self.columns, BATCH)
+        rows = reader.parquet(*map(self.path_of, batches))
+        rows = rows if days == ALL_DAYS else rows.where(days.hold_date(DATE))
+        return rows.select(*self.columns, BATCH)
 
-    def read(self) -> DataFrame:
-        return self.read_numbered(self.batches()).drop(BATCH)
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """All rows; of a dated table, those of the given days."""
+        return self.read_numbered(self.folder.numbered(BATCH), days).drop(BATCH)
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """Only the newest batch, for a table in which each batch replaces the one before."""
         return self.read_numbered(self.batches(before)[-1:]).drop(BATCH)
 
-    def stream(self) -> DataFrame:
-        """Follow the table from its start. A micro-batch always holds whole batches."""
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """Follow the table from its start. Without a limit, a micro-batch holds whole batches."""
         self.folder.create()
-        rows = self.spark.readStream.schema(self._stored).parquet(self.folder.path)
-        return rows.select(*self.columns)
+        reader = self.spark.readStream.schema(self._stored).options(**ANY_FILE_AGE)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(self.folder.path).select(*self.columns)
+
+    def _after(self, batch: int) -> Folder:
+        return self.folder / f"_after/{batch}"
 
 
 class KeyedTable:
@@ -136,7 +172,8 @@ class KeyedTable:
         if len(bases) < 2:
             return []
         tables = (self._bases, self._changes)
-        return [table.path_of(batch) for table in tables for batch in table.batches(bases[-2])]
+        listed = [(table, batch) for table in tables for batch in table.folder.numbered(BATCH)]
+        return [table.path_of(batch) for table, batch in listed if batch < bases[-2]]
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self._bases.batches(before)[-1:]
@@ -145,7 +182,7 @@ class KeyedTable:
 
 
 class PartitionedTable:
-    """A plain partitioned table, in which a write replaces the partitions that it has rows for."""
+    """A plain table that is partitioned by a date, and written some days at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
         self.spark = spark
@@ -153,9 +190,22 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
 
-    def replace(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+        """Make the rows all that the table holds for these days, even for a day that has none.
+
+        The table changes only once all rows are written. What they replace is kept under
+        ``_replaced``, out of the readers' sight, so that a mistaken run can be undone.
+        """
+        table, run, label = Folder(self.spark, self.path), uuid.uuid4().hex, self.partition_by
+        draft, replaced = table / f"_replaced/{run}/new", table / f"_replaced/{run}"
+        rows.select(*self.schema.names).write.partitionBy(label).parquet(draft.path)
+        written, held = set(draft.labelled(label)), set(table.labelled(label))
+        for day in sorted(written | set(filter(days.include, held))):
+            leaf = f"{label}={day}"
+            if day in held:
+                (table / leaf).rename(replaced / leaf)
+            if day in written:
+                (draft / leaf).rename(table / leaf)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

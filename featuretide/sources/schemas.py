@@ -1,5 +1,12 @@
 """Declared schemas of the tables that several jobs share. Nothing is ever inferred from data."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# The type of an ``arrival_seq`` that 64 bits can't hold.
+WIDE_POSITION = "decimal(38,0)"
+
 EVENT_ENVELOPE = "arrival_seq bigint, log_partition int, received_at timestamp"
 CHANGELOG_ENVELOPE = "log_offset bigint, received_at timestamp"
 MESSAGE = "message_key string, payload string"
@@ -15,6 +22,7 @@ TIMED_EVENTS = f"{EVENT_ENVELOPE}, {EVENT_FIELDS}, event_time timestamp"
 MARKED_EVENTS = f"{TIMED_EVENTS}, watermark timestamp"
 ROUTED_EVENTS = f"{MARKED_EVENTS}, sliding_missed int, event_date date"
 QUARANTINED_EVENTS = f"{EVENT_MESSAGES}, status string, {EVENT_FIELDS}"
+CATEGORY_SNAPSHOT = "content_id string, category string, log_offset bigint, source string"
 
 TABLES = {
     "user_events": f"{EVENT_ENVELOPE}, {EVENT_FIELDS}, event_timestamp string",
@@ -27,3 +35,9 @@ TABLES = {
     "default_categories": "content_id string, category string",
     "search_terms": "search_id bigint, query_text string",
 }
+
+
+def positioned_like(schema: str, source: DataFrame | None) -> str:
+    """A schema whose ``arrival_seq`` has the type that it has in the source."""
+    kind = "bigint" if source is None else dict(source.dtypes)["arrival_seq"]
+    return schema.replace("arrival_seq bigint", f"arrival_seq {kind}")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuretide.sources.folders import Folder
+from featuretide.sources.folders import ANY_FILE_AGE, Folder
 from featuretide.sources.schemas import TABLES
 
 SPLIT_BYTES = 16 * 2**20
@@ -38,7 +38,7 @@ class Table:
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """Follow the table's files as they appear."""
-        reader, path = self.spark.readStream.schema(self.schema), self.path
+        reader, path = self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE), self.path
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         if Folder(self.spark, path).is_file():

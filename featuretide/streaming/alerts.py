@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.columns import constant_rows, filled
 from featuretide.functions.freshness import STALE_SECONDS
-from featuretide.functions.numbers import or_false
 from featuretide.functions.times import floor_time, instant, shifted
 from featuretide.operators.latest import with_store_key
 from featuretide.sources.outputs import BatchTable, KeyedTable
 from featuretide.streaming.job import Stage, StreamJob, cached
 from featuretide.streaming.watermark import HighWater
 
-ALERTS = "entity_id string, silent_from timestamp, alert_at timestamp, cleared_at timestamp"
+SILENCES = "entity_id string, silent_from timestamp"
+ALERTS = f"{SILENCES}, alert_at timestamp, cleared_at timestamp"
 
 
 class StalenessJob(StreamJob):
@@ -40,9 +40,8 @@ class StalenessJob(StreamJob):
             records = records.where(F.col("received_at") <= instant(until))
         self.limit = limit_seconds
         self.alerts = KeyedTable(spark, output, ALERTS, ["entity_id", "silent_from"])
-        self._last_updates = KeyedTable(
-            spark, f"{state}/last_updates", "entity_id string, silent_from timestamp", ["entity_id"]
-        )
+        # Keys that were updated within the limit; each batch replaces the one before.
+        self._pending = BatchTable(spark, f"{state}/pending", SILENCES)
         self._clock = HighWater(spark, f"{state}/clock")
         self._ticks = BatchTable(spark, f"{state}/ticks", "received_at timestamp")
         updates = with_store_key(records).select("entity_id", "received_at")
@@ -61,20 +60,19 @@ class StalenessJob(StreamJob):
             F.min("received_at").alias("first_update"), F.max("received_at").alias("silent_from")
         )
         with cached(periods.select("entity_id", "first_update", "silent_from")) as periods:
-            clock_before = self._clock.advance(periods, "silent_from", batch)
+            self._clock.advance(periods, "silent_from", F.unix_micros("first_update"), batch)
             clock = self._clock.newest_before(batch + 1)
             active = periods.where(filled("entity_id"))
 
             alert_at = shifted("silent_from", self.limit)
-            was_raised = or_false(alert_at < clock_before)
-            known = self._last_updates.read(before=batch)
-            woken = known.where(was_raised).join(active, "entity_id", "left_semi")
-            undecided = known.where(~was_raised).unionByName(woken)
+            raised = self.alerts.read(before=batch).where(F.isnull("cleared_at"))
+            woken = raised.join(active, "entity_id", "left_semi").select(*self._pending.columns)
+            undecided = self._pending.read_last(before=batch).unionByName(woken)
             in_order = Window.partitionBy("entity_id").orderBy(F.asc_nulls_first("first_update"))
             silences = active.unionByName(undecided, allowMissingColumns=True).withColumns(
                 {"alert_at": alert_at, "cleared_at": F.lead("first_update").over(in_order)}
             )
-            self.alerts.upsert(silences.where(alert_at < F.coalesce("cleared_at", clock)), batch)
-            last_update = F.max("silent_from").alias("silent_from")
-            last_updates = active.groupBy("entity_id").agg(last_update)
-            self._last_updates.upsert(last_updates, batch)
+            is_alert = alert_at < F.coalesce("cleared_at", clock)
+            with cached(silences):
+                self.alerts.upsert(silences.where(is_alert), batch)
+                self._pending.append(silences.where(~is_alert & F.isnull("cleared_at")), batch)

@@ -13,7 +13,7 @@ from featuretide.sources.messages import (
     without_accepted_payloads,
 )
 from featuretide.sources.outputs import BatchTable
-from featuretide.sources.schemas import QUARANTINED_EVENTS, TIMED_EVENTS
+from featuretide.sources.schemas import QUARANTINED_EVENTS, TIMED_EVENTS, positioned_like
 from featuretide.streaming.job import Stage, StreamJob, cached
 
 
@@ -22,9 +22,10 @@ class IngestJob(StreamJob):
 
     def __init__(self, messages: DataFrame, output: str, state: str) -> None:
         spark = messages.sparkSession
-        schema = f"{TIMED_EVENTS}, event_date date"
+        schema = positioned_like(f"{TIMED_EVENTS}, event_date date", messages)
         self.events = BatchTable(spark, f"{output}/events", schema, ["event_date"])
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINED_EVENTS)
+        schema = positioned_like(QUARANTINED_EVENTS, messages)
+        self.quarantine = BatchTable(spark, f"{output}/quarantine", schema)
         decoded = without_accepted_payloads(decode_events(messages))
         stage = Stage("ingest", decoded, self._land, [self.events, self.quarantine])
         super().__init__(spark, state, stage)

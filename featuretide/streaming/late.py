@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import sums
+from featuretide.functions.numbers import or_zero
 from featuretide.functions.times import floor_time
 from featuretide.operators.ticks import so_far
 from featuretide.operators.watermarks import is_behind, is_late, with_routing
@@ -76,19 +77,16 @@ class LateEventCounter(StreamJob):
                 F.count_if(F.col("event_time").isNull()).alias("untimed"),
                 F.count_if(is_behind()).alias("behind"),
                 F.count_if(is_late(self.settings.user_window)).alias("dropped"),
-                F.lit(True).alias("is_new"),
             )
-            minutes = (
-                added.unionByName(self.counts.read(before=batch), allowMissingColumns=True)
-                .groupBy("received_minute")
-                .agg(*sums(*COUNTERS), F.max("is_new").alias("is_new"))
-            )
-            # New events in one minute change the running total of all later ones.
-            earlier = so_far("received_minute")
-            totals = minutes.withColumns(
-                {
-                    "dropped_total": F.sum("dropped").over(earlier),
-                    "has_changed": F.max("is_new").over(earlier),
-                }
-            )
-            self.counts.upsert(totals.where("has_changed"), batch)
+            with cached(added):
+                self.counts.upsert(self._with_totals(added, batch), batch)
+
+    def _with_totals(self, added: DataFrame, batch: int) -> DataFrame:
+        """New events in one minute change the running total of all later ones, and of no other."""
+        stored = self.counts.read(before=batch)
+        is_earlier = F.col("received_minute") < added.agg(F.min("received_minute")).scalar()
+        dropped_before = or_zero(stored.where(is_earlier).agg(F.max("dropped_total")).scalar())
+        changed = added.unionByName(stored.where(~is_earlier).drop("dropped_total"))
+        minutes = changed.groupBy("received_minute").agg(*sums(*COUNTERS))
+        since = F.sum("dropped").over(so_far("received_minute"))
+        return minutes.withColumn("dropped_total", since + dropped_before)

@@ -111,7 +111,9 @@ class LiveAffinityJob(StreamJob):
 
     def _score(self, events: DataFrame, batch: int) -> None:
         self.queries["metadata"].processAllAvailable()
-        with cached(events), cached(self._count(events)) as added:
+        # Only the records of this batch's items are sampled, shuffled and sorted.
+        records = self._records.read().join(events.select("content_id").distinct(), "content_id")
+        with cached(events), cached(records), cached(self._count(events, records)) as added:
             oldest = added.agg(F.min("window_start")).scalar()
             stored = self.scores.read(before=batch).where(F.col("window_start") >= oldest)
             totals = (
@@ -122,8 +124,8 @@ class LiveAffinityJob(StreamJob):
             )
             self.scores.upsert(totals, batch)
 
-    def _count(self, events: DataFrame) -> DataFrame:
-        known = with_record_as_of(events, self._records.read(), "category")
+    def _count(self, events: DataFrame, records: DataFrame) -> DataFrame:
+        known = with_record_as_of(events, records, "category")
         categorized = known.select("*", "known.category").where(filled("category"))
         counters = [F.count("*").alias("score"), F.max("event_time").alias("last_event_time")]
         counted = windowed_aggregate(categorized, ["user_id", "category"], self.window, counters)

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import ColumnOrName, column
-from featuretide.operators.skew import BLOCK, Blocks
+from featuretide.functions.times import floor_time
+from featuretide.operators.skew import Blocks
 from featuretide.session import new_workspace, shuffle_partitions
-from featuretide.sources.folders import Folder
-from featuretide.sources.outputs import BATCH, BatchTable
+from featuretide.sources.logs import FolderLog
+from featuretide.sources.outputs import BatchTable
 from featuretide.sources.tables import Table
 from featuretide.streaming.job import StreamJob
 
 BYTES_PER_PARTITION = 64 * 2**20
-RUN = "run"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -26,10 +26,13 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 class Replay:
-    """Streams tables whose files are in no particular order by a numeric ``position``.
+    """Streams tables whose files are in no particular order by a ``position``, a number or a time.
 
-    The history is cut into slices at quantiles of the last table, without a shuffle, and handed
-    to the job slice by slice. That bounds the job's state.
+    The history is cut into ranges of the position. Each is read when the job is ready for it,
+    with a filter that reaches the scan, which bounds both the micro-batch and the job's state.
+
+    The cuts lie at quantiles of the last table, as many as its size calls for. A job whose result
+    depends on them gets a ``step`` instead: one slice per that many seconds of ``received_at``.
 
     The slices are kept in ``folder``, from where a later replay goes on with the positions that
     the job hasn't had. Without a folder they go to a new workspace, and history that fits into
@@ -39,74 +42,90 @@ class Replay:
 
     def __init__(
         self,
-        tables: Sequence[Table],
-        position: ColumnOrName,
+        tables: Sequence[Table | FolderLog],
+        position: str,
         min_slices: int = 1,
         folder: str | None = None,
         head: Column | None = None,
+        step: int | None = None,
     ) -> None:
-        spark = tables[0].spark
+        self._spark = spark = tables[0].spark
         self._tables = tables
-        self._position = column(position)
-        self._head = head
-        size = sum(table.size_in_bytes() for table in tables)
-        self._slices = max(min_slices, math.ceil(size / batch_bytes(spark)))
-        self._in_place = self._slices == 1 and folder is None and head is None
+        self._position = F.col(position)
+        self._is_time = f"{position} timestamp" in tables[0].schema
+        self._min_slices, self._head, self._step = min_slices, head, step
+        is_plain = folder is None and head is None and step is None
+        self._in_place = is_plain and self._slice_count(1.0) == 1
         folder = folder or new_workspace(spark, "replay")
-        self._waiting = Folder(spark, f"{folder}/waiting")
-        self._delivered = {
-            table.name: BatchTable(spark, f"{folder}/{table.name}", table.schema)
-            for table in tables
-        }
+        self._delivered = [BatchTable(spark, f"{folder}/{t.name}", t.schema) for t in tables]
 
     def streams(self) -> list[DataFrame]:
         """One stream per table, for the job to read."""
-        sources = self._tables if self._in_place else self._delivered.values()
-        return [source.stream() for source in sources]
+        return [source.stream() for source in (self._tables if self._in_place else self._delivered)]
 
-    def feed(self, job: StreamJob, after_slice: Callable[[], object] = lambda: None) -> None:
-        """Run a job that reads ``streams`` until it has had all the history."""
+    def feed(
+        self,
+        job: StreamJob,
+        after_slice: Callable[[], object] = lambda: None,
+        follow_seconds: float | None = None,
+    ) -> None:
+        """Run a job that reads ``streams`` until it has had all the history.
+
+        With ``follow_seconds`` it looks for new rows at that interval until a stage is stopped.
+        """
         if self._in_place:
             job.run_available()
             after_slice()
             return
         with job.running():
-            job.catch_up()
-            for _ in self._deliveries():
+            while True:
                 job.catch_up()
-                after_slice()
-
-    def _deliveries(self) -> Iterator[int]:
-        """Hand over the slices that a stopped replay left waiting, and then new ones."""
-        last_run = max(self._waiting.numbered(RUN), default=-1)
-        yield from self._hand_over(self._waiting / f"{RUN}={last_run}")
-        slices = self._waiting / f"{RUN}={last_run + 1}"
-        self._cut(slices)
-        yield from self._hand_over(slices)
-
-    def _hand_over(self, slices: Folder) -> Iterator[int]:
-        numbers = {n for name in self._delivered for n in (slices / name).numbered(BATCH)}
-        for number in sorted(numbers):
-            leaf = f"{BATCH}={number}"
-            for name, table in self._delivered.items():
-                if (slices / name / leaf).exists():
-                    (slices / name / leaf).rename(table.folder / leaf)
-            yield number
-
-    def _cut(self, slices: Folder) -> None:
-        pending = [self._undelivered(table) for table in self._tables]
-        blocks = Blocks.of(pending[-1], self._position, pieces=self._slices)
-        used = [number for table in self._delivered.values() for number in table.batches()]
-        number = F.col(BLOCK) + max(used, default=-1) + 1
-        with slices.written_atomically() as draft:
-            for table, rows in zip(self._tables, pending):
-                sliced = blocks.assign(rows).withColumn(BATCH, number).drop(BLOCK)
-                table.spread(sliced).write.partitionBy(BATCH).parquet(f"{draft}/{table.name}")
-
-    def _undelivered(self, table: Table) -> DataFrame:
-        rows, delivered = table.read(), self._delivered[table.name]
-        if self._head is not None:
-            rows = rows.where(self._head)
-        if delivered.batches():
-            rows = rows.where(self._position > delivered.read().agg(F.max(self._position)).scalar())
-        return rows
+                for _ in self._deliveries():
+                    job.catch_up()
+                    after_slice()
+                if not (follow_seconds and all(query.isActive for query in job.queries.values())):
+                    return
+                time.sleep(follow_seconds)
+
+    def _deliveries(self) -> Iterator[None]:
+        """Hand over what the tables hold now beyond the delivered positions, slice by slice."""
+        pending = [self._undelivered(*pair) for pair in zip(self._tables, self._delivered)]
+        if not any(share for _, share in pending):
+            return
+        cuts = sorted(set(self._cuts(*pending[-1])))
+        for start, end in zip([None, *cuts], [*cuts, None]):
+            for table, delivered, (rows, _) in zip(self._tables, self._delivered, pending):
+                rows = rows if start is None else rows.where(self._position >= self._at(start))
+                rows = rows if end is None else rows.where(self._position < self._at(end))
+                delivered.append(table.spread(rows) if isinstance(table, Table) else rows)
+            yield
+
+    def _cuts(self, rows: DataFrame, share: float) -> Sequence[int]:
+        if self._step is not None:
+            steps = rows.groupBy(floor_time("received_at", self._step)).agg(F.min(self._number))
+            return sorted(first for (first,) in steps.select(steps[1]).collect())[1:]
+        slices = self._slice_count(share)
+        return Blocks.of(rows, self._number, pieces=slices).cuts if slices > 1 else []
+
+    def _slice_count(self, share: float) -> int:
+        size = share * sum(table.size_in_bytes() for table in self._tables)
+        return max(self._min_slices, math.ceil(size / batch_bytes(self._spark)))
+
+    def _undelivered(self, table: Table, delivered: BatchTable) -> tuple[DataFrame, float]:
+        """The rows that the job hasn't had, and their share of the table."""
+        rows = table.read() if self._head is None else table.read().where(self._head)
+        if delivered.last_batch() is None:
+            return rows, 1.0
+        last, handed_over = delivered.read().agg(F.max(self._number), F.count("*")).first()
+        is_new = F.lit(True) if last is None else self._position > self._at(last)
+        new, total = rows.agg(F.count_if(is_new), F.count("*")).first()
+        if total - new > handed_over:
+            raise ValueError(f"{table.path} has gained rows before those that were replayed")
+        return rows.where(is_new), new / max(total, 1)
+
+    @property
+    def _number(self) -> Column:
+        return F.unix_micros(self._position) if self._is_time else self._position
+
+    def _at(self, number: int) -> Column:
+        return F.timestamp_micros(F.lit(number)) if self._is_time else F.lit(number)

@@ -11,6 +11,7 @@ from featuretide.operators.features import AVG_DWELL_TIME, CLICK_RATE, ENGAGEMEN
 from featuretide.operators.lookup import Lookup
 from featuretide.sources.messages import decode_events, is_accepted
 from featuretide.sources.outputs import BatchTable
+from featuretide.sources.schemas import positioned_like
 from featuretide.streaming.job import Stage, StreamJob
 
 SERVED_BY_ID = {"user_id": (CLICK_RATE, AVG_DWELL_TIME), "content_id": (ENGAGEMENT_RATE,)}
@@ -31,7 +32,7 @@ class FeatureLookupJob(StreamJob):
         self, messages: DataFrame, feature_log: DataFrame, output: str, state: str
     ) -> None:
         spark = messages.sparkSession
-        self.enriched = BatchTable(spark, output, ENRICHED)
+        self.enriched = BatchTable(spark, output, positioned_like(ENRICHED, messages))
         self._lookups = [
             _freeze(feature_log, key, features, f"{state}/by_{key}")
             for key, features in SERVED_BY_ID.items()

@@ -12,6 +12,7 @@ from featuretide.jobs import merge
 from featuretide.jobs.backfill import backfill, training_replay
 from featuretide.jobs.compaction import compact_log
 from featuretide.jobs.correction import correct_features, load_history
+from featuretide.jobs.reach import update_reach
 from featuretide.jobs.snapshot import load_snapshot
 from featuretide.jobs.study import export_snapshot
 from featuretide.jobs.validation import validate_records
@@ -60,6 +61,41 @@ def test_a_backfill_replaces_its_own_days_and_leaves_the_others(spark, tmp_path)
     assert tuples(spark.read.parquet(f"{tmp_path}/untimed").select("arrival_seq")) == [(4,)]
 
 
+@pytest.mark.parametrize("job", ["backfill", "training", "reach"])
+def test_a_rerun_clears_those_of_its_days_that_it_has_no_row_for(spark, tmp_path, job):
+    def run(present: list[int], days: Days) -> set[int]:
+        rows = [event(day, at("11:00", day)) for day in [*present, 20]]
+        events, known, output = frame(spark, "user_events", rows), categories(spark), str(tmp_path)
+        if job == "backfill":
+            backfill(events, known, output, days=days)
+        elif job == "training":
+            training_replay(events, known, f"{output}/features", days=days)
+        else:
+            update_reach(events, f"{output}/features", days)
+        return {row[-1].day for row in tuples(spark.read.parquet(f"{output}/features"))} - {20}
+
+    assert run([10, 11, 12, 13], Days()) == {10, 11, 12, 13}
+    assert run([11], Days(MARCH_11, date(2025, 3, 12))) == {10, 11, 13}
+
+
+def test_a_fast_clock_from_a_later_day_still_closes_a_training_period(spark, tmp_path):
+    rows = [event(1, at("10:00")), event(2, at("10:00", 15)), event(3, at("10:00"), kind="click")]
+    events, days = frame(spark, "user_events", rows), Days(MARCH_10, MARCH_10)
+    table = training_replay(events, categories(spark), str(tmp_path), days=days)
+    assert tuples(table.where("entity_id = 'u1:click_rate'").select("value")) == [(0.0,)]
+
+
+def test_older_history_can_be_loaded_second(spark, tmp_path):
+    for day in (12, 10, 10):
+        events = frame(spark, "user_events", [event(n, at(f"1{n}:00", day)) for n in range(2)])
+        store, _ = load_history(events, frame(spark, "content_metadata", []), str(tmp_path))
+    clicks = [
+        tuples(rows.where("feature_name = 'click_rate'").select("window_start"))
+        for rows in (store.history(), store.latest())
+    ]
+    assert clicks == [[(at("10:00", 10),), (at("10:00", 12),)], [(at("10:00", 12),)]]
+
+
 def test_days_must_be_in_order():
     with pytest.raises(ValueError):
         Days(MARCH_11, MARCH_10)
@@ -77,11 +113,11 @@ def test_training_periods_can_be_longer_and_are_never_doubled(inputs, tmp_path):
 
 def test_corrections_day_by_day_end_in_the_backfill_and_then_change_nothing(inputs, tmp_path):
     events = inputs.read("user_events")
-    store, late = load_history(events, inputs.categories, str(tmp_path))
-    repaired = correct_features(store, late, events, inputs.categories, Days(MARCH_11, MARCH_11))
+    store, tables = load_history(events, inputs.read("content_metadata"), str(tmp_path))
+    repaired = correct_features(store, tables, events, Days(MARCH_11, MARCH_11))
     assert {row["window_start"].date() for row in records(repaired)} == {MARCH_11}
     for days in (Days(last=MARCH_10), Days(first=MARCH_11 + timedelta(days=1))):
-        correct_features(store, late, events, inputs.categories, days)
+        correct_features(store, tables, events, days)
 
     closed = f"""{inputs_sql.with_features()} SELECT {inputs_sql.FEATURE_COLUMNS} FROM batch
         WHERE window_end <= (FROM closed_up_to)"""
@@ -90,7 +126,7 @@ def test_corrections_day_by_day_end_in_the_backfill_and_then_change_nothing(inpu
     assert_same(store.latest().drop("feature_value"), run_sql(inputs.data_dir, last))
 
     files = set(tmp_path.rglob("*"))
-    correct_features(store, late, events, inputs.categories)
+    correct_features(store, tables, events)
     assert set(tmp_path.rglob("*")) == files
 
 

@@ -12,11 +12,13 @@ from time import monotonic, sleep
 import pytest
 
 from featuretide.cli import build_parser, main, options
-from featuretide.plans import features_sql, inputs_sql, offline_sql
+from featuretide.plans import features_sql, inputs_sql, offline_sql, streams_sql
 from featuretide.plans.directory import named_queries
 from featuretide.sources.feature_store import FeatureStore
 from featuretide.sources.logs import ARRIVAL_SEQ
 from featuretide.sources.schemas import TABLES
+from featuretide.sources.tables import Table
+from featuretide.streaming import replay
 from tests.comparison import assert_same, run_sql, tuples
 from tests.rows import at, event, event_message, write_tables
 
@@ -58,7 +60,8 @@ def test_from_publishing_to_dashboard_and_repair(spark, awkward_data, tmp_path,
     assert re.search(rf"\|{events} *\|{late} *\|", printed)
     assert "robot:click_rate" in printed and "robot:avg_dwell_time" not in printed
 
-    run(f"correct --store {{tmp}}/store --late-events {{tmp}}/state/events {BOTH_TABLES}")
+    run("correct --store {tmp}/store --job-state {tmp}/state --publish-to {tmp}/topic")
+    assert spark.read.parquet(f"{tmp_path}/topic").count() > replayed.num_rows
     closed = f"""{inputs_sql.with_features()} SELECT {inputs_sql.FEATURE_COLUMNS} FROM batch
         WHERE window_end <= (FROM closed_up_to)"""
     assert_same(store.history().drop("feature_value"), run_sql(awkward_data, closed))
@@ -68,6 +71,8 @@ def test_from_publishing_to_dashboard_and_repair(spark, awkward_data, tmp_path,
 def test_a_loaded_history_can_be_published_and_merged(spark, tmp_path, shell):
     run = shell(tmp_path)
     run(f"load-history {BOTH_TABLES} --output {{tmp}}")
+    run("correct --store {tmp}/store --job-state {tmp} --events {user_events}")
+    run(f"restate --store {{tmp}}/store --job-state {{tmp}} {BOTH_TABLES}")
     run("publish-features --store {tmp}/store --log {tmp}/topic")
     run("merge --store {tmp}/store --into {tmp}/serving")
     store = FeatureStore(spark, f"{tmp_path}/store")
@@ -140,6 +145,18 @@ def test_a_following_job_takes_in_what_arrives_until_it_is_stopped(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/out/events").count() == 2
 
 
+def test_a_large_backlog_is_taken_in_ordered_slices_unasked(
+    spark, awkward_data, tmp_path, shell, monkeypatch
+):
+    size = Table.inside(spark, awkward_data, "user_events").size_in_bytes()
+    monkeypatch.setattr(replay, "BYTES_PER_PARTITION", size // 20)
+    shell(tmp_path)("route-late --events {user_events} --state {tmp}/state --output {tmp}")
+    late = spark.read.parquet(f"{tmp_path}/late")
+    expected = run_sql(awkward_data, streams_sql.LATE_EVENT_SIDE_OUTPUT)
+    assert_same(late.select(*expected.column_names), expected)
+    assert late.select("batch").distinct().count() == 3
+
+
 def test_a_named_query_is_listed_and_written(spark, awkward_data, tmp_path, shell, capsys):
     run = shell(tmp_path)
     run("queries")

@@ -54,6 +54,16 @@ FIELDS = {
     '"dwell_time_ms": 1e2, "user_id": "u"': ("u", None),
     '"dwell_time_ms": [1], "user_id": "u"': ("u", None),
     f'"dwell_time_ms": {10**40}, "user_id": "u"': ("u", None),
+    f'"dwell_time_ms": {10**1200}, "user_id": "u"': ("u", None),
+    f'"dwell_time_ms": 7, "user_id": {10**1200}': (str(10**1200), 7),
+    '"dwell_time_ms": {"a":1,"a":2}, "user_id": "u"': ("u", None),
+    '"dwell_time_ms": "\\u00312"': (None, None),
+    '"dwell_time_ms": 12, "user_id": "12"': ("12", 12),
+    '"user_id": 1e999': ("1e999", None),
+    '"user_id": 1e2': ("1e2", None),
+    '"user_id": -0': ("-0", None),
+    '"user_id": "100.0", "note": "\\" 1e2,"': ("100.0", None),
+    '"user_id": 12345678901234567890.123456789': ("12345678901234567890.123456789", None),
 }
 
 
@@ -72,7 +82,7 @@ def test_anything_but_one_strict_object_is_a_bad_payload(decoded, payload):
     assert (row["status"], row["event_timestamp"], row["event_time"]) == ("bad_payload", None, None)
 
 
-@pytest.mark.parametrize("fields", FIELDS)
+@pytest.mark.parametrize("fields", FIELDS, ids=lambda fields: fields[:60])
 def test_an_odd_field_never_spoils_the_others(decoded, fields):
     row = decoded[f"{{{fields}, {TIME}}}"]
     assert (row["status"], row["event_time"]) == ("accepted", at("10:00"))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 
+from featuretide.jobs.publish import publish_events
 from featuretide.plans import streams_sql
 from featuretide.sources import logs
 from featuretide.streaming.features import FeatureJob
@@ -112,12 +113,27 @@ def test_the_feature_job_runs_from_topic_to_topic(spark, awkward_data, broker):
     assert sent == expected
 
 
+def test_a_second_publish_sends_only_what_is_new(spark, broker):
+    def publish(rows: list[tuple]) -> int:
+        topic = StandInLog(spark, str(broker), "events", logs.ARRIVAL_SEQ)
+        publish_events(frame(spark, "user_events", rows), logs.ResumingLog(topic, f"{broker}/sent"))
+        return sum(len(pickle.loads(file.read_bytes())) for file in broker.glob("events-*"))
+
+    events = AWKWARD["user_events"]
+    assert [publish(rows) for rows in (events[1:30], events[1:30], events[1:50])] == [29, 29, 49]
+    with pytest.raises(ValueError, match="gained messages"):
+        publish(events[:50])
+
+
 def test_kafka_events_get_distinct_positions_in_the_order_of_their_time(spark):
     in_order = [
         (at("10:00:00.001"), 2, 900),
+        (at("10:00:00.002"), 0, 0),
         (at("10:00:00.002"), 0, 4095),
         (at("10:00:00.002"), 0, 4096),
+        (at("10:00:00.002"), 0, 2**63 - 1),
         (at("10:00:00.002"), 1, 3),
+        (at("10:00:00.002"), 512, 0),
         (at("10:00:00.003"), 0, 4097),
     ]
     rows = [(*place, "ü", str(n)) for n, place in enumerate(in_order)]
@@ -128,6 +144,8 @@ def test_kafka_events_get_distinct_positions_in_the_order_of_their_time(spark):
     positions, times = zip(*tuples(events.select("arrival_seq", "received_at")))
     assert len(set(positions)) == len(rows)
     assert list(times) == [place[0] for place in in_order]
+    by_position = tuples(events.select("arrival_seq", "payload"))
+    assert [payload for _, payload in by_position] == [row[-1] for row in rows]
     assert tuples(events.select("message_key", "payload")) == [row[3:] for row in rows]
     offsets = logs.from_kafka_records(kafka, logs.LOG_OFFSET).select("log_offset")
     assert tuples(offsets) == sorted(place[2:] for place in in_order)

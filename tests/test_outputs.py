@@ -73,6 +73,24 @@ def test_the_store_takes_each_window_once_however_it_is_batched(spark, tmp_path)
     assert tuples(store.latest().select("value")) == [(0.2,)]
 
 
+def test_a_window_that_comes_after_newer_ones_is_refused(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.add(minutes(spark, m5=0.5))
+    with pytest.raises(ValueError, match="newer windows"):
+        store.add(minutes(spark, m1=0.1, m6=0.6))
+    assert tuples(store.history().select("value")) == [(0.5,)]
+
+
+def test_a_reader_finds_the_batches_of_another_writer(spark, tmp_path):
+    reader, writer = (BatchTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    written = []
+    for batches in ([-7], [3, 900], [5]):
+        for batch in batches:
+            writer.append(frame(spark, PAIRS, []), batch)
+        written += batches
+        assert reader.batches() == sorted(written)
+
+
 def test_only_a_correction_of_the_last_window_changes_the_latest_value(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.add(minutes(spark, m0=0.0, m2=0.2))

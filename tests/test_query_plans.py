@@ -7,9 +7,11 @@ from datetime import date
 
 import pytest
 
+from featuretide.jobs.correction import affected_windows, load_history
 from featuretide.operators.days import Days
 from featuretide.plans import features, lateness, metadata, offline, store
 from featuretide.plans.inputs import Inputs
+from featuretide.settings import DEFAULTS
 from tests.comparison import plan_of
 
 
@@ -66,6 +68,20 @@ def test_a_range_of_days_reaches_the_scan(spark, small_data):
     assert "LessThan(event_timestamp,2025-03-12T00:15:00)" in plan_of(events)
 
 
+@pytest.mark.parametrize("query", [offline.feature_replay, lateness.event_watermarks])
+def test_after_one_preparing_pass_the_events_are_read_once(spark, small_data, query):
+    assert len(re.findall("ReadSchema: .*event_timestamp", plan_of(query(spark, small_data)))) == 1
+
+
+def test_a_correction_reads_only_its_days_of_history_and_late_events(spark, small_data, tmp_path):
+    inputs, days = Inputs(spark, small_data), Days(date(2025, 3, 11), date(2025, 3, 11))
+    tables = [inputs.read(name) for name in ("user_events", "content_metadata")]
+    history, job_tables = load_history(*tables, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*date#\d+ >= 2025-03-11", plan_of(history.history(days)))
+    late = plan_of(affected_windows(job_tables, None, days, DEFAULTS))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ < 2025-03-13", late)
+
+
 def test_rankings_are_trimmed_before_the_shuffle(spark, small_data):
     plan = plan_of(features.top_content_by_engagement(spark, small_data))
     assert "row_number(), 10, Partial" in plan

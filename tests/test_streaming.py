@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
@@ -13,9 +14,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from featuretide import FeatureSettings, Windowing
+from featuretide.jobs.correction import correct_features
+from featuretide.jobs.publish import publish_events
 from featuretide.plans import inputs_sql, offline_sql, streams, streams_sql
 from featuretide.plans.inputs import AS_OF, Inputs
 from featuretide.reports import monitor
+from featuretide.sources.logs import ARRIVAL_SEQ, FolderLog
 from featuretide.sources.messages import decode_features
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
@@ -30,7 +34,7 @@ from featuretide.streaming.replay import Replay
 from featuretide.streaming.serving import FeatureLookupJob
 from tests.awkward import AWKWARD
 from tests.comparison import assert_same, records, run_sql, tuples
-from tests.rows import at, event, event_message, write_tables
+from tests.rows import at, event, event_message, frame, write_tables
 
 pytestmark = pytest.mark.overlapping
 
@@ -125,6 +129,8 @@ def test_feature_job(spark, tmp_path):
     assert sum(read_in_last_run) == len(parts[2])
     [health] = records(job.intake.health(AS_OF))
     assert health["events"] + health["bad_messages"] == sum(map(len, parts))
+    assert health["late_events"] == job.intake.late.read().count() > health["out_of_order"] == 0
+    assert len(job.intake.health(AS_OF).inputFiles()) == 2
 
     stand.feature_job().run_available()
     stand.feature_job(state=f"{stand.state}-anew").run_available()
@@ -328,7 +334,7 @@ def test_history_in_unordered_files_can_be_replayed_in_slices(spark, awkward_dat
     assert_same(query(spark, awkward_data, slices=3), expected)
 
 
-def test_a_replay_goes_on_with_waiting_slices_and_then_with_new_rows(spark, tmp_path):
+def test_a_replay_goes_on_after_its_last_slice_and_refuses_rows_before_it(spark, tmp_path):
     stand = Stand(spark, tmp_path)
 
     def feed(after_slice: Callable[[], object]) -> LateEventCounter:
@@ -342,17 +348,49 @@ def test_a_replay_goes_on_with_waiting_slices_and_then_with_new_rows(spark, tmp_
     with pytest.raises(InterruptedError):
         feed(Mock(side_effect=InterruptedError))
     stand.add(user_events=AWKWARD["user_events"][200:])
-    for expected_slices in (3, 0):
+    for expected_slices in (2, 0):
         after_slice = Mock()
         stand.check(feed(after_slice).counts.read(), streams_sql.STREAM_LATE_EVENT_COUNTER)
         assert after_slice.call_count == expected_slices
+    stand.add(user_events=[event(2, at("10:00"))])
+    with pytest.raises(ValueError, match="gained rows"):
+        feed(Mock())
 
 
 def test_replayed_engagement_stays_within_its_bounds(spark, small_data):
-    rates = streams.stream_engagement_rate(spark, small_data, slices=4)
+    rates = streams.stream_engagement_rate(spark, small_data, step=18 * 3600)
     assert tuples(run_sql(small_data, ENGAGEMENT_OUTSIDE_ITS_BOUNDS, rates=rates)) == []
 
 
+def test_a_partition_that_is_held_back_is_reported(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
+    stand.add(metadata_messages=[])
+    log = FolderLog(spark, f"{tmp_path}/log", ARRIVAL_SEQ, partitions=3)
+    rows = [event(n, at(f"10:0{n}"), "slow" if n < 2 else "fast") for n in range(5)]
+    for delivery in (rows[2:], rows[:2]):
+        publish_events(frame(spark, "user_events", delivery), log)
+        metadata = stand.inputs.table("metadata_messages")
+        job = FeatureJob(log.stream(), metadata, stand.output, stand.state)
+        job.run_available()
+    [health] = records(job.intake.health(AS_OF))
+    assert (health["events"], health["out_of_order"], health["late_events"]) == (5, 2, 2)
+    correct_features(job.store, job.intake)
+    assert job.store.history().where("entity_id = 'slow:click_rate'").count() == 2
+
+
+def test_a_file_with_an_old_modification_time_is_ingested(spark, tmp_path):
+    stand = Stand(spark, tmp_path)
+    for seq in range(3):
+        before = set(stand.folder.glob("*/*.parquet"))
+        stand.add(event_messages=[event_message(event(seq, at("10:00")))])
+        if seq == 2:
+            [added] = set(stand.folder.glob("*/*.parquet")) - before
+            os.utime(added, (10**9, 10**9))
+        job = IngestJob(stand.stream("event_messages"), stand.output, stand.state)
+        job.run_available()
+    assert job.events.read().count() == 3
+
+
 def test_the_compacted_topic_holds_each_keys_last_window(spark, awkward_data):
     topic = records(streams.feature_job_on_broker(spark, awkward_data))
     served = records(run_sql(awkward_data, streams_sql.FEATURE_JOB_RESUME))
