@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,10 @@ from featuretide.functions.columns import ColumnOrName
 
 OUTPUT_BATCH_ROWS = 2048
 
+# Each task holds several copies of its input batch outside the heap, and Spark's own limit is
+# made for short rows.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def rows_of(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     """The values of each row, converted one row at a time so that long texts do not pile up."""
@@ -28,6 +32,7 @@ def double_fields(measures: type[tuple]) -> str:
 
 def per_row(function: Callable[..., object], returns: str, *arguments: ColumnOrName) -> Column:
     """A column of the type ``returns`` that holds the function's value for each row."""
+    _bound_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -41,6 +46,7 @@ def per_partition(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """The rows that a generator makes of each partition's rows, streamed in both directions."""
+    _bound_batches(rows.sparkSession)
     kind = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,3 +55,9 @@ def per_partition(
             yield pa.RecordBatch.from_struct_array(pa.array(some, kind))
 
     return rows.mapInArrow(apply, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
