@@ -33,8 +33,9 @@ from featuretide.llm.neighbour_lists import (
 from featuretide.operators.ordered import top_per_group
 from featuretide.session import overridden, shuffle_partitions, stored
 
-# The vectors that one block needs have about this many components at most.
-BLOCK_COMPONENTS = 2**24
+# The vectors that one block needs have about this many components at least and at most. The
+# larger a block, the more of its circles share a vector that is then shipped only once.
+MIN_COMPONENTS, MAX_COMPONENTS = 2**22, 2**25
 
 # Blocks are hashed to tasks; with this many times more tasks, few of them share one.
 TASKS_PER_BLOCK = 4
@@ -244,8 +245,8 @@ def _dealer(table: DataFrame, owners: int, components_each: int) -> Dealer:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    full_blocks = owners * components_each / BLOCK_COMPONENTS
-    blocks = math.ceil(max(full_blocks, min(full_blocks * TASKS_PER_BLOCK, cores), 1))
+    components = owners * components_each
+    blocks = math.ceil(max(components / MAX_COMPONENTS, min(components / MIN_COMPONENTS, cores), 1))
     tasks = TASKS_PER_BLOCK * min(blocks, max(shuffle_partitions(spark), cores))
     block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
 
