@@ -77,7 +77,7 @@ class _Arrivals:
         if Folder(spark, f"{state}/checkpoints").exists():
             is_sliced = Folder(spark, slices).exists()
         else:
-            is_sliced = args.replay or step or source.size_in_bytes() > batch_bytes(spark)
+            is_sliced = step or args.replay or source.size_in_bytes() > batch_bytes(spark)
         if is_sliced:
             self._replay = Replay([source], "arrival_seq", folder=slices, step=step)
         self.rows = self._replay.streams()[0] if self._replay else source.stream()
