@@ -137,16 +137,23 @@ def _scan_within(rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -
 
 
 def extreme_so_far(
-    rows: DataFrame, seconds: Column, value: str, name: str, greatest: bool
+    rows: DataFrame,
+    seconds: Column,
+    value: str,
+    name: str,
+    greatest: bool,
+    stretch: int = CALENDAR_STRETCH,
 ) -> DataFrame:
     """Add the least or ``greatest`` value up to each row's second, for a few rows per second.
 
     The calendar is scanned in fixed stretches, so no task gets more than about half a million
-    seconds or stretches, whatever times the senders invent. Nulls come first.
+    seconds or stretches, whatever times the senders invent. The rows should be stored, since
+    they are read more than once. Nulls come first.
     """
     extreme, merge = (F.max, F.greatest) if greatest else (F.min, F.least)
-    stretch = F.coalesce(F.floor(seconds / CALENDAR_STRETCH), F.lit(-(2**62)))
-    blocked = rows.withColumn(BLOCK, stretch)
+    if rows.count() <= stretch:
+        return rows.withColumn(name, extreme(value).over(Window.orderBy(seconds)))
+    blocked = rows.withColumn(BLOCK, F.coalesce(F.floor(seconds / stretch), F.lit(-(2**62))))
     summaries = blocked.groupBy(BLOCK).agg(extreme(value).alias(name))
     carried = summaries.withColumn(name, extreme(name).over(_earlier(Window.orderBy(BLOCK))))
     within = extreme(value).over(Window.partitionBy(BLOCK).orderBy(seconds))
