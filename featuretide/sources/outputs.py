@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from featuretide.functions.times import utc_date
@@ -18,7 +19,7 @@ from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.latest import last_per_key
 from featuretide.sources.folders import ANY_FILE_AGE, Folder
 
-BATCH, DATE = "batch", "date"
+BATCH, BUCKET, DATE = "batch", "bucket", "date"
 
 
 class BatchTable:
@@ -118,6 +119,9 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and a read takes each key's newest. After
     ``compact_after`` upserts the merged table is written as a new base, which keeps reads short.
+
+    With ``buckets`` the keys are hashed into that many, and every file is sorted by bucket, so
+    that reading a few of them skips the Parquet pages of all others.
     """
 
     def __init__(
@@ -127,23 +131,26 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 32,
+        buckets: int | None = None,
     ) -> None:
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.buckets = buckets
+        self.columns = StructType.fromDDL(schema).names
+        schema = f"{schema}, {BUCKET} int" if buckets else schema
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._bases = BatchTable(spark, f"{path}/bases", schema)
-        self.columns = self._changes.columns
 
     def last_batch(self) -> int | None:
         return self._changes.last_batch()
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Insert or replace rows that are unique by key. False if the batch was applied before."""
-        if not self._changes.append(rows, batch):
+        if not self._changes.append(self._laid_out(rows), batch):
             return False
         _, changes = self._parts()
         if len(changes) >= self.compact_after:
-            self._bases.append(self.read(), changes[-1])
+            self._bases.append(self._laid_out(self.read()), changes[-1])
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -152,19 +159,17 @@ class KeyedTable:
         The bulk of it is only filtered by the keys that changed since, which needs no shuffle
         while Spark finds those few enough to broadcast.
         """
-        base, changes = self._parts(before)
-        if base:
-            bulk = self._bases.read_numbered(base)
-        else:
-            bulk, changes = self._changes.read_numbered(changes[:1]), changes[1:]
-        if changes:
-            changed = self._changes.read_numbered(changes)
-            newest = last_per_key(changed, self.keys, BATCH) if len(changes) > 1 else changed
-            bulk = bulk.join(changed, self.keys, "left_anti").unionByName(newest)
-        return bulk.select(*self.columns)
+        return self._merged(before, F.lit(True)).select(*self.columns)
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The current rows of these buckets only, each with its ``bucket``."""
+        return self._merged(None, in_buckets(buckets)).select(*self.columns, BUCKET)
 
     def changes_of(self, batch: int) -> DataFrame:
-        return self._changes.read_numbered([batch]).drop(BATCH)
+        return self._changes.read_numbered([batch]).select(*self.columns)
+
+    def buckets_changed_by(self, batch: int) -> list[int]:
+        return self._changes.read_numbered([batch]).agg(F.collect_set(BUCKET)).first()[0]
 
     def obsolete_paths(self) -> list[str]:
         """Folders that neither a reader nor a retried batch needs, for a retention job."""
@@ -175,12 +180,35 @@ class KeyedTable:
         listed = [(table, batch) for table in tables for batch in table.folder.numbered(BATCH)]
         return [table.path_of(batch) for table, batch in listed if batch < bases[-2]]
 
+    def _merged(self, before: int | None, wanted: Column) -> DataFrame:
+        base, changes = self._parts(before)
+        if base:
+            bulk = self._bases.read_numbered(base).where(wanted)
+        else:
+            bulk, changes = self._changes.read_numbered(changes[:1]).where(wanted), changes[1:]
+        if changes:
+            changed = self._changes.read_numbered(changes).where(wanted)
+            newest = last_per_key(changed, self.keys, BATCH) if len(changes) > 1 else changed
+            bulk = bulk.join(changed, self.keys, "left_anti").unionByName(newest)
+        return bulk
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return rows
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        return rows.withColumn(BUCKET, bucket).sortWithinPartitions(BUCKET)
+
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self._bases.batches(before)[-1:]
         changes = self._changes.batches(before)
         return base, [batch for batch in changes if not base or batch > base[0]]
 
 
+def in_buckets(buckets: Sequence[int]) -> Column:
+    """Whether a row's ``bucket`` is one of these; as text, a long list reaches the JVM at once."""
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+
+
 class PartitionedTable:
     """A plain table that is partitioned by a date, and written some days at a time."""
 

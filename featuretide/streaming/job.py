@@ -138,7 +138,7 @@ def upsert_stage(
     name: str,
     aggregate: DataFrame,
     table: KeyedTable,
-    afterwards: Callable[[], object] = lambda: None,
+    afterwards: Callable[[int], object] = lambda batch: None,
     settings: object = None,
 ) -> Stage:
     """Keep a table equal to a streaming aggregate by upserting the groups that change."""
@@ -146,6 +146,6 @@ def upsert_stage(
     def write(changed: DataFrame, batch: int) -> None:
         if not table.upsert(changed, batch):
             drain(changed)
-        afterwards()
+        afterwards(batch)
 
     return Stage(name, aggregate, write, [table], mode="update", settings=settings)

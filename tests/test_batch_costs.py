@@ -6,11 +6,13 @@ from datetime import timedelta
 
 from featuretide.plans import streams
 from featuretide.plans.inputs import Inputs
+from featuretide.reports import monitor
 from featuretide.sources.folders import Folder
 from featuretide.sources.outputs import BatchTable
 from featuretide.streaming import replay
 from featuretide.streaming.features import FeatureJob
-from tests.comparison import assert_same
+from featuretide.streaming.monitor import MonitorJob
+from tests.comparison import assert_same, plan_of
 from tests.rows import at, event, event_message, write_tables
 
 
@@ -48,3 +50,27 @@ def test_the_size_of_a_table_does_not_step_the_engagement_watermark(
     as_small = streams.stream_engagement_rate(spark, awkward_data)
     monkeypatch.setattr(replay, "BYTES_PER_PARTITION", 500)
     assert_same(streams.stream_engagement_rate(spark, awkward_data), as_small)
+
+
+def test_the_monitor_recounts_only_the_keys_beside_a_changed_one(spark, tmp_path, monkeypatch):
+    def record(offset: int, key: int, name: str, clock: str) -> tuple:
+        return offset, at("12:00"), f"u{key}", name, str(offset), f"2025-03-10 {clock}:00"
+
+    history = [record(n, n, "click_rate", "10:00" if n else "11:00") for n in range(5000)]
+    records = Inputs(spark, write_tables(tmp_path, feature_log=history)).table("feature_log")
+    job = MonitorJob(records.stream(), f"{tmp_path}/monitor", f"{tmp_path}/state")
+    job.run_available()
+
+    # The key with the newest value changes its feature and goes back in time.
+    write_tables(tmp_path, feature_log=[record(5000, 0, "avg_dwell_time", "09:00")])
+    partial_totals, counted = monitor.partial_totals, []
+
+    def noted(latest, *arguments):
+        counted.append(latest)
+        return partial_totals(latest, *arguments)
+
+    monkeypatch.setattr(monitor, "partial_totals", noted)
+    job.run_available()
+    [recounted] = counted
+    assert recounted.count() < 10 and "EqualTo(bucket," in plan_of(recounted)
+    assert_same(job.tables.totals.read_last(), monitor.feature_totals(job.tables.latest.read()))
