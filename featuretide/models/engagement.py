@@ -17,11 +17,10 @@ from featuretide.functions.measures import is_reaction
 from featuretide.functions.numbers import or_false, or_zero
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
-from featuretide.operators.features import FEATURES, compare_features
+from featuretide.operators.features import FEATURES, compare_filed, file_events
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.serving import features_as_of
-from featuretide.operators.watermarks import watermarked
-from featuretide.operators.windows import timed
+from featuretide.operators.watermarks import watermarked, with_marked_closing
 from featuretide.session import materialize
 from featuretide.settings import DEFAULTS, FeatureSettings
 
@@ -40,22 +39,19 @@ def build_examples(
     Its inputs ``<side>_<feature>`` come from the last windows that its own watermark had closed,
     so no example can see itself or anything that was not yet final when it arrived.
     """
-    windows = compare_features(timed(events), categories, settings).where("closed")
+    needed = ["arrival_seq", "user_id", "content_id", "event_time"]
+    marked = watermarked(events, settings.delay)
+    marked = materialize(marked.select(*needed, "event_type", "dwell_time_ms", "watermark"))
+    filed = with_marked_closing(file_events(marked, categories, settings), marked, settings.delay)
+    windows = compare_filed(filed).where("closed")
     values = [f"{side}_value" for side in sides]
     history = save_table(
         windows.select("entity_id", "window_end", "stream_events", *values), f"{output}/windows"
     )
-    asking = materialize(
-        watermarked(events, settings.delay)
-        .where(filled("user_id", "content_id"))
-        .select(
-            "arrival_seq",
-            "user_id",
-            "content_id",
-            "event_time",
-            or_false(is_reaction()).alias("engaged"),
-            F.coalesce("watermark", instant(datetime.min)).alias("watermark"),
-        )
+    asking = marked.where(filled("user_id", "content_id")).select(
+        *needed,
+        or_false(is_reaction()).alias("engaged"),
+        F.coalesce("watermark", instant(datetime.min)).alias("watermark"),
     )
     has_row = {OFFLINE: F.lit(True), ONLINE: F.col("stream_events") > 0}
     ranked = {s: F.when(has_row[s], record(end="window_end", value=f"{s}_value")) for s in sides}

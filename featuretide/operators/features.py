@@ -232,11 +232,13 @@ def compare_features(
     Each side has ``value``, ``events`` and ``computed_at`` behind its prefix. The stream has a
     row only where ``stream_events`` is above 0; ``closed`` says whether the window has closed.
     """
-    groups = (
-        file_arrivals(events, categories, settings, features)
-        .groupBy(*GROUP, "closed")
-        .agg(*IN_BATCH.aggregates(), *IN_STREAM.aggregates(is_emitted()))
-    )
+    return compare_filed(file_arrivals(events, categories, settings, features), features)
+
+
+def compare_filed(filed: DataFrame, features: Sequence[Feature] = FEATURES) -> DataFrame:
+    """Like ``compare_features``, for filed events that have ``on_time`` and ``closed`` already."""
+    sides = [*IN_BATCH.aggregates(), *IN_STREAM.aggregates(is_emitted())]
+    groups = filed.groupBy(*GROUP, "closed").agg(*sides)
     return to_feature_rows(groups, IN_BATCH, IN_STREAM, features=features).select(
         "entity_id",
         "window_start",

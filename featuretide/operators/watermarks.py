@@ -134,6 +134,13 @@ def with_closing(
     return joined.withColumns({"on_time": ~missed_deadline(), "closed": filled("closed_by")})
 
 
+def with_marked_closing(windowed: DataFrame, marked: DataFrame, delay: int) -> DataFrame:
+    """Like ``with_closing``, for events that carry their ``watermark`` and so need no join."""
+    last_watermark = marked.agg(shifted(F.max("event_time"), -delay)).scalar()
+    end = F.col("window.end")
+    return windowed.withColumns({"on_time": ~has_closed(end), "closed": end <= last_watermark})
+
+
 def is_emitted() -> Column:
     """Whether a row of ``with_closing`` is part of a value that the stream has emitted."""
     return F.col("closed") & F.col("on_time")
