@@ -63,6 +63,11 @@ def greatest_before(value: ColumnOrName) -> Scan:
     return Scan(column(value), lambda v, w: F.max(v).over(_earlier(w)), F.max, F.greatest)
 
 
+def least_before(value: ColumnOrName) -> Scan:
+    """The least non-null value among earlier rows."""
+    return Scan(column(value), lambda v, w: F.min(v).over(_earlier(w)), F.min, F.least)
+
+
 def sum_before(value: ColumnOrName) -> Scan:
     """The sum over earlier rows; 0 for the first."""
     return Scan(

@@ -13,7 +13,7 @@ from featuretide.functions.columns import constant_rows, fan_out, filled, record
 from featuretide.functions.numbers import or_false, or_zero, ratio_or_zero
 from featuretide.functions.times import floor_time, floored_seconds, shifted, truncated_seconds
 from featuretide.operators.lookup import Lookup
-from featuretide.operators.ordered import extreme_so_far, greatest_before, running
+from featuretide.operators.ordered import extreme_so_far, greatest_before, least_before, running
 from featuretide.operators.ticks import Ticks, so_far
 from featuretide.operators.watermarks import (
     deadline_arrivals,
@@ -198,27 +198,19 @@ def _held_closings(events: DataFrame, size: int, delay: int) -> DataFrame:
     where it begins. Closings only get later along event time, so a running maximum yields the
     slowest partition's, and no row is needed per pair of partition and window.
     """
-    slots = events.groupBy(
-        "log_partition",
-        floor_time(shifted("event_time", -delay), size).alias("passes"),
-        shifted(floor_time("event_time", size), size).alias("window_end"),
-    ).agg(F.min("arrival_seq").alias("arrival"))
-    partition = Window.partitionBy("log_partition")
-    latest_first = partition.orderBy(-F.unix_seconds("passes"))
-    beyond = latest_first.rangeBetween(Window.unboundedPreceding, -1)
-    closings = slots.withColumns(
-        {
-            "first_closing": F.min("arrival").over(partition),
-            "next_closing": F.coalesce(F.min("arrival").over(beyond), F.lit(NEVER)),
-        }
-    )
+    passes = floor_time(shifted("event_time", -delay), size).alias("passes")
+    # The events that pass the same window end lie in two windows at most.
+    window_ends_met = F.collect_set(shifted(floor_time("event_time", size), size)).alias("ends")
+    first = F.min("arrival_seq").alias("arrival")
+    slots = materialize(events.groupBy("log_partition", passes).agg(first, window_ends_met))
+    latest_first = -F.unix_seconds("passes")
+    stretches = running(slots, latest_first, ["log_partition"], beyond=least_before("arrival"))
     # A null moment sorts first: the first stretch has no beginning.
-    timeline = closings.select(
-        fan_out(
-            record(moment=F.lit(None), closing="first_closing"),
-            record(moment=shifted("passes", size), closing="next_closing"),
-            record(moment="window_end", closing=F.lit(None)),
-        )
+    timeline = (
+        stretches.select(shifted("passes", size), F.coalesce("beyond", F.lit(NEVER)))
+        .union(slots.groupBy("log_partition").min("arrival").select(F.lit(None), "min(arrival)"))
+        .union(slots.select(F.explode("ends"), F.lit(None)))
+        .toDF("moment", "closing")
     )
     moments = timeline.groupBy("moment", F.isnull("closing")).agg(F.max("closing").alias("closing"))
     seconds = F.unix_seconds("moment")
