@@ -16,7 +16,7 @@ from featuretide.cli.options import EVENTS, FEATURE_LOG, METADATA, OUTPUT, SOURC
 from featuretide.functions.freshness import SLOW_SECONDS, STALE_SECONDS
 from featuretide.settings import HOUR, Windowing
 from featuretide.sources.folders import Folder
-from featuretide.sources.logs import KafkaLog, MessageSource
+from featuretide.sources.logs import ARRIVAL_SEQ, KafkaLog, MessageSource
 from featuretide.sources.messages import decode_features
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
@@ -56,7 +56,7 @@ def _bounded(spark: SparkSession, source: MessageSource) -> DataFrame:
 
 
 class _Arrivals:
-    """Events for a job that needs them in order, in micro-batches of bounded size.
+    """Rows for a job that needs them in order, in micro-batches of bounded size.
 
     A limit on a file stream would split a backlog by file time and not by log order. Files are
     therefore taken as they come only if they fit one micro-batch at the job's first start, and
@@ -64,7 +64,12 @@ class _Arrivals:
     """
 
     def __init__(
-        self, source: MessageSource, args: Namespace, state: str, step: int | None = None
+        self,
+        source: MessageSource,
+        args: Namespace,
+        state: str,
+        step: int | None = None,
+        position: str = ARRIVAL_SEQ,
     ) -> None:
         spark, slices = source.spark, f"{state}/replay"
         self._args = args
@@ -79,7 +84,7 @@ class _Arrivals:
         else:
             is_sliced = step or args.replay or source.size_in_bytes() > batch_bytes(spark)
         if is_sliced:
-            self._replay = Replay([source], "arrival_seq", folder=slices, step=step)
+            self._replay = Replay([source], position, folder=slices, step=step)
         self.rows = self._replay.streams()[0] if self._replay else source.stream()
 
     def feed(self, job: StreamJob, between: Callable[[], object] = lambda: None) -> None:
@@ -88,6 +93,13 @@ class _Arrivals:
         else:
             _run(job, self._args, between)
 
+    def feed_all(self, job: StreamJob, caught_up: Callable[[], object]) -> None:
+        """Like ``feed``, but never calls back between the slices of one backlog."""
+        if self._replay:
+            self._replay.feed(job, follow_seconds=self._args.follow, caught_up=caught_up)
+        else:
+            _run(job, self._args, caught_up)
+
 
 @COMMANDS.add(
     "features",
@@ -191,8 +203,8 @@ def live_engagement(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("live-affinity", EVENTS, METADATA, *RESUMABLE, HOURLY)
 def live_affinity(spark: SparkSession, args: Namespace) -> None:
     """Keep category affinity current from live events and live metadata changes."""
-    events = options.events_of(spark, args).stream()
-    metadata = options.metadata_of(spark, args).stream()
+    events = _bounded(spark, options.events_of(spark, args))
+    metadata = _bounded(spark, options.metadata_of(spark, args))
     window = Windowing.tumbling(args.window)
     _run(LiveAffinityJob(events, metadata, args.output, args.state, window), args)
 
@@ -209,22 +221,22 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     "alerts",
     FEATURE_LOG,
     *RESUMABLE,
+    REPLAY,
     options.AS_OF,
     options.number("--silence", "seconds without an update that are still fine", STALE_SECONDS),
     options.number("--grace", "seconds that a record may take to reach the table", SLOW_SECONDS),
 )
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert when a feature key falls silent, and clear it at the key's next update."""
-    records = options.feature_log_of(spark, args).stream()
-    job = StalenessJob(records, args.output, args.state, args.silence, until=args.as_of)
+    records = options.feature_log_of(spark, args)
+    arrivals = _Arrivals(records, args, args.state, position="received_at")
+    job = StalenessJob(arrivals.rows, args.output, args.state, args.silence, until=args.as_of)
 
     def tick() -> None:
         now = args.as_of or datetime.now(timezone.utc) - timedelta(seconds=args.grace)
         job.catch_up()
         job.tick(now)
 
-    if args.follow:
-        job.run_forever(args.follow, tick)
-    else:
-        tick()
+    arrivals.feed_all(job, tick)
+    if not args.follow:
         job.run_available()

@@ -68,14 +68,17 @@ class Replay:
         job: StreamJob,
         after_slice: Callable[[], object] = lambda: None,
         follow_seconds: float | None = None,
+        caught_up: Callable[[], object] = lambda: None,
     ) -> None:
         """Run a job that reads ``streams`` until it has had all the history.
 
         With ``follow_seconds`` it looks for new rows at that interval until a stage is stopped.
+        ``caught_up`` is called whenever no slice is left to hand over.
         """
         if self._in_place:
             job.run_available()
             after_slice()
+            caught_up()
             return
         with job.running():
             while True:
@@ -83,6 +86,7 @@ class Replay:
                 for _ in self._deliveries():
                     job.catch_up()
                     after_slice()
+                caught_up()
                 if not (follow_seconds and all(query.isActive for query in job.queries.values())):
                     return
                 time.sleep(follow_seconds)

@@ -17,8 +17,11 @@ from featuretide.plans.directory import named_queries
 from featuretide.sources.feature_store import FeatureStore
 from featuretide.sources.logs import ARRIVAL_SEQ
 from featuretide.sources.schemas import TABLES
+from featuretide.sources.outputs import KeyedTable
 from featuretide.sources.tables import Table
 from featuretide.streaming import replay
+from featuretide.streaming.alerts import ALERTS
+from featuretide.streaming.live_features import AFFINITY
 from tests.comparison import assert_same, run_sql, tuples
 from tests.rows import at, event, event_message, write_tables
 
@@ -157,6 +160,25 @@ def test_a_large_backlog_is_taken_in_ordered_slices_unasked(
     assert late.select("batch").distinct().count() == 3
 
 
+def test_alerts_take_a_large_backlog_in_slices(spark, awkward_data, tmp_path, shell, monkeypatch):
+    size = Table.inside(spark, awkward_data, "feature_log").size_in_bytes()
+    monkeypatch.setattr(replay, "BYTES_PER_PARTITION", size // 12)
+    shell(tmp_path)(
+        "alerts --feature-log {feature_log} --state {tmp}/state --output {tmp} --as-of 2025-03-13"
+    )
+    raised = KeyedTable(spark, str(tmp_path), ALERTS, ["entity_id", "silent_from"])
+    assert_same(raised.read(), run_sql(awkward_data, streams_sql.STREAM_STALENESS_ALERTS))
+    assert len(list(tmp_path.glob("state/replay/feature_log/batch=*"))) == 2
+
+
+def test_live_affinity_takes_bounded_batches(spark, awkward_data, tmp_path, shell, monkeypatch):
+    monkeypatch.setattr(replay, "BYTES_PER_PARTITION", 1)
+    shell(tmp_path)(f"live-affinity {BOTH_TABLES} --state {{tmp}}/state --output {{tmp}}")
+    scores = KeyedTable(spark, str(tmp_path), AFFINITY, ["user_id", "category", "window_start"])
+    assert_same(scores.read(), run_sql(awkward_data, streams_sql.STREAM_AFFINITY_LIVE_METADATA))
+    assert scores.last_batch() == 2
+
+
 def test_a_named_query_is_listed_and_written(spark, awkward_data, tmp_path, shell, capsys):
     run = shell(tmp_path)
     run("queries")
