@@ -1,8 +1,8 @@
 """Scoring toxicity with gradient-boosted trees over dense features, isotonically calibrated.
 
 The features are the densities of three lexicons, how near their words stand to a second-person
-pronoun, and the rates of capitals, punctuation and obfuscated spellings. One lexicon is given.
-The other two are mined from the labelled texts, so that abuse in any language is found.
+pronoun, and the rates of capitals, punctuation and obfuscated spellings. Two lexicons are mined
+from the labelled texts, so that abuse in any language is found. The caller may list a third.
 """
 
 from __future__ import annotations
@@ -29,13 +29,6 @@ from featuretide.session import materialize
 
 MAX_TRAINING_ROWS = 30_000
 
-# Common English insults and profanity. What they weigh is learnt from the labels.
-INSULTS = frozenset(
-    """arsehole asshole bastard bitch bullshit clown cretin disgusting dumb dumbass filth freak
-    fuck fucking idiot idiots imbecile jerk loser losers moron morons pathetic scum scumbag shit
-    slut stupid trash vermin whore worthless""".split()
-)
-
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     """you your yours yourself yourselves du dich dir dein deine euch euer
@@ -155,12 +148,13 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    listed_words: Collection[str] = INSULTS,
+    listed_words: Collection[str] = (),
     boosting: Boosting = Boosting(),
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> ToxicityModel:
     """Fit a model on at most ``max_training_rows`` texts with a ``label`` of 1 (toxic) or 0.
 
+    ``listed_words`` is a house list of abusive words; what it weighs is learnt from the labels.
     ``labelled_sample`` says how copies, ties and null labels are treated. Without any labelled
     text every score is 0, and with one class only it is that class.
     """

@@ -107,6 +107,16 @@ def test_toxicity_on_held_out_and_odd_texts(spark):
     assert bag(model.drop_toxic(corpus)) == bag([(*row, *CLASHING) for row in clean])
 
 
+def test_a_listed_word_counts_although_no_labelled_text_has_it(spark):
+    # Each word occurs once, which is too rare to be mined.
+    words = [f"zork{a}{b}" for a in "abcdefghij" for b in "lmnopqrstu"]
+    rows = [(n, f"{prose(n, 30)} {'' if n % 4 else words[n // 4]}") for n in range(400)]
+    given = labels(spark, [(n, int(n % 4 == 0)) for n in range(300)])
+    model = fit_toxicity(documents(spark, rows), given, listed_words=words)
+    kept = model.drop_toxic(documents(spark, rows[300:]))
+    assert bag(kept) == bag([row for row in rows[300:] if row[0] % 4])
+
+
 def test_quality_on_held_out_and_odd_texts(spark):
     rows, given = spoilt_corpus(600)
     model = fit_quality(documents(spark, rows), labels(spark, given[:400]))
