@@ -6,7 +6,8 @@ greatest difference between its two rows is too large, and the survivors are ver
 
 No table could be scanned for all pairs of a corpus, so there is one per tile. The bits are dealt
 into blocks, of which a close pair can spoil only ``d``; fingerprints that agree on a choice of the
-other blocks form a cell, and a crowded cell is cut into tiles. No link is lost on the way.
+other blocks form a cell, and a crowded cell is cut into tiles. Tiles whose members are already
+known to be connected are never formed. No connection is lost on the way.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from featuretide.functions.columns import record
+from featuretide.functions.columns import filled, record
 from featuretide.llm.batches import per_row
 from featuretide.llm.components import connected_components, unite
 from featuretide.llm.documents import document_key, spare_name, whole_text, with_result
+from featuretide.llm.joins import spread_join
 from featuretide.operators.lookup import Lookup
 from featuretide.session import busy_partitions, stored
 
@@ -108,29 +110,66 @@ def fingerprint_links(
 ) -> DataFrame:
     """Edges that connect a stored table's distinct ``fingerprint`` values as their links do.
 
-    Each batch of tiles gives one edge per fingerprint at most, however many pairs are close.
+    Each batch of tiles gives one edge per fingerprint at most, however many pairs are close. A
+    crowded cell is first linked within its chunks only, which takes linear work and connects
+    most of a large group of near copies. Only the rest is then compared across chunks.
     """
     total = fingerprints.count()
     masks = block_masks(total, max_distance)
     cells = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     placed = fingerprints.select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
-    sizes = placed.groupBy("cell").count().where(F.col("count") > chunk_rows)
-    crowded = stored(sizes.withColumn("chunks", F.ceil(F.col("count") / chunk_rows)), "cells")
-    copies = crowded.agg(F.sum(F.col("count") * (F.col("chunks") - 1))).first()[0] or 0
-    rows = total * len(masks) + copies
-    batches = max(math.ceil(rows / BATCH_ROWS), busy_partitions(fingerprints.sparkSession))
-
-    chunks = F.coalesce("chunks", F.lit(1))
-    own, partner = F.pmod(F.xxhash64("fingerprint", "cell"), chunks), F.col("partner")
-    tiled = (
-        Lookup(crowded.drop("count"), ["cell"])
-        .attach(placed)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .select(
-            "fingerprint",
-            F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
-            F.signum(own - partner).cast("byte").alias("side"),
-        )
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
+    crowded = stored(sizes.where(F.col("chunks") > 1), "cells")
+    placed = Lookup(crowded, ["cell"]).attach(placed)
+
+    chunk = _chunk(F.coalesce("chunks", F.lit(1)))
+    within = _tile_links(placed, chunk, chunk, total * len(masks), max_distance)
+    if crowded.isEmpty():
+        return within
+    known = connected_components(within).toDF(*within.columns)
+    members = _with_root(placed.where(filled("chunks")).drop("chunks"), known)
+    return known.union(_links_across_chunks(stored(members, "cells"), max_distance, chunk_rows))
+
+
+def _links_across_chunks(members: DataFrame, max_distance: int, chunk_rows: int) -> DataFrame:
+    """The links within each ``cell``, except among the members of its largest component.
+
+    Those fill the cell's last chunks, which meet only the ``loose`` chunks that hold the others.
+    """
+    components = members.groupBy("cell", "root").count()
+    settled, others = F.max("count"), F.sum("count") - F.max("count")
+    loose = F.ceil(others / chunk_rows)
+    chunks = loose + F.ceil(settled / chunk_rows)
+    plans = components.groupBy("cell").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        loose.alias("loose"),
+        chunks.alias("chunks"),
+        (settled * loose + others * chunks).alias("tile_rows"),
+    )
+    plans = stored(plans.where(F.col("loose") > 0), "cells")
+    tile_rows = plans.agg(F.sum("tile_rows")).first()[0] or 0
+
+    is_settled, loose, chunks = F.col("root") == F.col("largest"), F.col("loose"), F.col("chunks")
+    own = F.when(is_settled, loose + _chunk(chunks - loose)).otherwise(_chunk(loose))
+    partners = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(chunks) - 1)
+    planned = Lookup(plans, ["cell"]).attach(members).where(filled("loose"))
+    paired = planned.withColumn("partner", F.explode(partners))
+    return _tile_links(paired, own, F.col("partner"), tile_rows, max_distance)
+
+
+def _chunk(chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint", "cell"), chunks)
+
+
+def _tile_links(
+    members: DataFrame, own: Column, partner: Column, rows: int, max_distance: int
+) -> DataFrame:
+    """Send each of so many ``rows`` to the tile of its own and a partner chunk, and link them."""
+    batches = max(math.ceil(rows / BATCH_ROWS), busy_partitions(members.sparkSession))
+    tiled = members.select(
+        "fingerprint",
+        F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
+        F.signum(own - partner).cast("byte").alias("side"),
     )
     batched = tiled.withColumn("batch", F.pmod("tile", F.lit(batches))).groupBy("batch")
     return batched.applyInArrow(
@@ -138,6 +177,11 @@ def fingerprint_links(
     )
 
 
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, with the ``first`` row of its component."""
     if shingle_words < 1 or not 0 <= max_distance < BITS:
@@ -149,11 +193,10 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     distinct = stored(rows.groupBy("fingerprint").agg(_first_row()), "fingerprints")
 
     roots = connected_components(fingerprint_links(distinct, max_distance))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "components")
-    members = rows.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    return members.withColumn("root", F.coalesce("root", "fingerprint")).join(firsts, "root")
+    rooted = stored(_with_root(distinct, roots), "components")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = spread_join(rooted.drop("first"), firsts, "root").drop("root")
+    return spread_join(rows, named, "fingerprint")
 
 
 def _first_row() -> Column:
