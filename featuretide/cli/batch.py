@@ -20,6 +20,7 @@ from featuretide.jobs.validation import validate_records
 from featuretide.models.behaviour import classify_users, cluster_users
 from featuretide.models.engagement import measure_skew_gap, train_ranking
 from featuretide.models.recommendations import TasteSettings, recommend
+from featuretide.operators.sequencing import sequenced
 from featuretide.operators.windows import timed
 from featuretide.sources.feature_store import FeatureStore
 from featuretide.sources.job_tables import JobTables
@@ -232,3 +233,9 @@ def recommendations(spark: SparkSession, args: Namespace) -> None:
     """Recommend items that each user has not met yet."""
     events = timed(options.events_of(spark, args).read())
     recommend(events, args.split, args.output, args.size, TasteSettings(args.segments, args.blocks))
+
+
+@COMMANDS.add("sequence", options.required("--topic", "dump of a partitioned event topic"), OUTPUT)
+def sequence(spark: SparkSession, args: Namespace) -> None:
+    """Turn a dump of a partitioned topic into one ordered table of event messages, each once."""
+    sequenced(Table(spark, "event_topic", args.topic).read()).write.parquet(args.output)

@@ -16,12 +16,14 @@ from featuretide.functions.times import instant
 from featuretide.jobs.correction import correct_features
 from featuretide.jobs.publish import EVENT_PARTITIONS, publish_corrections
 from featuretide.operators.latest import last_per_key
+from featuretide.operators.sequencing import sequenced
 from featuretide.plans.inputs import AS_OF, Inputs
 from featuretide.reports import monitor
 from featuretide.session import new_workspace
 from featuretide.settings import DAY
 from featuretide.sources.logs import ARRIVAL_SEQ, FolderLog, MessageLog, MessageSource
 from featuretide.sources.messages import FEATURE_COLUMNS, decode_features
+from featuretide.sources.tables import Table
 from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.catalog import CatalogJob
 from featuretide.streaming.chain import ChainJob
@@ -80,6 +82,20 @@ def feature_job_stream(spark: SparkSession, data_dir: str, slices: int = 1) -> D
     return job.store.changelog.read().drop("feature_value")
 
 
+def feature_job_from_topic(spark: SparkSession, data_dir: str, slices: int = 1) -> DataFrame:
+    """Run the feature job on a dump of a partitioned topic, and return the store's changelog.
+
+    The dump is first made one log, without the messages that were handed out again.
+    """
+    root = new_workspace(spark, "sequenced")
+    log = Table(spark, "event_messages", f"{root}/log")
+    sequenced(Inputs(spark, data_dir).read("event_topic")).write.parquet(log.path)
+    replay = Replay([log], "arrival_seq", slices)
+    job = _feature_job(*replay.streams(), data_dir, root)
+    replay.feed(job)
+    return job.store.changelog.read().drop("feature_value")
+
+
 def feature_job_resume(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:

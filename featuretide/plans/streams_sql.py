@@ -22,6 +22,16 @@ _STREAMED = with_features("""(
 
 FEATURE_JOB_STREAM = f"{_STREAMED} SELECT {FEATURE_COLUMNS} FROM stream"
 
+FEATURE_JOB_FROM_TOPIC = f"""
+WITH clocked AS (
+    SELECT *, max(received_at) OVER (PARTITION BY log_partition ORDER BY log_offset) AS clock
+    FROM (SELECT DISTINCT * FROM event_topic)),
+event_messages AS (
+    SELECT row_number() OVER (ORDER BY clock, log_partition, log_offset) AS arrival_seq,
+        log_partition, received_at, message_key, payload
+    FROM clocked)
+FROM ({FEATURE_JOB_STREAM})"""
+
 FEATURE_JOB_RESUME = f"""{_STREAMED},
 first_run AS (
     SELECT max(event_time) - INTERVAL 30 SECOND FROM decoded WHERE arrival_seq <= (

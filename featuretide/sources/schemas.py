@@ -27,6 +27,7 @@ CATEGORY_SNAPSHOT = "content_id string, category string, log_offset bigint, sour
 TABLES = {
     "user_events": f"{EVENT_ENVELOPE}, {EVENT_FIELDS}, event_timestamp string",
     "event_messages": EVENT_MESSAGES,
+    "event_topic": f"log_offset bigint, log_partition int, received_at timestamp, {MESSAGE}",
     "content_metadata": f"{CHANGELOG_ENVELOPE}, {METADATA_FIELDS}",
     "metadata_messages": CHANGELOG_MESSAGES,
     "feature_log": f"{CHANGELOG_ENVELOPE}, {FEATURE_FIELDS}",

@@ -166,3 +166,9 @@ AWKWARD = {
         enumerate([None, "", " \t", "U1", "\tu1 ", "ÜSER", "%", "_", ".*", "music:", "😀", "U1"])
     ),
 }
+
+# The same messages in three partitions whose offsets overlap; some are handed out twice.
+_TOPIC = [
+    (2**32 - 50 + n // 3, n % 3, *row[2:]) for n, row in enumerate(AWKWARD["event_messages"])
+]
+AWKWARD["event_topic"] = _TOPIC + _TOPIC[::7]

@@ -114,6 +114,7 @@ def test_a_backfill_takes_its_windows_days_and_cutoff(spark, tmp_path, shell):
         ("compact --source {feature_messages}", "log"),
         ("validate --feature-log {feature_log}", "clean"),
         ("study --source {event_messages} --size 50", "divergence"),
+        ("sequence --topic {event_topic}", ""),
         ("reach --events {user_events}", ""),
         ("train-user-types --events {user_events} --labels {user_labels}", "users"),
         (f"train-ranking {BOTH_TABLES} --split 2025-03-12", "scores"),
