@@ -12,6 +12,7 @@ vectors nor the graph are ever broadcast.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import fan_out, record
+from featuretide.llm.joins import spread_join
 from featuretide.llm.neighbour_lists import (
     LISTS,
     accept_offers,
@@ -45,6 +47,8 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 
 Dealer = Callable[[DataFrame], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -71,6 +75,18 @@ class Walk:
     stride: int = 96
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The ``recall`` that a sample of ``probes`` queries must reach, with at most ``max_beam``.
+
+    The default lies about two standard errors of such a sample above 0.9.
+    """
+
+    recall: float = 0.93
+    probes: int = 100
+    max_beam: int = 2**13
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """The indexed ``rows``, and one of ``nodes``, with its ``links``, for each distinct vector."""
@@ -86,13 +102,13 @@ class NeighbourGraph:
 
         Queries have ``vec_id`` and ``embedding``, and are read as ``usable_vectors`` says. The
         result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``, which is Euclidean
-        and in double precision. Ties go to the smaller id.
+        and in double precision. Ties go to the smaller id. Queries with equal vectors share a walk.
         """
         if walk.beam <= count:
             raise ValueError("the beam must be wider than the number of neighbours")
         queries = stored(_padded(usable_vectors(queries), self.dimension), "queries")
-        queries = queries.select(F.col("vec_id").alias("owner"), "vector")
-        found = self._walk(queries, walk)
+        walkers = stored(queries.groupBy("vector").agg(F.min("vec_id").alias("owner")), "queries")
+        found = self._walk(walkers, walk)
         # A node that ties with the last one needed may hold smaller ids than that one.
         last = F.try_element_at("distances", F.lit(count + 1)).alias("last")
         reached = found.select("owner", last, F.inline(F.arrays_zip("nodes", "distances")))
@@ -101,8 +117,38 @@ class NeighbourGraph:
         copies = top_per_group(self.rows, ["vector"], ["vec_id"], count + 1)
         node = F.min("vec_id").over(Window.partitionBy("vector")).alias("nodes")
         rows = near.join(stored(copies.select(node, "vec_id"), "copies"), "nodes")
-        candidates = rows.selectExpr("owner AS query_id", "vec_id", "distances AS distance")
-        return _ranked(candidates, count)
+        offered = rows.selectExpr("owner", "vec_id", "distances AS distance")
+        nearest = top_per_group(offered, ["owner"], ["distance", "vec_id"], count + 1)
+        asking = spread_join(queries, walkers, "vector").selectExpr("vec_id AS query_id", "owner")
+        return _ranked(spread_join(stored(asking, "queries"), nearest, "owner"), count)
+
+    def search_to_recall(
+        self,
+        queries: DataFrame,
+        count: int = 10,
+        walk: Walk = Walk(),
+        target: RecallTarget = RecallTarget(),
+    ) -> tuple[DataFrame, float]:
+        """The result of ``search`` and its recall on a sample of the queries, by brute force.
+
+        A beam that suits one table misses more in a larger or harder one, so it is doubled until
+        the target is met. If the widest beam falls short, its result comes with a logged warning.
+        """
+        by_lot = usable_vectors(queries).orderBy(F.xxhash64("vec_id"), "vec_id")
+        rows, probes = (
+            table.withColumnRenamed("vector", "embedding")
+            for table in (self.rows, by_lot.limit(target.probes))
+        )
+        exact = stored(exact_neighbours(rows, probes, count, target.probes), "exact")
+        while True:
+            found = stored(self.search(queries, count, walk), "neighbours")
+            reached = recall(found, exact)
+            if reached >= target.recall:
+                return found, reached
+            if walk.beam >= self.size or 2 * walk.beam > target.max_beam:
+                logger.warning("recall is only %.3f with a beam of %d", reached, walk.beam)
+                return found, reached
+            walk = Walk(2 * walk.beam, 2 * walk.stride)
 
     def _walk(self, queries: DataFrame, walk: Walk) -> DataFrame:
         """Each query's beam once it has expanded every node in it."""
@@ -197,7 +243,8 @@ def exact_neighbours(
     if len(asked) > max_queries:
         raise ValueError(f"brute force takes at most {max_queries} queries")
     rows = usable_vectors(embeddings)
-    dimension = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    dimension = max([longest, *(len(vector) for _, vector in asked)])
     probes = [(vec_id, np.pad(vector, (0, dimension - len(vector)))) for vec_id, vector in asked]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

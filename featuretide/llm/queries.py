@@ -70,7 +70,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every one whose id is divisible by 100."""
     embeddings = inputs.read(spark, data_dir, "embeddings")
     asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return build_graph(embeddings).search(asked, NEIGHBOURS).withColumnRenamed("distance", "score")
+    found, _ = build_graph(embeddings).search_to_recall(asked, NEIGHBOURS)
+    return found.withColumnRenamed("distance", "score")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from featuretide.llm import queries
-from featuretide.llm.neighbours import Descent, Walk, build_graph, exact_neighbours, recall
+from featuretide.llm.neighbours import (
+    Descent,
+    RecallTarget,
+    Walk,
+    build_graph,
+    exact_neighbours,
+    recall,
+)
 from tests.llm.corpus import bag, stored_rows, table, with_clashes, without_broadcasts
 
 pytestmark = pytest.mark.overlapping
@@ -41,6 +48,16 @@ def test_recall_for_queries_from_outside_with_a_narrow_beam(spark):
     assert recall(found, exact) >= 0.95
 
 
+def test_a_beam_that_misses_too_much_is_widened_or_reported(spark):
+    indexed, asked = embeddings(spark, cloud(0, 400, 24)), embeddings(spark, cloud(1, 20, 24, 500))
+    graph, narrow = build_graph(indexed, Descent(degree=6, iterations=1)), Walk(beam=11, stride=11)
+    _, short = graph.search_to_recall(asked, walk=narrow, target=RecallTarget(1.0, max_beam=11))
+    target = RecallTarget(short + 0.05)
+    found, reached = graph.search_to_recall(asked, walk=narrow, target=target)
+    assert short < 0.9 and reached >= target.recall
+    assert reached == recall(found, exact_neighbours(indexed, asked))
+
+
 def test_odd_vectors_copies_and_ties(spark):
     usable = [(n, [1.0, 1.0]) for n in range(10, 40)] + [(1, [2.0, 1.0]), (2, [1.0, 2.0])]
     usable += [(3, [3.0, 1.0]), (4, [3e38, 0.0]), (50, [2.0, 0.0])]
@@ -56,7 +73,8 @@ def test_odd_vectors_copies_and_ties(spark):
 def test_tables_with_fewer_rows_than_neighbours(spark, size):
     rows = cloud(0, size, 3)
     indexed = embeddings(spark, rows)
-    assert rounded(build_graph(indexed).search(indexed)) == bag(list(brute_force(rows, rows)))
+    found, reached = build_graph(indexed).search_to_recall(indexed)
+    assert rounded(found) == bag(list(brute_force(rows, rows))) and reached == 1
 
 
 def test_the_graph_does_not_depend_on_the_cluster_and_hubs_stay_bounded(spark):
