@@ -116,16 +116,30 @@ class Replay:
         return max(self._min_slices, math.ceil(size / batch_bytes(self._spark)))
 
     def _undelivered(self, table: Table, delivered: BatchTable) -> tuple[DataFrame, float]:
-        """The rows that the job hasn't had, and their share of the table."""
+        """The rows that the job hasn't had, and their share of the table.
+
+        Positions may repeat, so a new row can tie with the last one handed over. Earlier slices
+        are only counted, which reads none of their columns.
+        """
         rows = table.read() if self._head is None else table.read().where(self._head)
         if delivered.last_batch() is None:
             return rows, 1.0
-        last, handed_over = delivered.read().agg(F.max(self._number), F.count("*")).first()
-        is_new = F.lit(True) if last is None else self._position > self._at(last)
-        new, total = rows.agg(F.count_if(is_new), F.count("*")).first()
-        if total - new > handed_over:
+        last, handed_over = self._last_position(delivered), delivered.read()
+        ahead = rows if last is None else rows.where(self._position > self._at(last))
+        new, total = ahead.count(), rows.count()
+        if (missed := total - new - handed_over.count()) <= 0:
+            return ahead, new / max(total, 1)
+        is_tie = self._position == self._at(last)
+        tied = rows.where(is_tie).select(*delivered.columns).exceptAll(handed_over.where(is_tie))
+        if tied.count() < missed:
             raise ValueError(f"{table.path} has gained rows before those that were replayed")
-        return rows.where(is_new), new / max(total, 1)
+        return ahead.unionByName(tied), (new + missed) / total
+
+    def _last_position(self, delivered: BatchTable) -> int | None:
+        """Where the newest slice that holds any row ends."""
+        slices = (delivered.read_numbered([batch]) for batch in reversed(delivered.batches()))
+        ends = (rows.agg(F.max(self._number)).first()[0] for rows in slices)
+        return next((end for end in ends if end is not None), None)
 
     @property
     def _number(self) -> Column:
