@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from featuretide.operators.lookup import row_bytes
+from featuretide.operators.lookup import Lookup, row_bytes
 from featuretide.operators.ordered import running, sum_before
 from featuretide.session import materialize
 
@@ -54,11 +54,11 @@ def shuffle_into_shards(
 
     rows = rows.withColumn("digest", digest)
     if most_copies > 1:
-        once = [F.first(name).alias(name) for name in fields]
-        rows = _numbered_copies(rows.groupBy("digest").agg(F.count("*").alias("count"), *once))
-        census = _numbered_copies(census)
+        single, repeated = census.where("count = 1"), census.where("count > 1")
+        rows = _told_apart(rows, repeated.select("digest"))
+        census = _only_copies(single).unionByName(_numbered_copies(repeated))
     else:
-        rows, census = (table.withColumn("copy", F.lit(0).cast("long")) for table in (rows, census))
+        rows, census = _only_copies(rows), _only_copies(census)
 
     draw = F.xxhash64("digest", "copy")
     bucket = F.pmod(draw, F.lit(math.ceil(size / bucket_bytes))).alias("bucket")
@@ -103,12 +103,34 @@ def _digest(fields: list[str], seed: int) -> Column:
     return F.struct(halves[0].alias("high"), halves[1].alias("low"))
 
 
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each row with the number of its ``copy``, given every ``digest`` that is repeated.
+
+    Numbering takes a shuffle. While those digests are few enough to be broadcast, all other rows
+    are spared it.
+    """
+    once = [F.first(name).alias(name) for name in rows.columns if name != "digest"]
+
+    def numbered(copies: DataFrame) -> DataFrame:
+        counted = copies.groupBy("digest").agg(F.count("*").alias("count"), *once)
+        return _numbered_copies(counted).drop("count")
+
+    if not Lookup(repeated, ["digest"]).is_small:
+        return numbered(rows)
+    single, copies = (rows.join(F.broadcast(repeated), "digest", how) for how in ("anti", "semi"))
+    return _only_copies(single).unionByName(numbered(copies))
+
+
+def _only_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copy", F.lit(0).cast("long"))
+
+
 def _numbered_copies(counted: DataFrame) -> DataFrame:
     """Each row ``count`` times, numbered as ``copy``, without one task making all of them."""
     last = F.col("count") - 1
     runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))))
     copies = F.sequence("run", F.least(F.col("run") + COPIES_PER_RUN - 1, last))
-    return runs.repartition("digest", "run").withColumn("copy", F.explode(copies))
+    return runs.repartition("digest", "run").withColumn("copy", F.explode(copies)).drop("run")
 
 
 def _shuffle_buckets(scattered: DataFrame, starts: DataFrame, seed: int) -> DataFrame:

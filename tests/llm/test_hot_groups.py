@@ -4,11 +4,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from featuretide.llm import near_duplicates
+from featuretide.llm import near_duplicates, sharding
 from featuretide.llm.components import connected_components
 from featuretide.llm.joins import spread_join
 from featuretide.session import overridden
-from tests.llm.corpus import table
+from tests.llm.corpus import bag, documents, table, without_broadcasts
 
 
 def test_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
@@ -38,3 +38,19 @@ def test_a_heavy_key_is_joined_in_several_tasks(spark):
         joined = spread_join(rows, other, "key").select("*", F.spark_partition_id()).collect()
     assert len(joined) == 9000 and all(key == -value for key, value, _ in joined)
     assert len({task for key, _, task in joined if key == 0}) >= 4
+
+
+def test_only_repeated_records_are_shuffled_to_be_numbered(spark, monkeypatch):
+    numbered_copies, numbered = sharding._numbered_copies, []
+
+    def counting(counted):
+        numbered.append(counted.count())
+        return numbered_copies(counted)
+
+    rows = [(n, f"text {n}") for n in range(600)] + [(0, "text 0")] * 300 + [(None, None)] * 2
+    all_grouped = sharding.shuffle_into_shards(documents(without_broadcasts(spark), rows), 4)
+    monkeypatch.setattr(sharding, "_numbered_copies", counting)
+    sharded = sharding.shuffle_into_shards(documents(spark, rows), 4)
+    assert set(numbered) == {2}
+    assert bag(sharded.select("doc_id", "text")) == bag(rows)
+    assert bag(sharded) == bag(all_grouped)
