@@ -21,6 +21,9 @@ from featuretide.sources.folders import ANY_FILE_AGE, Folder
 
 BATCH, BUCKET, DATE = "batch", "bucket", "date"
 
+# Stored tables depend on this number.
+KEY_BUCKETS = 4096
+
 
 class BatchTable:
     """An append-only table with one ``batch=<number>`` folder per write.
@@ -120,8 +123,8 @@ class KeyedTable:
     An upsert writes only the changed rows, and a read takes each key's newest. After
     ``compact_after`` upserts the merged table is written as a new base, which keeps reads short.
 
-    With ``buckets`` the keys are hashed into that many, and every file is sorted by bucket, so
-    that reading a few of them skips the Parquet pages of all others.
+    With ``buckets`` the first key is hashed into that many, and every file is sorted by bucket,
+    so that reading a few of them skips the Parquet pages of all others.
     """
 
     def __init__(
@@ -165,6 +168,14 @@ class KeyedTable:
         """The current rows of these buckets only, each with its ``bucket``."""
         return self._merged(None, in_buckets(buckets)).select(*self.columns, BUCKET)
 
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """What ``read`` holds for the first keys of these rows, taken from their buckets only."""
+        buckets = rows.agg(F.collect_set(self._bucket)).first()[0]
+        # A filter on most of the buckets would skip no page.
+        wanted = in_buckets(buckets) if 2 * len(buckets) <= self.buckets else F.lit(True)
+        asked = rows.select(self.keys[0]).distinct()
+        return self._merged(before, wanted).join(asked, asked.columns).select(*self.columns)
+
     def changes_of(self, batch: int) -> DataFrame:
         return self._changes.read_numbered([batch]).select(*self.columns)
 
@@ -195,8 +206,11 @@ class KeyedTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.buckets:
             return rows
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        return rows.withColumn(BUCKET, bucket).sortWithinPartitions(BUCKET)
+        return rows.withColumn(BUCKET, self._bucket).sortWithinPartitions(BUCKET)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self._bases.batches(before)[-1:]

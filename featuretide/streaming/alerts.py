@@ -11,7 +11,7 @@ from featuretide.functions.columns import constant_rows, filled
 from featuretide.functions.freshness import STALE_SECONDS
 from featuretide.functions.times import floor_time, instant, shifted
 from featuretide.operators.latest import with_store_key
-from featuretide.sources.outputs import BatchTable, KeyedTable
+from featuretide.sources.outputs import KEY_BUCKETS, BatchTable, KeyedTable
 from featuretide.streaming.job import Stage, StreamJob, cached
 from featuretide.streaming.watermark import HighWater
 
@@ -39,14 +39,16 @@ class StalenessJob(StreamJob):
         if until is not None:
             records = records.where(F.col("received_at") <= instant(until))
         self.limit = limit_seconds
-        self.alerts = KeyedTable(spark, output, ALERTS, ["entity_id", "silent_from"])
+        keys = ["entity_id", "silent_from"]
+        self.alerts = KeyedTable(spark, output, ALERTS, keys, buckets=KEY_BUCKETS)
         # Keys that were updated within the limit; each batch replaces the one before.
         self._pending = BatchTable(spark, f"{state}/pending", SILENCES)
         self._clock = HighWater(spark, f"{state}/clock")
         self._ticks = BatchTable(spark, f"{state}/ticks", "received_at timestamp")
         updates = with_store_key(records).select("entity_id", "received_at")
         with_ticks = updates.unionByName(self._ticks.stream(), allowMissingColumns=True)
-        stage = Stage("staleness", with_ticks, self._watch, [self.alerts], settings=limit_seconds)
+        settings = limit_seconds, KEY_BUCKETS
+        stage = Stage("staleness", with_ticks, self._watch, [self.alerts], settings=settings)
         super().__init__(spark, state, stage)
 
     def tick(self, now: datetime) -> None:
@@ -65,8 +67,8 @@ class StalenessJob(StreamJob):
             active = periods.where(filled("entity_id"))
 
             alert_at = shifted("silent_from", self.limit)
-            raised = self.alerts.read(before=batch).where(F.isnull("cleared_at"))
-            woken = raised.join(active, "entity_id", "left_semi").select(*self._pending.columns)
+            raised = self.alerts.read_matching(active, before=batch)
+            woken = raised.where(F.isnull("cleared_at")).select(*self._pending.columns)
             undecided = self._pending.read_last(before=batch).unionByName(woken)
             in_order = Window.partitionBy("entity_id").orderBy(F.asc_nulls_first("first_update"))
             silences = active.unionByName(undecided, allowMissingColumns=True).withColumns(

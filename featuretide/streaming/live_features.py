@@ -10,7 +10,7 @@ from featuretide.functions.measures import TOTALS
 from featuretide.operators.metadata import category_records, with_record_as_of
 from featuretide.operators.windows import timed, windowed_aggregate
 from featuretide.settings import DEFAULTS, EVERY_HOUR, FeatureSettings, Windowing
-from featuretide.sources.outputs import BatchTable, KeyedTable
+from featuretide.sources.outputs import KEY_BUCKETS, BatchTable, KeyedTable
 from featuretide.sources.schemas import CHANGELOG_ENVELOPE
 from featuretide.streaming.job import Stage, StreamJob, cached, drain, upsert_stage
 
@@ -98,22 +98,29 @@ class LiveAffinityJob(StreamJob):
         self.window = window
         self.scores = KeyedTable(spark, output, AFFINITY, ["user_id", "category", "window_start"])
         schema = f"content_id string, category string, {CHANGELOG_ENVELOPE}"
-        self._records = BatchTable(spark, f"{state}/category_records", schema)
+        keys = ["content_id", "log_offset", "received_at", "category"]
+        records = KeyedTable(spark, f"{state}/category_records", schema, keys, buckets=KEY_BUCKETS)
+        self._records, changes = records, category_records(metadata)
         needed = timed(events.where(filled("user_id", "content_id"))).select(
             "arrival_seq", "received_at", "user_id", "content_id", "event_time"
         )
         super().__init__(
             spark,
             state,
-            Stage("metadata", category_records(metadata), self._records.append, [self._records]),
+            Stage("metadata", changes, self._keep, [records], settings=KEY_BUCKETS),
             Stage("affinity", needed, self._score, [self.scores], settings=window),
         )
 
+    def _keep(self, records: DataFrame, batch: int) -> None:
+        self._records.upsert(records.select(*self._records.keys).distinct(), batch)
+
     def _score(self, events: DataFrame, batch: int) -> None:
         self.queries["metadata"].processAllAvailable()
-        # Only the records of this batch's items are sampled, shuffled and sorted.
-        records = self._records.read().join(events.select("content_id").distinct(), "content_id")
-        with cached(events), cached(records), cached(self._count(events, records)) as added:
+        with (
+            cached(events),
+            cached(self._records.read_matching(events)) as records,
+            cached(self._count(events, records)) as added,
+        ):
             oldest = added.agg(F.min("window_start")).scalar()
             stored = self.scores.read(before=batch).where(F.col("window_start") >= oldest)
             totals = (

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
+
 from featuretide.plans import streams
 from featuretide.plans.inputs import Inputs
 from featuretide.reports import monitor
 from featuretide.sources.folders import Folder
-from featuretide.sources.outputs import BatchTable
+from featuretide.sources.outputs import BatchTable, KeyedTable
 from featuretide.streaming import replay
+from featuretide.streaming.alerts import StalenessJob
 from featuretide.streaming.features import FeatureJob
+from featuretide.streaming.live_features import LiveAffinityJob
 from featuretide.streaming.monitor import MonitorJob
 from tests.comparison import assert_same, plan_of
 from tests.rows import at, event, event_message, write_tables
@@ -74,3 +78,44 @@ def test_the_monitor_recounts_only_the_keys_beside_a_changed_one(spark, tmp_path
     [recounted] = counted
     assert recounted.count() < 10 and "EqualTo(bucket," in plan_of(recounted)
     assert_same(job.tables.totals.read_last(), monitor.feature_totals(job.tables.latest.read()))
+
+
+@pytest.fixture
+def bucket_reads(monkeypatch) -> list:
+    """What is taken from bucketed tables, before any join narrows it down."""
+    merged, reads = KeyedTable._merged, []
+
+    def noted(table, *arguments):
+        rows = merged(table, *arguments)
+        reads.extend([rows] if table.buckets else [])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_merged", noted)
+    return reads
+
+
+def test_an_update_reads_only_the_alerts_beside_its_key(spark, tmp_path, bucket_reads):
+    def record(offset: int, key: int, clock: str) -> tuple:
+        return offset, at(clock), f"u{key}", "click_rate", "1", None
+
+    history = [*(record(n, n, "10:00") for n in range(5000)), record(5000, 5000, "11:00")]
+    records = Inputs(spark, write_tables(tmp_path, feature_log=history)).table("feature_log")
+    job = StalenessJob(records.stream(), f"{tmp_path}/alerts", f"{tmp_path}/state")
+    job.run_available()
+
+    write_tables(tmp_path, feature_log=[record(5001, 7, "11:01")])
+    job.run_available()
+    assert 0 < bucket_reads[-1].count() < 10 and "EqualTo(bucket," in plan_of(bucket_reads[-1])
+    cleared = job.alerts.read().where("cleared_at IS NOT NULL").collect()
+    assert [row.entity_id for row in cleared] == ["u7"] and job.alerts.read().count() == 5000
+
+
+def test_an_event_reads_only_the_metadata_beside_its_item(spark, tmp_path, bucket_reads):
+    catalog = [(n, at("09:00"), f"c{n}", f"kind {n}", None, None) for n in range(5000)]
+    events = [event(1, at("10:00"), "u1", "c7")]
+    inputs = Inputs(spark, write_tables(tmp_path, content_metadata=catalog, user_events=events))
+    sources = [inputs.table(name).stream() for name in ("user_events", "content_metadata")]
+    job = LiveAffinityJob(*sources, f"{tmp_path}/scores", f"{tmp_path}/state")
+    job.run_available()
+    assert 0 < bucket_reads[-1].count() < 10 and "EqualTo(bucket," in plan_of(bucket_reads[-1])
+    assert [(row.category, row.score) for row in job.scores.read().collect()] == [("kind 7", 1)]
