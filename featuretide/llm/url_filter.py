@@ -3,6 +3,9 @@
 Where a rule fits a URL, it decides. The rules also mark hosts as trusted or blocked seeds. Trust
 flows from its seeds along the links between hosts by personalised PageRank, and distrust flows
 against them, to the hosts that link to blocked ones. The balance decides a host's other pages.
+
+Distrust is shared out among all who link to a host, so it thins as they grow in number. A host is
+therefore also judged by its exposure: the share of its own links that lead to blocked hosts.
 """
 
 from __future__ import annotations
@@ -52,6 +55,7 @@ class Propagation:
     """How far reputation travels, and by how much distrust must exceed trust to block a host.
 
     Every seed starts with 1, and a host passes ``damping`` of what it gets on to its neighbours.
+    An exposure of ``threshold`` blocks a host as well.
     """
 
     damping: float = 0.85
@@ -86,11 +90,15 @@ def judge_urls(
     ruled_seeds = ruled.groupBy("host").agg(F.coalesce(*majorities).alias("verdict"))
     if seeds is not None:
         ruled_seeds = ruled_seeds.union(seeds.select(_lower_ascii(F.col("host")), "verdict"))
-    reputation = stored(host_reputation(host_links(pages), ruled_seeds, settings), "reputation")
+    links, ruled_seeds = stored(host_links(pages), "links"), stored(ruled_seeds.dropna(), "seeds")
+    reputation = stored(host_reputation(links, ruled_seeds, settings), "reputation")
+    exposure = host_exposure(links, ruled_seeds, reputation, settings)
+    standing = stored(reputation.join(exposure, "host", "left"), "standing")
 
     trust, distrust = or_zero(F.col("trust")), or_zero(F.col("distrust"))
-    by_links = F.when(F.round(distrust - trust, 9) >= settings.threshold, BLOCK).otherwise(ALLOW)
-    judged = Lookup(reputation, ["host"]).attach(ruled)
+    suspicion = F.greatest(distrust - trust, F.col("exposure"))
+    by_links = F.when(F.round(suspicion, 9) >= settings.threshold, BLOCK).otherwise(ALLOW)
+    judged = Lookup(standing, ["host"]).attach(ruled)
     return judged.select(
         "page_id",
         "host",
@@ -144,6 +152,38 @@ def host_reputation(
     return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals)
 
 
+def host_exposure(
+    links: DataFrame, seeds: DataFrame, reputation: DataFrame, settings: Propagation = Propagation()
+) -> DataFrame:
+    """The ``exposure`` of every ``host`` that has any, apart from the blocked seeds.
+
+    Those have 1. Any other host has ``damping`` of the mean over the hosts that it links to, less
+    its own trust, however many others link there too. A host that its trust clears passes none on.
+    """
+    blocked = seeds.where(F.col("verdict") == BLOCK).select("host", F.lit(1.0).alias("exposure"))
+    exposed = blocked.limit(0)
+    if links.isEmpty():
+        return exposed
+    blocked = stored(blocked.distinct(), "blocked")
+    degrees = links.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("degree"))
+    linkers = degrees.join(blocked, "host", "anti").join(reputation, "host", "left")
+    linkers = stored(linkers.select("host", "degree", "trust"), "linkers")
+    edges = links.select("source", F.col("target").alias("host"))
+
+    exposure = settings.damping * F.col("reached") / F.col("degree") - or_zero(F.col("trust"))
+    exact_sum, total = F.sum(F.col("exposure").cast("decimal(20, 12)")), None
+    for _ in range(settings.iterations):
+        seen = Lookup(blocked.union(exposed), ["host"]).attach(edges).dropna(subset="exposure")
+        sums = seen.groupBy(F.col("source").alias("host")).agg(F.sum("exposure").alias("reached"))
+        scored = sums.join(linkers, "host").select("host", exposure.alias("exposure"))
+        exposed = stored(scored.where(F.col("exposure") > 0), "exposure")
+        # No exposure ever falls, so all have settled once their sum stays the same.
+        before, total = total, exposed.agg(exact_sum).first()[0]
+        if total == before:
+            break
+    return exposed
+
+
 def _location(url: Column) -> Column:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
     return record(host=_lower_ascii(host), path=path)

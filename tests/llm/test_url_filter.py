@@ -67,6 +67,24 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"bad", "farm", "feeder", "fan"}
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_blocked_host_taints_its_linkers_however_many_they_are(spark, is_large):
+    tainted = {f"farm{n}": ["bad"] for n in range(3000)} | {"feeder": ["farm7"], "bad": []}
+    others = {
+        "good": ["press"],
+        "press": ["bad"],
+        "reader": ["press"],
+        "directory": ["bad", *[f"shop{n}" for n in range(30)]],
+    }
+    web = tainted | others
+    rows = [(n, f"http://{host}/", linking_to(*web[host])) for n, host in enumerate(web)]
+    rules = [Rule("block", "bad"), Rule("allow", "good")]
+    crawl = pages(without_broadcasts(spark) if is_large else spark, rows)
+    judged = judge_urls(crawl, rules, settings=Propagation(iterations=2)).collect()
+    assert len(judged) == len(web)
+    assert {row.host for row in judged if row.verdict == "block"} == set(tainted)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_reputation_equals_the_power_series(spark, is_large):
     chance, size = random.Random(0), 30
