@@ -3,7 +3,7 @@
 Keys in well-known formats are matched directly. Any other string that follows a sensitive word
 is compressed behind its surroundings, with a zstandard dictionary trained on the corpus's own
 identifiers. Names and placeholders repeat what is already there and add few bytes; a random
-secret adds one or more for each of its characters.
+secret adds as many as any random string of its alphabet and length.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil
+from statistics import fmean
+from string import ascii_letters, ascii_lowercase, digits
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -68,6 +71,20 @@ COMPRESSION = dict(strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6,
 # Letters as frequent as in words. Without them short inputs are stored raw, at a byte each.
 BALLAST = "".join(random.Random(0).choices(" ".join(CODE_WORDS), k=2048))
 
+# The usual alphabets of secrets, smallest first. Capitals alone are measured in lower case.
+ALPHABETS = (
+    digits,
+    digits + "abcdef",
+    ascii_lowercase,
+    ascii_lowercase + "234567",
+    ascii_lowercase + digits,
+    ascii_letters,
+    ascii_letters + digits,
+)
+
+# So many random characters at least are compressed to learn what a random string adds.
+RANDOM_CHARACTERS = 256
+
 
 @dataclass(frozen=True)
 class Novelty:
@@ -75,13 +92,14 @@ class Novelty:
 
     A candidate has ``min_length`` characters and starts within ``reach`` of a sensitive word on
     its line. It is compressed behind ``context`` characters from either side, and reported if it
-    adds ``min_bytes_per_character``. The dictionary knows the ``identifiers`` in most documents.
+    adds ``min_share_of_random`` of the bytes that a random string of its alphabet and length adds
+    there. The dictionary knows the ``identifiers`` in most documents.
     """
 
     min_length: int = 16
     reach: int = 40
     context: int = 512
-    min_bytes_per_character: float = 0.85
+    min_share_of_random: float = 0.85
     identifiers: int = 8192
 
 
@@ -109,13 +127,15 @@ class Scanner:
             for start, end in self._candidates(text)
             if covered_to[bisect_right(starts, start)] < end
         ]
-        novel = [span for span in measured if span[3] >= self._settings.min_bytes_per_character]
+        novel = [span for span in measured if span[3] >= self._settings.min_share_of_random]
         return sorted(known + novel, key=lambda span: span[1])
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that a stretch of the text adds to its surroundings.
+        """The compressed bytes that a stretch adds to its surroundings, over those of a random one.
 
-        Its own repeats are taken out of them, since a secret is no safer for being written twice.
+        A random one counts for a byte per character at most, which is what storing it raw takes.
+        Joined words are always held against that, as unknown ones cost as much as random letters.
+        The stretch's own repeats are left out, since a secret is no safer for being written twice.
         A stretch all in capitals is measured in lower case, since its case says nothing new.
         """
         candidate, context = text[start:end], self._settings.context
@@ -123,7 +143,18 @@ class Scanner:
         around = around.replace(candidate, "")
         if candidate.isupper():
             candidate, around = candidate.lower(), around.lower()
-        return (self._compressed(around + candidate) - self._compressed(around)) / len(candidate)
+        alone, expected = self._compressed(around), len(candidate)
+        if not self._is_joined_words(candidate):
+            by_chance = fmean(self._compressed(around + other) for other in _random_like(candidate))
+            expected = min(max(by_chance - alone, 1), expected)
+        return (self._compressed(around + candidate) - alone) / expected
+
+    def _is_joined_words(self, candidate: str) -> bool:
+        """Whether its parts are short words or numbers; unlike a key's groups, of uneven length."""
+        parts = re.findall("[A-Za-z0-9]+", candidate)
+        lengths = set(map(len, parts))
+        are_words = all(part.isalpha() or part.isdigit() for part in parts)
+        return are_words and len(lengths) > 1 and max(lengths) < self._settings.min_length
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         searched = 0
@@ -182,3 +213,21 @@ def train_dictionary(identifiers: Sequence[str]) -> bytes:
     starts = range(0, len(names), NAMES_PER_SAMPLE)
     samples = [" ".join(names[start : start + NAMES_PER_SAMPLE]).encode() for start in starts]
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6, steps=1).as_bytes()
+
+
+def _random_like(candidate: str) -> list[str]:
+    """Random strings of the candidate's alphabet, with letters and digits where it has them."""
+    used, chance = set(filter(str.isalnum, candidate)), random.Random(0)
+    alphabet = next((usual for usual in ALPHABETS if used <= set(usual)), ALPHABETS[-1])
+
+    def evenly(characters: list[str]) -> Iterator[str]:
+        while True:
+            yield from chance.sample(4 * characters, 4 * len(characters))
+
+    draws = {}
+    for is_of_class in (str.isalpha, str.isdigit):
+        members = list(filter(is_of_class, alphabet))
+        draws |= dict.fromkeys(members, evenly(members))
+    anything = evenly(sorted({*alphabet, *candidate}))
+    places = [draws.get(character, anything) for character in candidate]
+    return ["".join(map(next, places)) for _ in range(ceil(RANDOM_CHARACTERS / len(candidate)))]
