@@ -1,6 +1,6 @@
 """Finding secrets by how badly they compress.
 
-Keys in well-known formats are matched directly. Any other string that follows a sensitive word
+Keys in well-known formats are matched directly. Any other string in a sensitive context
 is compressed behind its surroundings, with a zstandard dictionary trained on the corpus's own
 identifiers. Names and placeholders repeat what is already there and add few bytes; a random
 secret adds as many as any random string of its alphabet and length.
@@ -42,7 +42,20 @@ SENSITIVE = re.compile(
     r"(?ai)auth(?!or\b|ors\b)|bearer|credential|key|pass(?:word|wd|phrase)|pwd|secret|signature"
     r"|token|://[^\s/:@]{1,64}:"
 )
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++={0,2}")
+CHARACTER = "[A-Za-z0-9+/_-]"
+
+# A sensitive word that goes on like this speaks of what follows it.
+OWN_VALUE = re.compile(r"""["']? *[:=]""")
+
+# A block such as a PEM key with its label, and a line with its indentation or list dash.
+ARMOURED = re.compile(r"(?s)----[- ]BEGIN ([A-Z0-9 ]++)----.*?(?=----[- ](?:END|BEGIN) |\Z)")
+LINE = re.compile(r"(?m)^([ \t]*+(?:- )?)\S.*")
+
+# A line break, also an escaped one, and a string that has the next line to itself.
+NEXT_LINE = re.compile(
+    rf"""(\r?\n[ \t]*+|\\(?=n{CHARACTER}))(?!---)({CHARACTER}++={{0,2}})"""
+    r"""(?=["']|[ \t]*+(?:\r?\n|\\n|\Z))"""
+)
 
 # Identifiers made of words, in snake, kebab or camel case. A random secret is none of these, so
 # it stays out of the dictionary however often it has been copied.
@@ -90,8 +103,12 @@ RANDOM_CHARACTERS = 256
 class Novelty:
     """Which strings are measured, against how much text, and what counts as incompressible.
 
-    A candidate has ``min_length`` characters and starts within ``reach`` of a sensitive word on
-    its line. It is compressed behind ``context`` characters from either side, and reported if it
+    A candidate has ``min_length`` characters. It lies in the armoured or indented block that a
+    sensitive word opens, or within ``reach`` before or after such a word or another candidate.
+    Line breaks and other white space do not count towards the reach. A bare number needs the word
+    itself within reach, since ordinary numbers compress no better than secret ones.
+
+    It is compressed behind ``context`` characters from either side, and reported if it
     adds ``min_share_of_random`` of the bytes that a random string of its alphabet and length adds
     there. The dictionary knows the ``identifiers`` in most documents.
     """
@@ -110,6 +127,9 @@ class Scanner:
         self._dictionary = dictionary
         self._settings = settings
         self._compressor: zstandard.ZstdCompressor | None = None
+        unpadded = max(settings.min_length - 2, 1)
+        self._string = re.compile(rf"(?<!{CHARACTER}){CHARACTER}{{{unpadded},}}+={{0,2}}")
+        self._short_gap = re.compile(rf"\s*+(?:\S\s*+){{0,{settings.reach}}}")
 
     def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """Each secret's kind, start, end and, if it was measured, its novelty."""
@@ -122,13 +142,22 @@ class Scanner:
         known.sort(key=lambda span: span[1])
         starts = [start for _, start, _, _ in known]
         covered_to = [0, *accumulate((end for _, _, end, _ in known), max)]
+
+        def is_uncovered(start: int, end: int) -> bool:
+            return covered_to[bisect_right(starts, start)] < end
+
         measured = [
             (NOVEL, start, end, self.novelty(text, start, end))
             for start, end in self._candidates(text)
-            if covered_to[bisect_right(starts, start)] < end
+            if is_uncovered(start, end)
         ]
         novel = [span for span in measured if span[3] >= self._settings.min_share_of_random]
-        return sorted(known + novel, key=lambda span: span[1])
+        remainders = [
+            (NOVEL, *rest, novelty)
+            for _, start, end, novelty in novel
+            if (rest := self._remainder(text, start, end)) and is_uncovered(*rest)
+        ]
+        return sorted(known + novel + remainders, key=lambda span: span[1])
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes that a stretch adds to its surroundings, over those of a random one.
@@ -157,14 +186,45 @@ class Scanner:
         return are_words and len(lengths) > 1 and max(lengths) < self._settings.min_length
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        searched = 0
-        for word in SENSITIVE.finditer(text):
-            line = text[word.end() : word.end() + self._settings.reach + 1].partition("\n")[0]
-            searched = max(searched, word.end())
-            while beginning := CANDIDATE.search(text, searched, word.end() + len(line)):
-                start, searched = CANDIDATE.match(text, beginning.start()).span()
-                if searched - start >= self._settings.min_length:
-                    yield start, searched
+        """The long strings that a chain of short gaps connects with a sensitive stretch."""
+        strings = [
+            (*match.span(), False)
+            for match in self._string.finditer(text)
+            if len(match[0]) >= self._settings.min_length
+        ]
+        if not strings:
+            return
+        stretches = sorted((*span, True) for span in _sensitive_stretches(text))
+        starts = [start for start, _, _ in stretches]
+        ends = list(accumulate((end for _, end, _ in stretches), max))
+
+        def is_stray_number(start: int, end: int) -> bool:
+            at = bisect_right(starts, start)
+            if not text[start:end].isdigit() or (at and self._is_near(text, ends[at - 1], start)):
+                return False
+            is_followed = at < len(starts) and self._is_near(text, end, starts[at])
+            return not is_followed or bool(OWN_VALUE.match(text, ends[at]))
+
+        waiting, in_context, reached = [], False, 0
+        for start, end, is_sensitive in sorted(strings + stretches):
+            if not self._is_near(text, reached, start):
+                waiting, in_context = [], False
+            in_context, reached = in_context or is_sensitive, max(reached, end)
+            if not is_sensitive and not is_stray_number(start, end):
+                waiting.append((start, end))
+            if in_context:
+                yield from waiting
+                waiting = []
+
+    def _is_near(self, text: str, end: int, start: int) -> bool:
+        return start <= end or bool(self._short_gap.fullmatch(text, end, start))
+
+    def _remainder(self, text: str, start: int, end: int) -> tuple[int, int] | None:
+        """The last line of a wrapped secret, if it follows here and is too short to be measured."""
+        line = NEXT_LINE.match(text, end)
+        if line and len(line[2]) < self._settings.min_length and text.endswith(line[1], 0, start):
+            return line.span(2)
+        return None
 
     def _compressed(self, text: str) -> int:
         if self._compressor is None:
@@ -231,3 +291,15 @@ def _random_like(candidate: str) -> list[str]:
     anything = evenly(sorted({*alphabet, *candidate}))
     places = [draws.get(character, anything) for character in candidate]
     return ["".join(map(next, places)) for _ in range(ceil(RANDOM_CHARACTERS / len(candidate)))]
+
+
+def _sensitive_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Each sensitive word, each block with one in its label, and the lines indented below one."""
+    yield from (word.span() for word in SENSITIVE.finditer(text))
+    yield from (block.span() for block in ARMOURED.finditer(text) if SENSITIVE.search(block[1]))
+    opened_at = None
+    for line in LINE.finditer(text):
+        if opened_at is not None and len(line[1]) > opened_at:
+            yield line.span()
+        else:
+            opened_at = len(line[1]) if SENSITIVE.search(line[0]) else None
