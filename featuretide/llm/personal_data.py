@@ -45,6 +45,12 @@ MIN_CANDIDATE_LENGTH = 6
 WORD = r"\p{L}+"
 CONTEXT_LENGTH = 80
 
+# With the number of its instance, this stands for a mention among the words of a text.
+MARK = "\x01"
+
+# Most phrases have too many ordinary neighbours in this share of the texts already.
+PROBED_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -129,36 +135,62 @@ def discover_identifiers(
 def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """The distinct edges from a pattern (``side`` and ``phrase``) to an ``instance``.
 
-    A pattern's ``selectivity`` is the share of its phrase's occurrences in the corpus that stand
-    beside a mention. It bounds the confidence, so patterns such as ``the _`` are left out here.
+    A pattern's ``selectivity`` is the share of mentions among its different fillers, so copies and
+    shared passages count once. It bounds the confidence, so patterns such as ``the _`` are left
+    out here.
     """
+    keys = ["side", "phrase"]
     filled = mentions.select("instance", "is_seed", F.inline("patterns"))
-    edges = filled.groupBy("side", "phrase", "instance").agg(
-        F.max("is_seed").alias("is_seed"), F.count("*").alias("mentions")
-    )
+    edges = filled.groupBy(*keys, "instance").agg(F.max("is_seed").alias("is_seed"))
     supported = materialize(
-        edges.groupBy("side", "phrase")
-        .agg(F.count("*").alias("instances"), F.sum("mentions").alias("mentions"))
+        edges.groupBy(*keys)
+        .agg(F.count("*").alias("instances"))
         .where(F.col("instances") >= settings.min_support)
     )
-    counts = _count_phrases(documents, supported.select("phrase").distinct())
-    selectivity = F.least(F.col("mentions") / F.col("count"), F.lit(1.0)).alias("selectivity")
-    selective = supported.join(counts, "phrase").select("side", "phrase", selectivity)
+    mark = record(start="start", end="end", kind=F.concat(F.lit(MARK), "instance"))
+    in_order = F.sort_array(F.collect_list(mark)).alias("result")
+    marks = materialize(mentions.groupBy("key").agg(in_order))
+
+    # More texts can only add ordinary fillers, so a pattern that fails on a sample fails on all.
+    probed = _count_fillers(documents.sample(PROBED_SHARE, seed=0), marks, supported.select(*keys))
+    at_best = F.col("instances") / (F.col("instances") + or_zero(F.col("ordinary")))
+    possible = supported.join(probed, keys, "left").where(at_best >= settings.min_confidence)
+    possible = materialize(possible.select(*keys, "instances"))
+
+    counts = _count_fillers(documents, marks, possible.select(*keys))
+    mentioned = F.least("instances", "mentioned")
+    selectivity = (mentioned / (mentioned + F.col("ordinary"))).alias("selectivity")
+    selective = possible.join(counts, keys).select(*keys, selectivity)
     selective = materialize(selective.where(F.col("selectivity") >= settings.min_confidence))
-    kept = Lookup(selective, ["side", "phrase"]).attach(edges.drop("mentions"))
+    kept = Lookup(selective, keys).attach(edges)
     return stored(kept.where(F.col("selectivity").isNotNull()), "pattern-graph")
 
 
-def _count_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each of the given phrases of one or two words occurs in all the texts."""
-    words = documents.select(_words(whole_text()).alias("word"))
-    following = F.slice("word", 2, F.size("word")).alias("next")
-    pairs = words.select(F.inline(F.arrays_zip("word", following)))
-    both = F.array(_phrase(F.col("word")), _phrase(F.col("word"), F.col("next")))
-    occurrences = pairs.select(F.explode(both).alias("phrase"))
-    if Lookup(phrases, ["phrase"]).is_small:
-        return occurrences.join(F.broadcast(phrases), "phrase").groupBy("phrase").count()
-    return occurrences.groupBy("phrase").count().join(phrases, "phrase")
+def _count_fillers(documents: DataFrame, marks: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many different ``mentioned`` instances and ``ordinary`` words fill each given pattern.
+
+    The edge of a text counts as one more ordinary word.
+    """
+    keys = ["side", "phrase"]
+    marked = with_result(documents.select("doc_id", "text"), "marks", document_key(), marks)
+    text = masked(F.replace(whole_text(), F.lit(MARK), F.lit(" ")), F.col("marks"))
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(f"{WORD}|{MARK}-?[0-9]+"), 0)
+    shifted = [F.slice("token", n + 1, F.size("token")).alias(f"after_{n}") for n in (1, 2)]
+    previous = F.array_prepend("token", F.lit(None).cast("string")).alias("previous")
+    runs = marked.select(tokens.alias("token"))
+    runs = runs.select(F.inline(F.arrays_zip(previous, "token", *shifted)))
+
+    one, two = _phrase(F.col("token")), _phrase(F.col("token"), F.col("after_1"))
+    shapes = [("left", one, "after_1"), ("left", two, "after_2")]
+    shapes += [("right", one, "previous"), ("right", two, "previous")]
+    cells = [cell for side, phrase, filler in shapes for cell in (F.lit(side), phrase, filler)]
+    fillers = runs.select(F.stack(F.lit(len(shapes)), *cells).alias(*keys, "filler"))
+
+    mentioned = F.count_if(F.col("filler").startswith(MARK))
+    counts = mentioned.alias("mentioned"), (F.count("*") - mentioned).alias("ordinary")
+    if Lookup(patterns, keys).is_small:
+        return fillers.join(F.broadcast(patterns), keys).distinct().groupBy(*keys).agg(*counts)
+    return fillers.distinct().groupBy(*keys).agg(*counts).join(patterns, keys)
 
 
 def _mentions(documents: DataFrame) -> DataFrame:

@@ -100,6 +100,25 @@ def test_patterns_discover_identifiers_and_those_teach_new_patterns(spark, is_la
         assert discovered(find_personal_data(corpus, Bootstrap(iterations=1))) == handles
 
 
+@pytest.mark.parametrize("is_passage", [False, True])
+def test_repeats_of_a_clean_text_switch_no_pattern_off(spark, is_passage):
+    fillers = [f"user{number}@mail.example" for number in range(8)]
+    lines = [f"reach me at {filler}" for filler in [*fillers, "handle_0"]]
+    lines += [f"{filler} is mine" for filler in [*fillers, "handle_1"]]
+    rows = [(n, f"{prose(n, 30)} {line} {prose(100 + n, 30)}") for n, line in enumerate(lines)]
+    for n in range(18, 27):
+        around = prose(n if is_passage else 18, 30)
+        rows.append((n, f"{around} reach me at home, the house is mine {around}"))
+    found = find_personal_data(documents(spark, rows), Bootstrap(iterations=1))
+    assert discovered(found) == {(8, "handle_0"), (17, "handle_1")}
+
+
+def test_copies_of_a_mention_make_no_pattern_selective(spark):
+    lines = [f"see user{number % 8}@mail.example" for number in range(200)] + ["see k_12345"]
+    lines += [f"see {prose(number, 5)}" for number in range(30)]
+    assert not discovered(find_personal_data(documents(spark, enumerate(lines))))
+
+
 def test_copies_give_a_pattern_no_support(spark):
     rows = [(n, "contact ann@mail.example") for n in range(20)] + [(20, "contact k_12345")]
     assert not discovered(find_personal_data(documents(spark, rows)))
