@@ -12,6 +12,7 @@ from featuretide.llm.decontamination import benchmark_overlap
 from featuretide.llm.documents import whole_text
 from featuretide.llm.near_duplicates import near_duplicate_groups
 from featuretide.llm.neighbours import build_graph
+from featuretide.llm.packing import pack
 from featuretide.llm.personal_data import SEED_KINDS, find_personal_data
 from featuretide.llm.quality import fit_quality
 from featuretide.llm.secret_scan import KNOWN_KINDS, find_secrets
@@ -76,7 +77,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2048 tokens."""
-    return stages.pack_sequences(spark, _texts(spark, data_dir), data_dir)
+    return pack(stages.token_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

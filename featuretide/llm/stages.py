@@ -54,10 +54,15 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens, with its ids' CRC-32."""
+    """Each piece of each document with its token ``ids`` and its place in sequences of 2048."""
+    return packing.pack(token_pieces(documents))
+
+
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ``ids`` in pieces that fit a sequence, each with its CRC-32."""
     pieces = packing.cut_into_pieces(documents, tokenizer_path(TOKENIZER_FILE), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def run_stages(

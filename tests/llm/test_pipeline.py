@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from featuretide.llm.stages import run_stages
+from featuretide.llm.packing import assemble_sequences
+from featuretide.llm.stages import END_OF_DOCUMENT, TOKENIZER_FILE, run_stages
+from featuretide.llm.tokens import tokenizer_path
 from tests.llm.corpus import bag, documents, prose, table, with_clashes
 
 pytestmark = pytest.mark.overlapping
@@ -42,6 +45,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(firsts) == bag([row[:1] for row in [*clean, masked]])
 
 
+def test_the_last_table_holds_every_token_of_the_sequences(spark, tmp_path):
+    rows = [(n, prose(n, words)) for n, words in enumerate([0, 5, 60, 400, 3000])]
+    data = write_folder(spark, tmp_path / "data", rows, [])
+    packed = run_stages(spark, corpus_pipeline.STAGES[-1:], data, str(tmp_path / "out"))
+    sequences = dict(assemble_sequences(packed, 0).select("sequence_id", "input_ids").collect())
+    found = {doc_id: [] for doc_id, _ in rows}
+    for piece in packed.orderBy("start").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
+    for doc_id, text in rows:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert found[doc_id] == [*ids, END_OF_DOCUMENT]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0
 
