@@ -32,7 +32,7 @@ def double_fields(measures: type[tuple]) -> str:
 
 def per_row(function: Callable[..., object], returns: str, *arguments: ColumnOrName) -> Column:
     """A column of the type ``returns`` that holds the function's value for each row."""
-    _bound_batches(SparkSession.active())
+    bound_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -46,7 +46,7 @@ def per_partition(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """The rows that a generator makes of each partition's rows, streamed in both directions."""
-    _bound_batches(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     kind = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ def per_partition(
     return rows.mapInArrow(apply, schema)
 
 
-def _bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession) -> None:
     """Hand texts to Python in small batches, unless the session has chosen a size."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

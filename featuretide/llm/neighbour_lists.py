@@ -1,4 +1,4 @@
-"""The arithmetic within one block of a neighbour graph: distances, and lists of the nearest."""
+"""The work within one block of a neighbour graph: requests, distances and lists of the nearest."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from featuretide.llm.parcels import Batches, Homes, Parcels, lots, pack
+
 LISTS = "owner bigint, nodes array<bigint>, distances array<double>, is_new array<boolean>"
 
 # Distances are computed for about this many components at a time.
-STEP_COMPONENTS = 2**18
+STEP_COMPONENTS = 2**16
 
 
 class Edges(NamedTuple):
@@ -31,14 +33,17 @@ class Edges(NamedTuple):
     def take(self, rows: np.ndarray) -> Edges:
         return Edges(*(column[rows] for column in self))
 
-    def followed_by(self, other: Edges) -> Edges:
-        return Edges(*map(np.concatenate, zip(self, other)))
+    def followed_by(self, *others: Edges) -> Edges:
+        return Edges(*map(np.concatenate, zip(self, *others)))
 
     def nearest(self, size: int) -> Edges:
         """Each owner's nearest distinct nodes, in order; of repeated edges the first counts."""
-        owners, nodes = _ranks(self.owners), _ranks(self.nodes)
-        rows = np.unique(owners << 32 | nodes, return_index=True)[1]
-        rows = rows[np.lexsort((self.distances[rows], owners[rows]))]
+        owners = _ranks(self.owners)
+        pairs = owners << 32 | _ranks(self.nodes)
+        order = np.argsort(pairs)
+        rows = np.minimum.reduceat(order, _starts(pairs[order]))
+        nearness = np.unique(self.distances[rows], return_inverse=True)[1]
+        rows = rows[np.argsort(owners[rows] << 32 | nearness, kind="stable")]
         return self.take(rows[_places(owners[rows]) < size])
 
     def lists(self, owners: np.ndarray) -> pa.Table:
@@ -54,7 +59,57 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def euclidean(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(some.astype(np.float64) - others).sum(axis=-1))
+    gaps = some.astype(np.float64)
+    gaps -= others
+    return np.sqrt(np.square(gaps, out=gaps).sum(axis=-1))
+
+
+def random_circles(nodes: pa.Table, homes: Homes, count: int) -> Batches:
+    """Send each node to one of ``count`` circles, in each of two draws."""
+    ids, offsets = nodes["node"].to_numpy(), np.arange(len(nodes) + 1, dtype=np.int32)
+    nodes = nodes.append_column("radius", pa.array(np.full(len(ids), np.inf)))
+    for draw in range(2):
+        circles = (lots(ids, draw) % np.uint64(count)).astype(np.int64) * 2 + draw
+        members = nodes.append_column("owners", pa.ListArray.from_arrays(offsets, circles))
+        yield from pack(members, homes.of(circles))
+
+
+def reverse_edges(forward: pa.Table, homes: Homes, degree: int, draw: int) -> Batches:
+    """Tell each node who has it as a neighbour. Those who cannot win its draw stay behind."""
+    owners, rows = _entries(forward["nodes"])
+    drawn = _by_lot(owners, forward["owner"].to_numpy()[rows], degree, draw)
+    return homes.pack(pa.table(list(drawn), ["owner", "node"]), "owner")
+
+
+def request_circles(
+    forward: pa.Table, backward: Parcels, homes: Homes, degree: int, draw: int
+) -> Batches:
+    """Ask once for each ``node`` in a block's circles, and note the ``owners`` that want it."""
+    owners, nodes = _circles(forward, backward, degree, draw)
+    order = np.argsort(nodes)
+    owners, nodes = owners[order], nodes[order]
+    starts = _starts(nodes)
+    columns = [nodes[starts], _runs(owners, starts), homes.of(owners[starts])]
+    return homes.pack(pa.table(columns, ["node", "owners", "sender"]), "node")
+
+
+def circle_links(forward: pa.Table, backward: Parcels, degree: int, draw: int) -> Batches:
+    """Each ``owner`` with the members of its circle as ``near``."""
+    owners, nodes = _circles(forward, backward, degree, draw)
+    order, ids = np.argsort(owners), np.sort(forward["owner"].to_numpy())
+    near = _runs(nodes[order], np.searchsorted(owners[order], ids))
+    yield pa.record_batch([ids, near], ["owner", "near"])
+
+
+def answer_requests(held: pa.Table, requests: Parcels) -> Batches:
+    """Return each request to its ``sender``, with what is held for its ``node``."""
+    held = held.sort_by("node")
+    ids, values = held["node"].to_numpy(), held.drop_columns("node")
+    for asked in requests:
+        answers = values.take(np.searchsorted(ids, asked["node"].to_numpy()))
+        for name in asked.drop_columns("sender").column_names:
+            answers = answers.append_column(name, asked[name])
+        yield from pack(answers, asked["sender"].to_numpy())
 
 
 def compare_circles(members: pa.Table, offers: int, degree: int) -> pa.Table:
@@ -62,21 +117,20 @@ def compare_circles(members: pa.Table, offers: int, degree: int) -> pa.Table:
 
     A member has its ``node``, ``vector`` and ``radius``, and the ``owners`` of its circles.
     """
-    members = members.sort_by("node")
     ids, radii = members["node"].to_numpy(), members["radius"].to_numpy()
     vectors = matrix(members["vector"])
-    owners, seated = _memberships(members)
-    seated = seated[np.argsort(owners, kind="stable")]
-    sizes = np.bincount(_ranks(owners))
+    owners, seated = _entries(members["owners"])
+    owners = _ranks(owners)
+    seated = seated[np.argsort(owners << 32 | _ranks(ids)[seated])]
+    sizes = np.bincount(owners)
     starts, found = np.cumsum(sizes) - sizes, [Edges(ids[:0], ids[:0], radii[:0], radii[:0] > 0)]
     for size in np.unique(sizes[sizes > 1]):
         alike = seated[starts[sizes == size, None] + np.arange(size)]
         steps = min(len(alike), 1 + alike.size * max(vectors.shape[1], size) // STEP_COMPONENTS)
         for circles in np.array_split(alike, steps):
             squares = _squared_distances(vectors[circles].astype(np.float64))
-            quota = min(offers, size - 1)
-            seats = np.argpartition(squares, quota - 1, axis=2)[:, :, :quota]
-            distances = np.sqrt(np.take_along_axis(squares, seats, axis=2).clip(0))
+            seats, least = _pop_least(squares, min(offers, size - 1))
+            distances = np.sqrt(least.clip(0))
             circle, seat, _ = within = np.nonzero(distances < radii[circles][:, :, None])
             pairs = ids[circles[circle, seat]], ids[circles[circle, seats[within]]]
             found.append(Edges(*pairs, distances[within], np.ones(len(seat), bool)))
@@ -84,43 +138,119 @@ def compare_circles(members: pa.Table, offers: int, degree: int) -> pa.Table:
     return offered.lists(np.unique(offered.owners))
 
 
-def accept_offers(known: pa.Table, offered: pa.Table, degree: int) -> pa.Table:
+def accept_offers(known: pa.Table, offered: Parcels, degree: int) -> Batches:
     """Each known owner with its ``vector`` and its nearest nodes, new if they were just offered."""
     known = known.sort_by("owner")
     old = Edges.of(known)
     old = old._replace(is_new=np.zeros_like(old.is_new))
-    kept = old.followed_by(Edges.of(offered)).nearest(degree)
-    return kept.lists(known["owner"].to_numpy()).append_column("vector", known["vector"])
-
-
-def advance_beams(beams: pa.Table, met: pa.Table, beam: int, stride: int) -> pa.Table:
+    kept = old.followed_by(*map(Edges.of, offered)).nearest(degree).lists(known["owner"].to_numpy())
+    yield from kept.append_column("vector", known["vector"]).to_batches()
+
+
+def request_links(frontier: pa.Table, homes: Homes, walkers: Homes) -> Batches:
+    """Ask for each node that a query expands ``next``."""
+    nodes, rows = _entries(frontier["next"])
+    owners = frontier["owner"].to_numpy()[rows]
+    requests = pa.table([nodes, owners, walkers.of(owners)], ["node", "owner", "sender"])
+    return homes.pack(requests, "node")
+
+
+def plan_visits(probes: pa.Table, reached: Parcels, homes: Homes) -> Batches:
+    """Send each query to the homes of the ``links`` that it reached, with the ``nodes`` there."""
+    if not (parts := list(reached)):
+        return
+    probes, linked = probes.sort_by("owner"), pa.concat_tables(parts)
+    nodes, rows = _entries(linked["links"])
+    asking = np.searchsorted(probes["owner"].to_numpy(), linked["owner"].to_numpy())[rows]
+    coded = pa.array(nodes).dictionary_encode()
+    ids = coded.dictionary.to_numpy()
+    by_home = np.argsort(homes.of(ids))
+    pairs = np.sort(asking << 32 | np.argsort(by_home)[coded.indices.to_numpy()])
+    asking, places = np.divmod(pairs[_starts(pairs)], 2**32)
+    nodes, blocks = ids[by_home][places], homes.of(ids[by_home])[places]
+    starts = _starts(asking << 32 | blocks)
+    visits = probes.take(asking[starts]).append_column("nodes", _runs(nodes, starts))
+    yield from pack(visits, blocks[starts])
+
+
+def measure_visits(held: pa.Table, visits: Parcels, walkers: Homes) -> Batches:
+    """Tell each visiting query the distances of those of its ``nodes`` within its ``radius``."""
+    held = held.sort_by("node")
+    ids, vectors = held["node"].to_numpy(), matrix(held["vector"])
+    step = max(STEP_COMPONENTS // vectors.shape[1], 1)
+    for visit in visits:
+        (nodes, asking), probes = _entries(visit["nodes"]), matrix(visit["vector"])
+        rows, distances = np.searchsorted(ids, nodes), np.empty(len(nodes))
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            distances[part] = euclidean(vectors[rows[part]], probes[asking[part]])
+        queries, radii = visit["owner"].to_numpy(), visit["radius"].to_numpy()
+        seen = Edges(queries[asking], nodes, distances, np.ones(len(rows), bool))
+        yield from walkers.pack(seen.take(distances <= radii[asking]).lists(queries), "owner")
+
+
+def advance_beams(beams: pa.Table, met: Parcels, beam: int, stride: int) -> Batches:
     """Merge the nodes that queries met into their beams, and pick those to expand ``next``.
 
     A node is new until it is picked. One that left a beam cannot return, as beams only improve.
     """
     beams = beams.sort_by("owner")
-    queries, probes = beams["owner"].to_numpy(), matrix(beams["vector"])
-    (owners, rows), vectors = _memberships(met), matrix(met["vector"])
-    asking, distances = np.searchsorted(queries, owners), np.empty(len(rows))
-    step = max(STEP_COMPONENTS // probes.shape[1], 1)
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        distances[part] = euclidean(vectors[rows[part]], probes[asking[part]])
-    seen = Edges(owners, met["node"].to_numpy()[rows], distances, np.ones(len(rows), bool))
-    kept = Edges.of(beams).followed_by(seen).nearest(beam)
+    queries = beams["owner"].to_numpy()
+    kept = Edges.of(beams).followed_by(*map(Edges.of, met)).nearest(beam)
 
     waiting = np.flatnonzero(kept.is_new)
     picked = waiting[_places(kept.owners[waiting]) < stride]
     kept.is_new[picked] = False
     following = kept.take(picked).lists(queries)["nodes"]
     advanced = kept.lists(queries).append_column("next", following)
-    return advanced.append_column("vector", beams["vector"])
+    yield from advanced.append_column("vector", beams["vector"]).to_batches()
+
+
+def _circles(
+    forward: pa.Table, backward: Parcels, degree: int, draw: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner beside each of its neighbours, and of a draw of as many reverse ones, once."""
+    nodes, rows = _entries(forward["nodes"])
+    owners = forward["owner"].to_numpy()[rows]
+    if parts := list(backward):
+        reverse = [column.to_numpy() for column in pa.concat_tables(parts).columns]
+        owners, nodes = map(np.concatenate, zip((owners, nodes), _by_lot(*reverse, degree, draw)))
+    pairs = _ranks(owners) << 32 | _ranks(nodes)
+    order = np.argsort(pairs)
+    rows = order[_starts(pairs[order])]
+    return owners[rows], nodes[rows]
+
+
+def _by_lot(
+    owners: np.ndarray, nodes: np.ndarray, size: int, draw: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` of each owner's edges: the same ones, in however many steps they are cut."""
+    order = np.argsort(lots(owners, nodes, draw))
+    order = order[np.sort(_ranks(owners)[order] << 32 | np.arange(len(order))) % 2**32]
+    rows = order[_places(owners[order]) < size]
+    return owners[rows], nodes[rows]
 
 
-def _memberships(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Every entry of the lists of ``owners``, and the row that holds it."""
-    sizes = pc.list_value_length(members["owners"]).to_numpy()
-    return pc.list_flatten(members["owners"]).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every entry of the lists, and the row that holds it."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _runs(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def _pop_least(squares: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and values of the least entries along the last axis, which are overwritten."""
+    flat = squares.reshape(-1, squares.shape[-1])
+    rows, shape = np.arange(len(flat)), (*squares.shape[:-1], count)
+    seats, least = np.empty((len(flat), count), np.intp), np.empty((len(flat), count))
+    for place in range(count):
+        seat = seats[:, place] = flat.argmin(axis=1)
+        least[:, place] = flat[rows, seat]
+        flat[rows, seat] = np.inf
+    return seats.reshape(shape), least.reshape(shape)
 
 
 def _squared_distances(circles: np.ndarray) -> np.ndarray:
@@ -141,7 +271,12 @@ def _ranks(ids: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(coded.dictionary.to_numpy()))[coded.indices.to_numpy()]
 
 
+def _starts(groups: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(len(groups) > 0, groups[1:] != groups[:-1]))
+
+
 def _places(groups: np.ndarray) -> np.ndarray:
     """Each entry's position, from 0, within its run of equal values."""
-    starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    starts = _starts(groups)
     return np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups)))

@@ -5,47 +5,49 @@ neighbours and reverse neighbours form a circle. The circles are joined with the
 members are compared, and every node keeps the nearest that it has met. A search walks that graph
 from a few entry points, always expanding the nearest nodes that it has not expanded yet.
 
-Both work on blocks of circles or queries. A block receives each vector that it needs once, and
-needs a bounded number of them, however large the table and however popular a node. Neither the
-vectors nor the graph are ever broadcast.
+Both work on blocks of nodes or queries, between which Spark shuffles ``parcels``. A block of
+circles receives each vector that it needs once, and needs a bounded number of them, however large
+the table and however popular a node. A query travels to the blocks of the nodes that it meets.
+Neither the vectors nor the graph are ever broadcast.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import fan_out, record
 from featuretide.llm.joins import spread_join
 from featuretide.llm.neighbour_lists import (
     LISTS,
     accept_offers,
     advance_beams,
+    answer_requests,
+    circle_links,
     compare_circles,
     euclidean,
     matrix,
+    measure_visits,
+    plan_visits,
+    random_circles,
+    request_circles,
+    request_links,
+    reverse_edges,
 )
+from featuretide.llm.parcels import Batches, Homes, Parcels, parcelled
 from featuretide.operators.ordered import top_per_group
-from featuretide.session import overridden, shuffle_partitions, stored
+from featuretide.session import stored, stored_step
 
 # The vectors that one block needs have about this many components at least and at most. The
 # larger a block, the more of its circles share a vector that is then shipped only once.
-MIN_COMPONENTS, MAX_COMPONENTS = 2**22, 2**25
-
-# Blocks are hashed to tasks; with this many times more tasks, few of them share one.
-TASKS_PER_BLOCK = 4
-
-# Otherwise the shuffle files of all iterations pile up until a garbage collection frees them.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-Dealer = Callable[[DataFrame], DataFrame]
+MIN_COMPONENTS, MAX_COMPONENTS = 2**22, 2**26
 
 logger = logging.getLogger(__name__)
 
@@ -152,23 +154,28 @@ class NeighbourGraph:
 
     def _walk(self, queries: DataFrame, walk: Walk) -> DataFrame:
         """Each query's beam once it has expanded every node in it."""
-        reach = walk.stride * 2 * self.degree
-        deal = _dealer(queries, queries.count(), reach * self.dimension)
-        vectors, links = self.nodes.select("node", "vector"), self.nodes.select("node", "links")
+        spark, reach = queries.sparkSession, walk.stride * 2 * self.degree
+        walkers = _homes(spark, queries.count() * reach * max(self.dimension, 2 * self.degree))
+        homes = _homes(spark, self.size * (self.dimension + 4 * self.degree))
+        vectors = homes.send(self.nodes.select("node", "vector"), "node")
+        links = homes.send(self.nodes.select("node", "links"), "node")
         schema = f"{LISTS}, next array<bigint>, vector {dict(queries.dtypes)['vector']}"
+        advance = partial(advance_beams, beam=walk.beam, stride=walk.stride)
 
-        def advance(beams: pa.Table, met: pa.Table) -> pa.Table:
-            return advance_beams(beams, met, walk.beam, walk.stride)
-
-        beams, wanted = _without_neighbours(queries), self._entry_points(queries)
+        beams = _without_neighbours(queries)
+        entries = self._entry_points(queries).select("owner", F.array("node").alias("links"))
+        reached = walkers.send(entries, "owner")
         while True:
-            met = _gather(wanted, vectors, deal).groupBy("block")
-            blocks = deal(beams).groupBy("block").cogroup(met)
-            beams = _finish_step(blocks.applyInArrow(advance, schema), "beams")
-            frontier = beams.select("owner", F.explode("next").alias("node"))
+            probes = walkers.send(beams.select("owner", "vector", _radius(walk.beam)), "owner")
+            visits = walkers.deliver(probes, reached, partial(plan_visits, homes=homes))
+            met = homes.deliver(vectors, visits, partial(measure_visits, walkers=walkers))
+            advanced = walkers.deliver(walkers.send(beams, "owner"), met, advance, schema)
+            beams = stored_step(advanced, "beams")
+            frontier = beams.select("owner", "next").where(F.size("next") > 0)
             if frontier.isEmpty():
                 return beams
-            wanted = frontier.join(links, "node").select("owner", F.explode("links").alias("node"))
+            requests = parcelled(frontier, partial(request_links, homes=homes, walkers=walkers))
+            reached = homes.deliver(links, requests, answer_requests)
 
     def _entry_points(self, queries: DataFrame) -> DataFrame:
         """For each query a random circle of nodes, and the node with its very vector, if any."""
@@ -204,34 +211,41 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> Neighbou
     rows = _padded(rows, dimension)
     nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), "nodes")
     size, degree = nodes.count(), descent.degree
-    deal = _dealer(nodes, size, 2 * degree * max(dimension, 2 * degree))
+    homes = _homes(nodes.sparkSession, size * 2 * degree * max(dimension, 2 * degree))
     schema = f"{LISTS}, vector {dict(nodes.dtypes)['vector']}"
 
-    def improve(graph: DataFrame, circles: DataFrame, offers: int) -> DataFrame:
-        radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
-        members = graph.select(F.col("owner").alias("node"), "vector", radius)
-        offered = (
-            _gather(circles, members, deal)
-            .groupBy("block")
-            .applyInArrow(lambda met: compare_circles(met, offers, degree), LISTS)
-        )
-        paired = deal(graph).groupBy("block").cogroup(deal(offered).groupBy("block"))
-        accepted = paired.applyInArrow(lambda old, new: accept_offers(old, new, degree), schema)
-        return _finish_step(accepted, "graph")
+    def improve(graph: DataFrame, members: DataFrame, offers: int) -> DataFrame:
+        def compare(met: pa.Table, _: Parcels) -> Batches:
+            return homes.pack(compare_circles(met, offers, degree), "owner")
 
-    draws = [record(owner=_random_circle("node", size, degree, n) * 2 + n) for n in range(2)]
+        known, offered = homes.send(graph, "owner"), homes.deliver(members, None, compare)
+        accepted = homes.deliver(known, offered, partial(accept_offers, degree=degree), schema)
+        return stored_step(accepted, "graph")
+
+    def both_ways(graph: DataFrame, draw: int) -> tuple[DataFrame, DataFrame]:
+        forward = graph.select("owner", "nodes")
+        backward = parcelled(forward, partial(reverse_edges, homes=homes, degree=degree, draw=draw))
+        return homes.send(forward, "owner"), backward
+
+    drawn = parcelled(nodes, partial(random_circles, homes=homes, count=max(size // degree, 1)))
     graph = _without_neighbours(nodes.withColumnRenamed("node", "owner"))
-    graph = first = improve(graph, nodes.select(fan_out(*draws), "node"), degree)
+    graph = first = improve(graph, drawn, degree)
     for iteration in range(descent.iterations):
-        graph = improve(graph, _circles(graph, degree, iteration), descent.offers)
+        request = partial(request_circles, homes=homes, degree=degree, draw=iteration)
+        requests = homes.deliver(*both_ways(graph, iteration), request)
+        members = graph.select(F.col("owner").alias("node"), "vector", _radius(degree))
+        met = homes.deliver(homes.send(members, "node"), requests, answer_requests)
+        graph = improve(graph, met, descent.offers)
         changed = graph.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
         if changed <= descent.min_change * size * degree:
             break
 
-    far = first.select("owner", F.explode(F.slice(F.reverse("nodes"), 1, descent.far_links)))
-    edges = _circles(graph, degree, descent.iterations).union(far)
-    links = edges.groupBy("owner").agg(F.collect_set("node").alias("links"))
-    linked = graph.join(links, "owner", "left").selectExpr("owner AS node", "vector", "links")
+    link = partial(circle_links, degree=degree, draw=descent.iterations)
+    edges = both_ways(graph, descent.iterations)
+    near = homes.deliver(*edges, link, "owner bigint, near array<bigint>")
+    far = first.select("owner", "vector", F.slice(F.reverse("nodes"), 1, descent.far_links))
+    linked = far.toDF("owner", "vector", "far").join(near, "owner")
+    linked = linked.selectExpr("owner AS node", "vector", "array_union(near, far) AS links")
     return NeighbourGraph(rows, stored(linked, "graph"), size, dimension, degree)
 
 
@@ -284,47 +298,17 @@ def _without_neighbours(owners: DataFrame) -> DataFrame:
     return owners.withColumns({name: F.array().cast(f"array<{kinds[name]}>") for name in kinds})
 
 
-def _dealer(table: DataFrame, owners: int, components_each: int) -> Dealer:
-    """What deals rows out by their ``block``, which is at first that of their ``owner``.
-
-    There are as few blocks as memory allows, but one for every core that has enough to do. The
-    number of tasks is fixed, since the rows are far smaller than the work that they stand for.
-    """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    components = owners * components_each
-    blocks = math.ceil(max(components / MAX_COMPONENTS, min(components / MIN_COMPONENTS, cores), 1))
-    tasks = TASKS_PER_BLOCK * min(blocks, max(shuffle_partitions(spark), cores))
-    block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
+def _radius(size: int) -> Column:
+    """How near a node must be to enter a list of that size."""
+    return F.coalesce(F.get("distances", size - 1), F.lit(math.inf)).alias("radius")
 
-    def deal(rows: DataFrame) -> DataFrame:
-        blocked = rows if "block" in rows.columns else rows.withColumn("block", block)
-        return blocked.repartition(tasks, "block")
 
-    return deal
+def _homes(spark: SparkSession, components: int) -> Homes:
+    """As few blocks as memory allows, but one for every core that has enough to do."""
+    cores = spark.sparkContext.defaultParallelism
+    blocks = max(components / MAX_COMPONENTS, min(components / MIN_COMPONENTS, cores), 1)
+    return Homes(math.ceil(blocks) if blocks <= cores else cores * math.ceil(blocks / cores))
 
 
 def _random_circle(member: str, size: int, degree: int, draw: int) -> Column:
     return F.pmod(F.xxhash64(member, F.lit(draw)), F.lit(max(size // degree, 1)))
-
-
-def _circles(graph: DataFrame, degree: int, draw: int) -> DataFrame:
-    """Each ``owner`` with its neighbours and with a draw of as many reverse ones, as ``node``."""
-    forward = graph.select("owner", F.explode("nodes").alias("node"))
-    backward = forward.selectExpr("node AS owner", "owner AS node")
-    by_lot = [F.xxhash64("owner", "node", F.lit(draw))]
-    return forward.union(top_per_group(backward, ["owner"], by_lot, degree).drop("place"))
-
-
-def _gather(wanted: DataFrame, table: DataFrame, deal: Dealer) -> DataFrame:
-    """Per ``block``, each wanted ``node`` once, with its row and the ``owners`` that want it.
-
-    Requests are merged before the join, so the most popular node meets one row per block.
-    """
-    merged = deal(wanted).groupBy("block", "node").agg(F.collect_set("owner").alias("owners"))
-    return deal(merged.join(table, "node"))
-
-
-def _finish_step(rows: DataFrame, label: str) -> DataFrame:
-    with overridden(rows.sparkSession, FREE_SHUFFLES):
-        return stored(rows, label)

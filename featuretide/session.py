@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(
     name: str = "featuretide", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -100,7 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Write rows as a table in the shared folder and read them back.
 
     Loops need this in place of ``materialize``, which passes on size estimates that multiply
@@ -108,5 +110,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_step(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``stored``, for one step of a numeric loop.
+
+    Its shuffle files are freed, or they would pile up. No time is spent on Parquet dictionaries,
+    since its values hardly repeat.
+    """
+    with overridden(rows.sparkSession, FREE_SHUFFLES):
+        return stored(rows, label, **{"parquet.enable.dictionary": "false"})

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Callable
+from contextlib import redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.sources.schemas import TABLES
@@ -65,6 +68,28 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's own figures for each stage that the work runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs, stages = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))), []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stages.append(scala.statusStore().lastStageAttempt(stage))
+    return stages
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of their last stage handles."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
