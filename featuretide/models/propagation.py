@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import filled
 from featuretide.operators.lookup import Lookup, salted_join
 from featuretide.operators.metadata import UNKNOWN
+from featuretide.operators.ordered import number_rows
 from featuretide.operators.skew import heavy_keys
-from featuretide.session import materialize
+from featuretide.session import materialize, stored, stored_step
 
 SIDES = ("user_id", "content_id")
+LINK = ("user", "item", "intake", "events")
+WEIGHTS = "item bigint, band int, weights array<double>"
+
+# A task takes the links of one block of users, and the weights of one band of categories.
+LINKS_PER_BLOCK, LINKS_PER_ROW = 2**22, 2**14
+MIN_BAND, MAX_BAND = 8, 32
+
+# Such tiles are hashed to tasks; with this many times more tasks, few of them share one.
+TASKS_PER_TILE = 2
 
 
 def propagate_categories(events: DataFrame, iterations: int = 5) -> DataFrame:
@@ -20,39 +35,104 @@ def propagate_categories(events: DataFrame, iterations: int = 5) -> DataFrame:
     In each iteration a user's category weights become the mean, over their events, of their
     items' weights; then an unknown item's become the mean of its users'. Items of a known
     category never change, so their direct part is summed once and only the links to unknown items
-    are iterated over. Weights are sparse rows, and one that would be 0 has no row.
+    are iterated over. A weight that would be 0 has no row.
+
+    Every category soon reaches nearly every user, so the users' weights never leave the task that
+    computes them. The items' travel as arrays, and get their names back at the end.
     """
     is_unknown = F.col("category") == UNKNOWN
-    counts = materialize(
+    counts = stored(
         events.where(filled(*SIDES))
         .groupBy("user_id", "category", F.when(is_unknown, F.col("content_id")).alias("content_id"))
-        .agg(F.count("*").alias("events"))
-    )
-    shares = _with_share(counts, "user_id")
-    links = materialize(_with_share(shares.where(is_unknown), "content_id").drop("category"))
-    anchors = shares.where(~is_unknown).select(
-        "user_id", "category", F.col("user_id_share").alias("weight")
+        .agg(F.count("*").alias("events")),
+        "interactions",
     )
-    heavy = {side: materialize(heavy_keys(links, [side])) for side in SIDES}
+    users = _numbered_totals(counts, "user_id", "user")
+    items = _numbered_totals(counts.where(is_unknown), "content_id", "item")
+    shares = Lookup(users, ["user_id"]).attach(counts)
+    shares = shares.withColumn("user_share", F.col("events") / F.col("user_events"))
+    links = Lookup(items, ["content_id"]).attach(shares.where(is_unknown))
+    # The part of an item's summed weights that goes into the user's mean.
+    intake = F.col("user_share") / F.col("item_events")
+    links = stored(links.withColumn("intake", intake).select(*LINK), "links")
 
-    def spread(weights: DataFrame, source: str, target: str) -> DataFrame:
-        reached = salted_join(links, weights, [source], heavy[source], how="inner")
-        weight = F.col("weight") * F.col(f"{target}_share")
-        return reached.select(target, "category", weight.alias("weight"))
+    names = number_rows(counts.where(~is_unknown).select("category").distinct(), ["category"])
+    categories, cores = names.count(), events.sparkSession.sparkContext.defaultParallelism
+    width = min(max(math.ceil(categories / cores), MIN_BAND), MAX_BAND)
+    code = (F.col("row_number") - 1).cast("int")
+    place = (code / width).cast("int").alias("band"), (code % width).alias("slot")
+    names = stored(names.select("category", *place), "categories")
 
-    def summed(parts: DataFrame, side: str) -> DataFrame:
-        return parts.groupBy(side, "category").agg(F.sum("weight").alias("weight"))
-
-    items = direct = materialize(summed(spread(anchors, "user_id", "content_id"), "content_id"))
+    anchors = Lookup(names, ["category"]).attach(shares.where(~is_unknown))
+    sums = direct = stored_step(_direct_sums(links, anchors, width), "weights")
+    blocks, packed = _packed(links)
     for _ in range(iterations - 1):
-        users = summed(spread(items, "content_id", "user_id"), "user_id")
-        indirect = spread(users, "user_id", "content_id")
-        items = materialize(summed(direct.unionByName(indirect), "content_id"))
-    return items
+        indirect = _through_users(sums, packed, blocks, max(math.ceil(categories / width), 1))
+        slots = [F.sum(F.col("weights")[slot]) for slot in range(width)]
+        merged = direct.unionByName(indirect).groupBy("item", "band")
+        sums = stored_step(merged.agg(F.array(*slots).alias("weights")), "weights")
+
+    named = sums.join(items, "item").select("*", F.posexplode("weights").alias("slot", "sum"))
+    reached = Lookup(names, ["band", "slot"]).attach(named.where(F.col("sum") > 0))
+    weight = F.col("sum") / F.col("item_events")
+    return reached.select("content_id", "category", weight.alias("weight"))
+
+
+def _numbered_totals(counts: DataFrame, side: str, name: str) -> DataFrame:
+    """Each user or item with a number of its own, and with how many events it has."""
+    totals = counts.groupBy(side).agg(F.sum("events").alias(f"{name}_events"))
+    return stored(totals.withColumn(name, F.monotonically_increasing_id()), f"{name}s")
+
+
+def _direct_sums(links: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """The ``WEIGHTS`` that users have from known items, summed over each unknown item's events."""
+    heavy = materialize(heavy_keys(links, ["user"]))
+    anchors = anchors.select("user", "band", "slot", "user_share")
+    reached = salted_join(links, anchors, ["user"], heavy, how="inner")
+    weight = F.col("user_share") * F.col("events")
+    slots = [F.sum(F.when(F.col("slot") == slot, weight).otherwise(0.0)) for slot in range(width)]
+    return reached.groupBy("item", "band").agg(F.array(*slots).alias("weights"))
+
+
+def _packed(links: DataFrame) -> tuple[int, DataFrame]:
+    """The number of blocks, and their links as arrays, which are cheap to hand to every band."""
+    size = max(links.count(), 1)
+    blocks = math.ceil(size / LINKS_PER_BLOCK)
+    rows = blocks * math.ceil(size / blocks / LINKS_PER_ROW)
+    row = F.pmod(F.xxhash64("user"), F.lit(rows)).alias("row")
+    lists = links.groupBy(row).agg(F.sort_array(F.collect_list(F.struct(*LINK))).alias("links"))
+    block = (F.col("row") % blocks).cast("int").alias("block")
+    return blocks, stored(lists.select(block, *[f"links.{name}" for name in LINK]), "links")
+
+
+def _through_users(sums: DataFrame, packed: DataFrame, blocks: int, bands: int) -> DataFrame:
+    """What each block of users hands back to the items, as summed ``WEIGHTS``."""
+
+    def tiled(rows: DataFrame, missing: str, count: int) -> GroupedData:
+        copies = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        tiles = copies.withColumn("tile", F.col("block") * bands + F.col("band"))
+        return tiles.repartition(TASKS_PER_TILE * blocks * bands, "tile").groupBy("tile")
+
+    paired = tiled(sums, "block", blocks).cogroup(tiled(packed, "band", bands))
+    return paired.applyInArrow(lambda held, links: _round_trip(held, links), WEIGHTS)
 
 
-def _with_share(counts: DataFrame, side: str) -> DataFrame:
-    """Add each row's share of all the events of its user or item."""
-    totals = Lookup(counts.groupBy(side).agg(F.sum("events").alias("total")), [side])
-    share = F.col("events") / F.col("total")
-    return totals.attach(counts).withColumn(f"{side}_share", share).drop("total")
+def _round_trip(held: pa.Table, links: pa.Table) -> pa.Table:
+    """One band's weights, carried from the items to one block's users and back."""
+    if not (len(held) and len(links)):
+        return held.select(["item", "band", "weights"]).slice(0, 0)
+    user, item, intake, events = (pc.list_flatten(links[name]).to_numpy() for name in LINK)
+    user = np.unique(user, return_inverse=True)[1]
+    ids, places = np.unique(np.append(held["item"].to_numpy(), item), return_inverse=True)
+    given = pc.list_flatten(held["weights"]).to_numpy().reshape(len(held), -1)
+    width, item = given.shape[1], places[len(held) :]
+    weights = np.zeros((width, len(ids)))
+    weights[:, places[: len(held)]] = given.T
+    for category in weights:
+        means = np.bincount(user, category[item] * intake)
+        category[:] = np.bincount(item, means[user] * events, len(ids))
+    reached = np.flatnonzero(weights.any(axis=0))
+    offsets = np.arange(len(reached) + 1, dtype=np.int32) * width
+    lists = pa.ListArray.from_arrays(offsets, weights.T[reached].ravel())
+    band = pa.repeat(held["band"][0], len(reached))
+    return pa.table([ids[reached], band, lists], ["item", "band", "weights"])
