@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,21 @@ from featuretide.functions.measures import TOTALS, Measures
 from featuretide.functions.times import shifted
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
-from featuretide.operators.watermarks import is_emitted, with_closing
+from featuretide.operators.watermarks import is_emitted, window_closer, with_closing
 from featuretide.operators.windows import (
     aggregate_per_window,
     as_event_window,
     window_bounds,
     window_ends,
 )
+from featuretide.session import task_rows, tasks_for
 from featuretide.settings import DEFAULTS, FeatureSettings, Windowing
 
+SHARD, SHARDS_PER_TASK = "_shard", 64
+
+# The load is estimated from about this many rows per task. An id is busy above this share of one.
+PROBES_PER_TASK, BUSY_SHARE = 2**10, 1 / 8
+
 
 class Scope(IntEnum):
     """Whom a feature describes."""
@@ -113,20 +120,101 @@ def file_events(
     One generator makes all the copies, so the events are read once. The ``categories`` may be
     left out for events that carry their ``category`` already.
     """
-    scopes = sorted({feature.scope for feature in features})
-    needs_join = categories is not None and Scope.USER_CATEGORY in scopes
-    rows = with_category(events.drop("category"), categories) if needs_join else events
-    filings = [
+    filings = _filings(settings, features)
+    filed = _categorized(events, categories, features).select(*events.columns, fan_out(*filings))
+    return as_event_window(filed.where(filled("window.end")))
+
+
+def _categorized(
+    events: DataFrame, categories: Lookup | None, features: Sequence[Feature]
+) -> DataFrame:
+    needs_join = categories is not None and any(f.scope is Scope.USER_CATEGORY for f in features)
+    return with_category(events.drop("category"), categories) if needs_join else events
+
+
+def _filings(settings: FeatureSettings, features: Sequence[Feature]) -> list[Column]:
+    return [
         record(
             window=record(start=shifted(end, -scope.windowing(settings).size), end=end),
             scope=F.lit(scope.value),
             subject=scope.subject(),
         )
-        for scope in scopes
+        for scope in sorted({feature.scope for feature in features})
         for end in window_ends("event_time", scope.windowing(settings))
     ]
-    filed = rows.select(*events.columns, fan_out(*filings))
-    return as_event_window(filed.where(filled("window.end")))
+
+
+def reduce_filed(
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings,
+    aggregate: Callable[[DataFrame], DataFrame],
+    features: Sequence[Feature] = FEATURES,
+) -> DataFrame:
+    """What ``aggregate`` makes of ``file_events``, which it must group by ``group_keys``.
+
+    There are more groups than events, so a task that combined its whole input split would hold
+    many times that split. Beyond ``task_rows`` the events are instead dealt out by user and by item
+    to as many tasks as they need, and filed there; that is then their only shuffle. A busy id is
+    dealt out by window. One that crowds a single window is combined before the shuffle.
+    """
+    spark = events.sparkSession
+    size, busy, crowded = _load(events, settings, features)
+    if size <= task_rows(spark):
+        return aggregate(file_events(events, categories, settings, features))
+    tasks = tasks_for(spark, size)
+
+    def shard(subject: Column, end: Column) -> Column:
+        owner = _owner(subject)
+        lot = F.when(owner.isin(busy), F.xxhash64(owner, end)).otherwise(owner) if busy else owner
+        number = F.pmod(lot, F.lit(tasks * SHARDS_PER_TASK))
+        return F.when(~owner.isin(crowded), number) if crowded else number
+
+    # A user's categories have the same owner and windows as the user.
+    ids = {Scope.CONTENT if f.scope is Scope.CONTENT else Scope.USER for f in features}
+    shards = [
+        shard(scope.subject(), end)
+        for scope in sorted(ids)
+        for end in window_ends("event_time", scope.windowing(settings))
+    ]
+    copies = _categorized(events, categories, features).withColumn(
+        SHARD, F.explode(F.array_distinct(F.array(*shards)))
+    )
+    dealt = copies.where(filled(SHARD)).repartition(tasks, SHARD)
+    is_here = shard(F.col("subject"), F.col("window.end")) == F.col(SHARD)
+    groups = aggregate(file_events(dealt, None, settings, features).where(is_here)).drop(SHARD)
+    if crowded:
+        filed = file_events(events, categories, settings, features)
+        return groups.unionByName(aggregate(filed.where(_owner(F.col("subject")).isin(crowded))))
+    return groups
+
+
+def group_keys(filed: DataFrame, keys: Sequence[str] = GROUP) -> list[str]:
+    """The keys, and the shard by which Spark sees that dealt rows need no further shuffle."""
+    return [*keys, SHARD] if SHARD in filed.columns else list(keys)
+
+
+def _owner(subject: Column) -> Column:
+    return F.xxhash64(F.substring_index(subject, ":", 1))
+
+
+def _load(
+    events: DataFrame, settings: FeatureSettings, features: Sequence[Feature]
+) -> tuple[float, list[int], list[int]]:
+    """About how many rows the events are filed as, and the busy and the crowded owners."""
+    limit = task_rows(events.sparkSession)
+    share = min(PROBES_PER_TASK / limit, 1.0)
+    probes = events.sample(share, seed=0).withColumn("category", F.lit(""))
+    filed = file_events(probes, None, settings, features)
+    windows = filed.groupBy(_owner(F.col("subject")).alias("owner"), "window.end").count()
+    size = F.col("count") / share
+    owners = windows.groupBy("owner").agg(F.sum(size).alias("all"), F.max(size).alias("most"))
+    total, busy, crowded = owners.agg(
+        F.sum("all"),
+        F.collect_list(F.when(F.col("all") > BUSY_SHARE * limit, F.col("owner"))),
+        F.collect_list(F.when(F.col("most") > limit, F.col("owner"))),
+    ).first()
+    return total or 0, busy, crowded
 
 
 def to_feature_rows(
@@ -153,7 +241,7 @@ def to_feature_rows(
 
 def count_groups(filed: DataFrame) -> DataFrame:
     """The ``TOTALS`` of each group in the output of ``file_events``."""
-    return aggregate_per_window(filed, SUBJECT, TOTALS.aggregates())
+    return aggregate_per_window(filed, group_keys(filed, SUBJECT), TOTALS.aggregates())
 
 
 def last_groups(groups: DataFrame, **totals: Column) -> DataFrame:
@@ -192,6 +280,23 @@ def file_arrivals(
     return with_closing(filed, events if log is None else log, settings.windowings, settings.delay)
 
 
+def reduce_arrivals(
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings,
+    aggregate: Callable[[DataFrame], DataFrame],
+    features: Sequence[Feature] = FEATURES,
+    log: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``reduce_filed``, for the rows of ``file_arrivals``."""
+    close = window_closer(events if log is None else log, settings.windowings, settings.delay)
+    return reduce_filed(events, categories, settings, lambda rows: aggregate(close(rows)), features)
+
+
+def _count_emitted(filed: DataFrame) -> DataFrame:
+    return count_groups(filed.where(is_emitted()))
+
+
 def compute_features(
     events: DataFrame,
     categories: Lookup,
@@ -199,7 +304,7 @@ def compute_features(
     features: Sequence[Feature] = FEATURES,
 ) -> DataFrame:
     """Features over all timed events, however late they arrived."""
-    return features_of(count_groups(file_events(events, categories, settings, features)))
+    return features_of(reduce_filed(events, categories, settings, count_groups, features))
 
 
 def replay_features(
@@ -209,16 +314,14 @@ def replay_features(
     log: DataFrame | None = None,
 ) -> DataFrame:
     """What the stream emits for the same events: closed windows, without their late events."""
-    emitted = file_arrivals(events, categories, settings, log=log).where(is_emitted())
-    return features_of(count_groups(emitted))
+    return features_of(reduce_arrivals(events, categories, settings, _count_emitted, log=log))
 
 
 def replay_latest(
     events: DataFrame, categories: Lookup, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """The last of ``replay_features`` per key: what the store serves once the events are in."""
-    emitted = file_arrivals(events, categories, settings).where(is_emitted())
-    return features_of(last_groups(count_groups(emitted)))
+    return features_of(last_groups(reduce_arrivals(events, categories, settings, _count_emitted)))
 
 
 def compare_features(
@@ -232,13 +335,14 @@ def compare_features(
     Each side has ``value``, ``events`` and ``computed_at`` behind its prefix. The stream has a
     row only where ``stream_events`` is above 0; ``closed`` says whether the window has closed.
     """
-    return compare_filed(file_arrivals(events, categories, settings, features), features)
+    compare = partial(compare_filed, features=features)
+    return reduce_arrivals(events, categories, settings, compare, features)
 
 
 def compare_filed(filed: DataFrame, features: Sequence[Feature] = FEATURES) -> DataFrame:
     """Like ``compare_features``, for filed events that have ``on_time`` and ``closed`` already."""
     sides = [*IN_BATCH.aggregates(), *IN_STREAM.aggregates(is_emitted())]
-    groups = filed.groupBy(*GROUP, "closed").agg(*sides)
+    groups = filed.groupBy(*group_keys(filed), "closed").agg(*sides)
     return to_feature_rows(groups, IN_BATCH, IN_STREAM, features=features).select(
         "entity_id",
         "window_start",

@@ -8,7 +8,7 @@ only between micro-batches, so what it drops depends on timing; this one depends
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -127,11 +127,22 @@ def with_closing(
     This applies the watermark without sorting or shuffling the events: a pair is late exactly if
     its event arrived after the one that closed the window.
     """
+    return window_closer(events, windowings, delay)(windowed)
+
+
+def window_closer(
+    events: DataFrame, windowings: Sequence[Windowing], delay: int
+) -> Callable[[DataFrame], DataFrame]:
+    """``with_closing`` for any number of windowed tables, after one pass over the events."""
     step = math.gcd(delay, *[n for w in windowings for n in (w.size, w.slide)])
     ends = [end for windowing in windowings for end in window_ends("event_time", windowing)]
     closings = deadline_arrivals(events, step, [shifted(end, delay) for end in ends])
-    joined = closings.attach(windowed.withColumn("deadline", shifted("window.end", delay)))
-    return joined.withColumns({"on_time": ~missed_deadline(), "closed": filled("closed_by")})
+
+    def close(windowed: DataFrame) -> DataFrame:
+        joined = closings.attach(windowed.withColumn("deadline", shifted("window.end", delay)))
+        return joined.withColumns({"on_time": ~missed_deadline(), "closed": filled("closed_by")})
+
+    return close
 
 
 def with_marked_closing(windowed: DataFrame, marked: DataFrame, delay: int) -> DataFrame:

@@ -15,8 +15,8 @@ from featuretide.operators.features import (
     IN_BATCH,
     IN_STREAM,
     count_groups,
-    file_arrivals,
     last_groups,
+    reduce_arrivals,
     to_feature_rows,
 )
 from featuretide.operators.lookup import Lookup
@@ -70,9 +70,11 @@ def serving_view(
     A window belongs to one layer only, so a single aggregation of the timed events counts both.
     """
     is_batch = F.col("window.end") <= instant(boundary)
-    counted = file_arrivals(events, categories, settings).where(is_batch | is_emitted())
+    groups = reduce_arrivals(
+        events, categories, settings, lambda rows: count_groups(rows.where(is_batch | is_emitted()))
+    )
     windows = {"batch_windows": F.count_if(is_batch), "speed_windows": F.count_if(~is_batch)}
-    return to_feature_rows(last_groups(count_groups(counted), **windows), TOTALS).select(
+    return to_feature_rows(last_groups(groups, **windows), TOTALS).select(
         "entity_id",
         "feature_name",
         "value",

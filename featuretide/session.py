@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A task that sorts or groups this many short rows needs a few hundred megabytes.
+TASK_ROWS, DEFAULT_TASK_ROWS = "spark.featuretide.rowsPerTask", 2**20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs more than building it.
@@ -57,6 +61,16 @@ def busy_partitions(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of tasks, in whole waves, among which none gets more than ``task_rows``."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / task_rows(spark) / cores), 1)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
