@@ -10,11 +10,11 @@ from featuretide.functions.measures import TOTALS
 from featuretide.jobs.snapshot import logged_snapshot
 from featuretide.operators.days import ALL_DAYS, Days
 from featuretide.operators.features import GROUP, file_events, replay_features, to_feature_rows
-from featuretide.operators.lookup import Lookup
+from featuretide.operators.lookup import Lookup, sieved
 from featuretide.operators.metadata import FROM_RESTATEMENT, category_lookup, with_category
 from featuretide.operators.watermarks import has_closed, watermarked, with_routing
 from featuretide.operators.windows import timed
-from featuretide.session import materialize
+from featuretide.session import stored
 from featuretide.settings import DEFAULTS, FeatureSettings
 from featuretide.sources.feature_store import WINDOW_KEY, FeatureStore
 from featuretide.sources.job_tables import JobTables
@@ -53,7 +53,7 @@ def correct_features(
     Only rows that differ from the stored ones are written, which makes a second run write
     nothing. Returns every affected window with its old and its new value.
     """
-    repairs = materialize(plan_repairs(store, tables, raw_events, days, settings))
+    repairs = stored(plan_repairs(store, tables, raw_events, days, settings), "repairs")
     changes = repairs.where(~F.col("stored").eqNullSafe(F.struct("value", "computed_at")))
     if not changes.isEmpty():
         store.correct(changes)
@@ -96,9 +96,10 @@ def plan_repairs(
     # Logged events carry their category, which holds until the history is restated.
     is_as_logged = has_log and snapshot.where(F.col("source") == FROM_RESTATEMENT).isEmpty()
     categories = None if is_as_logged else category_lookup(snapshot)
+    affected = Lookup(stored(affected_windows(tables, categories, days, settings), "missed"), GROUP)
+    filed = file_events(events, categories, settings)
     recounted = (
-        Lookup(materialize(affected_windows(tables, categories, days, settings)), GROUP)
-        .attach(file_events(events, categories, settings))
+        affected.attach(filed if affected.is_small else sieved(filed, affected.rows, GROUP))
         .where(filled("late_events"))
         .groupBy(*GROUP, "late_events")
         .agg(*TOTALS.aggregates())
@@ -106,5 +107,7 @@ def plan_repairs(
     recomputed = to_feature_rows(recounted, TOTALS).select(
         *WINDOW_KEY, "window_end", "feature_name", "value", "computed_at", "late_events"
     )
-    stored = F.struct("value", "computed_at").alias("stored")
-    return recomputed.join(store.history(days).select(*WINDOW_KEY, stored), WINDOW_KEY, "left")
+    recomputed = stored(recomputed, "recounts")
+    held = F.struct("value", "computed_at").alias("stored")
+    history = sieved(store.history(days), recomputed, WINDOW_KEY).select(*WINDOW_KEY, held)
+    return recomputed.join(history, WINDOW_KEY, "left")
