@@ -45,3 +45,11 @@ def test_a_correction_shuffles_only_what_lies_near_the_late_events(large, tmp_pa
     store, tables = load_history(events, frame(large, "content_metadata", []), str(tmp_path))
     assert 0 < shuffled_rows(large, lambda: correct_features(store, tables, events)) < len(rows)
     assert tuples(store.history().where("entity_id = 'u0:click_rate'").select("value")) == [(0.5,)]
+
+
+def test_only_the_last_windows_are_sorted_for_the_latest_values(large, tmp_path):
+    store = FeatureStore(large, str(tmp_path))
+    stages = stages_of(large, lambda: store.add(click_rates(large, 500, 4)))
+    [upsert] = [stage for stage in stages if stage.outputRecords() == 500]
+    assert upsert.shuffleReadRecords() < 550
+    assert tuples(store.latest().groupBy("value").count()) == [(3.0, 500)]
