@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import filled, record
+from featuretide.functions.measures import TOTALS
 from featuretide.functions.times import floor_time
 from featuretide.jobs.publish import publish_corrections
 from featuretide.jobs.snapshot import logged_snapshot
-from featuretide.operators.features import CATEGORY_AFFINITY, compute_features
-from featuretide.operators.lookup import Lookup
-from featuretide.operators.metadata import FROM_RESTATEMENT, category_lookup, or_unknown
+from featuretide.operators.features import (
+    CATEGORY_AFFINITY,
+    Scope,
+    group_keys,
+    reduce_filed,
+    to_feature_rows,
+)
+from featuretide.operators.lookup import Lookup, sieved
+from featuretide.operators.metadata import (
+    FROM_RESTATEMENT,
+    category_lookup,
+    or_unknown,
+    with_category,
+)
 from featuretide.operators.windows import timed
-from featuretide.session import materialize
+from featuretide.session import materialize, stored
 from featuretide.settings import DEFAULTS, FeatureSettings
 from featuretide.sources.feature_store import WINDOW_KEY, FeatureStore
 from featuretide.sources.logs import MessageLog
@@ -36,22 +48,18 @@ def restate_affinity(
     further one does nothing. Returns each key whose served value changed, before and after.
     """
     old, new = snapshots.read_last(), materialize(logged_snapshot(metadata))
-    touched = materialize(_touched_events(store, timed(events), _moved_items(old, new), settings))
-    was, now = (
-        compute_features(touched, category_lookup(snapshot), settings, [CATEGORY_AFFINITY])
-        for snapshot in (old, new)
-    )
+    recounted = _recounted(store, timed(events), old, new, settings)
     value = record(value="value", computed_at="computed_at")
     held = store.history().select(*WINDOW_KEY, value.alias("held"))
-    windows = was.drop("value", "computed_at")
-    changes = materialize(
-        windows.join(now, windows.columns, "full")
-        .withColumn("is_removed", F.isnull("value"))
-        .join(held, WINDOW_KEY, "left")
+    changes = stored(
+        recounted.withColumn("is_removed", F.isnull("value"))
+        .join(held.where(CATEGORY_AFFINITY.owns_key()), WINDOW_KEY, "left")
         .where(~F.col("held").eqNullSafe(F.when(filled("value"), value)))
+        .drop("held"),
+        "changes",
     )
 
-    before = materialize(_served(store, changes, "before"))
+    before = stored(_served(store, changes, "before"), "served")
     if not changes.isEmpty():
         store.correct(changes)
     if log is not None:
@@ -71,8 +79,9 @@ def restate_affinity(
 
 
 def _served(store: FeatureStore, keys: DataFrame, name: str) -> DataFrame:
+    """What is served for these keys, and for some others, which are the same ones each time."""
     served = F.struct("window_start", F.col("value").cast("long").alias("score"), "computed_at")
-    latest = store.latest().join(keys, "entity_id", "left_semi")
+    latest = sieved(store.latest(), keys, ["entity_id"])
     return latest.select("entity_id", served.alias(name))
 
 
@@ -80,16 +89,41 @@ def _moved_items(old: DataFrame, new: DataFrame) -> DataFrame:
     was = old.select("content_id", F.col("category").alias("was"))
     both = was.join(new.select("content_id", "category"), "content_id", "full")
     moved = both.where(or_unknown("was") != or_unknown("category"))
-    return moved.select("content_id", F.lit(True).alias("has_moved"))
+    return moved.select("content_id", or_unknown("was").alias("was"))
 
 
-def _touched_events(
-    store: FeatureStore, events: DataFrame, moved: DataFrame, settings: FeatureSettings
+def _recounted(
+    store: FeatureStore,
+    events: DataFrame,
+    old: DataFrame,
+    new: DataFrame,
+    settings: FeatureSettings,
 ) -> DataFrame:
-    """All events of each user and stored window that has one on a moved item."""
+    """The new scores of each user and stored window that has an event on a moved item.
+
+    Such an event is also filed under its old category, without counting there. A score that is
+    left without events thus gets a row with a null ``value``.
+    """
     size, keys = settings.user_window.size, ["user_id", "period"]
+    events = events.select("user_id", "content_id", "event_time")
     events = events.where(filled("user_id")).withColumn("period", floor_time("event_time", size))
     events = events.where(F.unix_seconds("period") + size <= F.lit(store.changelog.last_batch()))
-    on_moved = Lookup(moved, ["content_id"]).attach(events).where("has_moved")
-    periods = materialize(on_moved.select(*keys, "has_moved").distinct())
-    return Lookup(periods, keys).attach(events).where("has_moved")
+    events = Lookup(_moved_items(old, new), ["content_id"]).attach(events)
+    near = with_category(sieved(events, events.where(filled("was")), keys), category_lookup(new))
+    near = stored(near.select("user_id", "event_time", "category", "was"), "touched")
+
+    def count(filed: DataFrame) -> DataFrame:
+        same_window = Window.partitionBy(*group_keys(filed, ["user_id", "window"]))
+        touched = filed.withColumn("moves", F.count("was").over(same_window)).where("moves > 0")
+        either = F.posexplode(F.array("now", "was")).alias("age", "category")
+        both = touched.withColumnRenamed("category", "now").select("*", either)
+        both = both.where(filled("category")).withColumn("subject", Scope.USER_CATEGORY.subject())
+        counted_at = F.when(F.col("age") == 0, F.col("event_time"))
+        return both.groupBy(*group_keys(both)).agg(
+            F.nullif(F.count(counted_at), F.lit(0)).alias("events"),
+            F.max(counted_at).alias("last_event_time"),
+        )
+
+    groups = reduce_filed(near, None, settings, count, [CATEGORY_AFFINITY])
+    rows = to_feature_rows(groups, TOTALS, features=[CATEGORY_AFFINITY])
+    return rows.select(*WINDOW_KEY, "window_end", "feature_name", "value", "computed_at")

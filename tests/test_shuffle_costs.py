@@ -53,3 +53,12 @@ def test_only_the_last_windows_are_sorted_for_the_latest_values(large, tmp_path)
     [upsert] = [stage for stage in stages if stage.outputRecords() == 500]
     assert upsert.shuffleReadRecords() < 550
     assert tuples(store.latest().groupBy("value").count()) == [(3.0, 500)]
+
+
+def test_falling_back_from_removed_windows_shuffles_the_history_once(large, tmp_path):
+    store, history = FeatureStore(large, str(tmp_path)), click_rates(large, 100, 20)
+    store.add(history)
+    store.correct(history.where("value = 19").withColumn("is_removed", F.lit(True)))
+    store.correct(history.where("value = 18").withColumn("value", F.lit(0.5)))
+    assert 0 < shuffled_rows(large, lambda: store.latest().collect()) < 1.5 * 100 * 20
+    assert tuples(store.latest().groupBy("value").count()) == [(0.5, 100)]
