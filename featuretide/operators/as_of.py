@@ -7,15 +7,17 @@ starts with a copy of the best version before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import ColumnOrName, filled
 from featuretide.operators.skew import BLOCK, UNSPLIT, Blocks
+from featuretide.session import task_rows, tasks_for
 
-MOMENT = "_moment"
+MOMENT, OWNER = "_moment", "_owner"
 
 
 def _placed(rows: DataFrame, time: str, is_event: bool) -> DataFrame:
@@ -46,21 +48,48 @@ def as_of_join(
     event's time ``asked_at``. Times must not be null, events need an ``arrival_seq``, and the first
     field of a struct ranks it. With ``blocks`` given, the events are read only once.
     """
-    ranked_columns = [value.alias(name) for name, value in ranked.items()]
-    versions = versions.where(filled(key)).select(key, known_from, *ranked_columns)
-    blocks = blocks or timeline_blocks(events, versions, key, asked_at, known_from)
-    offers = blocks.assign(_placed(versions, known_from, False), list(ranked)).drop(known_from)
-    if blocks.cuts:
-        copies = _opening_versions(offers, key, ranked, blocks)
-        offers = offers.unionByName(copies, allowMissingColumns=True)
-    asks = blocks.assign(_placed(events, asked_at, True), ["arrival_seq"])
-
-    timeline = Window.partitionBy(key, BLOCK).orderBy(F.asc_nulls_first(MOMENT))
-    until_now = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = asks.unionByName(offers, allowMissingColumns=True).withColumns(
-        {name: F.max(name).over(until_now) for name in ranked}
-    )
-    return answered.where(F.col(MOMENT).bitwiseAND(1) == 1).select(*events.columns, *ranked)
+    keyed = versions.where(filled(key)).select(key, known_from)
+    blocks = blocks or timeline_blocks(events, keyed, key, asked_at, known_from)
+    return as_of_joins(events, versions, {key: ranked}, asked_at, known_from, blocks)
+
+
+def as_of_joins(
+    events: DataFrame,
+    versions: DataFrame,
+    ranked_by_key: Mapping[str, Mapping[str, Column]],
+    asked_at: str,
+    known_from: str,
+    blocks: Blocks,
+    owner_of: Callable[[Column], Column] = lambda key: key,
+) -> DataFrame:
+    """An ``as_of_join`` on each of several keys, for which the events are shuffled only once.
+
+    All keys of an event must have the same ``OWNER``, to which the blocks may refer.
+    """
+    owner = owner_of(F.coalesce(*ranked_by_key))
+    asks = _placed(events.withColumn(OWNER, owner), asked_at, True)
+    rows = blocks.assign(asks, ["arrival_seq"]).drop(asked_at)
+    for key, ranked in ranked_by_key.items():
+        ranked_columns = [value.alias(name) for name, value in ranked.items()]
+        offers = versions.where(filled(key)).select(key, known_from, *ranked_columns)
+        offers = offers.withColumn(OWNER, owner_of(F.col(key)))
+        offers = blocks.assign(_placed(offers, known_from, False), list(ranked)).drop(known_from)
+        rows = rows.unionByName(offers, allowMissingColumns=True)
+        if blocks.cuts:
+            copies = _opening_versions(offers, key, ranked, blocks)
+            rows = rows.unionByName(copies, allowMissingColumns=True)
+
+    spark = events.sparkSession
+    tasks = [tasks_for(spark, blocks.size)] if blocks.size > task_rows(spark) else []
+    shared = [OWNER] if len(ranked_by_key) > 1 else []
+    rows = rows.withColumn(OWNER, owner).repartition(*tasks, *(shared or ranked_by_key), BLOCK)
+    for key, ranked in ranked_by_key.items():
+        timeline = Window.partitionBy(*shared, key, BLOCK).orderBy(F.asc_nulls_first(MOMENT))
+        until_now = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({name: F.max(name).over(until_now) for name in ranked})
+    answered = rows.where(F.col(MOMENT).bitwiseAND(1) == 1)
+    answered = answered.withColumn(asked_at, F.timestamp_micros(F.shiftright(MOMENT, 1)))
+    return answered.select(*events.columns, *chain(*ranked_by_key.values()))
 
 
 def _opening_versions(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.operators.as_of import as_of_join, timeline_blocks
+from featuretide.operators.as_of import OWNER, as_of_joins, timeline_blocks
 from featuretide.operators.features import FEATURES, Scope
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.metadata import with_category
@@ -17,33 +19,46 @@ def features_as_of(
     history: DataFrame,
     asked_at: str,
     known_from: str,
+    keep: str | None = None,
     **ranked: Column,
 ) -> DataFrame:
     """Look up all four keys of each event in a history of ``entity_id`` records.
 
     This adds a column ``<name>_<label>`` for each ranked struct and feature; see ``as_of_join``.
-    An event is shuffled once per scope and collects its values on the way.
+    An event is shuffled once by item and once by user, and collects its values on the way. With
+    ``keep``, only that field of each struct is carried and returned.
     """
     # Every subject begins with a user or an item, so one set of blocks suits all three scopes.
+    ids = F.array(*[_owner_of(F.col(name)) for name in ("user_id", "content_id")])
     blocks = timeline_blocks(
-        events.select(F.explode(F.array("user_id", "content_id")).alias("subject"), asked_at),
-        history.select(F.col("entity_id").alias("subject"), known_from),
-        F.substring_index("subject", ":", 1),
+        events.select(F.explode(ids).alias(OWNER), asked_at),
+        history.select(_owner_of(F.col("entity_id")).alias(OWNER), known_from),
+        OWNER,
         asked_at,
         known_from,
     )
     events = with_category(events, categories)
-    for scope in (Scope.USER_CATEGORY, Scope.CONTENT, Scope.USER):
-        wanted = {
-            f"{name}_{feature.label}": F.when(feature.owns_key(), value)
-            for name, value in ranked.items()
-            for feature in scope.features()
-        }
-        subject = F.coalesce(*[feature.subject_of_key() for feature in scope.features()])
-        versions = history.withColumn("subject", subject)
-        events = events.withColumn("subject", scope.subject())
-        events = as_of_join(events, versions, "subject", asked_at, known_from, blocks, **wanted)
-    return events.drop("subject")
+    for scopes in ([Scope.CONTENT], [Scope.USER_CATEGORY, Scope.USER]):
+        versions, wanted = history, {}
+        for scope in scopes:
+            key = f"subject_{scope.value}"
+            wanted[key] = {
+                f"{name}_{feature.label}": F.when(feature.owns_key(), value)
+                for name, value in ranked.items()
+                for feature in scope.features()
+            }
+            subject = F.coalesce(*[feature.subject_of_key() for feature in scope.features()])
+            versions = versions.withColumn(key, subject)
+            events = events.withColumn(key, scope.subject())
+        events = as_of_joins(events, versions, wanted, asked_at, known_from, blocks, _owner_of)
+        if keep:
+            events = events.withColumns({n: F.col(n)[keep] for n in chain(*wanted.values())})
+        events = events.drop(*wanted)
+    return events
+
+
+def _owner_of(subject: Column) -> Column:
+    return F.substring_index(subject, ":", 1)
 
 
 def served_features(events: DataFrame, categories: Lookup, feature_log: DataFrame) -> DataFrame:

@@ -63,12 +63,13 @@ class Blocks:
     """Consecutive ranges of a numeric ``position`` that each hold about one piece of the rows.
 
     Only the rows for which ``is_heavy`` holds are cut. A position that fills several pieces by
-    itself is crowded, and stands in ``cuts`` that many times.
+    itself is crowded, and stands in ``cuts`` that many times. ``size`` counts all the rows.
     """
 
     position: Column
     is_heavy: Column
     cuts: Sequence[float]
+    size: int = 0
 
     @classmethod
     def of(
@@ -82,7 +83,8 @@ class Blocks:
         pieces = pieces or piece_count(rows)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         wanted = max(pieces * SAMPLED_PER_PIECE, MIN_SAMPLE)
-        fraction = wanted / max(rows.count(), wanted)
+        total = rows.count()
+        fraction = wanted / max(total, wanted)
         sample = rows.select(key_hash, position).sample(fraction, seed=0).collect()
 
         sizes = Counter(key for key, _ in sample)
@@ -90,7 +92,8 @@ class Blocks:
         positions = sorted(place for key, place in sample if key in heavy)
         count = math.ceil(pieces * len(positions) / len(sample)) if sample else 0
         cuts = [positions[len(positions) * n // count] for n in range(1, count)]
-        return cls(column(position), key_hash.isin(sorted(heavy)) if keys else F.lit(True), cuts)
+        is_heavy = key_hash.isin(sorted(heavy)) if keys else F.lit(True)
+        return cls(column(position), is_heavy, cuts, total)
 
     @property
     def count(self) -> int:

@@ -62,3 +62,14 @@ def test_falling_back_from_removed_windows_shuffles_the_history_once(large, tmp_
     store.correct(history.where("value = 18").withColumn("value", F.lit(0.5)))
     assert 0 < shuffled_rows(large, lambda: store.latest().collect()) < 1.5 * 100 * 20
     assert tuples(store.latest().groupBy("value").count()) == [(0.5, 100)]
+
+
+def test_an_event_is_shuffled_twice_for_its_four_features(large):
+    events = frame(large, "user_events", [event(n, at("10:00"), f"u{n}") for n in range(2000)])
+    keys = ["u7:click_rate", "u7:Art:category_affinity", "c1:engagement_rate"]
+    log = frame(large, "feature_log", [(1, at("09:00"), key, None, key, None) for key in keys])
+    held, clock = F.struct("log_offset", "feature_value"), "received_at"
+    found = features_as_of(events, categories(large, c1="Art"), log, clock, clock, held=held)
+    assert 0 < shuffled_rows(large, found.toArrow) < 2.5 * 2000
+    values = [F.col(f"held_{key.split(':')[-1]}.feature_value").alias(key) for key in keys]
+    assert tuples(found.where("user_id = 'u7'").select(*values)) == [tuple(keys)]
