@@ -17,11 +17,11 @@ from featuretide.functions.measures import is_reaction
 from featuretide.functions.numbers import or_false, or_zero
 from featuretide.functions.times import instant
 from featuretide.models.artifacts import report_quality, save_table
-from featuretide.operators.features import FEATURES, compare_filed, file_events
+from featuretide.operators.features import FEATURES, compare_filed, reduce_filed
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.serving import features_as_of
 from featuretide.operators.watermarks import watermarked, with_marked_closing
-from featuretide.session import materialize
+from featuretide.session import stored
 from featuretide.settings import DEFAULTS, FeatureSettings
 
 INPUTS = [feature.label for feature in FEATURES]
@@ -41,9 +41,12 @@ def build_examples(
     """
     needed = ["arrival_seq", "user_id", "content_id", "event_time"]
     marked = watermarked(events, settings.delay)
-    marked = materialize(marked.select(*needed, "event_type", "dwell_time_ms", "watermark"))
-    filed = with_marked_closing(file_events(marked, categories, settings), marked, settings.delay)
-    windows = compare_filed(filed).where("closed")
+    marked = stored(marked.select(*needed, "event_type", "dwell_time_ms", "watermark"), "marked")
+
+    def compare(filed: DataFrame) -> DataFrame:
+        return compare_filed(with_marked_closing(filed, marked, settings.delay))
+
+    windows = reduce_filed(marked, categories, settings, compare).where("closed")
     values = [f"{side}_value" for side in sides]
     history = save_table(
         windows.select("entity_id", "window_end", "stream_events", *values), f"{output}/windows"
@@ -55,8 +58,10 @@ def build_examples(
     )
     has_row = {OFFLINE: F.lit(True), ONLINE: F.col("stream_events") > 0}
     ranked = {s: F.when(has_row[s], record(end="window_end", value=f"{s}_value")) for s in sides}
-    found = features_as_of(asking, categories, history, "watermark", "window_end", **ranked)
-    inputs = [F.col(f"{s}_{name}.value").alias(f"{s}_{name}") for s in sides for name in INPUTS]
+    found = features_as_of(
+        asking, categories, history, "watermark", "window_end", keep="value", **ranked
+    )
+    inputs = [f"{side}_{name}" for side in sides for name in INPUTS]
     examples = found.select("arrival_seq", "event_time", "engaged", *inputs)
     return save_table(examples, f"{output}/examples")
 
