@@ -73,3 +73,13 @@ def test_an_event_is_shuffled_twice_for_its_four_features(large):
     assert 0 < shuffled_rows(large, found.toArrow) < 2.5 * 2000
     values = [F.col(f"held_{key.split(':')[-1]}.feature_value").alias(key) for key in keys]
     assert tuples(found.where("user_id = 'u7'").select(*values)) == [tuple(keys)]
+
+
+def test_corrections_are_worked_out_once_however_often_a_log_reads_them(large, tmp_path):
+    store, history = FeatureStore(large, f"{tmp_path}/store"), click_rates(large, 10, 2)
+    store.add(history)
+    store.correct(history.withColumn("value", F.lit(0.5)))
+    log, sent = FolderLog(large, f"{tmp_path}/log"), []
+    log.publish = sent.append
+    publish_corrections(store, log)
+    assert sent[0].count() == 10 and "Exchange" not in plan_of(sent[0])
