@@ -13,6 +13,7 @@ pytestmark = pytest.mark.overlapping
 
 QUERIES = [
     "batch_speed_serving_view",
+    "feature_replay",
 ]
 
 
