@@ -15,7 +15,7 @@ from featuretide.functions.numbers import or_zero, parse_number
 from featuretide.functions.times import instant
 from featuretide.jobs.correction import correct_features
 from featuretide.jobs.publish import EVENT_PARTITIONS, publish_corrections
-from featuretide.operators.latest import last_per_key
+from featuretide.operators.latest import last_stored
 from featuretide.operators.sequencing import sequenced
 from featuretide.plans.inputs import AS_OF, Inputs
 from featuretide.reports import monitor
@@ -143,7 +143,7 @@ def feature_job_on_broker(
     producer = Stage("produce", messages, lambda rows, _: events.publish(rows))
     job = _feature_job(events.stream(), data_dir, root, publish_to=topic)
     replay.feed(StreamJob(spark, job.state, producer, *job.stages))
-    compacted = last_per_key(topic.read(), ["message_key"], "log_offset")
+    compacted = last_stored(topic.read(), ["message_key"], "log_offset")
     return decode_features(compacted).select("message_key", *FEATURE_COLUMNS)
 
 

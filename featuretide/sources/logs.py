@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from featuretide.functions.columns import record
 from featuretide.functions.strict_json import to_json_object
+from featuretide.operators.lookup import sieved
+from featuretide.session import task_rows, tasks_for
 from featuretide.sources.outputs import BatchTable
 from featuretide.sources.schemas import MESSAGE, WIDE_POSITION
 
@@ -75,23 +77,30 @@ class FolderLog:
 
         Another payload under a position and key that the log holds is an error. Tasks split the
         work by position, so neither a hot key nor few partitions limit how many write at once.
+        The messages are read several times, so costly ones should be stored first.
         """
+        size, first = messages.agg(F.count("*"), F.min(self.position)).first()
         if self._table.batches():
-            messages = self._missing(_as_text(messages))
-            if not messages.count():
+            # Messages are compared with the log's tail only; the scan skips the rest.
+            tail = self.read().where(F.col(self.position) >= first)
+            if not tail.isEmpty():
+                messages = self._missing(_as_text(messages), tail)
+                size = messages.count()
+            if not size:
                 return
+        tasks = [tasks_for(self.spark, size)] if size > task_rows(self.spark) else []
         routing = F.coalesce("message_key", F.col(self.position).cast("string"))
         in_order = (
-            messages.repartitionByRange(self.position, "message_key")
+            messages.repartitionByRange(*tasks, self.position, "message_key")
             .withColumn("log_partition", F.pmod(F.hash(routing), F.lit(self.partitions)))
             .sortWithinPartitions("log_partition", self.position)
         )
         self._table.append(_as_text(in_order))
 
-    def _missing(self, messages: DataFrame) -> DataFrame:
-        # Messages that continue the log are compared with its tail only; the scan skips the rest.
+    def _missing(self, messages: DataFrame, tail: DataFrame) -> DataFrame:
         position = F.col(self.position)
-        tail = self.read().where(position >= messages.agg(F.min(position)).first()[0])
+        sent = messages.withColumn(self.position, position.cast("long"))
+        tail = sieved(tail, sent, [self.position, "message_key"])
         place = record(position=position, key="message_key").alias("place")
         held = tail.select(place, F.struct("payload").alias("held"))
         is_repeat = F.col("held.payload").eqNullSafe(F.col("payload"))

@@ -83,3 +83,15 @@ def test_corrections_are_worked_out_once_however_often_a_log_reads_them(large, t
     log.publish = sent.append
     publish_corrections(store, log)
     assert sent[0].count() == 10 and "Exchange" not in plan_of(sent[0])
+
+
+def test_messages_that_continue_a_log_are_shuffled_once(large, tmp_path):
+    messages = large.range(4000).selectExpr(
+        "id AS log_offset", "now() AS received_at", "string(id) AS message_key", "'{}' AS payload"
+    )
+    log = FolderLog(large, f"{tmp_path}/log")
+    log.publish(messages.where("log_offset < 2000"))
+    later = messages.where("log_offset >= 2000")
+    assert 0 < shuffled_rows(large, lambda: log.publish(later)) < 1.5 * 2000
+    log.publish(messages)
+    assert log.read().count() == 4000
