@@ -15,6 +15,7 @@ QUERIES = [
     "batch_speed_serving_view",
     "feature_replay",
     "publish_feature_records",
+    "feature_backfill",
 ]
 
 
