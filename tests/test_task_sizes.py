@@ -16,6 +16,7 @@ QUERIES = [
     "feature_replay",
     "publish_feature_records",
     "feature_backfill",
+    "training_replay",
 ]
 
 
