@@ -12,17 +12,18 @@ from featuretide.functions.measures import TOTALS
 from featuretide.functions.numbers import relative_difference
 from featuretide.functions.times import instant
 from featuretide.operators.features import (
+    ENGAGEMENT_RATE,
     IN_BATCH,
     IN_STREAM,
     count_groups,
+    group_keys,
     last_groups,
     reduce_arrivals,
     to_feature_rows,
 )
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import running, sum_before
-from featuretide.operators.watermarks import is_emitted, with_closing
-from featuretide.operators.windows import event_window
+from featuretide.operators.watermarks import is_emitted
 from featuretide.reports.features import most_engaging
 from featuretide.session import materialize
 from featuretide.settings import DEFAULTS, FeatureSettings
@@ -143,13 +144,13 @@ def ranking_divergence(
     events: DataFrame, settings: FeatureSettings = DEFAULTS, size: int = 10
 ) -> DataFrame:
     """Per closed window, how far the top items agree with and without the late timed events."""
-    windowing = settings.content_window
-    windowed = events.where(filled("content_id")).select("*", event_window(windowing))
-    counted = (
-        with_closing(windowed, events, [windowing], settings.delay)
-        .where("closed")
-        .groupBy(F.col("window.start").alias("window_start"), "content_id")
-        .agg(*IN_BATCH.aggregates(), *IN_STREAM.aggregates(F.col("on_time")))
+
+    def count(filed: DataFrame) -> DataFrame:
+        groups = filed.where(F.col("closed") & filled("subject")).groupBy(*group_keys(filed))
+        return groups.agg(*IN_BATCH.aggregates(), *IN_STREAM.aggregates(F.col("on_time")))
+
+    counted = reduce_arrivals(events, None, settings, count, [ENGAGEMENT_RATE]).withColumns(
+        {"window_start": F.col("window.start"), "content_id": F.col("subject")}
     )
     sides = [
         record(

@@ -17,6 +17,7 @@ QUERIES = [
     "publish_feature_records",
     "feature_backfill",
     "training_replay",
+    "ranking_divergence",
 ]
 
 
