@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from featuretide.functions.freshness import STALE_SECONDS, lag_status
 from featuretide.functions.numbers import or_zero
 from featuretide.functions.times import floor_time, instant, shifted, truncated_seconds
-from featuretide.operators.features import GROUP, Scope, file_arrivals, names_in_scope
+from featuretide.operators.features import (
+    Scope,
+    file_arrivals,
+    group_keys,
+    names_in_scope,
+    reduce_arrivals,
+)
 from featuretide.operators.lookup import Lookup
 from featuretide.operators.watermarks import is_emitted
 from featuretide.settings import DEFAULTS, HOUR, FeatureSettings
@@ -26,15 +32,15 @@ def job_health(
     """
     received = events.where(F.col("received_at") <= instant(as_of))
     sent_at = F.when(is_emitted() & F.col("subject").isNotNull(), F.col("closed_at"))
-    groups = (
-        file_arrivals(received, categories, settings)
-        .groupBy(*GROUP)
-        .agg(
+
+    def count(filed: DataFrame) -> DataFrame:
+        return filed.groupBy(*group_keys(filed)).agg(
             F.max(sent_at).alias("sent"),
             F.count_if(~F.col("on_time") & (F.col("scope") == Scope.USER.value)).alias("late"),
             F.max("event_time").alias("newest"),
         )
-    )
+
+    groups = reduce_arrivals(received, categories, settings, count)
     records = F.when(F.col("sent").isNotNull(), F.size(names_in_scope()))
     totals = groups.agg(
         or_zero(F.sum(records)).alias("feature_records"),

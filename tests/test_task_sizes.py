@@ -18,6 +18,7 @@ QUERIES = [
     "feature_backfill",
     "training_replay",
     "ranking_divergence",
+    "feature_job_health",
 ]
 
 
