@@ -19,6 +19,7 @@ QUERIES = [
     "training_replay",
     "ranking_divergence",
     "feature_job_health",
+    "training_serving_skew",
 ]
 
 
