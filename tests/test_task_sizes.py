@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from featuretide.plans.directory import named_queries
@@ -47,3 +49,35 @@ def test_a_crowded_window_and_ids_with_colons_are_counted_once(spark, tmp_path):
     dealt = feature_replay(with_small_tasks(spark, 100), data)
     assert "hashpartitioning(_shard" in plan_of(dealt) and "Union" in plan_of(dealt)
     assert_same(dealt, feature_replay(spark, data))
+
+
+EVENTS = 600
+DEALING_QUERIES = [
+    "feature_replay",
+]
+
+
+@pytest.fixture(scope="module")
+def busy_data(tmp_path_factory) -> str:
+    """Three events a minute across a midnight; every other is on one item, and some come late."""
+    rows = [
+        event(
+            n,
+            at("22:00") + timedelta(minutes=n // 3 - (0 if n % 7 else 9)),
+            f"u{n // 12}",
+            "viral" if n % 2 else f"c{n // 15}",
+            ("view", "like", "click")[n % 3],
+        )
+        for n in range(EVENTS)
+    ]
+    catalog = [(n, at("09:00"), f"c{n}", f"topic {n % 3}", None, None) for n in range(30)]
+    return write_tables(tmp_path_factory.mktemp("busy"), user_events=rows, content_metadata=catalog)
+
+
+@pytest.mark.parametrize("name", DEALING_QUERIES)
+@pytest.mark.overlapping
+def test_a_task_sends_on_about_one_row_per_event(spark, busy_data, name):
+    query, session, found = named_queries()[name], with_small_tasks(spark, 1000), []
+    stages = stages_of(spark, lambda: found.append(query(session, busy_data).toArrow()))
+    assert EVENTS <= max(stage.shuffleWriteRecords() for stage in stages) < 1.25 * EVENTS
+    assert_same(*found, query(spark, busy_data))
