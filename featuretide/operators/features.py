@@ -133,10 +133,10 @@ def file_events(
 
 
 def _categorized(
-    events: DataFrame, categories: Lookup | None, features: Sequence[Feature]
+    events: DataFrame, categories: Lookup | None, features: Sequence[Feature], size: float = 0
 ) -> DataFrame:
     needs_join = categories is not None and any(f.scope is Scope.USER_CATEGORY for f in features)
-    return with_category(events.drop("category"), categories) if needs_join else events
+    return with_category(events.drop("category"), categories, size) if needs_join else events
 
 
 def _filings(settings: FeatureSettings, features: Sequence[Feature]) -> list[Column]:
@@ -199,7 +199,8 @@ def _file_dealt(
         return F.when(~owner.isin(*load.crowded), number) if load.crowded else number
 
     shards = [shard(end) for end in window_ends("event_time", windowing)]
-    copies = _categorized(events, categories, features).withColumn(
+    size = load.rows / len(_filings(settings, features))
+    copies = _categorized(events, categories, features, size).withColumn(
         SHARD, F.explode(F.array_distinct(F.array(*shards)))
     )
     dealt = copies.where(filled(SHARD)).repartition(tasks, SHARD)

@@ -10,7 +10,13 @@ from pyspark.sql import types as T
 
 from featuretide.functions.numbers import or_zero
 from featuretide.operators.skew import heavy_keys, with_pieces
-from featuretide.session import busy_partitions, materialize
+from featuretide.session import (
+    busy_partitions,
+    materialize,
+    shuffle_partitions,
+    task_rows,
+    tasks_for,
+)
 
 BROADCAST_LIMIT = "spark.featuretide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -41,13 +47,20 @@ class Lookup:
         self.is_small = size <= limit
         self._strategy = "shuffle_hash" if size <= limit * busy_partitions(spark) else "merge"
 
-    def attach(self, facts: DataFrame) -> DataFrame:
-        """Every fact with the columns of each row of its key, or with nulls if there is none."""
+    def attach(self, facts: DataFrame, size: float = 0) -> DataFrame:
+        """Every fact with the columns of each row of its key, or with nulls if there is none.
+
+        ``size`` is about how many facts there are, if that is known. A salted join then takes more
+        tasks than the session's shuffle partitions if those would each get over ``task_rows``.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, "left")
+        spark = facts.sparkSession
+        overflows = size > task_rows(spark) * shuffle_partitions(spark)
+        tasks = tasks_for(spark, size) if overflows else None
         # Stored, because both sides of the join must be salted by the very same counts.
-        heavy = materialize(heavy_keys(facts.sample(PROBED_SHARE, seed=0), self.keys))
-        return salted_join(facts, self.rows, self.keys, heavy, strategy=self._strategy)
+        heavy = materialize(heavy_keys(facts.sample(PROBED_SHARE, seed=0), self.keys, tasks))
+        return salted_join(facts, self.rows, self.keys, heavy, strategy=self._strategy, tasks=tasks)
 
 
 def sieved(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,14 +111,18 @@ def salted_join(
     heavy: DataFrame,
     how: str = "left",
     strategy: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A left or inner join that spreads each of the facts' ``heavy_keys`` over several tasks.
 
-    Only those keys' rows of ``other`` are copied, once per task. ``strategy`` is a join hint.
+    Only those keys' rows of ``other`` are copied, once per task. ``strategy`` is a join hint, and
+    ``tasks`` replaces the session's number of shuffle partitions.
     """
     pieces = F.col("pieces")
     spread = with_pieces(facts, keys, heavy).withColumn("_salt", F.spark_partition_id() % pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = with_pieces(other, keys, heavy).withColumn("_salt", every_salt)
+    if tasks:
+        spread, copied = (side.repartition(tasks, *keys, "_salt") for side in (spread, copied))
     copied = copied.hint(strategy) if strategy else copied
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt", "pieces")

@@ -54,9 +54,9 @@ def current_categories(changelog: DataFrame) -> Lookup:
     return category_lookup(category_snapshot(changelog))
 
 
-def with_category(events: DataFrame, categories: Lookup) -> DataFrame:
+def with_category(events: DataFrame, categories: Lookup, size: float = 0) -> DataFrame:
     """Add each event's ``category`` and whether the snapshot ``matched`` its item."""
-    return categories.attach(events).withColumns(
+    return categories.attach(events, size).withColumns(
         {"category": or_unknown("category"), "matched": F.col("category").isNotNull()}
     )
 

@@ -32,19 +32,19 @@ BLOCK = "_block"
 UNSPLIT = -1
 
 
-def piece_count(rows: DataFrame) -> int:
+def piece_count(rows: DataFrame, tasks: int | None = None) -> int:
     """Into how many equal pieces data is cut so that all tasks get a similar load."""
-    return min(PIECES_PER_PARTITION * busy_partitions(rows.sparkSession), MAX_PIECES)
+    return min(PIECES_PER_PARTITION * (tasks or busy_partitions(rows.sparkSession)), MAX_PIECES)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The ``key_hash`` of each key that fills more than one piece, and how many ``pieces``.
 
     There are fewer such keys than pieces, so the result is safe to broadcast.
     """
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     total = counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(F.col("count") / total * piece_count(rows)).cast("int")
+    pieces = F.ceil(F.col("count") / total * piece_count(rows, tasks)).cast("int")
     return counts.select("key_hash", pieces.alias("pieces")).where(F.col("pieces") > 1)
 
 

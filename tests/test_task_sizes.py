@@ -54,6 +54,7 @@ def test_a_crowded_window_and_ids_with_colons_are_counted_once(spark, tmp_path):
 EVENTS = 600
 DEALING_QUERIES = [
     "feature_replay",
+    "feature_backfill",
 ]
 
 
@@ -81,3 +82,14 @@ def test_a_task_sends_on_about_one_row_per_event(spark, busy_data, name):
     stages = stages_of(spark, lambda: found.append(query(session, busy_data).toArrow()))
     assert EVENTS <= max(stage.shuffleWriteRecords() for stage in stages) < 1.25 * EVENTS
     assert_same(*found, query(spark, busy_data))
+
+
+@pytest.mark.overlapping
+def test_categories_too_large_to_broadcast_are_joined_in_many_tasks(spark, busy_data):
+    query, session, found = named_queries()["feature_backfill"], with_small_tasks(spark, 200), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.featuretide.broadcastLimitBytes", "200")
+    stages = stages_of(spark, lambda: found.append(query(session, busy_data).toArrow()))
+    [join] = [s for s in stages if min(s.shuffleReadRecords(), s.shuffleWriteRecords()) >= EVENTS]
+    assert join.numTasks() >= EVENTS / 200
+    assert_same(*found, query(spark, busy_data))
