@@ -55,6 +55,7 @@ EVENTS = 600
 DEALING_QUERIES = [
     "feature_replay",
     "feature_backfill",
+    "training_replay",
 ]
 
 
