@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,48 +174,67 @@ def reduce_filed(
     for holder in sorted({feature.scope.holder() for feature in features}):
         own = [feature for feature in features if feature.scope.holder() is holder]
         load = loads.get(holder, _Load())
-        parts.append(aggregate(_file_dealt(events, categories, settings, own, load)).drop(SHARD))
+        known = _categorized(events, categories, own, load.rows / len(_filings(settings, own)))
+        parts.append(aggregate(_file_dealt(known, settings, own, load)).drop(SHARD))
         if load.crowded:
-            crowding = events.where(_owner(holder.subject()).isin(*load.crowded))
-            parts.append(aggregate(file_events(crowding, categories, settings, own)))
+            parts.append(aggregate(_file_crowded(known, settings, own, load)))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _file_dealt(
-    events: DataFrame,
-    categories: Lookup | None,
-    settings: FeatureSettings,
-    features: Sequence[Feature],
-    load: _Load,
+    events: DataFrame, settings: FeatureSettings, features: Sequence[Feature], load: _Load
 ) -> DataFrame:
     """``file_events`` after a shuffle, for features with one holder and ids that aren't crowded."""
     holder = features[0].scope.holder()
-    owner, windowing = _owner(holder.subject()), holder.windowing(settings)
-    tasks = tasks_for(events.sparkSession, load.rows)
-
-    def shard(end: Column) -> Column:
-        by_stretch = F.xxhash64(owner, _stretch(end, windowing))
-        lot = F.when(owner.isin(*load.busy), by_stretch).otherwise(owner) if load.busy else owner
-        number = F.pmod(lot, F.lit(tasks * SHARDS_PER_TASK))
-        return F.when(~owner.isin(*load.crowded), number) if load.crowded else number
-
-    shards = [shard(end) for end in window_ends("event_time", windowing)]
-    size = load.rows / len(_filings(settings, features))
-    copies = _categorized(events, categories, features, size).withColumn(
-        SHARD, F.explode(F.array_distinct(F.array(*shards)))
-    )
+    windowing, tasks = holder.windowing(settings), tasks_for(events.sparkSession, load.rows)
+
+    def shard(name: Column, end: Column) -> Column:
+        owner = load.owner(name)
+        is_busy = owner.isin(*load.busy)
+        if load.is_prefixed and holder is Scope.USER:
+            # Loads are estimated without categories, so that of a name with part of one is unknown.
+            is_busy |= name.contains(":")
+        lot = F.when(is_busy, F.xxhash64(owner, _stretch(end, windowing))).otherwise(owner)
+        return F.when(~load.is_crowded(name), F.pmod(lot, F.lit(tasks * SHARDS_PER_TASK)))
+
+    ends = window_ends("event_time", windowing)
+    shards = [shard(name, end) for name in _event_names(features) for end in ends]
+    copies = events.withColumn(SHARD, F.explode(F.array_distinct(F.array(*shards))))
     dealt = copies.where(filled(SHARD)).repartition(tasks, SHARD)
-    is_here = shard(F.col("window.end")) == F.col(SHARD)
+    is_here = shard(_filed_name(), F.col("window.end")) == F.col(SHARD)
     return file_events(dealt, None, settings, features).where(is_here)
 
 
+def _file_crowded(
+    events: DataFrame, settings: FeatureSettings, features: Sequence[Feature], load: _Load
+) -> DataFrame:
+    """The rows that ``_file_dealt`` leaves out."""
+    crowding = events.where(reduce(or_, map(load.is_crowded, _event_names(features))))
+    return file_events(crowding, None, settings, features).where(load.is_crowded(_filed_name()))
+
+
 def group_keys(filed: DataFrame, keys: Sequence[str] = GROUP) -> list[str]:
     """The keys, and the shard by which Spark sees that dealt rows need no further shuffle."""
     return [*keys, SHARD] if SHARD in filed.columns else list(keys)
 
 
-def _owner(subject: Column) -> Column:
-    return F.xxhash64(F.substring_index(subject, ":", 1))
+def _name(scope: Column, subject: Column) -> Column:
+    """The name by which a subject is dealt out: the id of its user or item.
+
+    User ``a:b`` with category ``c`` and user ``a`` with ``b:c`` are one subject, so the id in such
+    a pair is taken to end at the last colon.
+    """
+    tail = F.length(F.substring_index(subject, ":", -1)) + 1
+    user = F.left(subject, F.length(subject) - tail)
+    return F.when(scope == Scope.USER_CATEGORY.value, user).otherwise(subject)
+
+
+def _event_names(features: Sequence[Feature]) -> list[Column]:
+    return [_name(F.lit(s.value), s.subject()) for s in sorted({f.scope for f in features})]
+
+
+def _filed_name() -> Column:
+    return _name(F.col("scope"), F.col("subject"))
 
 
 def _stretch(end: Column, windowing: Windowing) -> Column:
@@ -223,11 +243,22 @@ def _stretch(end: Column, windowing: Windowing) -> Column:
 
 @dataclass(frozen=True)
 class _Load:
-    """About how many rows are filed under one holder, and its busy and its crowded owners."""
+    """About how many rows are filed under one holder, and its busy and its crowded owners.
+
+    It ``is_prefixed`` if many rows have ids like ``user:17``. Otherwise names are cut at their
+    first colon, so that an event whose category has one is still sent only once.
+    """
 
     rows: float = 0
     busy: Sequence[int] = ()
     crowded: Sequence[int] = ()
+    is_prefixed: bool = False
+
+    def owner(self, name: Column) -> Column:
+        return F.xxhash64(name if self.is_prefixed else F.substring_index(name, ":", 1))
+
+    def is_crowded(self, name: Column) -> Column:
+        return self.owner(name).isin(*self.crowded)
 
 
 def _loads(
@@ -240,15 +271,17 @@ def _loads(
     stretches = F.array(*[_stretch(F.col("window.end"), s.windowing(settings)) for s in Scope])
     lots = file_events(probes, None, settings, features).groupBy(
         F.get(F.lit([scope.holder().value for scope in Scope]), "scope").alias("holder"),
-        _owner(F.col("subject")).alias("owner"),
+        F.xxhash64(_filed_name()).alias("owner"),
+        _filed_name().contains(":").alias("prefixed"),
         F.get(stretches, "scope").alias("stretch"),
     )
-    sizes = lots.agg((F.count("*") / share).alias("size")).groupBy("holder", "owner")
+    sizes = lots.agg((F.count("*") / share).alias("size")).groupBy("holder", "owner", "prefixed")
     owners = sizes.agg(F.sum("size").alias("all"), F.max("size").alias("most"))
     holders = owners.groupBy("holder").agg(
         F.sum("all"),
         F.collect_list(F.when(F.col("all") > BUSY_SHARE * limit, F.col("owner"))),
         F.collect_list(F.when(F.col("most") > limit, F.col("owner"))),
+        F.sum(F.when(F.col("prefixed"), F.col("all")).otherwise(0)) > BUSY_SHARE * limit,
     )
     return {Scope(holder): _Load(*load) for holder, *load in holders.collect()}
 

@@ -96,3 +96,36 @@ def test_categories_too_large_to_broadcast_are_joined_in_many_tasks(spark, busy_
     [join] = [s for s in stages if min(s.shuffleReadRecords(), s.shuffleWriteRecords()) >= EVENTS]
     assert join.numTasks() >= EVENTS / 200
     assert_same(*found, query(spark, busy_data))
+
+
+@pytest.fixture(scope="module")
+def varied_data(tmp_path_factory) -> str:
+    """Ids with one prefix, each seen in four minutes running. No dwell time comes twice."""
+    rows = [
+        event(n, at(f"10:0{3 + n // 150}"), f"user:{n % 150}", f"item:{n % 50}", dwell=n)
+        for n in range(EVENTS)
+    ]
+    rows.append(event(EVENTS, at("11:00"), "user:0", "item:0", dwell=EVENTS))
+    return write_tables(tmp_path_factory.mktemp("varied"), user_events=rows, content_metadata=[])
+
+
+@pytest.mark.overlapping
+def test_ids_with_one_prefix_are_not_combined_as_one_crowded_id(spark, varied_data):
+    query, session, found = named_queries()["training_replay"], with_small_tasks(spark, 1000), []
+    stages = stages_of(spark, lambda: found.append(query(session, varied_data).toArrow()))
+    assert EVENTS <= max(stage.shuffleWriteRecords() for stage in stages) < 1.25 * EVENTS
+    assert_same(*found, query(spark, varied_data))
+
+
+@pytest.mark.parametrize("crowd", [("a:b", "c1"), ("a", "c2")])
+@pytest.mark.overlapping
+def test_a_key_that_a_crowded_user_shares_with_another_is_counted_once(spark, tmp_path, crowd):
+    rows = [event(n, at("10:00"), *crowd) for n in range(120)]
+    rows += [event(200, at("10:00"), "a:b", "c1"), event(201, at("10:00"), "a", "c2")]
+    rows += [event(202, at("10:00"), "", "c1"), event(203, at("11:00"), None, None)]
+    catalog = [(n, at("09:00"), f"c{n}", name, None, None) for n, name in [(1, "c"), (2, "b:c")]]
+    data = write_tables(tmp_path, user_events=rows, content_metadata=catalog)
+    dealt = feature_replay(with_small_tasks(spark, 100), data).toArrow()
+    shared = [row for row in dealt.to_pylist() if row["entity_id"] == "a:b:c:category_affinity"]
+    assert [row["value"] for row in shared] == [122]
+    assert_same(dealt, feature_replay(spark, data))
