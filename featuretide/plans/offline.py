@@ -94,7 +94,8 @@ def batch_speed_serving_view(
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distribution of each feature differs between batch and stream."""
-    return divergence.distribution_skew(_compared(spark, data_dir))
+    size = Inputs(spark, data_dir).read("user_events").count()
+    return divergence.distribution_skew(_compared(spark, data_dir), size)
 
 
 def ranking_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,12 @@ from featuretide.operators.lookup import Lookup
 from featuretide.operators.ordered import running, sum_before
 from featuretide.operators.watermarks import is_emitted
 from featuretide.reports.features import most_engaging
-from featuretide.session import materialize
+from featuretide.session import materialize, overridden, shuffles_for
 from featuretide.settings import DEFAULTS, FeatureSettings
 
+# Counts and their ratios repeat, but each event may give batch and stream a mean of its own.
+VALUES_PER_EVENT = 2
+
 
 def window_divergence(compared: DataFrame) -> DataFrame:
     """Both values of every entity and window, their relative difference and its cause."""
@@ -86,12 +89,19 @@ def serving_view(
     )
 
 
-def distribution_skew(compared: DataFrame) -> DataFrame:
+def distribution_skew(compared: DataFrame, size: float = 0) -> DataFrame:
     """Per feature, how the values of closed windows are distributed in batch and in the stream.
 
     ``max_cdf_gap`` is the exact two-sample Kolmogorov-Smirnov statistic, taken from a running
-    sum over the histogram of values.
+    sum over the histogram of values. That grows with the events unless values repeat, so given
+    their number as ``size``, it is counted and sorted in as many tasks as it could need.
     """
+    spark = compared.sparkSession
+    with overridden(spark, shuffles_for(spark, VALUES_PER_EVENT * size)):
+        return materialize(_distribution_skew(compared))
+
+
+def _distribution_skew(compared: DataFrame) -> DataFrame:
     batch, stream = IN_BATCH["value"], IN_STREAM["value"]
     sides = fan_out(
         record(value=batch, is_batch=F.lit(True), shift=F.abs(F.try_divide(batch - stream, batch))),

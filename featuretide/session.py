@@ -87,6 +87,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def shuffles_for(spark: SparkSession, rows: float) -> dict[str, str]:
+    """Settings with more shuffle partitions, if the session's would each get over ``task_rows``."""
+    overflows = rows > task_rows(spark) * shuffle_partitions(spark)
+    return {"spark.sql.shuffle.partitions": str(tasks_for(spark, rows))} if overflows else {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -129,3 +129,14 @@ def test_a_key_that_a_crowded_user_shares_with_another_is_counted_once(spark, tm
     shared = [row for row in dealt.to_pylist() if row["entity_id"] == "a:b:c:category_affinity"]
     assert [row["value"] for row in shared] == [122]
     assert_same(dealt, feature_replay(spark, data))
+
+
+@pytest.mark.overlapping
+def test_values_that_never_repeat_are_compared_in_many_tasks(spark, varied_data):
+    query, found = named_queries()["training_serving_skew"], []
+    session = with_small_tasks(spark, 400)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stages = stages_of(spark, lambda: found.append(query(session, varied_data).toArrow()))
+    assert all(stage.shuffleReadRecords() <= 400 * stage.numTasks() for stage in stages)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_same(*found, query(spark, varied_data))
