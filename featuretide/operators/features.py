@@ -6,10 +6,10 @@ aggregation counts all of those groups, and each feature is a formula over a gro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -167,18 +167,28 @@ def reduce_filed(
     users and items get a scan and a shuffle each, of about one narrow row per event. A busy id is
     dealt out by stretches of time. One that crowds a single stretch is combined before the shuffle.
     """
+    parts = _filed_parts(events, categories, settings, features)
+    return reduce(DataFrame.unionByName, [aggregate(filed).drop(SHARD) for filed, _ in parts])
+
+
+def _filed_parts(
+    events: DataFrame,
+    categories: Lookup | None,
+    settings: FeatureSettings,
+    features: Sequence[Feature],
+) -> Iterator[tuple[DataFrame, Sequence[Feature]]]:
+    """``file_events`` in parts that share no group, each with the features that it yields."""
     loads = _loads(events, settings, features)
     if sum(load.rows for load in loads.values()) <= task_rows(events.sparkSession):
-        return aggregate(file_events(events, categories, settings, features))
-    parts = []
+        yield file_events(events, categories, settings, features), features
+        return
     for holder in sorted({feature.scope.holder() for feature in features}):
         own = [feature for feature in features if feature.scope.holder() is holder]
         load = loads.get(holder, _Load())
         known = _categorized(events, categories, own, load.rows / len(_filings(settings, own)))
-        parts.append(aggregate(_file_dealt(known, settings, own, load)).drop(SHARD))
+        yield _file_dealt(known, settings, own, load), own
         if load.crowded:
-            parts.append(aggregate(_file_crowded(known, settings, own, load)))
-    return reduce(DataFrame.unionByName, parts)
+            yield _file_crowded(known, settings, own, load), own
 
 
 def _file_dealt(
@@ -403,9 +413,11 @@ def compare_features(
 
     Each side has ``value``, ``events`` and ``computed_at`` behind its prefix. The stream has a
     row only where ``stream_events`` is above 0; ``closed`` says whether the window has closed.
+    A group holds every counter twice, so users and items keep only those of their own features.
     """
-    compare = partial(compare_filed, features=features)
-    return reduce_arrivals(events, categories, settings, compare, features)
+    close = window_closer(events, settings.windowings, settings.delay)
+    parts = _filed_parts(events, categories, settings, features)
+    return reduce(DataFrame.unionByName, [compare_filed(close(filed), own) for filed, own in parts])
 
 
 def compare_filed(filed: DataFrame, features: Sequence[Feature] = FEATURES) -> DataFrame:

@@ -140,3 +140,11 @@ def test_values_that_never_repeat_are_compared_in_many_tasks(spark, varied_data)
     assert all(stage.shuffleReadRecords() <= 400 * stage.numTasks() for stage in stages)
     assert session.conf.get("spark.sql.shuffle.partitions") == "1"
     assert_same(*found, query(spark, varied_data))
+
+
+def test_compared_users_and_items_hold_only_their_own_counters(spark, busy_data):
+    query = named_queries()["batch_stream_divergence"]
+    plan = plan_of(query(with_small_tasks(spark, 1000), busy_data))
+    counters = [line for line in plan.splitlines() if line.startswith("Functions")]
+    hold_dwell = ["dwell_time_ms" in line for line in counters if "count" in line]
+    assert sorted(hold_dwell) == [False, False, True, True]
